@@ -1,0 +1,16 @@
+"""Short vectors of a known length, as arrays whose elements are spelled out so that they stay in generated code."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def elementwise(template: str, length: int) -> Column:
+    """The array whose element ``i`` is the SQL ``template`` with ``{i}`` filled in, such as ``"sum(v[{i}])"``."""
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(length))})")
+
+
+def total(template: str, length: int) -> Column:
+    """The sum of the elements that :func:`elementwise` would give."""
+    return F.expr(" + ".join(f"({template.format(i=i)})" for i in range(length)))
