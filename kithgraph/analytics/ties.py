@@ -65,7 +65,7 @@ def mutual_friend_cohesion(network: Network) -> DataFrame:
     Two mutual friends who are neighbours complete a group of four who all know each other. Listing such groups
     costs far less than trying every two of a pair's mutual friends.
     """
-    mutual = materialize(explode_shared(two_way_lists(network)).dropna())
+    mutual = materialize(explode_shared(two_way_lists(network)))
     groups = materialize(RankedGraph(network).four_cliques())
     splits = [
         [F.least(*pair), F.greatest(*pair), *(member for member in groups.columns if member not in pair)]
@@ -90,7 +90,7 @@ def mutual_friend_cohesion(network: Network) -> DataFrame:
 
 def mutual_friend_summary(network: Network, people: DataFrame) -> DataFrame:
     """For pairs with a mutual friend: how many there are, who is youngest, and where most of them live."""
-    friends = describe_friends(explode_shared(two_way_lists(network)).dropna(), people, network.hubs)
+    friends = describe_friends(explode_shared(two_way_lists(network)), people, network.hubs)
     by_age = F.when(F.col("age").isNotNull(), F.struct("age", "friend_id"))
     per_state = friends.groupBy(*PAIR, "state").agg(F.count("*").alias("residents"), F.min(by_age).alias("youngest"))
     by_size = F.when(F.col("state").isNotNull(), F.struct((-F.col("residents")).alias("rank"), "state"))

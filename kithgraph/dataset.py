@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.operators.adjacency import to_edges, to_links, without_self_links
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize, scratch_path
-from kithgraph.sources.export import LINE_SCHEMA, parse_friend_lines, parse_profile_lines, write_lines
+from kithgraph.sources.export import LINE_SCHEMA, read_adjacency, read_profiles, write_lines
 from kithgraph.sources.logs import EVENT_SCHEMA, REQUEST_SCHEMA, REVIEW_SCHEMA, UPDATE_SCHEMA
 
 # The day on which the ready-made queries take ages unless given another, so that their results are repeatable.
@@ -47,7 +47,7 @@ class Dataset:
 
     @property
     def adjacency(self) -> DataFrame:
-        return parse_friend_lines(self.table("friend_lines"))
+        return read_adjacency(self.spark, self.path("friend_lines"))
 
     @property
     def edges(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Dataset:
 
     @property
     def records(self) -> DataFrame:
-        return parse_profile_lines(self.table("profile_lines"))
+        return read_profiles(self.spark, self.path("profile_lines"))
 
     @property
     def events(self) -> DataFrame:

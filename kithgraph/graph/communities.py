@@ -34,8 +34,7 @@ def _own_tags(network: Network) -> Snapshot:
 
 def _vote(network: Network, steps: int) -> Snapshot:
     tags = _own_tags(network)
-    voters = network.neighbours.union(network.degrees.select("user_id", "user_id"))
-    with Courier(network, voters) as courier:
+    with Courier(network, network.closed_neighbours) as courier:
         for _ in range(steps):
             tags = tags.replace(commonest(courier.send(tags.rows), "tag"))
     return tags

@@ -42,12 +42,12 @@ def fill_missing_states(network: Network, states: DataFrame) -> DataFrame:
     """
     voters = materialize(states)
     unknown = materialize(network.degrees.select("user_id").join(voters, "user_id", "anti"))
+    ballots = materialize(network.hubs.join(network.neighbours, unknown, "user_id", "semi"))
     passes: list[Snapshot] = []
-    with Courier(network, describe_friends(network.neighbours, unknown, network.hubs, "semi")) as courier:
-        while not passes or passes[-1].count:
-            filled = commonest(courier.send(voters), "state")
-            if passes:
-                filled = filled.join(read_together(passes[-2:]), "user_id", "anti")
-            passes.append(Snapshot(filled.withColumn("round_no", F.lit(len(passes) + 1))))
-            voters = passes[-1].rows.drop("round_no")
+    while not passes or passes[-1].count:
+        filled = commonest(describe_friends(ballots, voters, network.hubs, "inner"), "state")
+        if passes:
+            filled = filled.join(read_together(passes[-2:]), "user_id", "anti")
+        passes.append(Snapshot(filled.withColumn("round_no", F.lit(len(passes) + 1))))
+        voters = passes[-1].rows.drop("round_no")
     return unknown.join(read_together(passes), "user_id", "left")

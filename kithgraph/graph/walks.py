@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.rows import union_all
 from kithgraph.graph.messages import Courier
 from kithgraph.operators.network import Network, both_directions
 from kithgraph.plans.scratch import Snapshot
@@ -16,39 +15,69 @@ from kithgraph.plans.scratch import Snapshot
 _STEPS_PER_SNAPSHOT = 4
 
 
+def _rank_step(courier: Courier, scores: DataFrame, base: float, damping: float, momentum: float) -> DataFrame:
+    """One step. ``score`` is what the links give; ``amount``, which is handed on next, overshoots it by ``momentum``.
+
+    Every user is also its own neighbour here, which brings its earlier values along without a join.
+    """
+    return (
+        courier.send(scores.select("user_id", "partners", "amount", "previous"))
+        .groupBy("user_id")
+        .agg(
+            *(F.expr(f"max(IF(sender_id = user_id, {name}, NULL)) AS own_{name}") for name in ("partners", "amount", "previous")),
+            F.expr(f"{base!r}D + {damping!r}D * sum(IF(sender_id = user_id, 0D, amount / partners)) AS score"),
+        )
+        .selectExpr(
+            "user_id",
+            "score",
+            "own_partners AS partners",
+            f"score + {momentum!r}D * (score - own_previous) AS amount",
+            "own_amount AS previous",
+        )
+    )
+
+
 def influence_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(user_id, score)``: PageRank over the links, scaled to a mean of 1, each score within ``tolerance``.
 
     Users with no friends hand their score to everyone. That only changes the base which all users get, and any
     base gives the same scores up to scale, so it is refreshed now and then and the scale is fixed at the end.
+    Momentum halves the steps where most links are returned, and is switched off as soon as it stops helping.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    listed = union_all([network.links, network.degrees.select("user_id")])
-    users = listed.groupBy("user_id").agg(F.count("friend_id").alias("partners"))
+    edges = network.links.union(network.degrees.select("user_id", "user_id"))
+    users = edges.groupBy("user_id").agg((F.count("*") - 1).alias("partners"))
     size = max(network.user_count, 1)
-    # A relative change of x per step leaves an error of at most x times the mean length of the walks that make up
-    # a score. That length is bounded by the size of the network. Half of the tolerance is left for the rescaling.
     longest_walks = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    settled = _STEPS_PER_SNAPSHOT * tolerance / 2 / longest_walks
-    metrics = {
-        "total": F.expr("coalesce(sum(amount), 1D)"),
-        "stranded": F.expr("coalesce(sum(IF(partners = 0, amount, 0D)), 0D)"),
-        "change": F.expr("coalesce(max(abs(amount - previous) / amount), 0D)"),
+    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
+    totals = {
+        "total": F.expr("coalesce(sum(score), 1D)"),
+        "stranded": F.expr("greatest(sum(IF(partners = 0, score, 0D)), 0D)"),
     }
-    carried = [F.max(name).alias(name) for name in ("partners", "previous")]
-    state = Snapshot(users.selectExpr("*", "0D AS previous", "1D AS amount"), **metrics)
-    with Courier(network, network.links) as courier:
-        while state.metrics["change"] > settled:
-            base = ((1 - damping) * state.metrics["total"] + damping * state.metrics["stranded"]) / size
-            amount = F.expr(f"{base!r}D + {damping!r}D * coalesce(sum(share), 0D) AS amount")
-            everyone = state.rows.selectExpr("user_id", "partners", "amount AS previous")
+    state = Snapshot(users.withColumns(dict.fromkeys(("score", "amount", "previous"), F.lit(1.0))), **totals)
+    error = moved = math.inf
+    with Courier(network, edges, value_bytes=24) as courier:
+        while state.count and error > tolerance / (1 + 2 * tolerance):
+            base = 1 - damping + damping * state.metrics["stranded"] / size
             scores = state.rows
             for _ in range(_STEPS_PER_SNAPSHOT):
-                shares = courier.send(scores.selectExpr("user_id", "try_divide(amount, partners) AS share"))
-                scores = union_all([everyone, shares]).groupBy("user_id").agg(*carried, amount)
-            state = state.replace(scores, **metrics)
-    return state.rows.select("user_id", (F.col("amount") * size / state.metrics["total"]).alias("score"))
+                scores = _rank_step(courier, scores, base, damping, momentum)
+            # If no score moved by more than x times the base, all are within x of the solution. A move of x times
+            # the score itself leaves at most x times the mean length of the walks behind it. The first bound suits
+            # ordinary users and the second hubs, so the allowance is split between them.
+            allowance = f"(0.8D * {base!r}D + 0.2D * abs(score) / {longest_walks!r}D)"
+            state = state.replace(
+                scores,
+                worst=F.expr(f"max(abs(score - previous) / {allowance})"),
+                moved=F.expr("sum(abs(score - previous)) / sum(abs(score))"),
+                **totals,
+            )
+            if state.metrics["moved"] > moved * damping**_STEPS_PER_SNAPSHOT:
+                momentum = 0.0
+            moved = state.metrics["moved"]
+            error = state.metrics["worst"] + moved * damping / (1 - damping)
+    return state.rows.select("user_id", (F.col("score") * size / state.metrics["total"]).alias("score"))
 
 
 def trust_scores(network: Network, labels: DataFrame) -> DataFrame:

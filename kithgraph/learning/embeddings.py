@@ -30,7 +30,7 @@ def user_embeddings(network: Network, dimensions: int = 32, steps: int = 4) -> D
     noise = elementwise("double(xxhash64(user_id, {i}))", dimensions)
     state = Snapshot(of_unit_length(connected.withColumn("vector", noise)))
     smoothed = elementwise("sum(embedding[{i}] * say)", dimensions).alias("vector")
-    with Courier(network, network.neighbours.union(connected.select("user_id", "user_id"))) as courier:
+    with Courier(network, network.closed_neighbours, value_bytes=4 * dimensions + 8) as courier:
         for _ in range(steps):
             heard = courier.send(state.rows.selectExpr("user_id", "embedding", "1 / sqrt(degree) AS say"))
             summed = heard.groupBy("user_id").agg((F.count("*") - 1).alias("degree"), smoothed)

@@ -124,7 +124,7 @@ def daily_network_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
 def _shared_friend_changes(pairs: DataFrame, flips: DataFrame) -> DataFrame:
     """``(user_a, user_b, event_time, shared)``: +1 when a pair comes to share a friend, -1 when it ceases to."""
     ever_listed = FriendLists(materialize(flips.select(LINK).distinct()))
-    candidates = explode_shared(pair_friend_lists(pairs, ever_listed, HotKeys.find_among(pairs, *PAIR))).dropna()
+    candidates = explode_shared(pair_friend_lists(pairs, ever_listed, HotKeys.find_among(pairs, *PAIR)))
     legs = materialize(candidates).withColumn("user_id", F.explode(F.array(*PAIR)))
     steps = materialize(join_both_skewed(legs, flips.select(*LINK, "event_time", "step"), LINK))
 

@@ -8,15 +8,18 @@ follows its shorter list, and a popular user's pairs are spread over all of that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
+from kithgraph.operators.adjacency import LINK
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys
 from kithgraph.settings import BLOCK_IDS, HOT_KEY_ROWS
 
-_LIST_COLUMNS = ("block", "friends_a", "friends_b")
+_LIST_COLUMNS = ("whole", "block", "friends_a", "friends_b", "shared_details")
 
 
 def _block_of(friend_id: Column, block_count: Column) -> Column:
@@ -37,70 +40,102 @@ class FriendLists:
 
     ``blocks`` has rows ``(user_id, block, friends)``. ``hubs`` are the users with very long lists. ``links`` is
     read twice, so it should be a stored table or cheap to derive from one.
+
+    ``detailed`` is a subset of ``links`` with further columns about the friend. If it is given, the lists hold only
+    its links, and each block carries their ``details``.
     """
 
-    def __init__(self, links: DataFrame):
+    def __init__(self, links: DataFrame, detailed: DataFrame | None = None):
         spark = links.sparkSession
         block_ids = BLOCK_IDS.get(spark)
         # Powers of two nest: each block of a longer list falls within one block of a shorter list.
         block_count = F.pow(2, F.ceil(F.log2(F.col("count") / block_ids))).cast("int")
         sizes = links.groupBy("user_id").count().where(F.col("count") > block_ids)
         long_lists = Snapshot(sizes.withColumn("block_count", block_count), longest=F.max("count"))
-        self._long_lists = long_lists.rows if long_lists.count else None
+        self._long_lists = long_lists.rows
+        self.all_short = not long_lists.count
         self.hubs = HotKeys()
         if long_lists.count and long_lists.metrics["longest"] > HOT_KEY_ROWS.get(spark):
             self.hubs = HotKeys.from_counts(long_lists.rows, "user_id", F.col("count"))
-        self.blocks = materialize(
-            self.with_block_count(links, "user_id", "block_count", self.hubs)
-            .groupBy("user_id", _block_of(F.col("friend_id"), F.col("block_count")).alias("block"))
-            .agg(F.collect_list("friend_id").alias("friends"))
-        )
+
+        entries = self.with_block_count(links if detailed is None else detailed, "user_id", "block_count", self.hubs)
+        by_block = entries.groupBy("user_id", _block_of(F.col("friend_id"), F.col("block_count")).alias("block"))
+        if detailed is None:
+            self.blocks = materialize(by_block.agg(F.collect_list("friend_id").alias("friends")))
+        else:
+            record = F.struct("friend_id", *(name for name in detailed.columns if name not in LINK))
+            gathered = by_block.agg(F.collect_list(record).alias("details"))
+            self.blocks = materialize(gathered.withColumn("friends", F.col("details.friend_id")))
 
     def with_block_count(self, rows: DataFrame, user: str, name: str, hot: HotKeys) -> DataFrame:
         """Add ``name``: the number of blocks in the list of the user in column ``user``."""
-        if self._long_lists is None:
+        if self.all_short:
             return rows.withColumn(name, F.lit(1))
-        counts = self._long_lists.select("user_id", "block_count").toDF(user, name)
+        counts = self._long_lists.selectExpr(f"user_id AS {user}", f"block_count AS {name}")
         return hot.join(rows, counts, user, "left").fillna({name: 1})
 
 
 def pair_friend_lists(pairs: DataFrame, lists: FriendLists, hot: HotKeys | None = None) -> DataFrame:
-    """Bring the lists of ``user_a`` and ``user_b`` together, as ``block``, ``friends_a`` and ``friends_b``.
+    """Bring the lists of ``user_a`` and ``user_b`` together, as ``whole``, ``block``, ``friends_a``, ``friends_b``.
 
-    Two short lists meet whole in one row. With a long list there is one row per block in which the other list
-    has an id; the remaining blocks cannot overlap and are not read. Every pair gets at least one row, and its
-    other columns are kept. ``hot`` names the users who occur in very many pairs, if those are not just the hubs.
+    Two short lists meet ``whole``, in one row. With a long list there is one row per block in which the other
+    list has an id; the remaining blocks cannot overlap and are not read. Every row of ``pairs``, which must be
+    distinct, gives at least one row and keeps its columns. Lists with details also give ``shared_details``.
+    ``hot`` names the users who occur in very many pairs, if those are not just the hubs.
     """
     hot = lists.hubs if hot is None else hot
     sized = lists.with_block_count(lists.with_block_count(pairs, "user_a", "blocks_a", hot), "user_b", "blocks_b", hot)
-    a_travels = F.col("blocks_a") <= F.col("blocks_b")
-    routed = sized.select(
+    routed = sized.selectExpr(
         *pairs.columns,
-        F.when(a_travels, F.col("user_a")).otherwise(F.col("user_b")).alias("guest"),
-        F.when(a_travels, F.col("user_b")).otherwise(F.col("user_a")).alias("host"),
-        F.greatest("blocks_a", "blocks_b").alias("host_blocks"),
+        "IF(blocks_a <= blocks_b, user_a, user_b) AS guest",
+        "IF(blocks_a <= blocks_b, user_b, user_a) AS host",
+        "greatest(blocks_a, blocks_b) AS host_blocks",
     )
-    guest_lists = lists.blocks.select("user_id", "friends").toDF("guest", "guest_ids")
-    loaded = hot.join(routed, guest_lists, "guest", "left").withColumn("guest_ids", F.coalesce("guest_ids", no_ids()))
-    pieces = split_by_block(loaded.drop("guest"), "guest_ids", F.col("host_blocks")).drop("host_blocks")
-
-    # A single block is crowded when its host is in many pairs but has a short list, or when most guests list one id.
+    guests = lists.blocks.selectExpr("user_id AS guest", "friends AS guest_ids")
+    hosts = lists.blocks.withColumnsRenamed({"user_id": "host", "friends": "host_ids", "details": "host_details"})
+
+    def with_guest_ids(rows: DataFrame) -> DataFrame:
+        return hot.join(rows, guests, "guest", "left").withColumn("guest_ids", F.coalesce("guest_ids", no_ids()))
+
+    def side_by_side(met: DataFrame, whole: bool) -> DataFrame:
+        columns = [
+            f"{whole} AS whole",
+            "coalesce(block, 0) AS block",
+            "IF(host = user_a, coalesce(host_ids, array()), guest_ids) AS friends_a",
+            "IF(host = user_a, guest_ids, coalesce(host_ids, array())) AS friends_b",
+        ]
+        if "host_details" in met.columns:
+            shared_ids = "array_intersect(guest_ids, coalesce(host_ids, array()))"
+            record = "host_details[int(array_position(host_ids, id)) - 1]"
+            columns.append(f"transform({shared_ids}, id -> {record}) AS shared_details")
+        return met.selectExpr(*pairs.columns, *columns)
+
+    short_hosts = hosts.where("block = 0")
+    short = side_by_side(hot.join(with_guest_ids(routed.where("host_blocks = 1")), short_hosts, "host", "left"), True)
+    if lists.all_short:
+        return short
+    pieces = split_by_block(with_guest_ids(routed.where("host_blocks > 1")), "guest_ids", F.col("host_blocks"))
+    # One block is crowded when its host is in far more pairs than it has blocks, or when most guests list one id.
     crowded = HotKeys.find(pieces, ["host", "block"]) if hot else hot
-    met = crowded.join(pieces, lists.blocks.toDF("host", "block", "host_ids"), ["host", "block"], "left")
-    a_hosts = F.col("host") == F.col("user_a")
-    guest_ids, host_ids = F.col("guest_ids"), F.coalesce("host_ids", no_ids())
-    return met.select(
-        *pairs.columns,
-        "block",
-        F.when(a_hosts, host_ids).otherwise(guest_ids).alias("friends_a"),
-        F.when(a_hosts, guest_ids).otherwise(host_ids).alias("friends_b"),
-    )
+    return short.union(side_by_side(crowded.join(pieces, hosts, ["host", "block"], "left"), False))
 
 
 def _pair_columns(pair_lists: DataFrame) -> list[str]:
     return [name for name in pair_lists.columns if name not in _LIST_COLUMNS]
 
 
+def _per_pair(pair_lists: DataFrame, value: Column, combine: Callable[[str], Column], name: str) -> DataFrame:
+    """One ``value`` per pair. Only pairs that met in blocks are shuffled again, to ``combine`` their values."""
+    keys = _pair_columns(pair_lists)
+    whole, parts = (pair_lists.where(test).select(*keys, value.alias(name)) for test in ("whole", "NOT whole"))
+    return whole.union(parts.groupBy(keys).agg(combine(name)))
+
+
+def _sorted_list_per_pair(pair_lists: DataFrame, items: Column, name: str) -> DataFrame:
+    gathered = _per_pair(pair_lists, items, lambda parts: F.flatten(F.collect_list(parts)), name)
+    return gathered.withColumn(name, F.sort_array(name))
+
+
 def overlap() -> Column:
     """The ids that both sides of one row of :func:`pair_friend_lists` hold."""
     return F.array_intersect("friends_a", "friends_b")
@@ -108,16 +143,19 @@ def overlap() -> Column:
 
 def intersect_friend_lists(pair_lists: DataFrame, name: str = "mutual_friends") -> DataFrame:
     """One row per pair with the ids on both of its lists, ascending."""
-    keys = _pair_columns(pair_lists)
-    overlaps = pair_lists.select(*keys, overlap().alias(name))
-    return overlaps.groupBy(keys).agg(F.sort_array(F.flatten(F.collect_list(name))).alias(name))
+    return _sorted_list_per_pair(pair_lists, overlap(), name)
+
+
+def intersect_details(pair_lists: DataFrame) -> DataFrame:
+    """One row per pair with the ``details`` of the ids on both of its lists, by ascending id."""
+    return _sorted_list_per_pair(pair_lists, F.col("shared_details"), "details")
 
 
 def count_shared(pair_lists: DataFrame, name: str = "shared_count") -> DataFrame:
     """One row per pair with the number of ids on both of its lists. The ids are never gathered."""
-    return pair_lists.groupBy(_pair_columns(pair_lists)).agg(F.sum(F.size(overlap())).alias(name))
+    return _per_pair(pair_lists, F.size(overlap()).cast("bigint"), F.sum, name)
 
 
 def explode_shared(pair_lists: DataFrame) -> DataFrame:
-    """One row per pair and shared id, as ``friend_id``. A block that shares nothing gives a row with null."""
-    return pair_lists.select(*_pair_columns(pair_lists), F.explode_outer(overlap()).alias("friend_id"))
+    """One row per pair and id on both of its lists, as ``friend_id``."""
+    return pair_lists.select(*_pair_columns(pair_lists), F.explode(overlap()).alias("friend_id"))

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
-from kithgraph.functions.rows import union_all
 from kithgraph.operators.adjacency import PAIR, collect_friends, is_two_way
-from kithgraph.operators.lists import count_shared, explode_shared, intersect_friend_lists, pair_friend_lists
+from kithgraph.operators.lists import FriendLists, count_shared, intersect_details, intersect_friend_lists, pair_friend_lists
 from kithgraph.operators.network import Network, describe_friends
+from kithgraph.operators.profiles import friend_details
 from kithgraph.plans.ranking import DEFAULT_K, top_k
 from kithgraph.plans.skew import HotKeys
 
@@ -72,7 +72,9 @@ def gather_details(friends: DataFrame, keys: Sequence[str], profiles: DataFrame,
 def mutual_friend_details(network: Network, profiles: DataFrame) -> DataFrame:
     """``(user_a, user_b, details)`` for every pair: the name and state of each mutual friend with a profile.
 
-    Ids are intersected first and only the survivors are looked up, which keeps text out of the largest shuffle.
+    Profiles are looked up once per link and stay with the lists. Only ids travel to the pairs, which keeps text
+    out of the largest shuffle.
     """
-    friends = union_all([explode_shared(two_way_lists(network)), network.one_way_pairs])
-    return gather_details(friends, PAIR, profiles, network.hubs)
+    lists = FriendLists(network.links, friend_details(network.links, profiles, network.hubs))
+    two_way = intersect_details(pair_friend_lists(network.two_way_pairs, lists))
+    return two_way.union(network.one_way_pairs.withColumn("details", F.array()))

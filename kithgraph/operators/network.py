@@ -91,6 +91,11 @@ class Network:
         """``(user_id, friend_id)`` for every pair in both directions, whoever lists whom."""
         return both_directions(self.pairs.select(PAIR))
 
+    @property
+    def closed_neighbours(self) -> DataFrame:
+        """The :attr:`neighbours`, and every user as a neighbour of itself."""
+        return self.neighbours.union(self.degrees.select("user_id", "user_id"))
+
     @property
     def degrees(self) -> DataFrame:
         """``(user_id, degree)`` for every user; the degree counts neighbours and can be 0."""

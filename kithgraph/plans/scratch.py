@@ -16,7 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.sources.files import hadoop_path, unmarked_writer
+from kithgraph.sources.files import hadoop_path, write_new
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -80,7 +80,7 @@ class Snapshot:
         self.path = scratch_path(spark, "table")
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in metrics.items()]
-        unmarked_writer(rows.observe(observation, F.expr("count(1) AS count"), *aggregates)).parquet(self.path)
+        write_new(rows.observe(observation, F.expr("count(1) AS count"), *aggregates), self.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
         self.metrics = observation.get
         self.count: int = self.metrics.pop("count")

@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from kithgraph.settings import GRAPH_TUNING
+
 DEFAULTS = {
+    **GRAPH_TUNING,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Splits partitions that are overfull although no single key in them is hot enough to be salted.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column makes building the plans of a loop several times slower.
+    # Loops and micro-batches run the same plans again and again; their generated code should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes building those plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,5 +32,31 @@ BLOCK_IDS = Setting("spark.kithgraph.blockIds", 256)
 # Edges that one task of an iterative graph job should hold.
 TASK_EDGES = Setting("spark.kithgraph.taskEdges", 4_000_000)
 
+# Size up to which an iterative graph job broadcasts its per-user values instead of shuffling them.
+BROADCAST_BYTES = Setting("spark.kithgraph.broadcastBytes", 64 * 2**20)
+
 # Change sets after which a stored table is folded into one folder.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 16)
+
+# Spark's own settings, as they suit graph work.
+GRAPH_TUNING = {
+    # Ids compress to a few bytes but fan out to much work, so small shuffles are still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Where a lookup side is measured to be small in every partition, rows that carry whole lists are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Splits partitions that are overfull although no single key in them is hot enough to be salted.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` for which the session has no value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

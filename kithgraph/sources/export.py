@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import parse_id, parse_ids
-from kithgraph.sources.files import publish
+from kithgraph.sources.files import publish, read_spread
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if not path:
         raise ValueError("an input path is missing")
     if str(path).rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINE_SCHEMA).parquet(str(path))
+        return read_spread(spark, path, LINE_SCHEMA)
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("sequence")
     )

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from kithgraph.settings import GRAPH_TUNING, defaults
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# By default Spark cuts no file into splits under 4 MB, but a far smaller piece of compressed lines keeps a task busy.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 256 * 2**10
+
 
 class IncompleteOutputError(OSError):
     """A folder is missing, or was left unfinished, and must not be read."""
@@ -52,9 +59,19 @@ def require_new(spark: SparkSession, *folders: str) -> None:
             raise FileExistsError(f"{folder} already exists")
 
 
-def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves no completion marker."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table whose rows are costly to parse, dealing it out if it is too small to be split."""
+    rows = spark.read.schema(schema).parquet(str(path))
+    system, located = hadoop_path(spark, path)
+    size = sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(located))
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
+
+
+def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", *, marked: bool = False) -> None:
+    """Write ``rows`` to a folder that must not exist, with a completion marker only if ``marked``."""
+    with defaults(rows.sparkSession, GRAPH_TUNING):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).format(file_format).save(folder)
 
 
 @contextmanager
@@ -84,5 +101,5 @@ def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataF
     """Write ``rows`` to the new ``folder``, all or nothing, and return them as stored."""
     spark = rows.sparkSession
     with publishing(spark, folder) as staging:
-        unmarked_writer(rows).format(file_format).save(staging)
+        write_new(rows, staging, file_format)
     return spark.read.schema(rows.schema).format(file_format).load(str(folder))

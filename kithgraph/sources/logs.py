@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EVENT_SCHEMA = (
@@ -20,6 +20,14 @@ EVENT_ORDER = ("event_time", "event_id")
 UPDATE_ORDER = ("changed_at", "update_id")
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EVENT_SCHEMA).parquet(str(path))
+
+
+def read_updates(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(UPDATE_SCHEMA).parquet(str(path))
+
+
 def is_valid_event() -> Column:
     """An add or remove between two different users, with a time. Never null."""
     valid = (

@@ -20,7 +20,7 @@ from kithgraph.functions.rows import union_all
 from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.skew import HotKeys
 from kithgraph.settings import COMPACT_AFTER
-from kithgraph.sources.files import complete_subfolders
+from kithgraph.sources.files import complete_subfolders, write_new
 
 # A boolean column with which a batch marks the keys to remove.
 DELETED = "deleted"
@@ -62,7 +62,7 @@ class StoredTable:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema.fields[:-2]]
         deleted = f"{DELETED} <=> true" if DELETED in rows.columns else "false"
         stamped = rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}")
-        stamped.write.parquet(f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex[:16]}")
+        write_new(stamped, f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex[:16]}", marked=True)
 
     def _versions(self) -> set[int]:
         return {version for version, _ in self._finished()}
@@ -82,16 +82,15 @@ class StoredTable:
         """The values that are hot in any of ``columns``."""
         return HotKeys.find_among(self._scan(self._live()), *columns)
 
-    def read(self, before: int | None = None, only: DataFrame | None = None, hot: HotKeys = HotKeys()) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
         ``only`` holds values of some key columns and restricts the result to them before any row is regrouped.
-        If those columns are only part of the key, ``hot`` names their hot values in this table.
         """
         paths = self._live(before)
         rows = self._scan(paths)
         if only is not None:
-            rows = hot.join(rows, only, only.columns, "semi")
+            rows = rows.join(only, only.columns, "semi")
         if self.keys and len(paths) > 1:
             rows = last_by_key(rows, self.keys, [_VERSION])
         return rows.where(f"NOT {DELETED}").select(self.columns)

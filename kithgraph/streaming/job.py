@@ -8,13 +8,13 @@ with the same rows and the others are skipped, so nothing is lost or counted twi
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.plans.scratch import Snapshot, scratch_scope
+from kithgraph.settings import defaults
 from kithgraph.sources.stored import StoredTable
 
 # State that never expires belongs on disk, not on the heap. Each applies only if the session has no setting.
@@ -27,18 +27,6 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A job whose tables and checkpoint live together in ``store_dir``. Using the same folder again resumes it."""
 
@@ -74,7 +62,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with _state_store_defaults(self.spark):
+        with defaults(self.spark, _STATE_STORE_DEFAULTS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> DataFrame:

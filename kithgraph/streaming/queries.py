@@ -41,7 +41,8 @@ def stream_min_friend_age(spark: SparkSession, sf_dir: str, *, as_of: date = REP
 def stream_request_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Look-ups answered as they arrive with the names and states of the friends two users share."""
     data = Dataset(spark, sf_dir)
-    return _replay(RequestDetailStream(spark, _store(spark), data.network, data.records), data.requests, "requested_at")
+    job = RequestDetailStream(spark, _store(spark), data.adjacency, data.records)
+    return _replay(job, data.requests, "requested_at")
 
 
 def stream_friend_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

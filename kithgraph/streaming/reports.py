@@ -14,9 +14,8 @@ from kithgraph.functions.text import address, format_details
 from kithgraph.maintenance.refresh import links_to_reassess, mutual_friends_around
 from kithgraph.operators.adjacency import LINK, PAIR, to_links
 from kithgraph.operators.ages import youngest_friends
-from kithgraph.operators.lists import explode_shared, pair_friend_lists
-from kithgraph.operators.mutual import gather_details
-from kithgraph.operators.network import Network
+from kithgraph.operators.lists import FriendLists, intersect_details, pair_friend_lists
+from kithgraph.operators.network import Network, describe_friends
 from kithgraph.operators.profiles import latest_profiles, parse_birth_dates
 from kithgraph.plans.ranking import DEFAULT_K, placed_top_k
 from kithgraph.plans.scratch import materialize
@@ -102,22 +101,23 @@ class RequestDetailStream(StreamJob):
 
     schema = REQUEST_SCHEMA
 
-    def __init__(self, spark: SparkSession, store_dir: str, network: Network, records: DataFrame):
+    def __init__(self, spark: SparkSession, store_dir: str, adjacency: DataFrame, records: DataFrame):
         super().__init__(spark, store_dir)
         answer = "request_id bigint, viewer_id bigint, target_id bigint, shared_count bigint, details string"
         self.answers = self.table("answers", answer)
-        self._lists, self._hubs = network.friend_lists, network.hubs
-        self._profiles = materialize(latest_profiles(records, "name", "state"))
+        network = Network.from_adjacency(adjacency)
+        profiles = latest_profiles(records, "name", "state").withColumn("has_profile", F.lit(True))
+        self._lists = FriendLists(network.links, describe_friends(network.links, profiles, network.hubs))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(names_two_users()).select(REQUEST).dropDuplicates(["request_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asked = PairRequests(batch)
-        shared = materialize(explode_shared(pair_friend_lists(asked.pairs, self._lists, asked.hot_users)))
-        counts = shared.groupBy(PAIR).agg(F.count("friend_id").alias("shared_count"))
-        details = gather_details(shared, PAIR, self._profiles, self._hubs).withColumn("details", format_details("details"))
-        self.answers.commit(version, asked.answer(counts.join(details, PAIR)))
+        shared = intersect_details(pair_friend_lists(asked.pairs, self._lists, asked.hot_users))
+        shown = format_details(F.filter("details", lambda friend: friend["has_profile"]))
+        per_pair = shared.select(*PAIR, F.size("details").alias("shared_count"), shown.alias("details"))
+        self.answers.commit(version, asked.answer(per_pair))
 
     def result(self) -> DataFrame:
         return self.answers.read()
