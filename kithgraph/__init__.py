@@ -1,8 +1,20 @@
 """Social-graph analytics on PySpark: mutual friends, friend ages, and the jobs around them."""
 
+from kithgraph.api import mutual_friend_details, mutual_friends, top_min_friend_age, top_mutual_pairs, youngest_friends
 from kithgraph.dataset import Dataset
 from kithgraph.operators.network import Network
 from kithgraph.session import build_session
 from kithgraph.sources.export import read_adjacency, read_profiles
 
-__all__ = ["Dataset", "Network", "build_session", "read_adjacency", "read_profiles"]
+__all__ = [
+    "Dataset",
+    "Network",
+    "build_session",
+    "mutual_friend_details",
+    "mutual_friends",
+    "read_adjacency",
+    "read_profiles",
+    "top_min_friend_age",
+    "top_mutual_pairs",
+    "youngest_friends",
+]

@@ -31,6 +31,8 @@ def network_summary(network: Network) -> DataFrame:
         ]
     )
     triangles = F.coalesce(F.sum("closed"), F.lit(0))
+    # Both ends have the same variance, because every pair is taken in both orders.
+    correlation = F.try_divide(F.covar_pop("near", "far"), F.var_pop("near"))
     return facts.agg(
         F.count("degree").alias("user_count"),
         (F.count("near") - F.count("one_way")).alias("link_count"),
@@ -40,8 +42,7 @@ def network_summary(network: Network) -> DataFrame:
         F.coalesce(F.max("degree"), F.lit(0)).alias("max_degree"),
         triangles.alias("triangles"),
         F.try_divide(3 * triangles, F.sum(F.col("degree") / 2 * (F.col("degree") - 1))).alias("transitivity"),
-        # Both ends have the same variance, because every pair is taken in both orders.
-        F.try_divide(F.covar_pop("near", "far"), F.var_pop("near")).alias("degree_correlation"),
+        F.when(F.min("near") < F.max("near"), correlation).alias("degree_correlation"),
     )
 
 

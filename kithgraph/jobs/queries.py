@@ -13,6 +13,7 @@ from kithgraph.functions.rows import union_all
 from kithgraph.jobs import audit, loading, reports
 from kithgraph.plans.ranking import placed_top_k
 from kithgraph.plans.scratch import scratch_path
+from kithgraph.sources.reports import MUTUAL_FRIENDS_TEXT, read_report
 
 
 def _folders(spark: SparkSession, *names: str) -> dict[str, str]:
@@ -30,8 +31,9 @@ def _export_text(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
 
 def mutual_friends(spark: SparkSession, sf_dir: str, *, legacy: bool = False) -> DataFrame:
     """The mutual friends of every directly connected pair, from friend-list text to a stored report."""
-    report = reports.run_mutual_friends(spark, _friend_text(spark, sf_dir), **_folders(spark, "output"), legacy=legacy)
-    return report.withColumn("mutual_friends", format_ids("mutual_friends"))
+    report_dir = scratch_path(spark, "report")
+    reports.run_mutual_friends(spark, _friend_text(spark, sf_dir), report_dir, legacy=legacy)
+    return read_report(spark, report_dir, MUTUAL_FRIENDS_TEXT)
 
 
 def repeated_friends(spark: SparkSession, sf_dir: str) -> DataFrame:

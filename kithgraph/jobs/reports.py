@@ -11,21 +11,15 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kithgraph.operators.adjacency import to_edges, without_self_links
-from kithgraph.operators.ages import top_min_friend_age, youngest_friends
-from kithgraph.operators.legacy import (
-    legacy_friend_details,
-    legacy_mutual_counts,
-    legacy_user_ages,
-    legacy_youngest_friends,
-    repeated_friends,
-)
-from kithgraph.operators.mutual import mutual_counts, mutual_friend_details, mutual_friends, top_mutual_pairs
-from kithgraph.operators.network import Network
-from kithgraph.operators.profiles import latest_profiles, parse_birth_dates, user_ages
+from kithgraph import api
+from kithgraph.functions.dates import legacy_age_on, parse_birth_date
+from kithgraph.operators.ages import top_min_friend_age
+from kithgraph.operators.legacy import legacy_mutual_counts
+from kithgraph.operators.mutual import mutual_counts, top_mutual_pairs
 from kithgraph.plans.ranking import DEFAULT_K
-from kithgraph.plans.scratch import materialize, scratch_scope
+from kithgraph.plans.scratch import scratch_scope
 from kithgraph.sources import reports
 from kithgraph.sources.export import read_adjacency, read_profiles
 from kithgraph.sources.files import exists, is_complete, publish, require_complete, require_new
@@ -47,8 +41,7 @@ def run_mutual_friends(spark: SparkSession, friends_path: str, output_dir: str,
     """Write the mutual friends of every directly connected pair."""
     require_new(spark, output_dir)
     with scratch_scope(spark):
-        adjacency = read_adjacency(spark, friends_path)
-        mutual = repeated_friends(adjacency) if legacy else mutual_friends(Network.from_adjacency(adjacency))
+        mutual = api.mutual_friends(read_adjacency(spark, friends_path), legacy=legacy)
         write_report(sort_by_pair_key(mutual), output_dir, reports.MUTUAL_FRIENDS)
     return read_report(spark, output_dir, reports.MUTUAL_FRIENDS)
 
@@ -93,12 +86,8 @@ def run_mutual_friend_details(
     """Write the name and state of the mutual friends of every directly connected pair."""
     require_new(spark, output_dir)
     with scratch_scope(spark):
-        adjacency = read_adjacency(spark, friends_path)
-        profiles = latest_profiles(read_profiles(spark, profiles_path), "name", "state")
-        if legacy:
-            details = legacy_friend_details(adjacency, profiles)
-        else:
-            details = mutual_friend_details(Network.from_adjacency(adjacency), profiles)
+        adjacency, records = read_adjacency(spark, friends_path), read_profiles(spark, profiles_path)
+        details = api.mutual_friend_details(adjacency, records, legacy=legacy)
         write_report(sort_by_pair_key(details), output_dir, reports.MUTUAL_DETAILS)
     return read_report(spark, output_dir, reports.MUTUAL_DETAILS)
 
@@ -130,13 +119,9 @@ def run_youngest_friends(
     require_new(spark, output_dir, *([rejects_dir] if rejects_dir else []))
     with scratch_scope(spark):
         adjacency, records = read_adjacency(spark, friends_path), read_profiles(spark, profiles_path)
-        if legacy:
-            ages, rejected = legacy_user_ages(records, as_of)
-            youngest = legacy_youngest_friends(adjacency, materialize(ages))
-        else:
-            ages, (_, rejected) = user_ages(records, as_of), parse_birth_dates(records)
-            youngest = youngest_friends(without_self_links(to_edges(adjacency)), materialize(ages))
-        _report_rejected(rejected, rejects_dir)
+        youngest = api.youngest_friends(adjacency, records, as_of, legacy=legacy)
+        parsed = legacy_age_on(F.col("dob_raw"), as_of) if legacy else parse_birth_date(F.col("dob_raw"))
+        _report_rejected(records.where(parsed.isNull()), rejects_dir)
         write_report(youngest, output_dir, reports.YOUNGEST_FRIENDS)
     return read_youngest_friends(spark, output_dir)
 

@@ -16,10 +16,9 @@ from kithgraph.operators.adjacency import LINK, PAIR
 from kithgraph.operators.lists import count_shared, pair_friend_lists
 from kithgraph.operators.network import Network, describe_ends
 from kithgraph.operators.profiles import demographics
-from kithgraph.plans.ranking import DEFAULT_K, top_k_per_group
+from kithgraph.plans.ranking import DEFAULT_K, leading_rows, top_k_per_group
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys, balanced_join
-from kithgraph.plans.timeline import Timeline
+from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.logs import valid_adds, valid_events
 
 # In the rows that these describe, user_a is the one who might add user_b.
@@ -82,14 +81,10 @@ def predict_new_links(
 
 def _well_connected(traits: DataFrame, wanted: DataFrame, area: list[str]) -> DataFrame:
     """``(user_a, user_b)``: for each row ``(user_id, depth)``, the ``depth`` best-connected users of its area."""
-    residents = traits.dropna(subset=area or ["user_id"]).select(
-        "user_id", F.expr("degree * (1 - coalesce(unreturned, 0)) AS standing"), F.xxhash64(F.lit(0), *area).alias("area")
-    )
-    by_standing = Timeline(["area"], [F.desc("standing"), "user_id"], HotKeys.find(residents, "area"))
-    ladder = by_standing.running_sum(residents, F.lit(1), "rung").select("area", "rung", F.col("user_id").alias("user_b"))
-    rungs = F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")).alias("rung")
-    asked = materialize(wanted.join(residents, "user_id")).select(F.col("user_id").alias("user_a"), "area", rungs)
-    return balanced_join(asked, ladder, ["area", "rung"]).select(PAIR)
+    residents = traits.dropna(subset=["user_id", *area]).withColumn("area", F.xxhash64(F.lit(0), *area))
+    readers = wanted.join(residents, "user_id").selectExpr("user_id AS user_a", "area", "depth")
+    ladder = residents.selectExpr("user_id AS user_b", "area", "degree * (1 - coalesce(unreturned, 0)) AS standing")
+    return leading_rows(readers, ladder, "area", [F.desc("standing"), "user_b"]).select(PAIR)
 
 
 def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: int) -> DataFrame:
@@ -99,7 +94,7 @@ def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: in
     best-connected people of the user's city. Users still short of ``k`` get the best connected overall, reaching
     far enough down that ranking to pass everyone who is ruled out for them.
     """
-    close = second_degree_contacts(network).toDF(*PAIR, "common_count")
+    close = second_degree_contacts(network, k).toDF(*PAIR, "common_count")
     admirers = network.sides.where("NOT lists").select(*LINK, "listed").toDF(*PAIR, "listed")
     local = _well_connected(traits, traits.select("user_id", F.lit(k).alias("depth")), ["state", "city"])
     barred = ruled_out.union(traits.select("user_id", "user_id")).toDF(*PAIR).withColumn("barred", F.lit(True))

@@ -19,8 +19,8 @@ from kithgraph.functions.text import address, known_state
 from kithgraph.operators.adjacency import LINK, PAIR, to_edges, users_with_friends
 from kithgraph.operators.ages import youngest_friends
 from kithgraph.operators.lists import FriendLists, overlap, pair_friend_lists
-from kithgraph.operators.mutual import gather_details, mutual_counts
-from kithgraph.operators.profiles import latest_profiles
+from kithgraph.operators.mutual import mutual_counts
+from kithgraph.operators.profiles import gather_details, latest_profiles
 from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys, balanced_join
@@ -105,11 +105,10 @@ def legacy_friend_details(adjacency: DataFrame, profiles: DataFrame) -> DataFram
     return gather_details(friends, PAIR, profiles.where(known_state().isNotNull()), hot)
 
 
-def legacy_user_ages(records: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """``(user_id, address, age)`` from each id's last record with a legacy birth date, and the records with none."""
+def legacy_user_ages(records: DataFrame, as_of: date) -> DataFrame:
+    """``(user_id, address, age)`` from each id's last record with a birth date that legacy mode accepts."""
     aged = records.withColumns({"age": legacy_age_on(F.col("dob_raw"), as_of), "address": address()})
-    rejected = aged.where(F.col("age").isNull()).select(records.columns)
-    return latest_profiles(aged.where(F.col("age").isNotNull()), "address", "age"), rejected
+    return latest_profiles(aged.where(F.col("age").isNotNull()), "address", "age")
 
 
 def legacy_youngest_friends(adjacency: DataFrame, ages: DataFrame) -> DataFrame:

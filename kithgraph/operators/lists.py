@@ -26,13 +26,18 @@ def _block_of(friend_id: Column, block_count: Column) -> Column:
     return F.pmod(F.xxhash64(friend_id), block_count).cast("int")
 
 
-def split_by_block(rows: DataFrame, ids: str, block_count: Column) -> DataFrame:
-    """Cut the list in column ``ids`` into one row per ``block`` it has ids in. An empty list stays one row."""
-    whole = (block_count == 1) | (F.size(ids) == 0)
-    occupied = F.array_distinct(F.transform(ids, lambda friend: _block_of(friend, block_count)))
-    piece = F.filter(ids, lambda friend: _block_of(friend, block_count) == F.col("block"))
-    blocks = rows.withColumn("block", F.explode(F.when(whole, F.array(F.lit(0))).otherwise(occupied)))
-    return blocks.withColumn(ids, F.when(whole, F.col(ids)).otherwise(piece))
+def _split_for_host(guests: DataFrame) -> DataFrame:
+    """Cut ``guest_ids`` into one row per ``block`` of the host that it has ids in.
+
+    An empty list stays one row, with a negative block that matches nothing and differs from guest to guest.
+    """
+
+    def block_of(friend_id: Column) -> Column:
+        return _block_of(friend_id, F.col("host_blocks"))
+
+    occupied = F.when(F.size("guest_ids") > 0, F.array_distinct(F.transform("guest_ids", block_of)))
+    blocks = guests.withColumn("block", F.explode(occupied.otherwise(F.expr("array(-1 - pmod(hash(guest), 65536))"))))
+    return blocks.withColumn("guest_ids", F.filter("guest_ids", lambda friend: block_of(friend) == F.col("block")))
 
 
 class FriendLists:
@@ -100,7 +105,7 @@ def pair_friend_lists(pairs: DataFrame, lists: FriendLists, hot: HotKeys | None
     def side_by_side(met: DataFrame, whole: bool) -> DataFrame:
         columns = [
             f"{whole} AS whole",
-            "coalesce(block, 0) AS block",
+            "greatest(block, 0) AS block",
             "IF(host = user_a, coalesce(host_ids, array()), guest_ids) AS friends_a",
             "IF(host = user_a, guest_ids, coalesce(host_ids, array())) AS friends_b",
         ]
@@ -114,7 +119,7 @@ def pair_friend_lists(pairs: DataFrame, lists: FriendLists, hot: HotKeys | None
     short = side_by_side(hot.join(with_guest_ids(routed.where("host_blocks = 1")), short_hosts, "host", "left"), True)
     if lists.all_short:
         return short
-    pieces = split_by_block(with_guest_ids(routed.where("host_blocks > 1")), "guest_ids", F.col("host_blocks"))
+    pieces = _split_for_host(with_guest_ids(routed.where("host_blocks > 1")))
     # One block is crowded when its host is in far more pairs than it has blocks, or when most guests list one id.
     crowded = HotKeys.find(pieces, ["host", "block"]) if hot else hot
     return short.union(side_by_side(crowded.join(pieces, hosts, ["host", "block"], "left"), False))

@@ -6,18 +6,15 @@ still has its row in every result here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
-from kithgraph.operators.adjacency import PAIR, collect_friends, is_two_way
+from kithgraph.operators.adjacency import PAIR, is_two_way
 from kithgraph.operators.lists import FriendLists, count_shared, intersect_details, intersect_friend_lists, pair_friend_lists
-from kithgraph.operators.network import Network, describe_friends
+from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import friend_details
 from kithgraph.plans.ranking import DEFAULT_K, top_k
-from kithgraph.plans.skew import HotKeys
 
 
 def two_way_lists(network: Network) -> DataFrame:
@@ -52,23 +49,6 @@ def top_mutual_pairs(counts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return top_k(counts, "mutual_count", PAIR, k)
 
 
-def gather_details(friends: DataFrame, keys: Sequence[str], profiles: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per key, ``details``: the ``(friend_id, name, state)`` of its rows whose friend has a profile.
-
-    A row with a null ``friend_id`` only keeps its key in the result.
-    """
-    # Null would be one very hot join key, so those rows look up an arbitrary id and ignore the answer.
-    probes = friends.select(
-        *keys,
-        F.col("friend_id").isNotNull().alias("is_friend"),
-        F.coalesce("friend_id", F.xxhash64(*keys)).alias("friend_id"),
-    )
-    known = profiles.select("user_id", "name", "state", F.lit(True).alias("has_profile"))
-    shown = F.when(F.col("is_friend") & F.col("has_profile"), F.col("friend_id"))
-    described = describe_friends(probes, known, hot).withColumn("friend_id", shown)
-    return collect_friends(described, keys, ["name", "state"], "details")
-
-
 def mutual_friend_details(network: Network, profiles: DataFrame) -> DataFrame:
     """``(user_a, user_b, details)`` for every pair: the name and state of each mutual friend with a profile.
 

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import age_on, parse_birth_date
 from kithgraph.functions.rows import union_all
 from kithgraph.functions.text import address, known_state
-from kithgraph.operators.adjacency import LINK, merge_lists, users_with_friends
+from kithgraph.operators.adjacency import LINK, collect_friends, merge_lists, users_with_friends
 from kithgraph.operators.network import describe_friends
 from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.skew import HotKeys
+from kithgraph.plans.timeline import Timeline
 
 
 def latest_profiles(records: DataFrame, *columns: str) -> DataFrame:
@@ -83,6 +85,31 @@ def friend_details(edges: DataFrame, profiles: DataFrame, hot: HotKeys | None =
     return described.select(*LINK, "name", "state")
 
 
+def gather_details(friends: DataFrame, keys: Sequence[str], profiles: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per key, ``details``: the ``(friend_id, name, state)`` of its rows whose friend has a profile.
+
+    A row with a null ``friend_id`` only keeps its key in the result.
+    """
+    # Null would be one very hot join key, so those rows look up an arbitrary id and ignore the answer.
+    probes = friends.select(
+        *keys,
+        F.col("friend_id").isNotNull().alias("is_friend"),
+        F.coalesce("friend_id", F.xxhash64(*keys)).alias("friend_id"),
+    )
+    known = profiles.select("user_id", "name", "state", F.lit(True).alias("has_profile"))
+    shown = F.when(F.col("is_friend") & F.col("has_profile"), F.col("friend_id"))
+    described = describe_friends(probes, known, hot).withColumn("friend_id", shown)
+    return collect_friends(described, keys, ["name", "state"], "details")
+
+
+def friend_pages(links: DataFrame, profiles: DataFrame, page_size: int = 100) -> DataFrame:
+    """``(user_id, page, details)``: each user's friends by ascending id, in pages that no user can outgrow."""
+    hot = HotKeys.find_among(links, *LINK)
+    numbered = Timeline(["user_id"], ["friend_id"], hot).running_sum(links, F.lit(1), "position")
+    paged = numbered.withColumn("page", F.ceil(F.col("position") / page_size))
+    return gather_details(paged, ["user_id", "page"], profiles, hot)
+
+
 def join_user_profiles(adjacency: DataFrame, ages: DataFrame) -> DataFrame:
     """``(user_id, friends, address, age)`` for every id with a friend, an age or both."""
     lists = users_with_friends(merge_lists(adjacency)).select("user_id", "friends")

@@ -17,9 +17,9 @@ from kithgraph.sources import reports
 
 
 def users_with_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The cleaned list of every owner who has at least one friend."""
-    cleaned = adjacency.users_with_friends(adjacency.merge_lists(Dataset(spark, sf_dir).adjacency))
-    return cleaned.select("user_id", format_ids("friends").alias("friends"))
+    """The friend lines that list somebody, as typed rows."""
+    listing = adjacency.users_with_friends(Dataset(spark, sf_dir).adjacency)
+    return listing.withColumn("friends", format_ids("friends"))
 
 
 def to_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,11 +79,10 @@ def friend_details(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def collect_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every user with a friend, the names and states of those friends folded into one list."""
+    """The names and states of every user's friends, folded into pages of a hundred."""
     data = Dataset(spark, sf_dir)
-    named = profiles.latest_profiles(data.records, "name", "state")
-    folded = mutual.gather_details(data.network.links, ["user_id"], named, data.network.hubs)
-    return folded.withColumn("details", format_details("details"))
+    pages = profiles.friend_pages(data.links, profiles.latest_profiles(data.records, "name", "state"))
+    return pages.withColumn("details", format_details("details"))
 
 
 def join_user_profiles(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:

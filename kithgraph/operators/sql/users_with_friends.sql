@@ -1 +1 @@
-SELECT user_id, string_agg(friend_id, ',' ORDER BY friend_id) AS friends FROM links GROUP BY 1
+SELECT line_id, user_id, array_to_string(friends, ',') AS friends FROM adjacency WHERE len(adjacency.friends) > 0

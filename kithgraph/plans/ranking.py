@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.plans.scratch import materialize
+from kithgraph.plans.skew import HotKeys, balanced_join
+from kithgraph.plans.timeline import Timeline
+
 DEFAULT_K = 10
 
 
@@ -45,6 +49,16 @@ def top_k_per_group(rows: DataFrame, group: str, score: str, tie_keys: Sequence[
     return leading(rows, group)
 
 
+def leading_rows(readers: DataFrame, rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Join each row of ``readers`` to the first ``depth`` rows of its group, where every reader has its own depth.
+
+    Rows are numbered and readers ask for them by number, so the result is as large as the depths add up to.
+    """
+    numbered = Timeline([group], order, HotKeys.find(rows, group)).running_sum(rows, F.lit(1), "place")
+    asked = materialize(readers).withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")))
+    return balanced_join(asked, numbered, [group, "place"])
+
+
 def last_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the last by the ``order`` columns, in which null comes first."""
     record = F.struct(*(name for name in rows.columns if name not in keys))

@@ -29,13 +29,16 @@ HOT_KEY_ROWS = Setting("spark.kithgraph.hotKeyRows", 20_000)
 # Ids that one block of a friend list holds at most, on average.
 BLOCK_IDS = Setting("spark.kithgraph.blockIds", 256)
 
+# Neighbours above which friend suggestions do not walk through a user, but count them in afterwards.
+POPULAR_DEGREE = Setting("spark.kithgraph.popularDegree", 1_024)
+
 # Edges that one task of an iterative graph job should hold.
-TASK_EDGES = Setting("spark.kithgraph.taskEdges", 4_000_000)
+TASK_EDGES = Setting("spark.kithgraph.taskEdges", 8_000_000)
 
 # Size up to which an iterative graph job broadcasts its per-user values instead of shuffling them.
 BROADCAST_BYTES = Setting("spark.kithgraph.broadcastBytes", 64 * 2**20)
 
-# Change sets after which a stored table is folded into one folder.
+# Folders of a stored table that are merged into one at a time.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 16)
 
 # Spark's own settings, as they suit graph work.

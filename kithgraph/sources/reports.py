@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import format_ids, parse_ids
+from kithgraph.functions.ids import ID_LIST, format_ids, no_ids
 from kithgraph.functions.text import NULL_TEXT, format_details, printed
 from kithgraph.sources.files import publish, require_complete
 
@@ -26,6 +26,10 @@ def pair_key() -> Column:
     return F.concat_ws(",", "user_a", "user_b")
 
 
+def _split_ids(text: Column) -> Column:
+    return F.when(text == "", no_ids()).otherwise(F.split(text, ",").cast(ID_LIST))
+
+
 def _pair_layout(column: str, to_text: Callable[[Column], Column], from_text: Callable[[Column], Column]) -> Layout:
     def parse(key: Column, value: Column) -> list[Column]:
         return [
@@ -56,7 +60,9 @@ def _age_layout(separator: str) -> Layout:
 
 
 # user_a,user_b<TAB>id,id,...
-MUTUAL_FRIENDS = _pair_layout("mutual_friends", format_ids, parse_ids)
+MUTUAL_FRIENDS = _pair_layout("mutual_friends", format_ids, _split_ids)
+# The same lines, with the list left as text.
+MUTUAL_FRIENDS_TEXT = _pair_layout("mutual_friends", printed, lambda text: text)
 # user_a,user_b<TAB>count
 MUTUAL_COUNTS = _pair_layout("mutual_count", printed, lambda text: text.cast("bigint"))
 # user_a,user_b<TAB>[name:state,name:state]; names may hold colons, so the value is read back as text.

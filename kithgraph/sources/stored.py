@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,16 @@ DELETED = "deleted"
 INITIAL = 0
 
 _VERSION = "version"
-_FOLDER = re.compile(r"(?P<version>\d{12})-(?P<kind>changes|whole)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d{12})-tier(\d+)-from(\d+)-[0-9a-f]+")
+
+
+class _Folder(NamedTuple):
+    """The changes of the versions ``first`` to ``last``. Tier 0 is one batch; each tier merges the one below."""
+
+    last: int
+    tier: int
+    first: int
+    path: str
 
 
 class StoredTable:
@@ -41,32 +51,6 @@ class StoredTable:
         self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, {_VERSION} bigint")
         self.columns = self._schema.names[:-2]
 
-    def _finished(self) -> dict[tuple[int, str], str]:
-        matches = filter(None, map(_FOLDER.fullmatch, complete_subfolders(self.spark, self.folder)))
-        return {(int(match["version"]), match["kind"]): f"{self.folder}/{match.string}" for match in matches}
-
-    def _live(self, before: int | None = None) -> list[str]:
-        live: list[str] = []
-        for (version, kind), path in sorted(self._finished().items()):
-            if before is None or version < before:
-                live = [path] if kind == "whole" else [*live, path]
-        return live
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self._schema).parquet(*paths)
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> None:
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema.fields[:-2]]
-        deleted = f"{DELETED} <=> true" if DELETED in rows.columns else "false"
-        stamped = rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}")
-        write_new(stamped, f"{self.folder}/{version:012d}-{kind}-{uuid.uuid4().hex[:16]}", marked=True)
-
-    def _versions(self) -> set[int]:
-        return {version for version, _ in self._finished()}
-
     def has(self, version: int) -> bool:
         return version in self._versions()
 
@@ -78,26 +62,30 @@ class StoredTable:
         if unfinished := sorted(number for number in started - self._versions() if number < version):
             raise ValueError(f"batch {unfinished[0]} stopped half-way and must be repeated first")
 
-    def hot_keys(self, *columns: str) -> HotKeys:
-        """The values that are hot in any of ``columns``."""
-        return HotKeys.find_among(self._scan(self._live()), *columns)
-
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``only`` holds values of some key columns and restricts the result to them before any row is regrouped.
+        ``only`` holds values of some key columns, and restricts the result to them before any row is regrouped.
         """
-        paths = self._live(before)
-        rows = self._scan(paths)
+        folders = self._live(before)
+        rows = self._scan(folders)
         if only is not None:
             rows = rows.join(only, only.columns, "semi")
-        if self.keys and len(paths) > 1:
-            rows = last_by_key(rows, self.keys, [_VERSION])
+            rows = self._latest(rows) if len(folders) > 1 else rows
+        elif self.keys and len(folders) > 1:
+            # The oldest folder is normally by far the largest. This way it is not shuffled if the rest is small.
+            later = self._scan(folders[1:])
+            rows = self._scan(folders[:1]).join(later, self.keys, "anti").unionByName(self._latest(later))
         return rows.where(f"NOT {DELETED}").select(self.columns)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one version wrote, with their ``deleted`` flag."""
-        return self._scan([self._finished()[version, "changes"]]).drop(_VERSION)
+        """The rows that one version wrote, without those it deleted."""
+        own = [folder for folder in self._finished() if (folder.last, folder.tier) == (version, 0)]
+        return self._scan(own[:1]).where(f"NOT {DELETED}").select(self.columns)
+
+    def hot_keys(self, *columns: str) -> HotKeys:
+        """The values that are hot in any of ``columns``."""
+        return HotKeys.find_among(self._scan(self._live()), *columns)
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Store ``rows``, at most one per key, as the changes of ``version``. A repeated version is ignored."""
@@ -106,9 +94,15 @@ class StoredTable:
             return
         if version < max(versions, default=INITIAL):
             raise ValueError(f"version {version} is older than the content of {self.folder}")
-        self._write(version, "changes", rows)
-        if self.keys and len(self._live()) > COMPACT_AFTER.get(self.spark):
-            self._write(version, "whole", self.read())
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema.fields[:-2]]
+        deleted = f"{DELETED} <=> true" if DELETED in rows.columns else "false"
+        self._write(rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}"), version, version, 0)
+        self._compact()
+
+    def commit_unseen(self, version: int, rows: DataFrame) -> None:
+        """Append the distinct ``rows`` that the log does not hold yet."""
+        rows = rows.select(self.columns).distinct()
+        self.commit(version, rows.join(self.read(version, only=rows), self.columns, "anti"))
 
     def commit_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
         """Commit each key's last row by ``order``, unless the stored row is at least as late."""
@@ -122,3 +116,38 @@ class StoredTable:
         stored = self.read(version, only=deltas.select(self.keys))
         totals = stored.unionByName(deltas).groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in counters))
         self.commit(version, totals.withColumn(DELETED, reduce(and_, (F.col(name) == 0 for name in counters))))
+
+    def _finished(self) -> list[_Folder]:
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, complete_subfolders(self.spark, self.folder)))
+        return sorted(_Folder(*map(int, match.groups()), f"{self.folder}/{match.string}") for match in matches)
+
+    def _versions(self) -> set[int]:
+        return {folder.last for folder in self._finished()}
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        live: list[_Folder] = []
+        for folder in self._finished():
+            if before is None or folder.last < before:
+                live = [*(earlier for earlier in live if earlier.last < folder.first), folder]
+        return live
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_by_key(rows, self.keys, [_VERSION]) if self.keys else rows
+
+    def _write(self, rows: DataFrame, first: int, last: int, tier: int) -> None:
+        write_new(rows, f"{self.folder}/{last:012d}-tier{tier}-from{first}-{uuid.uuid4().hex[:16]}", marked=True)
+
+    def _compact(self) -> None:
+        """Merge the latest folders of one tier, so that readers open few folders and a row is rarely rewritten."""
+        width = max(2, COMPACT_AFTER.get(self.spark))
+        while True:
+            run = [folder for folder in self._live() if folder.first != INITIAL][-width:]
+            if len(run) < width or run[0].tier != run[-1].tier:
+                return
+            self._write(self._latest(self._scan(run)), run[0].first, run[-1].last, run[0].tier + 1)

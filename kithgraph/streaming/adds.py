@@ -16,7 +16,7 @@ from kithgraph.plans.skew import HotKeys, balanced_join
 from kithgraph.plans.timeline import Timeline
 from kithgraph.sources.logs import EVENT_SCHEMA, valid_adds
 from kithgraph.sources.stored import DELETED
-from kithgraph.streaming.job import StreamJob
+from kithgraph.streaming.job import StreamJob, first_arrivals
 
 SESSION_GAP = timedelta(minutes=30)
 REPLY_WINDOW = timedelta(hours=24)
@@ -73,7 +73,7 @@ class _AddStream(StreamJob):
         self.adds = self.table("adds", _ADD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_adds(stream).dropDuplicates(["event_id"])
+        return first_arrivals(valid_adds(stream), "event_id")
 
 
 class AddSessionStream(_AddStream):

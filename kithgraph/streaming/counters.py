@@ -27,7 +27,7 @@ from kithgraph.sources.logs import (
     valid_updates,
 )
 from kithgraph.sources.stored import INITIAL
-from kithgraph.streaming.job import StreamJob
+from kithgraph.streaming.job import StreamJob, first_arrivals
 
 HOUR = timedelta(hours=1)
 
@@ -78,11 +78,10 @@ class HourlyActivityStream(StreamJob):
         self.hours = self.table("hours", hour, ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_events(stream).dropDuplicates(["event_id"]).withColumn("hour_start", floor_time("event_time", HOUR))
+        return first_arrivals(valid_events(stream), "event_id").withColumn("hour_start", floor_time("event_time", HOUR))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        seen = batch.select(self.active.columns).distinct()
-        self.active.commit(version, seen.join(self.active.read(version), self.active.columns, "anti"))
+        self.active.commit_unseen(version, batch)
         newcomers = self.active.changes(version).select("hour_start", F.col("user_id").alias("newcomer_id"))
         deltas = (
             union_all([batch, newcomers])
@@ -115,7 +114,7 @@ class TrendingUserStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window_start = F.window("event_time", self.length, self.slide)["start"].alias("window_start")
-        adders = valid_adds(stream).select(window_start, *LINK).dropDuplicates()
+        adders = first_arrivals(valid_adds(stream).select(window_start, *LINK), "window_start", *LINK)
         return adders.groupBy("window_start", "friend_id").agg(F.count("*").alias("adder_count"))
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -8,8 +8,9 @@ with the same rows and the others are skipped, so nothing is lost or counted twi
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +28,19 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a stream, each once however often it is delivered. Rows with equal ``keys`` must be copies.
+
+    Spark's streaming deduplication sends every copy to one task, so each task first thins out its own.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(keys))
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint live together in ``store_dir``. Using the same folder again resumes it."""
 

@@ -23,7 +23,7 @@ from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.export import LINE_SCHEMA, parse_friend_lines, parse_profile_lines
 from kithgraph.sources.logs import REQUEST_SCHEMA
 from kithgraph.sources.stored import INITIAL
-from kithgraph.streaming.job import StreamJob
+from kithgraph.streaming.job import StreamJob, first_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,10 @@ class MutualFriendStream(StreamJob):
         return parse_friend_lines(stream)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.links.commit(version, to_links(batch).join(self.links.read(version), LINK, "anti"))
+        self.links.commit_unseen(version, to_links(batch))
         editors = materialize(self.links.changes(version).select("user_id").distinct())
-        self.mutual.commit(version, mutual_friends_around(Network(self.links.read(version + 1)), editors))
+        links, hot = self.links.read(version + 1), self.links.hot_keys(*LINK)
+        self.mutual.commit(version, mutual_friends_around(links, editors, hot))
 
     def result(self) -> DataFrame:
         return self.mutual.read()
@@ -110,7 +111,7 @@ class RequestDetailStream(StreamJob):
         self._lists = FriendLists(network.links, describe_friends(network.links, profiles, network.hubs))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(names_two_users()).select(REQUEST).dropDuplicates(["request_id"])
+        return first_arrivals(stream.where(names_two_users()).select(REQUEST), "request_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asked = PairRequests(batch)

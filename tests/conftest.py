@@ -33,6 +33,7 @@ def strained(spark):
     limits = {
         settings.HOT_KEY_ROWS: 12,
         settings.BLOCK_IDS: 4,
+        settings.POPULAR_DEGREE: 12,
         settings.TASK_EDGES: 120,
         settings.BROADCAST_BYTES: 1,
         settings.COMPACT_AFTER: 2,

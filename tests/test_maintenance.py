@@ -29,7 +29,7 @@ def test_a_stored_table_resolves_versions_deletes_and_compaction(strained, tmp_p
     table.commit(1, frame(strained, f"{PAIRS}, deleted boolean", [(1, 11, False), (2, None, True)]))
     table.commit_sums(3, frame(strained, PAIRS, [(3, -30), (4, 1), (4, 2)]))
     table.commit(1, frame(strained, PAIRS, [(9, 9)]))
-    assert list(tmp_path.glob("*-whole-*"))
+    assert list(tmp_path.glob("*-tier1-*"))
     assert dict(table.read().collect()) == {1: 11, 4: 3}
     assert dict(table.read(before=2).collect()) == {1: 11, 3: 30}
     with pytest.raises(ValueError, match="older"):
