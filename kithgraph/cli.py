@@ -64,9 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            flag, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_TYPES.get(parameter.name, str)
+            argument = parameter.name
+            flag, kind = f"--{argument.replace('_', '-')}", _OPTION_TYPES.get(argument, str)
             if parameter.kind is not parameter.KEYWORD_ONLY:
-                command.add_argument(parameter.name, type=kind, choices=choices.get(parameter.name), metavar=parameter.name)
+                command.add_argument(argument, type=kind, choices=choices.get(argument), metavar=argument)
             elif parameter.default is False:
                 command.add_argument(flag, action="store_true")
             else:

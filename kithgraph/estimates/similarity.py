@@ -23,7 +23,8 @@ _SLACK = 1e-9
 
 def list_sketches(links: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """``(user_id, sketch)``: the ``size`` highest hashes of each user's friends, which is all of a short list."""
-    highest = top_k_per_group(links.select("user_id", F.xxhash64("friend_id").alias("hash")), "user_id", "hash", [], size)
+    hashes = links.select("user_id", F.xxhash64("friend_id").alias("hash"))
+    highest = top_k_per_group(hashes, "user_id", "hash", [], size)
     return highest.groupBy("user_id").agg(sorted_ids("hash").alias("sketch"))
 
 

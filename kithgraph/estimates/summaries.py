@@ -20,10 +20,8 @@ def active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28), precision
     counted_for = daily.agg(F.hll_sketch_agg("user_id", precision).alias("users")).withColumn(
         "days_back", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("days_back") < span, F.col("users")))).alias(f"users_{span}d")
-        for span in spans
-    ]
+    merged = {span: F.hll_union_agg(F.when(F.col("days_back") < span, F.col("users"))) for span in spans}
+    estimates = [F.hll_sketch_estimate(sketch).alias(f"users_{span}d") for span, sketch in merged.items()]
     per_day = counted_for.groupBy(F.date_add("day", "days_back").alias("event_day"))
     return per_day.agg(*estimates, F.min("days_back").alias("idle_days")).where("idle_days = 0").drop("idle_days")
 

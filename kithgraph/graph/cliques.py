@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.triangles import RankedGraph
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
-
-# Ship this module's task code with the job, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kithgraph.plans.tasks import runs_in_tasks
 
 _GROUPS_PER_BATCH = 10_000
 
 
+@runs_in_tasks
 def _cliques_above(root: int, mids: list[int], highs: list[int], min_size: int) -> Iterator[list[int]]:
     """The maximal cliques of ``root`` with its higher neighbours, in rank order: Bron-Kerbosch with pivots."""
     around, above = defaultdict(set), defaultdict(set)
@@ -66,8 +63,9 @@ def close_knit_groups(network: Network, min_size: int = 5) -> DataFrame:
         .groupBy("low")
         .agg(F.collect_list(F.struct("mid", "high")).alias("edges"))
         .where(F.size("edges") >= (min_size - 1) * (min_size - 2) // 2)
+        .select("low", "edges.mid", "edges.high")
     )
-    found = materialize(neighbourhoods.select("low", "edges.mid", "edges.high").mapInArrow(search, "members array<bigint>"))
+    found = materialize(neighbourhoods.mapInArrow(search, "members array<bigint>"))
     size = F.size("members")
     tails = (
         found.where(size > min_size)

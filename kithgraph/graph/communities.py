@@ -17,7 +17,6 @@ from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys, balanced_join
 from kithgraph.plans.timeline import Timeline
-from kithgraph.settings import HOT_KEY_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +70,7 @@ class _CommunityGraph:
             busiest=F.max("ties"),
         )
         self.modularity = self.ties.metrics["inside"] / pair_count - self.nodes.metrics["chance"]
-        self.hot = HotKeys()
-        if self.nodes.metrics["busiest"] > HOT_KEY_ROWS.get(pairs.sparkSession):
-            self.hot = HotKeys.from_counts(self.nodes.rows, "user_id", F.col("ties"))
+        self.hot = HotKeys.from_counts(self.nodes.rows, "user_id", F.col("ties"), self.nodes.metrics["busiest"])
 
     def best_offers(self) -> Snapshot:
         """For each community, the larger neighbour whose merger with it would raise modularity most."""

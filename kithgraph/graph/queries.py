@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.dataset import Dataset
 from kithgraph.functions.ids import format_ids
-from kithgraph.graph import cliques, communities, components, cores, spreading, walks
+from kithgraph.graph import circles, cliques, communities, components, cores, spreading, walks
 from kithgraph.operators.profiles import user_states
 from kithgraph.sources.logs import account_labels
 
@@ -18,7 +18,7 @@ def connected_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def friend_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's contacts, split into circles of people who are connected without that user."""
-    return components.friend_circles(Dataset(spark, sf_dir).network)
+    return circles.friend_circles(Dataset(spark, sf_dir).network)
 
 
 def influence_rank(spark: SparkSession, sf_dir: str) -> DataFrame:

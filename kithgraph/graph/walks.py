@@ -20,11 +20,12 @@ def _rank_step(courier: Courier, scores: DataFrame, base: float, damping: float,
 
     Every user is also its own neighbour here, which brings its earlier values along without a join.
     """
+    carried = ("partners", "amount", "previous")
     return (
-        courier.send(scores.select("user_id", "partners", "amount", "previous"))
+        courier.send(scores.select("user_id", *carried))
         .groupBy("user_id")
         .agg(
-            *(F.expr(f"max(IF(sender_id = user_id, {name}, NULL)) AS own_{name}") for name in ("partners", "amount", "previous")),
+            *(F.expr(f"max(IF(sender_id = user_id, {name}, NULL)) AS own_{name}") for name in carried),
             F.expr(f"{base!r}D + {damping!r}D * sum(IF(sender_id = user_id, 0D, amount / partners)) AS score"),
         )
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithgraph.analytics.lookups import names_two_users
 from kithgraph.analytics.suggestions import second_degree_contacts
 from kithgraph.functions.rows import union_all
-from kithgraph.learning.models import Fitted, area_under_curve, fit_classifier, is_held_out
+from kithgraph.learning.models import Fitted, LinearModel, area_under_curve, fit_classifier, is_held_out
 from kithgraph.maintenance.links import current_links
 from kithgraph.operators.adjacency import LINK, PAIR
 from kithgraph.operators.lists import count_shared, pair_friend_lists
@@ -53,7 +53,7 @@ def _with_outcomes(rows: DataFrame, events: DataFrame) -> DataFrame:
     return rows.join(added, PAIR, "left").fillna({"was_added": False}).withColumn("held_out", is_held_out("user_a"))
 
 
-def _learn(examples: DataFrame):
+def _learn(examples: DataFrame) -> tuple[LinearModel, dict[str, float | None]]:
     model = fit_classifier(examples.where("NOT held_out"), _FEATURES, "was_added")
     scores = {"model_auc": model.probability(), "baseline_auc": F.col("common_count")}
     return model, area_under_curve(examples.where("held_out"), "was_added", **scores)
@@ -101,8 +101,10 @@ def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: in
     evidence = [F.max(name).alias(name) for name in ("listed", "common_count", "barred")]
     known = materialize(union_all([close, admirers, local, barred]).groupBy(PAIR).agg(*evidence))
 
-    supply = known.groupBy(F.col("user_a").alias("user_id")).agg(F.count("*").alias("known"), F.count("barred").alias("barred"))
-    short = supply.where(F.col("known") - F.col("barred") < k).select("user_id", (F.col("barred") + k).alias("depth"))
+    supply = known.groupBy(F.col("user_a").alias("user_id")).agg(
+        F.count_if(F.col("barred").isNull()).alias("available"), (F.count("barred") + k).alias("depth")
+    )
+    short = supply.where(F.col("available") < k).drop("available")
     distant = _well_connected(traits, short, []).join(known, PAIR, "anti")
 
     open_ = known.where("barred IS NULL").drop("barred")
@@ -132,6 +134,9 @@ def learned_friend_suggestions(
         return describe_ends(candidates, traits, HotKeys.find_among(candidates, *PAIR))
 
     model, report = _learn(materialize(_with_outcomes(described(exported, exported.links), events)))
-    scored = described(today, exported.links.union(logged)).select(*PAIR, "common_count", model.probability())
-    best = top_k_per_group(scored.toDF("user_id", "candidate_id", "common_count", "score"), "user_id", "score", ["candidate_id"], k)
-    return Fitted("suggestion model", best, report)
+    scored = (
+        described(today, exported.links.union(logged))
+        .select(*PAIR, "common_count", model.probability())
+        .toDF("user_id", "candidate_id", "common_count", "score")
+    )
+    return Fitted("suggestion model", top_k_per_group(scored, "user_id", "score", ["candidate_id"], k), report)

@@ -9,7 +9,7 @@ from kithgraph.functions.dates import utc_day
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.functions.rows import fan_out, union_all
 from kithgraph.maintenance.links import link_changes
-from kithgraph.operators.adjacency import LINK, PAIR
+from kithgraph.operators.adjacency import LINK, PAIR, canonical_pairs
 from kithgraph.operators.lists import FriendLists, explode_shared, pair_friend_lists
 from kithgraph.operators.profiles import latest_profiles
 from kithgraph.plans.ranking import last_by_key
@@ -21,18 +21,14 @@ from kithgraph.sources.logs import EVENT_ORDER, is_upsert, valid_adds, valid_upd
 _ADDRESS = ["street", "city", "state"]
 
 
-def _link_states(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """Exported links, which have no time and so sort first, and the state after each event."""
-    return union_all([edges.select(*LINK, F.lit(True).alias("present")), link_changes(events)])
-
-
 def _link_timeline(events: DataFrame) -> Timeline:
     return Timeline(LINK, EVENT_ORDER, HotKeys.find(link_changes(events), LINK))
 
 
-def _flips(links: DataFrame, events: DataFrame, timeline: Timeline) -> DataFrame:
-    """The rows of :func:`_link_states` at which a link really appears or disappears."""
-    states = timeline.previous(_link_states(links, events).distinct(), F.col("present"), "was_present")
+def _flips(edges: DataFrame, events: DataFrame, timeline: Timeline) -> DataFrame:
+    """The exported links, which have no time and so sort first, and the events that really change a link."""
+    states = union_all([edges.select(*LINK, F.lit(True).alias("present")), link_changes(events)]).distinct()
+    states = timeline.previous(states, F.col("present"), "was_present")
     return states.where(F.col("present") != F.coalesce("was_present", F.lit(False))).drop("was_present")
 
 
@@ -92,30 +88,54 @@ def address_history(records: DataFrame, updates: DataFrame) -> DataFrame:
     return periods.select("user_id", F.col("period_no").cast("int"), "home.*", "valid_from", "valid_to")
 
 
+def _crossing(level: Column, change: Column, bar: int) -> Column:
+    """+1 where ``change`` took ``level`` up to ``bar`` or beyond, -1 where it took it back below, else 0."""
+    return (level >= bar).cast("int") - (level - change >= bar).cast("int")
+
+
 def daily_network_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Links, pairs, two-way pairs and users with friends at the end of every UTC day that has an event.
 
-    Events are first reduced to one row per link and day, so no window here is longer than the calendar.
+    Events are first reduced to one row per pair and day, so no window here is longer than the calendar. The export
+    is a day of its own, with a null date that sorts first.
     """
-    states = _link_states(edges, events).withColumn("event_day", utc_day("event_time"))
-    present = F.col("present").cast("int")
-    change = present - F.lag(present, default=0).over(Window.partitionBy(LINK).orderBy("event_day"))
-    daily = materialize(
-        last_by_key(states, [*LINK, "event_day"], EVENT_ORDER).select(*LINK, "event_day", change.alias("change"))
+    upward, order = F.col("user_id") < F.col("friend_id"), F.struct(*EVENT_ORDER)
+    logged = (
+        link_changes(events)
+        .groupBy(*ordered_pair(*LINK), utc_day("event_time").alias("event_day"))
+        .agg(
+            F.max_by("present", F.when(upward, order)).alias("a_lists_b"),
+            F.max_by("present", F.when(~upward, order)).alias("b_lists_a"),
+        )
     )
 
-    def levels(rows: DataFrame, keys: list[str]) -> DataFrame:
-        summed = rows.groupBy(*keys, "event_day").agg(F.sum("change").alias("change"))
-        return summed.withColumn("level", F.sum("change").over(Window.partitionBy(keys).orderBy("event_day")))
+    def standing(flag: str, days_back: int) -> Column:
+        so_far = Window.partitionBy(PAIR).orderBy("event_day").rowsBetween(Window.unboundedPreceding, -days_back)
+        return F.last(flag, ignorenulls=True).over(so_far).eqNullSafe(True).cast("int")
 
-    def crossings(bar: int) -> Column:
-        return F.sum((F.col("level") >= bar).cast("int") - (F.col("level") - F.col("change") >= bar).cast("int"))
-
-    by_pair = levels(daily.select(*ordered_pair(*LINK), "event_day", "change").repartition(*PAIR), PAIR)
-    pair_changes = by_pair.groupBy("event_day").agg(
-        F.sum("change").alias("link_count"), crossings(1).alias("pair_count"), crossings(2).alias("two_way_pairs")
+    daily = materialize(
+        union_all([canonical_pairs(edges), logged]).select(
+            *PAIR,
+            "event_day",
+            (standing("a_lists_b", 0) - standing("a_lists_b", 1)).alias("change_a"),
+            (standing("b_lists_a", 0) - standing("b_lists_a", 1)).alias("change_b"),
+            (standing("a_lists_b", 0) + standing("b_lists_a", 0)).alias("links"),
+        )
+    )
+    change = F.col("change_a") + F.col("change_b")
+    pair_changes = daily.select(
+        "event_day",
+        change.alias("link_count"),
+        _crossing(F.col("links"), change, 1).alias("pair_count"),
+        _crossing(F.col("links"), change, 2).alias("two_way_pairs"),
+    )
+    friends = F.sum("change").over(Window.partitionBy("user_id").orderBy("event_day"))
+    user_changes = (
+        daily.select("event_day", fan_out(["user_id", "change"], ["user_a", "change_a"], ["user_b", "change_b"]))
+        .groupBy("user_id", "event_day")
+        .agg(F.sum("change").alias("change"))
+        .select("event_day", _crossing(friends, F.col("change"), 1).alias("users_with_friends"))
     )
-    user_changes = levels(daily, ["user_id"]).groupBy("event_day").agg(crossings(1).alias("users_with_friends"))
     changes = union_all([pair_changes, user_changes])
     totals = [F.sum(F.sum(name)).over(Window.orderBy("event_day")).alias(name) for name in changes.columns[1:]]
     return changes.groupBy("event_day").agg(*totals).where(F.col("event_day").isNotNull())
@@ -131,9 +151,8 @@ def _shared_friend_changes(pairs: DataFrame, flips: DataFrame) -> DataFrame:
     # Both legs of a candidate are walked together: the friend is shared while the level stands at 2.
     triple = [*PAIR, "friend_id"]
     timeline = Timeline(triple, ["event_time", "user_id"], HotKeys.find(steps, triple))
-    level, step = F.col("level"), F.col("step")
-    shared = (level == 2).cast("int") - (level - step == 2).cast("int")
-    walked = timeline.running_sum(steps, step, "level")
+    walked = timeline.running_sum(steps, F.col("step"), "level")
+    shared = _crossing(F.col("level"), F.col("step"), 2)
     return walked.select(*PAIR, "event_time", shared.alias("shared")).where("shared != 0")
 
 

@@ -39,7 +39,8 @@ def refresh_mutual_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of the stored mutual-friend table that the link events insert, update or delete."""
     data, store = Dataset(spark, sf_dir), MutualFriendStore(spark, scratch_path(spark, "store"))
     store.load(data.adjacency)
-    return store.refresh(1, data.events).withColumns({side: format_ids(side) for side in ("old_friends", "new_friends")})
+    changed = store.refresh(1, data.events)
+    return changed.withColumns({side: format_ids(side) for side in ("old_friends", "new_friends")})
 
 
 def refresh_min_friend_age(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:

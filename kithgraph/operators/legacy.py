@@ -51,9 +51,8 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
 
     repeats = entries.where("times > 1").select("list_id", _repeated("friend_id", F.col("times") - 1).alias("surplus"))
     within_a_list = lists.hubs.join(given, repeats, "list_id").select(*PAIR, "surplus")
-    further_copies = lists.hubs.join(given.where("copies > 1"), variants.select("list_id", "friends"), "list_id").select(
-        *PAIR, F.flatten(_repeated("friends", F.col("copies") - 1)).alias("surplus")
-    )
+    copied = lists.hubs.join(given.where("copies > 1"), variants.select("list_id", "friends"), "list_id")
+    further_copies = copied.select(*PAIR, F.flatten(_repeated("friends", F.col("copies") - 1)).alias("surplus"))
     parts = union_all([within_a_list, further_copies, *_overlaps_between_lists(given, lists)])
     gathered = F.concat(F.flatten(F.collect_list("surplus")), F.array_distinct(F.flatten(F.collect_list("shared"))))
     return parts.groupBy(PAIR).agg(F.sort_array(gathered).alias("mutual_friends"))

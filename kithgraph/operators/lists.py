@@ -17,7 +17,7 @@ from kithgraph.functions.ids import no_ids
 from kithgraph.operators.adjacency import LINK
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys
-from kithgraph.settings import BLOCK_IDS, HOT_KEY_ROWS
+from kithgraph.settings import BLOCK_IDS
 
 _LIST_COLUMNS = ("whole", "block", "friends_a", "friends_b", "shared_details")
 
@@ -59,9 +59,7 @@ class FriendLists:
         long_lists = Snapshot(sizes.withColumn("block_count", block_count), longest=F.max("count"))
         self._long_lists = long_lists.rows
         self.all_short = not long_lists.count
-        self.hubs = HotKeys()
-        if long_lists.count and long_lists.metrics["longest"] > HOT_KEY_ROWS.get(spark):
-            self.hubs = HotKeys.from_counts(long_lists.rows, "user_id", F.col("count"))
+        self.hubs = HotKeys.from_counts(long_lists.rows, "user_id", F.col("count"), long_lists.metrics["longest"] or 0)
 
         entries = self.with_block_count(links if detailed is None else detailed, "user_id", "block_count", self.hubs)
         by_block = entries.groupBy("user_id", _block_of(F.col("friend_id"), F.col("block_count")).alias("block"))

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import no_ids
 from kithgraph.operators.adjacency import PAIR, is_two_way
-from kithgraph.operators.lists import FriendLists, count_shared, intersect_details, intersect_friend_lists, pair_friend_lists
+from kithgraph.operators.lists import (
+    FriendLists,
+    count_shared,
+    intersect_details,
+    intersect_friend_lists,
+    pair_friend_lists,
+)
 from kithgraph.operators.network import Network
 from kithgraph.operators.profiles import friend_details
 from kithgraph.plans.ranking import DEFAULT_K, top_k

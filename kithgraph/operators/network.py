@@ -12,7 +12,6 @@ from kithgraph.operators.adjacency import LINK, PAIR, canonical_pairs, is_two_wa
 from kithgraph.operators.lists import FriendLists
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.plans.skew import HotKeys
-from kithgraph.settings import HOT_KEY_ROWS
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -108,9 +107,7 @@ class Network:
     @cached_property
     def hubs(self) -> HotKeys:
         """The users with so many neighbours that joins on a user id must spread them."""
-        if self.pair_count <= HOT_KEY_ROWS.get(self.spark):
-            return HotKeys()
-        return HotKeys.find_among(self.pairs, *PAIR)
+        return HotKeys.find_among(self.pairs, *PAIR, at_most=self.pair_count)
 
     @cached_property
     def friend_lists(self) -> FriendLists:

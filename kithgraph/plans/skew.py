@@ -19,8 +19,10 @@ _ROWS_TO_JUDGE_A_KEY = 100
 
 SALT = "_salt"
 
+Keys = str | Sequence[str]
 
-def _names(keys: str | Sequence[str]) -> list[str]:
+
+def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
@@ -37,10 +39,15 @@ class HotKeys:
         return bool(self.spread)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: str | Sequence[str], weight: Column) -> HotKeys:
-        """Pick the hot keys from a table with one row per key, where ``weight`` is the key's number of rows."""
+    def from_counts(cls, counts: DataFrame, keys: Keys, weight: Column, at_most: float = math.inf) -> HotKeys:
+        """Pick the hot keys from a table with one row per key, where ``weight`` is the key's number of rows.
+
+        ``at_most`` is a known bound on the rows of one key. If it rules out hot keys, nothing is read.
+        """
         spark = counts.sparkSession
         threshold = HOT_KEY_ROWS.get(spark)
+        if at_most <= threshold:
+            return cls()
         # Salts are hashed to partitions, so it takes a few per partition to fill them evenly.
         widest = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         heaviest = (
@@ -52,16 +59,20 @@ class HotKeys:
         return cls({key: min(widest, 2 ** math.ceil(math.log2(rows / threshold))) for key, rows in heaviest.collect()})
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
+    def find(cls, rows: DataFrame, keys: Keys, at_most: float = math.inf) -> HotKeys:
         """Estimate the hot keys of ``rows`` with one pass that shuffles only a thin sample of the keys."""
         fraction = min(1.0, _ROWS_TO_JUDGE_A_KEY / HOT_KEY_ROWS.get(rows.sparkSession))
         counts = rows.select(_names(keys)).sample(fraction, seed=0).groupBy(_names(keys)).count()
-        return cls.from_counts(counts, keys, F.col("count") / fraction)
+        return cls.from_counts(counts, keys, F.col("count") / fraction, at_most)
 
     @classmethod
-    def find_among(cls, rows: DataFrame, *columns: str) -> HotKeys:
+    def find_among(cls, rows: DataFrame, *columns: str, at_most: float = math.inf) -> HotKeys:
         """The hot values of several columns taken together, such as the two ends of pairs."""
-        return cls.find(rows.select(F.explode(F.array(*columns)).alias("value")), "value")
+        return cls.find(rows.select(F.explode(F.array(*columns)).alias("value")), "value", at_most)
+
+    def holds(self, keys: Keys) -> Column:
+        """Whether a row's key is one of these."""
+        return self._ways(_names(keys)) > 1
 
     def _ways(self, keys: Sequence[str]) -> Column:
         tiers = defaultdict(list)
@@ -79,7 +90,7 @@ class HotKeys:
         """Copy the rows of hot keys to each of their salts."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways(keys) - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
         """Join ``rows``, in which these keys are hot, to ``lookup``, which has few rows per key."""
         keys = _names(on)
         if how not in ("inner", "left", "semi", "anti"):
@@ -91,12 +102,12 @@ class HotKeys:
         return self.salt(rows, keys).join(self.replicate(lookup, keys), [*keys, SALT], how).drop(SALT)
 
 
-def balanced_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def balanced_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Find the hot keys of ``rows`` and join with them spread out. ``rows`` is read twice."""
     return HotKeys.find(rows, on).join(rows, lookup, on, how)
 
 
-def join_both_skewed(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def join_both_skewed(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which either side may have hot keys. Both sides are read twice."""
     keys = _names(on)
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)

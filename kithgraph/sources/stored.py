@@ -62,12 +62,13 @@ class StoredTable:
         if unfinished := sorted(number for number in started - self._versions() if number < version):
             raise ValueError(f"batch {unfinished[0]} stopped half-way and must be repeated first")
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None, initial: bool = True) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
         ``only`` holds values of some key columns, and restricts the result to them before any row is regrouped.
+        Without ``initial``, the result holds just the rows that some batch wrote.
         """
-        folders = self._live(before)
+        folders = [folder for folder in self._live(before) if initial or folder.first != INITIAL]
         rows = self._scan(folders)
         if only is not None:
             rows = rows.join(only, only.columns, "semi")
@@ -96,7 +97,8 @@ class StoredTable:
             raise ValueError(f"version {version} is older than the content of {self.folder}")
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema.fields[:-2]]
         deleted = f"{DELETED} <=> true" if DELETED in rows.columns else "false"
-        self._write(rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}"), version, version, 0)
+        stamped = rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}")
+        self._write(stamped, first=version, last=version, tier=0)
         self._compact()
 
     def commit_unseen(self, version: int, rows: DataFrame) -> None:
@@ -105,8 +107,9 @@ class StoredTable:
         self.commit(version, rows.join(self.read(version, only=rows), self.columns, "anti"))
 
     def commit_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
-        """Commit each key's last row by ``order``, unless the stored row is at least as late."""
-        stored = self.read(version, only=rows.select(self.keys).distinct()).withColumn("is_stored", F.lit(True))
+        """Commit each key's last row by ``order``, unless an earlier batch wrote one that is at least as late."""
+        written = self.read(version, only=rows.select(self.keys).distinct(), initial=False)
+        stored = written.withColumn("is_stored", F.lit(True))
         winners = last_by_key(union_all([stored, rows.select(self.columns)]), self.keys, [*order, "is_stored"])
         self.commit(version, winners.where(F.col("is_stored").isNull()))
 

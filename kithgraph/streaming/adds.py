@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import floor_time, shifted
 from kithgraph.functions.ids import ordered_pair
-from kithgraph.functions.rows import fan_out, union_all
+from kithgraph.functions.rows import fan_out
 from kithgraph.operators.adjacency import LINK, PAIR
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys, balanced_join
@@ -60,7 +60,9 @@ def returned_adds(adds: DataFrame, within: timedelta = REPLY_WINDOW) -> DataFram
     answer = F.when(~F.col("is_question"), F.struct("event_id", "event_time"))
     questions = backwards.previous(roles, answer, "reply").where("is_question")
     reply = F.when(F.col("reply.event_time") <= shifted("event_time", within), F.col("reply"))
-    return questions.select(*adds.columns, reply["event_id"].alias("reply_event_id"), reply["event_time"].alias("replied_at"))
+    return questions.select(
+        *adds.columns, reply["event_id"].alias("reply_event_id"), reply["event_time"].alias("replied_at")
+    )
 
 
 class _AddStream(StreamJob):

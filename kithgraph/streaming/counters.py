@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import floor_time, shifted
+from kithgraph.functions.ids import ordered_pair
 from kithgraph.functions.rows import fan_out, union_all
-from kithgraph.maintenance.links import FriendListStore
+from kithgraph.maintenance.links import FriendListStore, links_before_and_after
 from kithgraph.maintenance.profiles import before_any_update
-from kithgraph.operators.adjacency import LINK, canonical_pairs
-from kithgraph.operators.network import pair_sides
+from kithgraph.operators.adjacency import LINK
 from kithgraph.operators.profiles import latest_profiles
 from kithgraph.plans.ranking import DEFAULT_K, last_by_key, top_k_per_group
 from kithgraph.plans.scratch import materialize
@@ -32,10 +32,24 @@ from kithgraph.streaming.job import StreamJob, first_arrivals
 HOUR = timedelta(hours=1)
 
 
-def _friend_counters(links: DataFrame, sign: int = 1) -> DataFrame:
-    sides = pair_sides(canonical_pairs(links))
-    counted = {"friend_count": "lists", "listed_by": "listed", "two_way_count": "lists AND listed"}
-    return sides.groupBy("user_id").agg(*(F.expr(f"{sign} * count_if({test})").alias(name) for name, test in counted.items()))
+def _counter_changes(links: DataFrame) -> DataFrame:
+    """By how much each user's counters move, given ``before`` and ``after`` for both links of the touched pairs."""
+    change = "int(after) - int(before)"
+    per_pair = links.groupBy(ordered_pair(*LINK)).agg(
+        F.expr(f"sum(IF(user_id < friend_id, {change}, 0)) AS upward"),
+        F.expr(f"sum(IF(user_id > friend_id, {change}, 0)) AS downward"),
+        F.expr("int(count_if(after) = 2) - int(count_if(before) = 2) AS both_ways"),
+    )
+    sides = fan_out(["user_id", "lists", "listed"], ["user_a", "upward", "downward"], ["user_b", "downward", "upward"])
+    return (
+        per_pair.select(sides, "both_ways")
+        .groupBy("user_id")
+        .agg(
+            F.sum("lists").alias("friend_count"),
+            F.sum("listed").alias("listed_by"),
+            F.sum("both_ways").alias("two_way_count"),
+        )
+    )
 
 
 class FriendCountStream(StreamJob):
@@ -49,17 +63,14 @@ class FriendCountStream(StreamJob):
         counters = "user_id bigint, friend_count bigint, listed_by bigint, two_way_count bigint"
         self.counters = self.table("counters", counters, ["user_id"])
         self.lists.load(adjacency)
-        self.counters.commit(INITIAL, _friend_counters(self.lists.current(INITIAL)))
+        exported = self.lists.current(INITIAL).selectExpr("*", "false AS before", "true AS after")
+        self.counters.commit(INITIAL, _counter_changes(exported))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.lists.merge(version, batch)
-        # The touched pairs are counted in as they are now, and counted out as they were.
-        touched = materialize(self.lists.links.changes(version).select(fan_out(LINK, LINK, LINK[::-1])))
-        deltas = union_all(
-            _friend_counters(self.lists.links.read(before, only=touched).where("present"), sign)
-            for before, sign in ((version + 1, 1), (version, -1))
-        )
-        self.counters.commit_sums(version, materialize(deltas))
+        changes = self.lists.links.changes(version)
+        standing = self.lists.links.read(version, only=changes.select(fan_out(LINK, LINK, LINK[::-1]))).where("present")
+        self.counters.commit_sums(version, materialize(_counter_changes(links_before_and_after(standing, changes))))
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -147,7 +158,8 @@ class StateMoveStream(StreamJob):
         return users.groupBy(self._MOVE).agg((sign * F.count("*")).alias("user_count"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_updates(stream).select("user_id", F.when(is_upsert(), F.col("state")).alias("to_state"), *UPDATE_ORDER)
+        to_state = F.when(is_upsert(), F.col("state")).alias("to_state")
+        return valid_updates(stream).select("user_id", to_state, *UPDATE_ORDER)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         origins = self.users.changes(INITIAL).select("user_id", "from_state")

@@ -19,7 +19,6 @@ from kithgraph.operators.network import Network, describe_friends
 from kithgraph.operators.profiles import latest_profiles, parse_birth_dates
 from kithgraph.plans.ranking import DEFAULT_K, placed_top_k
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.export import LINE_SCHEMA, parse_friend_lines, parse_profile_lines
 from kithgraph.sources.logs import REQUEST_SCHEMA
 from kithgraph.sources.stored import INITIAL
@@ -91,7 +90,8 @@ class YoungestFriendStream(StreamJob):
         self._rank(version)
 
     def _rank(self, version: int) -> None:
-        self.leaders.commit(version, placed_top_k(self.youngest.read(version + 1), "min_friend_age", ["user_id"], self.k))
+        everyone = self.youngest.read(version + 1)
+        self.leaders.commit(version, placed_top_k(everyone, "min_friend_age", ["user_id"], self.k))
 
     def result(self) -> DataFrame:
         return self.youngest.read()

@@ -39,7 +39,8 @@ class Graph:
 
     def mutual_friends(self) -> dict[tuple[int, int], list[int]]:
         friends = self.friends
-        return {(a, b): sorted(friends[a] & friends[b]) if a in friends[b] and b in friends[a] else [] for a, b in self.pairs}
+        two_way = {(a, b) for a, b in self.pairs if a in friends[b] and b in friends[a]}
+        return {(a, b): sorted(friends[a] & friends[b]) if (a, b) in two_way else [] for a, b in self.pairs}
 
     def similarity(self, one: int, other: int) -> float:
         ours, theirs = self.friends.get(one, set()), self.friends.get(other, set())
@@ -115,5 +116,6 @@ class Graph:
         for user, around in self.neighbours.items():
             share[community[user]] += len(around) / (2 * len(self.pairs))
         value = sum(ties[frozenset([one])] / len(self.pairs) - part**2 for one, part in share.items())
-        gains = (ties[frozenset(two)] / len(self.pairs) - 2 * share[two[0]] * share[two[1]] for two in combinations(share, 2))
+        mergers = combinations(share, 2)
+        gains = (ties[frozenset((a, b))] / len(self.pairs) - 2 * share[a] * share[b] for a, b in mergers)
         return value, max(gains, default=0.0)

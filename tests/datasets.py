@@ -93,7 +93,8 @@ def _odd_friend_lines(rng: random.Random) -> list[str]:
 
 def _odd_profile_lines(rng: random.Random) -> list[str]:
     dates = ["6/15/2000", "6/16/2000", "06/21/1991", "6/22/1991", "2/29/2004", "6/18/2031", "1/1/0001", "10/10/1582"]
-    bad_dates = ["", "unknown", "2/30/1990", "1/5/95", "13/1/1990", "1/1/0000", " 1/1/1990", "1/1/1990 00:00", "1/1/19901"]
+    bad_dates = ["", "unknown", "2/30/1990", "1/5/95", "13/1/1990", "1/1/0000"]
+    bad_dates += [" 1/1/1990", "1/1/1990 00:00", "1/1/19901"]
 
     def line(user: int) -> str:
         name = rng.choice(["Ada", "Ada", "Bjørn", "", "C:D", '"Eve"', "null", "Fa y"])
@@ -133,9 +134,13 @@ def _odd_logs(rng: random.Random) -> dict[str, list[tuple]]:
         return (update_id, sometimes_null(rng.choice([100, rng.choice(users)])), kind, *record, dob, *times())
 
     def request(request_id: int) -> tuple:
-        asked = rng.choice([(100, 101), (rng.choice(users), 100), *(rng.choices([*users, 204, 203], k=2) for _ in range(4))])
+        hot = [(100, 101), (rng.choice(users), 100)]
+        asked = rng.choice([*hot, *(rng.choices([*users, 204, 203], k=2) for _ in range(4))])
         return (request_id, *map(sometimes_null, asked), times()[1])
 
+    def review(review_id: int) -> tuple:
+        return (review_id, rng.choice(users), rng.choice([True, False, False, None]))
+
     def with_copies(rows: list[tuple]) -> list[tuple]:
         return rows + rng.sample(rows, 10) + [rows[3]] * 20
 
@@ -143,7 +148,7 @@ def _odd_logs(rng: random.Random) -> dict[str, list[tuple]]:
         "friend_events": with_copies([event(number) for number in range(400)]),
         "profile_updates": with_copies([update(number) for number in range(120)]),
         "pair_requests": with_copies([request(number) for number in range(200)]),
-        "account_reviews": [(number, rng.choice(users), rng.choice([True, False, False, None])) for number in range(40)],
+        "account_reviews": [review(number) for number in range(40)],
     }
 
 

@@ -16,14 +16,16 @@ from tests.datasets import at, frame, odd_tables
 
 def test_the_overlap_of_short_lists_is_exact(spark, odd_dir):
     graph = Graph.of_dataset(odd_dir)
-    asked = {(one, other) for _, one, other, _ in odd_tables()["pair_requests"] if None not in (one, other) and one != other}
+    requests = {(one, other) for _, one, other, _ in odd_tables()["pair_requests"]}
+    asked = [(one, other) for one, other in requests if None not in (one, other) and one != other]
     expected = sorted((*pair, graph.similarity(*pair)) for pair in asked)
     assert sorted(queries.approx_request_overlap(spark, odd_dir).collect()) == expected
 
 
 def test_long_lists_are_compared_through_bounded_sketches(spark):
     lists = {1: range(6_000), 2: range(6_000), 3: range(2_000, 8_000), 4: range(9_000, 9_500)}
-    links = frame(spark, "user_id bigint, friend_id bigint", [(user, friend) for user in lists for friend in lists[user]])
+    rows = [(user, friend) for user in lists for friend in lists[user]]
+    links = frame(spark, "user_id bigint, friend_id bigint", rows)
     sketches = list_sketches(links)
     assert {len(row.sketch) for row in sketches.collect()} == {SKETCH_SIZE}
     requests = frame(spark, "viewer_id bigint, target_id bigint", [(1, 2), (1, 3), (3, 1), (1, 4), (1, 5)])

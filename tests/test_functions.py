@@ -26,7 +26,8 @@ def assert_maps(spark, expression, cases):
 
 
 def test_ids_are_signed_ascii_digits_that_fit_a_bigint(spark):
-    valid = {"007": 7, " +7 ": 7, "-0": 0, str(LARGEST_ID): LARGEST_ID, str(SMALLEST_ID): SMALLEST_ID, "0" * 30 + "1": 1}
+    valid = {"007": 7, " +7 ": 7, "-0": 0, "0" * 30 + "1": 1}
+    valid |= {str(extreme): extreme for extreme in (LARGEST_ID, SMALLEST_ID)}
     bad = ["", " ", "-", "1.0", "1e3", "1 2", "\t1", "1 ", "٣", "0x1", "1L", str(LARGEST_ID + 1), None]
     assert_maps(spark, parse_id, valid | dict.fromkeys(bad))
 
@@ -45,7 +46,8 @@ def test_a_list_of_a_megabyte_is_parsed_whole(spark):
 def test_birth_dates_must_be_exact_and_real(spark):
     valid = {"3/9/1980": date(1980, 3, 9), "03/09/1980": date(1980, 3, 9), "2/29/2000": date(2000, 2, 29)}
     extremes = {"1/1/0001": date(1, 1, 1), "10/10/1582": date(1582, 10, 10), "12/31/9999": date(9999, 12, 31)}
-    bad = ["2/29/1900", "2/30/1990", "0/1/1990", "1/5/95", "1/1/0000", " 1/1/1990", "1/1/1990 00:00", "1990-01-01", None]
+    bad = ["2/29/1900", "2/30/1990", "0/1/1990", "1/1/0000"]
+    bad += ["1/5/95", " 1/1/1990", "1/1/1990 00:00", "1990-01-01", None]
     assert_maps(spark, parse_birth_date, valid | extremes | dict.fromkeys(bad))
 
 

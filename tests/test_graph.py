@@ -46,7 +46,8 @@ def check_communities(network, graph):
         members = {user for user in community if community[user] == name}
         assert name == min(members) and members <= graph.shortest_chains(name)[0].keys()
     modularity, best_merger = graph.modularity(community)
-    assert modularity >= max(0.2, graph.modularity(dict(label_communities(network).drop("community_size").collect()))[0])
+    by_voting, _ = graph.modularity(dict(label_communities(network).drop("community_size").collect()))
+    assert modularity >= max(0.2, by_voting)
     assert best_merger <= MIN_GAIN
 
 
@@ -65,7 +66,9 @@ def check_reach(network, graph):
 
 def check_similar_lists(network, graph):
     users = sorted(user for user, friends in graph.friends.items() if len(friends) >= 5)
-    scored = [(a, b, len(graph.friends[a] & graph.friends[b]), graph.similarity(a, b)) for a, b in combinations(users, 2)]
+    scored = [
+        (a, b, len(graph.friends[a] & graph.friends[b]), graph.similarity(a, b)) for a, b in combinations(users, 2)
+    ]
     expected = [row for row in scored if row[3] >= 0.6]
     assert expected and sorted(similar_friend_lists(network).collect()) == expected
 
@@ -118,7 +121,8 @@ def test_distances_from_a_chosen_user(spark):
 
 
 def test_broker_scores_are_exact_when_every_user_is_a_pivot(spark):
-    edges = [*combinations(range(4), 2), (3, 10), (2, 11), (10, 20), (11, 20), *combinations(range(20, 24), 2), (30, 31)]
+    bridges = [(3, 10), (2, 11), (10, 20), (11, 20)]
+    edges = [*combinations(range(4), 2), *bridges, *combinations(range(20, 24), 2), (30, 31)]
     network, graph = both_forms(spark, edges)
     scores = dict(broker_scores(network).select("user_id", "betweenness").collect())
     assert scores == pytest.approx(graph.betweenness(), abs=1e-9)

@@ -28,7 +28,8 @@ def ages_beat_the_mean_of_contacts(data):
 
 
 def fakes_rank_above_genuine_accounts(data):
-    report = detect_fake_accounts(data.network, data.records, data.events, account_labels(data.reviews), REPORT_DATE).report
+    labels = account_labels(data.reviews)
+    report = detect_fake_accounts(data.network, data.records, data.events, labels, REPORT_DATE).report
     assert report["model_auc"] >= report["baseline_auc"] > 0.5
 
 
@@ -48,7 +49,8 @@ def suggestions_foresee_later_adds(data):
 
 def embeddings_put_neighbours_close(data):
     graph, rng = Graph.of_dataset(data.folder), random.Random(0)
-    vectors = {row.user_id: np.array(row.embedding) for row in queries.user_embeddings(data.spark, data.folder).collect()}
+    rows = queries.user_embeddings(data.spark, data.folder).collect()
+    vectors = {row.user_id: np.array(row.embedding) for row in rows}
     users, pairs = sorted(vectors), sorted(graph.pairs)
     strangers = (rng.sample(users, 2) for _ in range(3_000))
     trials = [(rng.choice(pairs), (one, other)) for one, other in strangers if other not in graph.neighbours[one]]
@@ -127,7 +129,8 @@ def everyone_gets_ten_new_people(data):
     offered = queries.learned_friend_suggestions(data.spark, data.folder).select("user_id", "candidate_id").collect()
     counts = Counter(user for user, _ in set(offered))
     assert counts.keys() >= friends.keys() and set(counts.values()) == {10} and len(offered) == 10 * len(counts)
-    assert not any(user == other or other in friends.get(user, ()) or (user, other) in logged for user, other in offered)
+    assert not any(user == other or other in friends.get(user, ()) for user, other in offered)
+    assert logged.isdisjoint(offered)
 
 
 def every_connected_user_has_a_unit_vector(data):

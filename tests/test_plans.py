@@ -42,7 +42,8 @@ def test_a_hot_key_is_found_and_dealt_out(skewed):
 @pytest.mark.parametrize("first_key", [0, 1])
 def test_a_salted_join_equals_the_plain_join(strained, skewed, how, first_key):
     lookup = strained.range(first_key, 90, 2).selectExpr("id AS key", "-id AS found")
-    assert rows_of(HotKeys.find(skewed, "key").join(skewed, lookup, "key", how)) == rows_of(skewed.join(lookup, "key", how))
+    salted = HotKeys.find(skewed, "key").join(skewed, lookup, "key", how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_join(skewed):
@@ -86,7 +87,8 @@ def test_top_k_per_group_with_a_large_k(spark):
 
 
 def test_last_by_key_takes_the_whole_row_nulls_included(spark):
-    rows = frame(spark, "key bigint, step bigint, value string", [(1, None, "a"), (1, 2, None), (1, 1, "b"), (2, None, "c")])
+    steps = [(1, None, "a"), (1, 2, None), (1, 1, "b"), (2, None, "c")]
+    rows = frame(spark, "key bigint, step bigint, value string", steps)
     assert sorted(last_by_key(rows, ["key"], ["step"]).collect()) == [(1, 2, None), (2, None, "c")]
 
 

@@ -73,7 +73,8 @@ def test_a_stopped_stream_resumes_without_loss_or_double_counting(name, spark, o
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job.catch_up(inbox)
         result = restarted().catch_up(inbox)
-        as_text = result.withColumns({name: format_ids(name) for name, kind in result.dtypes if kind == "array<bigint>"})
+        lists = [column for column, kind in result.dtypes if kind == "array<bigint>"]
+        as_text = result.withColumns({column: format_ids(column) for column in lists})
         assert_matches_sql(as_text, sql_definition("streaming", f"stream_{stream.replace('-', '_')}"), odd_dir)
 
     side_by_side(check)
