@@ -40,6 +40,7 @@ COMMANDS: dict[str, Callable] = {
     "youngest-friends": reports.run_youngest_friends,
     "rank-pair-report": reports.rank_pair_report,
     "rank-age-report": reports.rank_age_report,
+    "reconcile-pair-reports": reports.reconcile_pair_reports,
     "load-friend-lists": loading.load_friend_lists,
     "load-profiles": loading.load_profiles,
     "validate-birth-dates": loading.validate_birth_dates,

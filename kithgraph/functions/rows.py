@@ -1,4 +1,4 @@
-"""Small helpers for reshaping rows."""
+"""Small helpers for reshaping and comparing rows."""
 
 from __future__ import annotations
 
@@ -20,3 +20,16 @@ def fan_out(names: Sequence[str], *variants: Sequence[Column | str]) -> Column:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
+
+
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``(*keys, change_type, old, new)`` for the keys inserted, deleted, or updated to another ``value``."""
+    before = old.select(*keys, F.col(value).alias("old"), F.lit(True).alias("in_old"))
+    after = new.select(*keys, F.col(value).alias("new"), F.lit(True).alias("in_new"))
+    change_type = (
+        F.when(F.col("in_old").isNull(), "insert")
+        .when(F.col("in_new").isNull(), "delete")
+        .when(~F.col("old").eqNullSafe(F.col("new")), "update")
+    )
+    compared = before.join(after, list(keys), "full").select(*keys, change_type.alias("change_type"), "old", "new")
+    return compared.where(F.col("change_type").isNotNull())

@@ -41,6 +41,15 @@ def repeated_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mutual_friends(spark, sf_dir, legacy=True)
 
 
+def legacy_report_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pairs whose mutual friends change when the legacy report is replaced by the clean one."""
+    archive, folders = Dataset(spark, sf_dir).path("friend_lines"), _folders(spark, "old", "new", "output")
+    reports.run_mutual_friends(spark, archive, folders["old_dir"], legacy=True)
+    reports.run_mutual_friends(spark, archive, folders["new_dir"])
+    changed = reports.reconcile_pair_reports(spark, **folders)
+    return changed.withColumns({side: format_ids(side) for side in ("old_friends", "new_friends")})
+
+
 def top_mutual_pairs(spark: SparkSession, sf_dir: str, *, legacy: bool = False) -> DataFrame:
     """The ten connected pairs with the most mutual friends, ranked from the stored report."""
     folders = _folders(spark, "output", "intermediate")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from kithgraph import api
 from kithgraph.functions.dates import legacy_age_on, parse_birth_date
+from kithgraph.functions.rows import differences
+from kithgraph.operators.adjacency import PAIR
 from kithgraph.operators.ages import top_min_friend_age
 from kithgraph.operators.legacy import legacy_mutual_counts
 from kithgraph.operators.mutual import mutual_counts, top_mutual_pairs
@@ -80,6 +82,16 @@ def run_top_mutual_pairs(
     return rank_pair_report(spark, intermediate_dir, output_dir, k=k, legacy=legacy)
 
 
+def reconcile_pair_reports(spark: SparkSession, old_dir: str, new_dir: str, output_dir: str) -> DataFrame:
+    """Store the pairs in which two mutual-friend reports differ, whatever the order of their lines and lists."""
+    old, new = (
+        read_report(spark, folder, reports.MUTUAL_FRIENDS).withColumn("ids", F.sort_array("mutual_friends"))
+        for folder in (old_dir, new_dir)
+    )
+    changed = differences(old, new, PAIR, "ids").withColumnsRenamed({"old": "old_friends", "new": "new_friends"})
+    return publish(changed, output_dir)
+
+
 def run_mutual_friend_details(
     spark: SparkSession, friends_path: str, profiles_path: str, output_dir: str, *, legacy: bool = False
 ) -> DataFrame:

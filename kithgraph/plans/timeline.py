@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys
 
 _SLICE = "_slice"
-_CARRIED = "_carried"
+
+
+def _so_far(keys: Sequence[str], order: Sequence[Column | str], end: int) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
 
 class Timeline:
-    """Groups of rows, by non-null ``keys``, that are each walked in ``order``.
+    """Groups of rows, by non-null ``keys``, that are each walked in ``order``. ``hot`` names the very large groups.
 
-    Without hot groups this is a plain window. With them, the rows are cut into ranges of about equal size; each
-    range is walked on its own, and one value per range is carried forward into the group's later ranges.
+    An ordinary group is a plain window. The hot ones are cut into slices of about equal size; each slice is walked
+    on its own, and one value per slice is carried forward into the group's later slices.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._sliced = bool(hot)
+        self._keys = keys
+        self._order = order
+        self._hot = hot
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add ``name``: the sum of the non-null ``value`` over the group up to and including the row."""
@@ -43,30 +46,26 @@ class Timeline:
         frame_end: int,
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        def so_far(keys: list[str], order: list, end: int):
-            return Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-
-        if not self._sliced:
-            return rows.withColumn(name, fold(value).over(so_far(self._keys, self._order, frame_end)))
+        keys, order = self._keys, self._order
+        unsliced = fold(value).over(_so_far(keys, order, frame_end))
+        if not self._hot:
+            return rows.withColumn(name, unsliced)
 
         # Range bounds come from a sample, so the slices are written once to keep both uses below consistent.
-        part = [*self._keys, _SLICE]
-        is_last = F.lead(F.lit(False), default=True).over(Window.partitionBy(part).orderBy(self._order))
+        part = [*keys, _SLICE]
         walked = materialize(
-            rows.repartitionByRange(*self._keys, *self._order)
+            rows.where(self._hot.holds(keys))
+            .repartitionByRange(*keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
-            .withColumns(
-                {
-                    name: fold(value).over(so_far(part, self._order, frame_end)),
-                    "_through": fold(value).over(so_far(part, self._order, 0)),
-                    "_is_last": is_last,
-                }
+            .select(
+                "*",
+                fold(value).over(_so_far(part, order, frame_end)).alias(name),
+                fold(value).over(_so_far(part, order, 0)).alias("_through"),
+                F.lead(F.lit(False), default=True).over(Window.partitionBy(part).orderBy(*order)).alias("_is_last"),
             )
         )
-        carried = (
-            walked.where("_is_last")
-            .select(*part, fold(F.col("_through")).over(so_far(self._keys, [_SLICE], -1)).alias(_CARRIED))
-            .where(F.col(_CARRIED).isNotNull())
-        )
-        joined = walked.join(materialize(carried), part, "left")
-        return joined.select(*rows.columns, combine(F.col(name), F.col(_CARRIED)).alias(name))
+        # At most one row per shuffle partition and one per hot key, however large the groups are.
+        carry = fold(F.col("_through")).over(_so_far(keys, [_SLICE], -1)).alias("_carried")
+        continued = walked.join(F.broadcast(walked.where("_is_last").select(*part, carry)), part)
+        sliced = continued.select(*rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
+        return rows.where(~self._hot.holds(keys)).withColumn(name, unsliced).unionByName(sliced)

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,18 @@ def require_new(spark: SparkSession, *folders: str) -> None:
             raise FileExistsError(f"{folder} already exists")
 
 
+def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Note the parameters that a store is built with, and refuse to continue it with different ones."""
+    for name, value in parameters.items():
+        system, pattern = hadoop_path(spark, f"{folder}/parameters/{name}=*")
+        marker = f"{name}={quote_plus(str(value))}"
+        pinned = [status.getPath().getName() for status in system.globStatus(pattern) or []]
+        if not pinned:
+            system.createNewFile(pattern.getParent().suffix(f"/{marker}"))
+        elif pinned != [marker]:
+            raise ValueError(f"{folder} was built with {unquote_plus(pinned[0])}, not {value}")
+
+
 def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table whose rows are costly to parse, dealing it out if it is too small to be split."""
     rows = spark.read.schema(schema).parquet(str(path))

@@ -70,8 +70,8 @@ class _AddStream(StreamJob):
 
     schema = EVENT_SCHEMA
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
+    def __init__(self, spark: SparkSession, store_dir: str, **parameters: object):
+        super().__init__(spark, store_dir, **parameters)
         self.adds = self.table("adds", _ADD)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class AddSessionStream(_AddStream):
     """Each user's adds grouped into sittings. A late add can extend a sitting or join two into one."""
 
     def __init__(self, spark: SparkSession, store_dir: str, gap: timedelta = SESSION_GAP):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, gap=gap)
         self.gap = gap
         session = "user_id bigint, first_at timestamp, last_at timestamp, add_count bigint, target_count bigint"
         self.sessions = self.table("sessions", session, ["user_id", "first_at"])
@@ -106,7 +106,7 @@ class ReturnedAddStream(_AddStream):
     """Every add with the add that returned it, whichever of the two arrives first."""
 
     def __init__(self, spark: SparkSession, store_dir: str, within: timedelta = REPLY_WINDOW):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, within=within)
         self.within = within
         self.matches = self.table("matches", f"{_ADD}, reply_event_id bigint, replied_at timestamp", ["event_id"])
 

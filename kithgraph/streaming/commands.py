@@ -10,11 +10,17 @@ from kithgraph.sources.export import read_adjacency, read_profiles
 from kithgraph.streaming.adds import AddSessionStream, ReturnedAddStream
 from kithgraph.streaming.counters import FriendCountStream, HourlyActivityStream, StateMoveStream, TrendingUserStream
 from kithgraph.streaming.job import StreamJob
-from kithgraph.streaming.reports import MutualFriendStream, RequestDetailStream, YoungestFriendStream
+from kithgraph.streaming.reports import (
+    MutualFriendStream,
+    MutualFriendTextStream,
+    RequestDetailStream,
+    YoungestFriendStream,
+)
 
 # Each job with the fixed inputs that it needs beside its stream.
 STREAMS: dict[str, tuple[type[StreamJob], tuple[str, ...]]] = {
     "mutual-friends": (MutualFriendStream, ()),
+    "mutual-friends-text": (MutualFriendTextStream, ()),
     "min-friend-age": (YoungestFriendStream, ("adjacency", "as_of")),
     "request-details": (RequestDetailStream, ("adjacency", "records")),
     "friend-counts": (FriendCountStream, ("adjacency",)),
@@ -38,7 +44,7 @@ def run_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Run a streaming job over the Parquet files in an inbox, resuming where its store left off.
+    """Run a streaming job over the files in an inbox, resuming where its store left off.
 
     It stops once it has caught up, unless ``every`` gives an interval such as "1 minute".
     """

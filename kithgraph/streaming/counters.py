@@ -82,7 +82,7 @@ class HourlyActivityStream(StreamJob):
     schema = EVENT_SCHEMA
 
     def __init__(self, spark: SparkSession, store_dir: str, late_after: timedelta = HOUR):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, late_after=late_after)
         self.late_after = late_after
         self.active = self.table("active", "hour_start timestamp, user_id bigint")
         hour = "hour_start timestamp, add_count bigint, remove_count bigint, active_users bigint, late_count bigint"
@@ -118,7 +118,7 @@ class TrendingUserStream(StreamJob):
     def __init__(
         self, spark: SparkSession, store_dir: str, length: str = "24 hours", slide: str = "6 hours", k: int = DEFAULT_K
     ):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, length=length, slide=slide, k=k)
         self.length, self.slide, self.k = length, slide, k
         leader = "window_start timestamp, place int, friend_id bigint, adder_count bigint"
         self.leaders = self.table("leaders", leader, ["window_start", "place"])

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.plans.scratch import Snapshot, scratch_scope
 from kithgraph.settings import defaults
+from kithgraph.sources.files import pin_parameters
 from kithgraph.sources.stored import StoredTable
 
 # State that never expires belongs on disk, not on the heap. Each applies only if the session has no setting.
@@ -42,11 +43,16 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A job whose tables and checkpoint live together in ``store_dir``. Using the same folder again resumes it."""
+    """A job whose tables and checkpoint live together in ``store_dir``. Using the same folder again resumes it.
 
+    ``parameters`` are those of the job's arguments that its stored state depends on.
+    """
+
+    file_format = "parquet"
     schema: str
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, **parameters: object):
+        pin_parameters(spark, store_dir, job=type(self).__name__, **parameters)
         self.spark = spark
         self.store_dir = str(store_dir)
 
@@ -66,12 +72,12 @@ class StreamJob(ABC):
         """The stored result for everything processed so far."""
 
     def start(self, inbox_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Read the Parquet files in ``inbox_dir``: those there now, or without end at an interval like "1 minute"."""
-        reader = self.spark.readStream.schema(self.schema)
+        """Read the files in ``inbox_dir``: those there now, or without end at an interval like "1 minute"."""
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.prepare(reader.parquet(str(inbox_dir)))
+            self.prepare(reader.load(str(inbox_dir)))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .foreachBatch(self._on_batch)

@@ -50,6 +50,17 @@ class MutualFriendStream(StreamJob):
         return self.mutual.read()
 
 
+class MutualFriendTextStream(MutualFriendStream):
+    """The same job for friend lists that arrive as plain text files."""
+
+    file_format = "text"
+    schema = "line string"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Every line only adds links, so its place in the export does not matter.
+        return super().prepare(stream.withColumn("line_id", F.lit(0)))
+
+
 class YoungestFriendStream(StreamJob):
     """Each user's youngest-friend age and the leading users, over a stream of profile lines and fixed links.
 
@@ -59,7 +70,7 @@ class YoungestFriendStream(StreamJob):
     schema = LINE_SCHEMA
 
     def __init__(self, spark: SparkSession, store_dir: str, adjacency: DataFrame, as_of: date, k: int = DEFAULT_K):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, as_of=as_of, k=k)
         self.as_of, self.k = as_of, k
         row = "user_id bigint, address string, min_friend_age int"
         self.links = self.table("links", "user_id bigint, friend_id bigint")

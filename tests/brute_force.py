@@ -83,10 +83,12 @@ class Graph:
     def core_numbers(self) -> dict[int, int]:
         left, cores, level = {user: set(around) for user, around in self.neighbours.items()}, {}, 0
         while left:
-            user = min(left, key=lambda candidate: len(left[candidate]))
-            cores[user] = level = max(level, len(left[user]))
-            for other in left.pop(user):
-                left[other].remove(user)
+            peeled = [user for user, around in left.items() if len(around) <= level]
+            for user in peeled:
+                cores[user] = level
+                for other in left.pop(user):
+                    left[other].remove(user)
+            level += not peeled
         return cores
 
     def backbone(self, min_support: int) -> dict[tuple[int, int], int]:

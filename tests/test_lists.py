@@ -63,3 +63,17 @@ def test_pair_friend_lists_hold_every_id_that_can_be_shared(strained, odd_dir):
         shared[row.user_a, row.user_b] += ours & theirs
     expected = {(a, b): sorted(graph.friends[a] & graph.friends[b]) for a, b in graph.pairs}
     assert {pair: sorted(ids) for pair, ids in shared.items()} == expected
+
+
+def test_suggestions_around_two_hubs_with_the_same_fans(spark):
+    fans = spark.range(SPOKES).selectExpr("id AS user_id", "explode(array(-1L, -2L)) AS friend_id")
+    network = Network(fans.union(frame(spark, "user_id bigint, friend_id bigint", [(50, 0), (50, 70), (70, 90)])))
+    suggested = friend_suggestions(network, k=3).toArrow().sort_by("place").to_pylist()
+    assert len(suggested) == 3 * SPOKES + 2
+
+    def of(user):
+        return [(row["candidate_id"], row["common_count"]) for row in suggested if row["user_id"] == user]
+
+    assert of(-1) == [(-2, SPOKES)]
+    assert of(1) == [(0, 2), (2, 2), (3, 2)]
+    assert of(50) == [(90, 3), (1, 2), (2, 2)]

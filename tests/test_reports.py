@@ -135,6 +135,15 @@ def test_legacy_mutual_friends(case, spark, tmp_path_factory, side_by_side):
     side_by_side(check)
 
 
+def test_reports_are_reconciled_whatever_the_order_of_their_lists(spark, tmp_path):
+    for name, lines in {"old": ["1,2\t4,3", "1,1\t", "1,3\t2,2"], "new": ["1,3\t2", "1,2\t3,4", "5,6\t"]}.items():
+        write_text(tmp_path / name / "part-r-00000", lines)
+        (tmp_path / name / "_SUCCESS").touch()
+    changed = reports.reconcile_pair_reports(spark, tmp_path / "old", tmp_path / "new", tmp_path / "out")
+    expected = [(1, 1, "delete", [], None), (1, 3, "update", [2, 2], [2]), (5, 6, "insert", None, [])]
+    assert sorted(changed.collect()) == expected
+
+
 @pytest.mark.parametrize("taken", ["top", "all"])
 def test_an_existing_folder_is_refused_before_any_work(friends, tmp_path, taken):
     write_text(tmp_path / taken / "notes.txt", ["keep me"])

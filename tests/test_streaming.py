@@ -1,6 +1,7 @@
 """Streaming jobs fed in a scrambled order, and stopped in the middle of a batch."""
 
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from kithgraph.sources.export import LINE_SCHEMA, read_adjacency
 from kithgraph.sources.logs import EVENT_SCHEMA
 from kithgraph.streaming.adds import AddSessionStream
 from kithgraph.streaming.commands import STREAMS
-from kithgraph.streaming.reports import YoungestFriendStream
+from kithgraph.streaming.reports import MutualFriendTextStream, YoungestFriendStream
 from tests.comparison import assert_matches_sql
 from tests.datasets import arrow_table, at, odd_tables, write_text
 
@@ -50,7 +51,7 @@ def stopping(table, after_writing: bool) -> None:
     table.commit = stop
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", INPUT_AND_LAST_WRITE)
 def test_a_stopped_stream_resumes_without_loss_or_double_counting(name, spark, odd_dir, tmp_path_factory, side_by_side):
     root = tmp_path_factory.mktemp("streams")
 
@@ -109,3 +110,20 @@ def test_a_corrected_birth_date_raises_a_minimum_and_reorders_the_leaders(spark,
 def test_a_stream_refuses_to_start_without_its_fixed_inputs(spark, tmp_path, capsys):
     assert main(["stream", "friend-counts", str(tmp_path / "inbox"), str(tmp_path / "store")]) == 1
     assert "needs friends_path" in capsys.readouterr().err
+
+
+def test_a_later_text_file_returns_a_link_and_lengthens_earlier_lists(spark, tmp_path):
+    job = MutualFriendTextStream(spark, tmp_path / "store")
+    write_text(tmp_path / "inbox" / "a.txt", ["1\t2,3", "2\t1"])
+    assert sorted(job.catch_up(tmp_path / "inbox").collect()) == [(1, 2, []), (1, 3, [])]
+    write_text(tmp_path / "inbox" / "b.txt", ["2\t3", "3\t2,1"])
+    assert sorted(job.catch_up(tmp_path / "inbox").collect()) == [(1, 2, [3]), (1, 3, [2]), (2, 3, [1])]
+
+
+def test_a_store_refuses_other_parameters_and_other_jobs(spark, tmp_path):
+    AddSessionStream(spark, tmp_path)
+    AddSessionStream(spark, tmp_path)
+    with pytest.raises(ValueError, match="gap=0:30:00"):
+        AddSessionStream(spark, tmp_path, gap=timedelta(minutes=5))
+    with pytest.raises(ValueError, match="job=AddSessionStream"):
+        MutualFriendTextStream(spark, tmp_path)
