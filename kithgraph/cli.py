@@ -53,7 +53,13 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-_OPTION_TYPES = {"as_of": date.fromisoformat, "k": int, "batch_no": int, "files_per_batch": int}
+_OPTION_TYPES = {
+    "as_of": date.fromisoformat,
+    "k": int,
+    "batch_no": int,
+    "files_per_batch": int,
+    "state_partitions": int,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:

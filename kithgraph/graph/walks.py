@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.graph.messages import Courier
@@ -38,47 +38,54 @@ def _rank_step(courier: Courier, scores: DataFrame, base: float, damping: float,
     )
 
 
+def _error_bound(base: float, damping: float, user_count: int) -> Column:
+    """Aggregate: how far, relatively, any score can still be from the solution, judging by its last move.
+
+    If no score moved by more than x times the base, all are within x. A move of x times the score itself leaves at
+    most x times the mean length of the walks behind it. The first bound suits ordinary users and the second hubs,
+    so the allowance is split between them.
+    """
+    longest_walks = math.log(max(user_count, 1) / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
+    return F.max(F.abs(F.col("score") - F.col("previous")) / (0.8 * base + 0.2 * F.abs("score") / longest_walks))
+
+
 def influence_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(user_id, score)``: PageRank over the links, scaled to a mean of 1, each score within ``tolerance``.
 
     Users with no friends hand their score to everyone. That only changes the base which all users get, and any
-    base gives the same scores up to scale, so it is refreshed now and then and the scale is fixed at the end.
-    Momentum halves the steps where most links are returned, and is switched off as soon as it stops helping.
+    base gives the same scores up to scale, so it is guessed once and the scale is fixed at the end. Momentum
+    halves the steps where most links are returned, and is switched off as soon as it stops helping.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     edges = network.links.union(network.degrees.select("user_id", "user_id"))
     users = edges.groupBy("user_id").agg((F.count("*") - 1).alias("partners"))
-    size = max(network.user_count, 1)
-    longest_walks = math.log(size / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-    totals = {
-        "total": F.expr("coalesce(sum(score), 1D)"),
-        "stranded": F.expr("greatest(sum(IF(partners = 0, score, 0D)), 0D)"),
+    state = Snapshot(
+        users.withColumns(dict.fromkeys(("score", "amount", "previous"), F.lit(1.0))),
+        friendless=F.avg((F.col("partners") == 0).cast("int")),
+    )
+    if not state.count:
+        return state.rows.select("user_id", "score")
+    base = 1 - damping + damping * state.metrics["friendless"]
+    progress = {
+        "mean": F.avg("score"),
+        "moved": F.expr("sum(abs(score - previous)) / sum(abs(score))"),
+        "worst": _error_bound(base, damping, state.count),
     }
-    state = Snapshot(users.withColumns(dict.fromkeys(("score", "amount", "previous"), F.lit(1.0))), **totals)
+    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     error = moved = math.inf
     with Courier(network, edges, value_bytes=24) as courier:
-        while state.count and error > tolerance / (1 + 2 * tolerance):
-            base = 1 - damping + damping * state.metrics["stranded"] / size
+        while error > tolerance / (1 + 2 * tolerance):
             scores = state.rows
             for _ in range(_STEPS_PER_SNAPSHOT):
                 scores = _rank_step(courier, scores, base, damping, momentum)
-            # If no score moved by more than x times the base, all are within x of the solution. A move of x times
-            # the score itself leaves at most x times the mean length of the walks behind it. The first bound suits
-            # ordinary users and the second hubs, so the allowance is split between them.
-            allowance = f"(0.8D * {base!r}D + 0.2D * abs(score) / {longest_walks!r}D)"
-            state = state.replace(
-                scores,
-                worst=F.expr(f"max(abs(score - previous) / {allowance})"),
-                moved=F.expr("sum(abs(score - previous)) / sum(abs(score))"),
-                **totals,
-            )
+            state = state.replace(scores, **progress)
             if state.metrics["moved"] > moved * damping**_STEPS_PER_SNAPSHOT:
                 momentum = 0.0
             moved = state.metrics["moved"]
-            error = state.metrics["worst"] + moved * damping / (1 - damping)
-    return state.rows.select("user_id", (F.col("score") * size / state.metrics["total"]).alias("score"))
+            error_of_scale = moved * damping / (1 - damping)
+            error = state.metrics["worst"] + error_of_scale
+    return state.rows.select("user_id", (F.col("score") / state.metrics["mean"]).alias("score"))
 
 
 def trust_scores(network: Network, labels: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import SparkSession
 
 from kithgraph.settings import TASK_EDGES
 
-# A task with fewer edges than this spends more time starting than working.
-_FEWEST_TASK_EDGES = 50_000
+# A task with fewer rows than this spends more time starting than working.
+_FEWEST_TASK_ROWS = 25_000
 
 
-def task_count(spark: SparkSession, edge_count: int) -> int:
-    """Enough tasks to keep the cluster busy and each task within its size, but not more than the edges fill."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(edge_count / _FEWEST_TASK_EDGES))
-    return max(1, busy, math.ceil(edge_count / TASK_EDGES.get(spark)))
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep the cluster busy and each task within its size, but not more than the rows fill."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_TASK_ROWS))
+    return max(1, busy, math.ceil(row_count / TASK_EDGES.get(spark)))
 
 
 def runs_in_tasks(function: Callable) -> Callable:

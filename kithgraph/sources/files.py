@@ -10,7 +10,7 @@ from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.settings import GRAPH_TUNING, defaults
+from kithgraph.settings import GRAPH_TUNING, overridden, unless_set
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -83,7 +83,7 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", *, marked: bool = False) -> None:
     """Write ``rows`` to a folder that must not exist, with a completion marker only if ``marked``."""
-    with defaults(rows.sparkSession, GRAPH_TUNING):
+    with overridden(rows.sparkSession, unless_set(rows.sparkSession, GRAPH_TUNING)):
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).format(file_format).save(folder)
 
 

@@ -42,6 +42,7 @@ def run_stream(
     profiles_path: str | None = None,
     as_of: date | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Run a streaming job over the files in an inbox, resuming where its store left off.
@@ -58,5 +59,5 @@ def run_stream(
     if missing := [options[need] for need in needs if given[need] is None]:
         raise ValueError(f"the {stream} stream needs {' and '.join(missing)}")
     job = job_type(spark, store_dir, **{need: given[need] for need in needs})
-    job.start(inbox_dir, files_per_batch, every).awaitTermination()
+    job.start(inbox_dir, files_per_batch, state_partitions, every).awaitTermination()
     return job.result()

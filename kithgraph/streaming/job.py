@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kithgraph.plans.scratch import Snapshot, scratch_scope
-from kithgraph.settings import defaults
+from kithgraph.settings import overridden, unless_set
 from kithgraph.sources.files import pin_parameters
 from kithgraph.sources.stored import StoredTable
 
@@ -71,8 +71,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result for everything processed so far."""
 
-    def start(self, inbox_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Read the files in ``inbox_dir``: those there now, or without end at an interval like "1 minute"."""
+    def start(
+        self,
+        inbox_dir: str,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Read the files in ``inbox_dir``: those there now, or without end at an interval like "1 minute".
+
+        Spark fixes the number of ``state_partitions`` at the first start, by default to the shuffle partitions.
+        """
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -82,12 +91,13 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with defaults(self.spark, _STATE_STORE_DEFAULTS):
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with overridden(self.spark, unless_set(self.spark, _STATE_STORE_DEFAULTS) | sizing):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, inbox_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Process the files that are new since the last run, then return the result."""
-        self.start(inbox_dir, files_per_batch).awaitTermination()
+    def catch_up(self, inbox_dir: str, **sizes: int) -> DataFrame:
+        """Process the files that are new since the last run, then return the result. See :meth:`start`."""
+        self.start(inbox_dir, **sizes).awaitTermination()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

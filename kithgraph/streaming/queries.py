@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.dataset import REPORT_DATE, Dataset
 from kithgraph.functions.ids import format_ids
 from kithgraph.plans.scratch import scratch_path
+from kithgraph.plans.tasks import task_count
 from kithgraph.sources.replay import deliver
 from kithgraph.streaming.adds import AddSessionStream, ReturnedAddStream
 from kithgraph.streaming.counters import FriendCountStream, HourlyActivityStream, StateMoveStream, TrendingUserStream
@@ -22,7 +23,8 @@ def _store(spark: SparkSession) -> str:
 
 def _replay(job: StreamJob, log: DataFrame, arrival: str) -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
-    return job.catch_up(inbox, files_per_batch=deliver(log, arrival, inbox))
+    files_per_batch = deliver(log, arrival, inbox)
+    return job.catch_up(inbox, files_per_batch=files_per_batch, state_partitions=task_count(job.spark, log.count()))
 
 
 def stream_mutual_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
