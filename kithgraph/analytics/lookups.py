@@ -82,7 +82,7 @@ def requested_pair_distance(network: Network, requests: DataFrame) -> DataFrame:
         F.when(from_a, F.col("user_b")).otherwise(F.col("user_a")).alias("user_b"),
     )
     first_steps = materialize(
-        asked.hot_users.join(searches, lists.blocks, "user_id").select(
+        lists.attach(searches, "user_id", "friends", asked.hot_users).select(
             F.col("user_id").alias("start"), F.explode("friends").alias("user_a"), "user_b"
         )
     )

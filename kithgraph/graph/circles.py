@@ -15,9 +15,11 @@ from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys
 from kithgraph.plans.tasks import runs_in_tasks, task_count
+from kithgraph.settings import HOT_KEY_ROWS
 
 # Buckets are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _BUCKETS_PER_TASK = 16
+_LARGEST_SHARE_OF_A_TASK = 0.1
 
 
 @runs_in_tasks
@@ -53,15 +55,18 @@ def friend_circles(network: Network) -> DataFrame:
     corners = fan_out(["owner", *PAIR], ["low", "mid", "high"], ["mid", "low", "high"], ["high", "low", "mid"])
     # An edge from each neighbour to itself keeps those who know nobody else.
     edges = triangles.rows.select(corners).union(network.neighbours.select("user_id", "friend_id", "friend_id"))
-    large = HotKeys.find(edges, "owner")
+    edge_count = 3 * triangles.count + 2 * network.pair_count
+    tasks = task_count(network.spark, edge_count)
+    too_many = max(HOT_KEY_ROWS.get(network.spark), edge_count / tasks * _LARGEST_SHARE_OF_A_TASK)
+    large = Snapshot(edges.groupBy("owner").count().where(F.col("count") > too_many))
 
-    buckets = _BUCKETS_PER_TASK * task_count(network.spark, 3 * triangles.count + 2 * network.pair_count)
-    circles = (
-        edges.where(~large.holds("owner"))
-        .groupBy(F.pmod(F.xxhash64("owner"), F.lit(buckets)))
-        .applyInArrow(_circles_in_bucket, "user_id bigint, circle_id bigint, circle_size bigint")
-    )
-    if not large:
-        return circles
-    labels = label_components(materialize(edges.where(large.holds("owner"))), ["owner"])
-    return circles.union(labels.groupBy("owner", "label").agg(F.min("user_id"), F.count("*")).drop("label"))
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        buckets = rows.groupBy(F.pmod(F.xxhash64("owner"), F.lit(tasks * _BUCKETS_PER_TASK)))
+        return buckets.applyInArrow(_circles_in_bucket, "user_id bigint, circle_id bigint, circle_size bigint")
+
+    if not large.count:
+        return in_buckets(edges)
+    hot = HotKeys.from_counts(large.rows, "owner", F.col("count"))
+    labels = label_components(materialize(hot.join(edges, large.rows, "owner", "semi")), ["owner"])
+    contracted = labels.groupBy("owner", "label").agg(F.min("user_id"), F.count("*")).drop("label")
+    return in_buckets(hot.join(edges, large.rows, "owner", "anti")).union(contracted)

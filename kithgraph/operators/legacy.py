@@ -49,9 +49,11 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
     lists = FriendLists(entries.select(F.col("list_id").alias("user_id"), "friend_id"))
     given = entries.select(*ordered_pair(*LINK), "list_id", (F.col("line_count") * F.col("times")).alias("copies"))
 
-    repeats = entries.where("times > 1").select("list_id", _repeated("friend_id", F.col("times") - 1).alias("surplus"))
-    within_a_list = lists.hubs.join(given, repeats, "list_id").select(*PAIR, "surplus")
-    copied = lists.hubs.join(given.where("copies > 1"), variants.select("list_id", "friends"), "list_id")
+    repeats = entries.where("times > 1").select("list_id", "friend_id", "times")
+    within_a_list = lists.hubs.join(given, repeats, "list_id").select(
+        *PAIR, _repeated("friend_id", F.col("copies") * (F.col("times") - 1)).alias("surplus")
+    )
+    copied = lists.attach(given.where("copies > 1"), "list_id", "friends", lists.hubs)
     further_copies = copied.select(*PAIR, F.flatten(_repeated("friends", F.col("copies") - 1)).alias("surplus"))
     parts = union_all([within_a_list, further_copies, *_overlaps_between_lists(given, lists)])
     gathered = F.concat(F.flatten(F.collect_list("surplus")), F.array_distinct(F.flatten(F.collect_list("shared"))))
@@ -80,9 +82,8 @@ def _overlaps_between_lists(given: DataFrame, lists: FriendLists) -> list[DataFr
     probed = pair_friend_lists(probes.toDF("pair_a", "pair_b", *PAIR), lists)
     shared = probed.select("pair_a", "pair_b", overlap()).toDF(*PAIR, "shared")
 
-    contents = lists.blocks.select(F.col("user_id").alias("list_id"), "friends")
     among_others = (
-        to_edges(lists.hubs.join(several, contents, "list_id"))
+        to_edges(lists.attach(several, "list_id", "friends", lists.hubs))
         .groupBy(*PAIR, "friend_id")
         .count()
         .where("count > 1")

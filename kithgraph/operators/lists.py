@@ -77,6 +77,23 @@ class FriendLists:
         counts = self._long_lists.selectExpr(f"user_id AS {user}", f"block_count AS {name}")
         return hot.join(rows, counts, user, "left").fillna({name: 1})
 
+    def attach(self, rows: DataFrame, user: str, name: str, hot: HotKeys) -> DataFrame:
+        """Repeat each row for every block of the list of the user in column ``user``, with its ids as ``name``."""
+        sized = self.with_block_count(rows, user, "_block_count", hot)
+        return self.attach_counted(sized, user, name, hot, "_block_count").drop("_block_count")
+
+    def attach_counted(self, rows: DataFrame, user: str, name: str, hot: HotKeys, block_count: str) -> DataFrame:
+        """:meth:`attach` for rows that already hold their user's ``block_count``.
+
+        Blocks are asked for by number, so that those of a long list are neither gathered in one task nor copied to
+        more salts than the rows that want them justify. A user without a list gives one row with no ids.
+        """
+        key = [user, "_block"]
+        wanted = rows.withColumn("_block", F.expr(f"explode(sequence(0, {block_count} - 1))"))
+        blocks = self.blocks.select("user_id", "block", "friends").toDF(*key, name)
+        in_demand = HotKeys.find(wanted, key) if hot else hot
+        return in_demand.join(wanted, blocks, key, "left").withColumn(name, F.coalesce(name, no_ids())).drop("_block")
+
 
 def pair_friend_lists(pairs: DataFrame, lists: FriendLists, hot: HotKeys | None = None) -> DataFrame:
     """Bring the lists of ``user_a`` and ``user_b`` together, as ``whole``, ``block``, ``friends_a``, ``friends_b``.
@@ -92,32 +109,33 @@ def pair_friend_lists(pairs: DataFrame, lists: FriendLists, hot: HotKeys | None
         *pairs.columns,
         "IF(blocks_a <= blocks_b, user_a, user_b) AS guest",
         "IF(blocks_a <= blocks_b, user_b, user_a) AS host",
+        "least(blocks_a, blocks_b) AS guest_blocks",
         "greatest(blocks_a, blocks_b) AS host_blocks",
     )
-    guests = lists.blocks.selectExpr("user_id AS guest", "friends AS guest_ids")
     hosts = lists.blocks.withColumnsRenamed({"user_id": "host", "friends": "host_ids", "details": "host_details"})
 
-    def with_guest_ids(rows: DataFrame) -> DataFrame:
-        return hot.join(rows, guests, "guest", "left").withColumn("guest_ids", F.coalesce("guest_ids", no_ids()))
-
     def side_by_side(met: DataFrame, whole: bool) -> DataFrame:
+        guest_ids, host_ids = "coalesce(guest_ids, array())", "coalesce(host_ids, array())"
         columns = [
             f"{whole} AS whole",
             "greatest(block, 0) AS block",
-            "IF(host = user_a, coalesce(host_ids, array()), guest_ids) AS friends_a",
-            "IF(host = user_a, guest_ids, coalesce(host_ids, array())) AS friends_b",
+            f"IF(host = user_a, {host_ids}, {guest_ids}) AS friends_a",
+            f"IF(host = user_a, {guest_ids}, {host_ids}) AS friends_b",
         ]
         if "host_details" in met.columns:
-            shared_ids = "array_intersect(guest_ids, coalesce(host_ids, array()))"
             record = "host_details[int(array_position(host_ids, id)) - 1]"
-            columns.append(f"transform({shared_ids}, id -> {record}) AS shared_details")
+            columns.append(f"transform(array_intersect({guest_ids}, {host_ids}), id -> {record}) AS shared_details")
         return met.selectExpr(*pairs.columns, *columns)
 
-    short_hosts = hosts.where("block = 0")
-    short = side_by_side(hot.join(with_guest_ids(routed.where("host_blocks = 1")), short_hosts, "host", "left"), True)
+    first_blocks = hosts.where("block = 0")
+    short_guests = first_blocks.selectExpr("host AS guest", "host_ids AS guest_ids")
+    loaded = hot.join(routed.where("host_blocks = 1"), short_guests, "guest", "left")
+    short = side_by_side(hot.join(loaded, first_blocks, "host", "left"), True)
     if lists.all_short:
         return short
-    pieces = _split_for_host(with_guest_ids(routed.where("host_blocks > 1")))
+
+    guests = lists.attach_counted(routed.where("host_blocks > 1"), "guest", "guest_ids", hot, "guest_blocks")
+    pieces = _split_for_host(guests)
     # One block is crowded when its host is in far more pairs than it has blocks, or when most guests list one id.
     crowded = HotKeys.find(pieces, ["host", "block"]) if hot else hot
     return short.union(side_by_side(crowded.join(pieces, hosts, ["host", "block"], "left"), False))

@@ -30,7 +30,7 @@ HOT_KEY_ROWS = Setting("spark.kithgraph.hotKeyRows", 20_000)
 BLOCK_IDS = Setting("spark.kithgraph.blockIds", 256)
 
 # Neighbours above which friend suggestions do not walk through a user, but count them in afterwards.
-POPULAR_DEGREE = Setting("spark.kithgraph.popularDegree", 1_024)
+POPULAR_DEGREE = Setting("spark.kithgraph.popularDegree", 4_096)
 
 # Edges that one task of an iterative graph job should hold.
 TASK_EDGES = Setting("spark.kithgraph.taskEdges", 8_000_000)
