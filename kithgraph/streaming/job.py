@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so two must not start at once with different ones.
+_STARTING = Lock()
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
@@ -92,7 +95,7 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with overridden(self.spark, unless_set(self.spark, _STATE_STORE_DEFAULTS) | sizing):
+        with _STARTING, overridden(self.spark, unless_set(self.spark, _STATE_STORE_DEFAULTS) | sizing):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, inbox_dir: str, **sizes: int) -> DataFrame:

@@ -80,7 +80,16 @@ def check_triangle_estimate(network, graph):
     assert mean_common == pytest.approx(3 * triangles / pair_count)
 
 
-CHECKS = [function for name, function in list(globals().items()) if name.startswith("check_")]
+CHECKS = [
+    check_influence,
+    check_core_numbers,
+    check_backbone,
+    check_groups,
+    check_communities,
+    check_reach,
+    check_similar_lists,
+    check_triangle_estimate,
+]
 
 
 @pytest.mark.parametrize("check", CHECKS)

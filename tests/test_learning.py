@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph import Dataset
+from kithgraph import Dataset, Network
+from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.dataset import REPORT_DATE
 from kithgraph.learning import queries
 from kithgraph.learning.ages import predict_ages
 from kithgraph.learning.fakes import detect_fake_accounts
 from kithgraph.learning.links import learned_friend_suggestions, predict_new_links
 from kithgraph.learning.models import area_under_curve, is_held_out
+from kithgraph.maintenance.links import current_links
 from kithgraph.operators.profiles import user_ages
 from kithgraph.sources.logs import account_labels, valid_adds, valid_events
 from tests.brute_force import Graph
@@ -40,11 +42,17 @@ def links_beat_counting_common_neighbours(data):
 
 def suggestions_foresee_later_adds(data):
     is_past = F.col("event_time") < F.lit(at(days=60))
-    suggested = learned_friend_suggestions(data.adjacency, data.records, data.events.where(is_past), REPORT_DATE).rows
-    offered = set(suggested.select("user_id", "candidate_id").collect())
+    past = data.events.where(is_past)
+    network_then = Network(current_links(data.edges, past))
     later = set(valid_adds(data.events.where(~is_past)).select("user_id", "friend_id").collect())
+
+    def hits(suggested):
+        return len(later.intersection(suggested.select("user_id", "candidate_id").collect()))
+
+    learned = hits(learned_friend_suggestions(data.adjacency, data.records, past, REPORT_DATE).rows)
     by_chance = len(later) * 10 / data.network.user_count
-    assert len(offered & later) > 30 * by_chance
+    assert learned > 30 * by_chance
+    assert learned > hits(friend_suggestions(network_then))
 
 
 def embeddings_put_neighbours_close(data):
