@@ -1,7 +1,8 @@
 """Graph algorithms and estimates against brute force, on networks of several shapes."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
+from unittest.mock import patch
 
 import pytest
 
@@ -14,6 +15,7 @@ from kithgraph.graph.cliques import close_knit_groups
 from kithgraph.graph.communities import MIN_GAIN, label_communities, modularity_communities
 from kithgraph.graph.components import connected_components
 from kithgraph.graph.cores import core_numbers, strong_tie_backbone
+from kithgraph.graph.messages import Courier
 from kithgraph.graph.spreading import degrees_of_separation
 from kithgraph.graph.walks import influence_rank
 from tests.brute_force import Graph
@@ -123,6 +125,13 @@ def test_influence_settles_on_a_one_way_cycle(spark):
     assert dict(influence_rank(network).collect()) == pytest.approx(graph.page_rank(), rel=0.01)
 
 
+def test_influence_needs_few_steps_when_most_users_list_nobody(spark):
+    network, graph = both_forms(spark, [*permutations(range(8), 2), *((0, silent) for silent in range(100, 160))])
+    with patch.object(Courier, "send", autospec=True, side_effect=Courier.send) as send:
+        assert dict(influence_rank(network).collect()) == pytest.approx(graph.page_rank(), rel=0.01)
+    assert send.call_count <= 24
+
+
 def test_distances_from_a_chosen_user(spark):
     network, _ = both_forms(spark, [(1, 3), (2, 1), (4, 3), (4, 2), (8, 9)])
     expected = [(1, 2, 2), (2, 1, 4), (3, 1, 4), (4, 0, None), (8, None, None), (9, None, None)]
