@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithgraph-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -101,6 +101,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Snapshot(rows).rows
 
 
+def distil(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of ``steps`` as a scratch table, and free all the tables that were made on the way to it."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        result = steps()
+        write_new(result, path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def read_together(snapshots: list[Snapshot]) -> DataFrame:
     """The rows of snapshots with one schema, as a single scan however many there are."""
     first = snapshots[0].rows

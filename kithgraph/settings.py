@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakSet
 
 from pyspark.sql import SparkSession
 
@@ -49,8 +50,12 @@ GRAPH_TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Splits partitions that are overfull although no single key in them is hot enough to be salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each step of a job ends in a written table, after which its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_tuned: WeakSet[SparkSession] = WeakSet()
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -71,3 +76,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def tune(spark: SparkSession) -> None:
+    """Give the session, once and for good, those of ``GRAPH_TUNING`` for which it has no value of its own."""
+    if spark not in _tuned:
+        for key, value in unless_set(spark, GRAPH_TUNING).items():
+            spark.conf.set(key, value)
+        _tuned.add(spark)

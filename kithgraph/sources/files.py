@@ -10,7 +10,7 @@ from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.settings import GRAPH_TUNING, overridden, unless_set
+from kithgraph.settings import tune
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -72,9 +72,9 @@ def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> No
             raise ValueError(f"{folder} was built with {unquote_plus(pinned[0])}, not {value}")
 
 
-def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_spread(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet table whose rows are costly to parse, dealing it out if it is too small to be split."""
-    rows = spark.read.schema(schema).parquet(str(path))
+    rows = spark.read.load(str(path), "parquet", schema)
     system, located = hadoop_path(spark, path)
     size = sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(located))
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
@@ -83,8 +83,8 @@ def read_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", *, marked: bool = False) -> None:
     """Write ``rows`` to a folder that must not exist, with a completion marker only if ``marked``."""
-    with overridden(rows.sparkSession, unless_set(rows.sparkSession, GRAPH_TUNING)):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).format(file_format).save(folder)
+    tune(rows.sparkSession)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).format(file_format).save(folder)
 
 
 @contextmanager
