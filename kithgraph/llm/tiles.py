@@ -1,0 +1,42 @@
+"""Comparing rows within groups of any size, in tasks of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.skew import HotKeys
+
+TILE = ["probe_block", "index_block"]
+
+
+def tiled(members: DataFrame, group: Sequence[str], member: str, weight: Column, limit: int) -> DataFrame:
+    """Deal the rows of each group to tiles, named by ``group`` and ``TILE``. ``members`` is read twice.
+
+    A row ``probes``, is ``indexed``, or both. Each side is cut by the hash of ``member`` into blocks that weigh about
+    ``limit``, and a tile is one block of each side. So every probe meets every indexed row of its group in exactly one
+    tile, a group within the limit is a single tile, and a group that lacks a side has none.
+    """
+    sides = {"probe_block": F.col("probes"), "index_block": F.col("indexed")}
+    block_counts = [F.ceil(F.sum(F.when(side, weight)) / limit).alias(f"{name}s") for name, side in sides.items()]
+    measured = members.groupBy(*group).agg(F.count("*").alias("rows"), *block_counts).dropna()
+    shapes = Snapshot(measured, largest=F.max("rows"))
+    hot = HotKeys.from_counts(shapes.rows, group, F.col("rows"), at_most=shapes.metrics["largest"] or 0)
+    shaped = hot.join(members, shapes.rows.drop("rows"), group)
+
+    def tile(probe_block: Column, index_block: Column) -> Column:
+        return F.struct(probe_block.alias("probe_block"), index_block.alias("index_block"))
+
+    own_probe, own_index = (F.pmod(F.xxhash64(member), F.col(f"{name}s")) for name in TILE)
+    as_probe = F.transform(F.expr("sequence(0, index_blocks - 1)"), lambda block: tile(own_probe, block))
+    as_indexed = F.transform(F.expr("sequence(0, probe_blocks - 1)"), lambda block: tile(block, own_index))
+    visited = F.when(~F.col("indexed"), as_probe).when(~F.col("probes"), as_indexed)
+    dealt = shaped.select("*", F.inline(visited.otherwise(F.array_union(as_probe, as_indexed))))
+    roles = {
+        "probes": F.col("probes") & (F.col("probe_block") == own_probe),
+        "indexed": F.col("indexed") & (F.col("index_block") == own_index),
+    }
+    return dealt.withColumns(roles).select(*members.columns, *TILE)
