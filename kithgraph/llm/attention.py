@@ -86,7 +86,7 @@ class AttentionModel:
         return model
 
     def encode(self, features: np.ndarray) -> np.ndarray:
-        return np.maximum(self._standardised(features) @ self.weights["encoder"] + self.weights["encoder_bias"], 0)
+        return np.tanh(self._standardised(features) @ self.weights["encoder"] + self.weights["encoder_bias"])
 
     def pool(self, encodings: np.ndarray, offsets: np.ndarray) -> Pooled:
         weights, bag, firsts = self.weights, owners(offsets), offsets[:-1]
@@ -106,7 +106,8 @@ class AttentionModel:
         by_product = by_logit[:, None] * weights["attention"]
         by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
         by_encoding = (by_score[bag] * attention)[:, None] * weights["output"]
-        by_encoding = (by_encoding + by_content @ weights["content"].T + by_gate @ weights["gate"].T) * (encodings > 0)
+        by_encoding += by_content @ weights["content"].T + by_gate @ weights["gate"].T
+        by_encoding *= 1 - encodings**2
         return {
             "encoder": self._standardised(features).T @ by_encoding,
             "encoder_bias": by_encoding.sum(axis=0),
