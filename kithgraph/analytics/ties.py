@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ordered_pair
@@ -12,7 +10,7 @@ from kithgraph.functions.rows import fan_out, union_all
 from kithgraph.graph.triangles import RankedGraph
 from kithgraph.maintenance.links import last_link_changes
 from kithgraph.operators.adjacency import LINK, PAIR
-from kithgraph.operators.lists import count_shared, explode_shared
+from kithgraph.operators.lists import FriendLists, count_shared, explode_shared, pair_friend_lists
 from kithgraph.operators.mutual import count_mutual_friends, two_way_lists
 from kithgraph.operators.network import Network, both_directions, describe_ends, describe_friends
 from kithgraph.plans.ranking import DEFAULT_K, top_k_per_group
@@ -62,22 +60,20 @@ def tie_strength(network: Network) -> DataFrame:
 def mutual_friend_cohesion(network: Network) -> DataFrame:
     """For pairs with two or more mutual friends: how many of those know each other, and how many know none.
 
-    Two mutual friends who are neighbours complete a group of four who all know each other. Listing such groups
-    costs far less than trying every two of a pair's mutual friends.
+    A pair's mutual friends are a list like any other. It is intersected with the neighbours of each of its members,
+    so the rows follow the number of triangles, and a long list is met block by block.
     """
     mutual = materialize(explode_shared(two_way_lists(network)))
-    groups = materialize(RankedGraph(network).four_cliques())
-    splits = [
-        [F.least(*pair), F.greatest(*pair), *(member for member in groups.columns if member not in pair)]
-        for pair in combinations(groups.columns, 2)
-    ]
-    inner = groups.select(fan_out([*PAIR, "one", "other"], *splits))
-    hot = {end: HotKeys.find(inner, [*PAIR, end]) if network.hubs else HotKeys() for end in ("one", "other")}
-    for end, hot_triples in hot.items():
-        inner = hot_triples.join(inner, mutual.withColumnRenamed("friend_id", end), [*PAIR, end], "semi")
-
-    acquainted = inner.select(*PAIR, F.explode(F.array("one", "other")).alias("friend_id"), F.lit(1).alias("knows"))
-    per_friend = union_all([mutual, acquainted]).groupBy(*PAIR, "friend_id").agg(F.count("knows").alias("knows"))
+
+    def list_of(one: str, other: str) -> Column:
+        """Names the mutual friends of two users, or the neighbours of one user given twice."""
+        return F.struct(F.col(one).alias("one"), F.col(other).alias("other"))
+
+    entries = mutual.select(list_of(*PAIR), "friend_id")
+    entries = entries.union(network.neighbours.select(list_of("user_id", "user_id"), "friend_id")).toDF(*LINK)
+    meetings = mutual.select(list_of(*PAIR), list_of("friend_id", "friend_id")).toDF(*PAIR)
+    met = pair_friend_lists(meetings, FriendLists(entries), HotKeys.find_among(meetings, *PAIR))
+    per_friend = count_shared(met, "knows").select("user_a.*", "knows").toDF(*PAIR, "knows")
     per_pair = per_friend.groupBy(PAIR).agg(
         F.count("*").alias("mutual_count"),
         F.expr("sum(knows) DIV 2").alias("inner_pairs"),

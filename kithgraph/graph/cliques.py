@@ -2,70 +2,117 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterator, Mapping
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.graph.triangles import RankedGraph
+from kithgraph.functions.arrays import offsets_of, owners, packed, ragged
+from kithgraph.functions.rows import fan_out
+from kithgraph.graph.triangles import SIDE, SIDES, RankedGraph, side_supports
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.tasks import runs_in_tasks
+from kithgraph.plans.skew import HotKeys
 
 _GROUPS_PER_BATCH = 10_000
 
 
-@runs_in_tasks
-def _cliques_above(root: int, mids: list[int], highs: list[int], min_size: int) -> Iterator[list[int]]:
-    """The maximal cliques of ``root`` with its higher neighbours, in rank order: Bron-Kerbosch with pivots."""
-    around, above = defaultdict(set), defaultdict(set)
-    for mid, high in zip(mids, highs):
-        around[mid].add(high)
-        around[high].add(mid)
-        above[mid].add(high)
-    pending = [(frozenset(), set(around), set())]
+def _bit_sets(places: pa.Array) -> pa.Array:
+    """Lists of small numbers, none of them empty, as little-endian bit sets."""
+    values, offsets = ragged(places)
+    values = values.to_numpy()
+    edges = offsets_of(np.maximum.reduceat(values, offsets[:-1]) // 8 + 1)
+    data = np.zeros(edges[-1], np.uint8)
+    np.add.at(data, edges[owners(offsets)] + values // 8, (1 << values % 8).astype(np.uint8))
+    return packed(data, edges)
+
+
+def _members(bit_set: int) -> Iterator[int]:
+    while bit_set:
+        yield (bit_set & -bit_set).bit_length() - 1
+        bit_set &= bit_set - 1
+
+
+def _cliques(around: Mapping[int, int], first: int, fewest: int) -> Iterator[int]:
+    """The maximal cliques of ``fewest`` or more members, all from ``first`` on: Bron-Kerbosch with pivots."""
+    everyone = sum(1 << member for member in around)
+    pending = [(0, everyone >> first << first, everyone & (1 << first) - 1)]
     while pending:
         chosen, open_, closed = pending.pop()
-        if 1 + len(chosen) + len(open_) < min_size:
+        if (chosen | open_).bit_count() < fewest:
             continue
-        if not open_ and not closed:
-            yield [root, *sorted(chosen, key=lambda member: -len(above[member] & chosen))]
+        if not open_ | closed:
+            yield chosen
         elif open_:
-            pivot = max(open_ | closed, key=lambda member: len(around[member] & open_))
-            for member in open_ - around[pivot]:
-                pending.append((chosen | {member}, open_ & around[member], closed & around[member]))
-                open_.remove(member)
-                closed.add(member)
+            reach = max((around[member] & open_ for member in _members(open_ | closed)), key=int.bit_count)
+            for member in _members(open_ & ~reach):
+                pending.append((chosen | 1 << member, open_ & around[member], closed & around[member]))
+                open_, closed = open_ ^ 1 << member, closed | 1 << member
+
+
+def _sturdy_triangles(graph: RankedGraph, hubs: HotKeys, min_support: int) -> DataFrame:
+    """The triangles whose sides all lie in ``min_support`` triangles."""
+    triangles = materialize(graph.triangles())
+    sturdy = materialize(side_supports(triangles).where(F.col("support") >= min_support).select(SIDE))
+    # Only the side between two hubs can lie in very many triangles, and it is then their two highest corners.
+    hot = HotKeys.find(triangles, SIDES[-1]) if hubs else hubs
+    for corners in SIDES:
+        triangles = hot.join(triangles, sturdy.toDF(*corners), corners, "semi")
+    return materialize(triangles)
+
+
+def _searches(network: Network, min_size: int) -> DataFrame:
+    """One row per pair ``(low, mid)`` that may begin a group, with the common neighbours that rank above ``low``.
+
+    Each of those has its ``place`` among the higher neighbours of ``low``, and the places of its own neighbours there
+    as a bit set. ``first`` is the place of ``mid``.
+    """
+    graph = RankedGraph(network)
+    triangles = _sturdy_triangles(graph, network.hubs, min_size - 2)
+    place = F.row_number().over(Window.partitionBy("low").orderBy("mid_degree", "mid")) - 1
+    places = graph.edges.select("low", F.col("mid").alias("other"), place.alias("place"))
+    spokes = triangles.select("low", fan_out(["mid", "other"], ["mid", "high"], ["high", "mid"]))
+    placed = materialize(spokes.join(places, ["low", "other"]))
+    neighbours = placed.groupBy("low", F.col("mid").alias("other")).agg(F.collect_list("place").alias("places"))
+    bit_sets = neighbours.select("low", "other", F.arrow_udf(_bit_sets, "binary")("places").alias("around"))
+    return (
+        placed.join(bit_sets, ["low", "other"])
+        .groupBy("low", "mid")
+        .agg(F.collect_list(F.struct("other", "place", "around")).alias("common"))
+        .join(places.toDF("low", "mid", "first"), ["low", "mid"])
+        .where(f"size(filter(common.place, place -> place > first)) >= {min_size - 2}")
+    )
 
 
 def close_knit_groups(network: Network, min_size: int = 5) -> DataFrame:
     """``(members, group_size)``: every set of ``min_size`` or more mutual acquaintances that nobody can be added to.
 
-    A group is searched for at its lowest-ranked member, among that user's few higher neighbours. What is found
-    there could still be extended by a lower-ranked user, but then it is the tail of a group found elsewhere, and
-    one anti-join removes it. The neighbours of a popular user are never searched together.
+    Pairs in too few triangles are dropped. A group is then searched for at its two lowest-ranked members, among their
+    few common neighbours of higher rank. What is found there could still be extended by a lower-ranked user, but then
+    it is the tail of a group found elsewhere, and one anti-join removes it.
     """
     if min_size < 3:
         raise ValueError(f"min_size must be at least 3, not {min_size}")
 
+    def groups_of(batch: pa.RecordBatch) -> Iterator[list[int]]:
+        common, offsets = ragged(batch["common"])
+        users, places, bit_sets = (field.to_pylist() for field in common.flatten())
+        bit_sets = [int.from_bytes(bits, "little") for bits in bit_sets]
+        pairs = (batch[name].to_pylist() for name in ("low", "mid", "first"))
+        for low, mid, first, (start, stop) in zip(*pairs, pairwise(offsets.tolist())):
+            user_at, around = (dict(zip(places[start:stop], values[start:stop])) for values in (users, bit_sets))
+            for chosen in _cliques(around, first, min_size - 2):
+                yield [low, mid, *map(user_at.get, _members(chosen))]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roots = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        groups = (group for root, mids, highs in roots for group in _cliques_above(root, mids, highs, min_size))
+        groups = (group for batch in batches for group in groups_of(batch))
         while found := list(islice(groups, _GROUPS_PER_BATCH)):
             yield pa.record_batch([pa.array(found, pa.list_(pa.int64()))], names=["members"])
 
-    neighbourhoods = (
-        RankedGraph(network)
-        .triangles()
-        .groupBy("low")
-        .agg(F.collect_list(F.struct("mid", "high")).alias("edges"))
-        .where(F.size("edges") >= (min_size - 1) * (min_size - 2) // 2)
-        .select("low", "edges.mid", "edges.high")
-    )
-    found = materialize(neighbourhoods.mapInArrow(search, "members array<bigint>"))
+    found = materialize(_searches(network, min_size).mapInArrow(search, "members array<bigint>"))
     size = F.size("members")
     tails = (
         found.where(size > min_size)

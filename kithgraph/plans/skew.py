@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kithgraph.settings import HOT_KEY_ROWS
 
-# A key outside the heaviest 2,000 holds less than 1/2,000 of the rows, and is joined without a salt.
-MAX_HOT_KEYS = 2_000
+# At least this many of the heaviest keys are salted, and two for every shuffle partition. A key beyond those holds
+# less than half a partition's share of the rows.
+_SALTED_KEYS = 2_000
 # Sampled rows that a key at the threshold is expected to have: enough to judge its weight within about 10%.
 _ROWS_TO_JUDGE_A_KEY = 100
 
@@ -48,13 +49,14 @@ class HotKeys:
         threshold = HOT_KEY_ROWS.get(spark)
         if at_most <= threshold:
             return cls()
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Salts are hashed to partitions, so it takes a few per partition to fill them evenly.
-        widest = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        widest = 8 * partitions
         heaviest = (
             counts.where(weight > threshold)
             .select(F.xxhash64(*_names(keys)).alias("key"), weight.alias("weight"))
             .orderBy(F.desc("weight"))
-            .limit(MAX_HOT_KEYS)
+            .limit(max(_SALTED_KEYS, 2 * partitions))
         )
         return cls({key: min(widest, 2 ** math.ceil(math.log2(rows / threshold))) for key, rows in heaviest.collect()})
 

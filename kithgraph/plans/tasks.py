@@ -1,12 +1,9 @@
-"""Sizing tasks, and shipping the few Python helpers that run inside them."""
+"""Sizing tasks."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from kithgraph.settings import TASK_EDGES
@@ -19,9 +16,3 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to keep the cluster busy and each task within its size, but not more than the rows fill."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_TASK_ROWS))
     return max(1, busy, math.ceil(row_count / TASK_EDGES.get(spark)))
-
-
-def runs_in_tasks(function: Callable) -> Callable:
-    """Send the function's code along with the job, so that executors need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
