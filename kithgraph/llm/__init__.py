@@ -3,10 +3,3 @@
 Documents are rows with a ``doc_id`` and a ``text``. An operator that returns its input with more columns keeps every
 other column, and replaces only those that have the name of one of its results.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs inside tasks travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.arrays import offsets_of
+from kithgraph.functions.arrays import offsets_of
 
 MAGIC = b"TOKDAC01"
 

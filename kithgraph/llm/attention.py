@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from kithgraph.llm.arrays import offsets_of, owners, ranges
+from kithgraph.functions.arrays import offsets_of, owners, ranges
 
 _ENCODING_WIDTH, _ATTENTION_WIDTH = 32, 16
 _BAGS_PER_STEP = 64

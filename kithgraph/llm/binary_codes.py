@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from kithgraph.llm.arrays import matches
+from kithgraph.functions.arrays import matches
 
 WORD_BITS = 64
 

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import columns, look_up, owners, run_offsets
-from kithgraph.llm.texts import batches, packed, unpacked
+from kithgraph.functions.arrays import columns, look_up, owners, packed, run_offsets, unpacked
+from kithgraph.llm.texts import batches
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.settings import Setting
 

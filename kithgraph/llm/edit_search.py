@@ -18,7 +18,7 @@ from collections.abc import Hashable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.arrays import GOLDEN, covered, matches, mix, ranges, run_offsets
+from kithgraph.functions.arrays import GOLDEN, covered, matches, mix, ranges, run_offsets
 from kithgraph.llm.texts import Words
 
 _STEPS_PER_KEY = 4

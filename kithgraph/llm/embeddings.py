@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import columns, owners, ragged, ranges
+from kithgraph.functions.arrays import columns, owners, ragged, ranges
 from kithgraph.llm.binary_codes import CodeModel
 from kithgraph.llm.frames import bounded_sample
 from kithgraph.llm.linking import Forest, smallest_reachable
-from kithgraph.llm.tiles import TILE, tiled
 from kithgraph.plans.scratch import Snapshot, distil, materialize
 from kithgraph.plans.skew import HotKeys
+from kithgraph.plans.tiles import TILE, tiled
 from kithgraph.settings import Setting
 
 # Vectors on each side of one task's comparisons. A cell with more is cut into tiles.

@@ -22,15 +22,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import offsets_of, ranges, row_sums
+from kithgraph.functions.arrays import offsets_of, ranges, row_sums
 from kithgraph.llm.chunks import Chunks, LookUp
 from kithgraph.llm.frames import spare_name
 from kithgraph.llm.linking import smallest_reachable
 from kithgraph.llm.prefix_filter import SetTile, could_be_similar, prefix_length
 from kithgraph.llm.texts import WindowHasher, Words, packed
-from kithgraph.llm.tiles import TILE, tiled
 from kithgraph.plans.scratch import Snapshot, distil, materialize
 from kithgraph.plans.skew import HotKeys, balanced_join
+from kithgraph.plans.tiles import TILE, tiled
 from kithgraph.settings import Setting
 
 # Shingles on each side of one task's comparisons. The sets around a pivot are cut into tiles if they have more.

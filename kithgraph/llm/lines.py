@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import columns, offsets_of, owners, ragged, row_sums, run_offsets
+from kithgraph.functions.arrays import columns, offsets_of, owners, ragged, row_sums, run_offsets
 from kithgraph.llm.frames import PerWorker, identified, text_udf, with_edits
 from kithgraph.llm.perfect_hash import NO_SLOT, PerfectHash
 from kithgraph.llm.shared_files import is_reachable, locate

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import offsets_of, owners, ranges
+from kithgraph.functions.arrays import offsets_of, owners, packed, ranges
 from kithgraph.llm.frames import PerWorker
-from kithgraph.llm.texts import batches, packed
+from kithgraph.llm.texts import batches
 from kithgraph.llm.token_files import checksums
 from kithgraph.llm.tokenizing import Encoder
 from kithgraph.plans.scratch import materialize

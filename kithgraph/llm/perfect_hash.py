@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from kithgraph.llm.arrays import mix, offsets_of
+from kithgraph.functions.arrays import mix, offsets_of
 
 NO_SLOT = -1
 

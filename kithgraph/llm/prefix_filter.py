@@ -12,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.llm.arrays import columns, matches, offsets_of, owners, ragged, ranges, row_sums
+from kithgraph.functions.arrays import columns, matches, offsets_of, owners, ragged, ranges, row_sums
 from kithgraph.llm.linking import Forest
 from kithgraph.llm.texts import unpacked
 

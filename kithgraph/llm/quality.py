@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import GOLDEN, offsets_of, owners, ranges, slices
+from kithgraph.functions.arrays import GOLDEN, offsets_of, owners, packed, ranges, slices, unpacked
 from kithgraph.llm.attention import AttentionModel
 from kithgraph.llm.frames import bounded_sample, text_udf
-from kithgraph.llm.texts import BATCH_BYTES, Texts, Words, packed, unpacked
+from kithgraph.llm.texts import BATCH_BYTES, Texts, Words
 from kithgraph.plans.scratch import Snapshot
 
 PASSAGE_WORDS = 96

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.arrays import covered, offsets_of, owners, ragged, ranges, row_sums, run_offsets
+from kithgraph.functions.arrays import covered, offsets_of, owners, ragged, ranges, row_sums, run_offsets
 from kithgraph.llm.chunks import CHUNK_SCHEMA, Chunks, LookUp, as_chunk
 from kithgraph.llm.frames import identified, text_udf, with_edits
 from kithgraph.llm.texts import Texts, WindowHasher, Words

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from kithgraph.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices
+from kithgraph.functions.arrays import GOLDEN, mix, offsets_of, packed, ranges, slices, unpacked
 
 # Text that a task works on at once. Its per-word arrays then stay within the processor's caches.
 BATCH_BYTES = 2**20
@@ -38,18 +38,13 @@ class Texts:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> Texts:
         """The values of a string or binary column, with null as empty."""
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        column = column.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, data = column.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-        return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+        return cls(*unpacked(column, np.uint8))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def to_arrow(self, kind: pa.DataType) -> pa.Array:
-        buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(kind, len(self), buffers)
+        return packed(self.data, self.offsets).view(kind)
 
     def extract(self, starts: np.ndarray, stops: np.ndarray) -> Texts:
         """The given byte ranges as texts of their own."""
@@ -62,17 +57,6 @@ class Texts:
         return from_every_byte[starts] & _LOW_BYTES.take(counts, mode="clip")
 
 
-def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The rows of a ragged array of numbers as binary values, which Spark moves far more cheaply than lists."""
-    return Texts(np.ascontiguousarray(values).view(np.uint8), offsets * values.itemsize).to_arrow(pa.binary())
-
-
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of :func:`packed`."""
-    rows = Texts.of(column)
-    return rows.data.view(dtype), rows.offsets // np.dtype(dtype).itemsize
-
-
 def is_blank(data: np.ndarray) -> np.ndarray:
     """Which bytes are a space, or one of the five controls from tab to carriage return."""
     return (data == 32) | ((data >= 9) & (data <= 13))

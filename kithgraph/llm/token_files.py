@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import columns, offsets_of, run_offsets, slices
 from kithgraph.llm.addressable_codes import TokenFile, write_token_file
-from kithgraph.llm.arrays import columns, offsets_of, run_offsets, slices
 from kithgraph.llm.frames import PerWorker
 from kithgraph.llm.shared_files import locate
 from kithgraph.llm.texts import batches

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from kithgraph.llm.arrays import GOLDEN, mix, offsets_of, ranges, slices
+from kithgraph.functions.arrays import GOLDEN, mix, offsets_of, ranges, slices
 from kithgraph.llm.texts import Texts, byte_lengths, is_blank
 
 _CACHE_SLOTS = 2**21

@@ -12,7 +12,18 @@ from hypothesis import strategies as st
 from kithgraph.llm.jaccard import drop_near_duplicates, group_near_duplicates
 from kithgraph.llm.linking import smallest_reachable
 from kithgraph.llm.prefix_filter import SetTile, prefix_length
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, ascii_lower, bag, documents, edited, frame, prose, smallest_connected, words_of
+from tests.llm.corpora import (
+    LONG_TEXT,
+    ODD_ROWS,
+    ascii_lower,
+    bag,
+    documents,
+    edited,
+    frame,
+    prose,
+    smallest_connected,
+    words_of,
+)
 
 
 def brute_force(rows, width, percent):

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithgraph.llm.arrays import covered, slices
+from kithgraph.functions.arrays import covered, slices
 from kithgraph.llm.texts import WindowHasher, Words
 from tests.llm.corpora import words_of
 
