@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 VOTING_STEPS = 10
 # Merging ends when no two communities would raise modularity by more than this.
 MIN_GAIN = 0.001
-# If voting puts more than this share of all friendships in one community, it is not trusted as the only start.
-_FLOODED_SHARE = 0.25
 
 
 def _own_tags(network: Network) -> Snapshot:
@@ -66,7 +64,6 @@ class _CommunityGraph:
         self.nodes = Snapshot(
             both_directions(self.ties.rows).groupBy("user_id").agg(share, F.count("*").alias("ties")),
             chance=F.expr("sum(share * share)"),
-            largest=F.max("share"),
             busiest=F.max("ties"),
         )
         self.modularity = self.ties.metrics["inside"] / pair_count - self.nodes.metrics["chance"]
@@ -100,11 +97,10 @@ class _CommunityGraph:
         return Snapshot(admitted.select("user_id", "tag"))
 
 
-def _merge_communities(network: Network, tags: Snapshot) -> tuple[DataFrame, float, float]:
-    """Merge the communities in ``tags`` while that pays. Returns them, their modularity and the largest start."""
+def _merge_communities(network: Network, tags: Snapshot) -> tuple[DataFrame, float]:
+    """Merge the communities in ``tags`` while that pays. Returns them and their modularity."""
     weighted = network.pairs.select(*PAIR, F.lit(1).alias("weight"))
     graph = _CommunityGraph(weighted, tags.rows, network.hubs, network.pair_count)
-    largest_start = graph.nodes.metrics["largest"]
     names = graph.nodes.rows.selectExpr("user_id AS start", "user_id AS tag")
     while (offers := graph.best_offers()).metrics["gain"] > MIN_GAIN:
         moves = graph.accept(offers.rows).rows
@@ -113,21 +109,19 @@ def _merge_communities(network: Network, tags: Snapshot) -> tuple[DataFrame, flo
         names = materialize(moved.selectExpr("start", "coalesce(merged, tag) AS tag"))
         log.info("%d communities, modularity %.4f", graph.nodes.count, graph.modularity)
     renamed = balanced_join(tags.rows.toDF("user_id", "start"), names, "start", "left")
-    return materialize(renamed.selectExpr("user_id", "coalesce(tag, start) AS tag")), graph.modularity, largest_start
+    return materialize(renamed.selectExpr("user_id", "coalesce(tag, start) AS tag")), graph.modularity
 
 
 def modularity_communities(network: Network) -> DataFrame:
     """``(user_id, community_id)``: a division of high modularity; a community is named by its smallest id.
 
-    Label propagation finds the small, tight groups. These are then merged, many at a time, and every merge raises
-    modularity. Where a hub's tag has flooded the network, merging is also tried from single users, and the better
-    division is kept.
+    Communities are merged, many at a time, and every merge raises modularity. That is done from two starts, and the
+    better division is kept: the small, tight groups that label propagation finds, and single users, which no hub's
+    tag can have flooded.
     """
     if not network.pair_count:
         return network.degrees.selectExpr("user_id", "user_id AS community_id")
-    tags, modularity, largest_start = _merge_communities(network, _vote(network, VOTING_STEPS))
-    if largest_start > _FLOODED_SHARE:
-        other_tags, other_modularity, _ = _merge_communities(network, _own_tags(network))
-        tags = other_tags if other_modularity > modularity else tags
+    divisions = [_merge_communities(network, start) for start in (_vote(network, VOTING_STEPS), _own_tags(network))]
+    tags, _ = max(divisions, key=lambda division: round(division[1], 9))
     names = tags.groupBy("tag").agg(F.min("user_id").alias("community_id"))
     return balanced_join(tags, names, "tag").select("user_id", "community_id")
