@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.lookups import names_two_users
-from kithgraph.analytics.suggestions import second_degree_contacts
+from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.functions.rows import union_all
 from kithgraph.learning.models import Fitted, LinearModel, area_under_curve, fit_classifier, is_held_out
 from kithgraph.maintenance.links import current_links
 from kithgraph.operators.adjacency import LINK, PAIR
 from kithgraph.operators.lists import count_shared, pair_friend_lists
-from kithgraph.operators.network import Network, describe_ends
+from kithgraph.operators.network import Network, describe_ends, describe_friends
 from kithgraph.operators.profiles import demographics
 from kithgraph.plans.ranking import DEFAULT_K, leading_rows, top_k_per_group
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.logs import valid_adds, valid_events
 
+# For every suggestion wanted, this many of the people with the most common neighbours are scored.
+_CLOSEST_PER_SUGGESTION = 3
+# How many of their own best-connected neighbours a user's neighbours put forward.
+_INTRODUCTIONS = 2
+_STANDING = "degree * (1 - coalesce(unreturned, 0)) AS standing"
+
 # In the rows that these describe, user_a is the one who might add user_b.
 _FEATURES = (
     "log1p(common_count)",
@@ -83,23 +89,34 @@ def _well_connected(traits: DataFrame, wanted: DataFrame, area: list[str]) -> Da
     """``(user_a, user_b)``: for each row ``(user_id, depth)``, the ``depth`` best-connected users of its area."""
     residents = traits.dropna(subset=["user_id", *area]).withColumn("area", F.xxhash64(F.lit(0), *area))
     readers = wanted.join(residents, "user_id").selectExpr("user_id AS user_a", "area", "depth")
-    ladder = residents.selectExpr("user_id AS user_b", "area", "degree * (1 - coalesce(unreturned, 0)) AS standing")
+    ladder = residents.selectExpr("user_id AS user_b", "area", _STANDING)
     return leading_rows(readers, ladder, "area", [F.desc("standing"), "user_b"]).select(PAIR)
 
 
+def _introduced(network: Network, traits: DataFrame, k: int) -> DataFrame:
+    """``(user_a, user_b)``: the best-connected neighbours of each user's ``k`` least connected ones."""
+    rated = describe_friends(network.neighbours, traits.selectExpr("user_id", _STANDING), network.hubs, "inner")
+    rated = materialize(rated.withColumn("intimacy", -F.col("standing")))
+    hosts = top_k_per_group(rated, "user_id", "intimacy", ["friend_id"], k).select(LINK).toDF("user_a", "user_id")
+    guests = top_k_per_group(rated, "user_id", "standing", ["friend_id"], _INTRODUCTIONS).select(LINK)
+    return network.hubs.join(hosts, guests.toDF("user_id", "user_b"), "user_id").select(PAIR)
+
+
 def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: int) -> DataFrame:
     """``(user_a, user_b, listed, common_count)``: at least ``k`` people per user, unless the network lacks them.
 
-    Everyone with two common neighbours and everyone who already lists the user is a candidate, as are the
-    best-connected people of the user's city. Users still short of ``k`` get the best connected overall, reaching
-    far enough down that ranking to pass everyone who is ruled out for them.
+    The candidates are the people with the most common neighbours, those whom a single neighbour introduces,
+    everyone who already lists the user, and the best-connected people of the user's city. Users still short of ``k``
+    get the best connected overall, reaching far enough down that ranking to pass everyone who is ruled out for them.
+    All these rankings are exact, so no setting and no user's degree changes the rule.
     """
-    close = second_degree_contacts(network, k).toDF(*PAIR, "common_count")
+    close = friend_suggestions(network, _CLOSEST_PER_SUGGESTION * k).drop("place").toDF(*PAIR, "common_count")
     admirers = network.sides.where("NOT lists").select(*LINK, "listed").toDF(*PAIR, "listed")
     local = _well_connected(traits, traits.select("user_id", F.lit(k).alias("depth")), ["state", "city"])
     barred = ruled_out.union(traits.select("user_id", "user_id")).toDF(*PAIR).withColumn("barred", F.lit(True))
     evidence = [F.max(name).alias(name) for name in ("listed", "common_count", "barred")]
-    known = materialize(union_all([close, admirers, local, barred]).groupBy(PAIR).agg(*evidence))
+    sources = [close, _introduced(network, traits, k), admirers, local, barred]
+    known = materialize(union_all(sources).groupBy(PAIR).agg(*evidence))
 
     supply = known.groupBy(F.col("user_a").alias("user_id")).agg(
         F.count_if(F.col("barred").isNull()).alias("available"), (F.count("barred") + k).alias("depth")
