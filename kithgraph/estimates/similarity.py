@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.lookups import PairRequests
+from kithgraph.functions.arrays import mix, offsets_of, owners, ragged, ranges
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators.adjacency import PAIR, sorted_ids
 from kithgraph.operators.lists import count_shared, pair_friend_lists
-from kithgraph.operators.network import Network, describe_ends, describe_friends
+from kithgraph.operators.network import Network, describe_ends
 from kithgraph.plans.ranking import top_k_per_group
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys, join_both_skewed
-from kithgraph.plans.timeline import Timeline
+from kithgraph.plans.skew import HotKeys, balanced_join, join_both_skewed
 
 SKETCH_SIZE = 256
 
+_SIGNATURE_IDS = 4
+# An id's rank under one hash function, below the number of its row in a batch.
+_RANK_BITS = 40
 # Keeps bounds such as ceil(0.6 * 5) from being pushed up by floating-point error.
 _SLACK = 1e-9
 
@@ -41,41 +49,69 @@ def estimate_overlap(sketches: DataFrame, requests: DataFrame, size: int = SKETC
     return asked.answer(compared.select(*PAIR, similarity)).fillna({"similarity": 0.0})
 
 
-def similar_friend_lists(network: Network, threshold: float = 0.6, min_friends: int = 5) -> DataFrame:
-    """``(user_a, user_b, shared_count, similarity)`` for all users whose lists reach the ``threshold``.
+def _signature_shape(threshold: float, min_friends: int, miss_rate: float) -> tuple[int, int]:
+    """Ids per signature, and the signatures per list that find even the hardest match but for ``miss_rate``."""
+    width = min(_SIGNATURE_IDS, math.ceil(2 * threshold / (1 + threshold) * min_friends - _SLACK))
+
+    def chance(union: int) -> float:
+        shared = max(math.ceil(threshold * union - _SLACK), 2 * min_friends - union)
+        return math.comb(shared, width) / math.comb(union, width)
+
+    # The chance at the threshold rises with the size of the union, so the hardest match is among the small ones.
+    hardest = min(0.5, *map(chance, range(min_friends, 2 * min_friends + 100)))
+    return width, math.ceil(math.log(miss_rate) / math.log(1 - hardest))
+
+
+def _signatures(blocks: DataFrame, width: int, count: int) -> DataFrame:
+    """``(user_id, size, signature)``: for each of ``count`` hash functions, the ``width`` ids that it ranks first."""
+
+    def first_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            friends, offsets = ragged(batch["friends"])
+            ids, row = mix(friends.to_numpy().view(np.uint64)), owners(offsets) << _RANK_BITS
+            kept, others = np.minimum(np.diff(offsets), width), batch.select(["user_id", "size", "blocks"])
+            for band in range(count):
+                ranks = np.sort(row | (mix(ids + band) >> 64 - _RANK_BITS).view(np.int64)) % 2**_RANK_BITS
+                first = pa.ListArray.from_arrays(offsets_of(kept), ranks[ranges(offsets[:-1], kept)])
+                yield others.append_column("band", pa.repeat(band, len(batch))).append_column("ranks", first)
 
-    With every list ordered from its rarest id to its most popular, two similar lists must share an id near the
-    front of both (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection"). Only such
-    users are compared, on their whole lists. Popular ids come last and so bring nobody together, which hashed
-    bands could not promise, and no match is missed.
+    schema = "user_id bigint, size bigint, blocks int, band bigint, ranks array<bigint>"
+    whole, parts = (blocks.where(test).mapInArrow(first_of_blocks, schema) for test in ("blocks = 1", "blocks > 1"))
+    entries = parts.select(F.struct("user_id", "size", "band").alias("owner"), F.explode("ranks").alias("rank"))
+    first = top_k_per_group(entries.withColumn("score", -F.col("rank")), "owner", "score", [], width)
+    merged = first.groupBy("owner").agg(sorted_ids("rank").alias("ranks")).select("owner.*", "ranks")
+    signature = F.xxhash64("band", "ranks").alias("signature")
+    return whole.drop("blocks").unionByName(merged).select("user_id", "size", signature)
+
+
+def similar_friend_lists(
+    network: Network, threshold: float = 0.6, min_friends: int = 5, miss_rate: float = 0.002
+) -> DataFrame:
+    """``(user_a, user_b, shared_count, similarity)`` for users whose lists reach the ``threshold``.
+
+    Identical lists are merged first, and always match. Other lists are compared, whole, if a hash function ranks the
+    same four ids first in both. That takes four different ids in common, so unlike with a single id or a band of
+    minimum hashes, a few popular ids bring nobody together. A match is missed with a chance of at most ``miss_rate``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must lie above 0 and not above 1, not {threshold}")
-    hubs = network.hubs
-    counts = materialize(
-        network.sides.groupBy("user_id").agg(F.count_if("lists").alias("size"), F.count_if("listed").alias("listers"))
-    )
-    entries = hubs.join(
-        describe_friends(network.links, counts.drop("size"), hubs, "inner"),
-        counts.drop("listers").where(F.col("size") >= min_friends),
-        "user_id",
-    )
-    ranked = Timeline(["user_id"], ["listers", "friend_id"], hubs).running_sum(entries, F.lit(1), "position")
-
-    def can_still_share(share: float) -> Column:
-        return F.col("rest") >= share * F.col("size") - _SLACK
-
-    remaining = ranked.select("user_id", "friend_id", "size", F.expr("size - position + 1 AS rest"), "listers")
-    fronts = materialize(remaining.where(can_still_share(threshold) & (F.col("listers") > 1)).drop("listers"))
-    longer = fronts.toDF("longer_id", "friend_id", "longer_size", "longer_rest")
-    met = join_both_skewed(longer, fronts.where(can_still_share(2 * threshold / (1 + threshold))), "friend_id")
-    sizes = F.col("size") + F.col("longer_size")
-    candidates = materialize(
-        met.where("size < longer_size OR (size = longer_size AND user_id < longer_id)")
-        .where(F.least("rest", "longer_rest") >= threshold / (1 + threshold) * sizes - _SLACK)
-        .select(*ordered_pair("user_id", "longer_id"), sizes.alias("sizes"))
-        .distinct()
-    )
+    if not (0 < threshold <= 1 and 0 < miss_rate < 1 and min_friends >= 1):
+        raise ValueError("threshold must be above 0 and at most 1, miss_rate between 0 and 1, and min_friends positive")
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "friend_id")) for half in (0, 1)))
+    lists = network.links.groupBy("user_id").agg(F.count("*").alias("size"), fingerprint.alias("content"))
+    lists = materialize(lists.where(F.col("size") >= min_friends))
+    distinct = materialize(lists.groupBy("content", "size").agg(F.min("user_id").alias("original")))
+
+    blocks = network.hubs.join(network.friend_lists.blocks, distinct.selectExpr("original AS user_id", "size"), "user_id")
+    counted = network.friend_lists.with_block_count(blocks, "user_id", "blocks", network.hubs)
+    signed = materialize(_signatures(counted, *_signature_shape(threshold, min_friends, miss_rate)))
+    met = join_both_skewed(*(signed.toDF(f"user_{end}", f"size_{end}", "signature") for end in "ab"), "signature")
+    comparable = met.where(f"user_a < user_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D")
+    candidates = materialize(comparable.selectExpr(*PAIR, "size_a + size_b AS sizes").distinct())
     verified = count_shared(pair_friend_lists(candidates, network.friend_lists, HotKeys.find_among(candidates, *PAIR)))
     scored = verified.selectExpr(*PAIR, "shared_count", "shared_count / (sizes - shared_count) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+
+    matches = scored.where(F.col("similarity") >= threshold).union(distinct.select("original", "original", "size", F.lit(1.0)))
+    holders = materialize(balanced_join(lists, distinct.drop("size"), "content").select("original", "user_id"))
+    for end in "ab":
+        matches = join_both_skewed(materialize(matches), holders.toDF(f"user_{end}", f"holder_{end}"), f"user_{end}")
+    once = matches.where("user_a != user_b OR holder_a < holder_b")
+    return once.select(*ordered_pair("holder_a", "holder_b"), "shared_count", "similarity")

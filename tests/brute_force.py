@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from kithgraph import Network
+from tests.datasets import frame
+
 
 def valid_id(token: str) -> int | None:
     if re.fullmatch(r" *[+-]?[0-9]+ *", token) and -(2**63) <= int(token) < 2**63:
@@ -62,16 +65,24 @@ class Graph:
         return hops, chains
 
     def betweenness(self) -> dict[int, float]:
-        scores = dict.fromkeys(self.neighbours, 0.0)
-        for source in self.neighbours:
-            hops, chains = self.shortest_chains(source)
-            owed = defaultdict(float)
-            for user in reversed(list(hops)[1:]):
-                for other in self.neighbours[user]:
-                    if hops[other] == hops[user] - 1:
-                        owed[other] += chains[other] / chains[user] * (1 + owed[user])
-                scores[user] += owed[user] / 2
-        return scores
+        """Brandes's algorithm from every user, one ring at a time."""
+        index = {user: number for number, user in enumerate(self.neighbours)}
+        tails, heads = np.array([(index[user], index[other]) for user in index for other in self.neighbours[user]]).T
+        scores = np.zeros(len(index))
+        for source in range(len(index)):
+            chains, owed, rings = np.zeros(len(index)), np.zeros(len(index)), []
+            chains[source] = 1
+            reached = chains.copy()
+            while reached.any():
+                leaving = np.flatnonzero((reached > 0)[tails])
+                onward = leaving[chains[heads[leaving]] == 0]
+                rings.append((tails[onward], heads[onward]))
+                reached = np.bincount(heads[onward], chains[tails[onward]], len(index))
+                chains += reached
+            for inner, outer in reversed(rings[1:]):
+                owed += np.bincount(inner, chains[inner] / chains[outer] * (1 + owed[outer]), len(index))
+            scores += owed / 2
+        return dict(zip(index, scores))
 
     def page_rank(self, damping: float = 0.85) -> dict[int, float]:
         index = {user: number for number, user in enumerate(self.friends)}
@@ -121,3 +132,8 @@ class Graph:
         mergers = combinations(share, 2)
         gains = (ties[frozenset((a, b))] / len(self.pairs) - 2 * share[a] * share[b] for a, b in mergers)
         return value, max(gains, default=0.0)
+
+
+def both_forms(spark, edges: list[tuple[int, int]]) -> tuple[Network, Graph]:
+    network = Network(frame(spark, "user_id bigint, friend_id bigint", edges))
+    return network, Graph([f"{user}\t{friend}" for user, friend in edges])

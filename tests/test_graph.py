@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from kithgraph import Dataset, Network
+from kithgraph import Dataset
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve, two_hop_reach
 from kithgraph.estimates.similarity import similar_friend_lists
@@ -18,8 +18,7 @@ from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.graph.messages import Courier
 from kithgraph.graph.spreading import degrees_of_separation
 from kithgraph.graph.walks import influence_rank
-from tests.brute_force import Graph
-from tests.datasets import frame
+from tests.brute_force import Graph, both_forms
 
 
 def check_influence(network, graph):
@@ -53,6 +52,11 @@ def check_communities(network, graph):
     assert best_merger <= MIN_GAIN
 
 
+def check_brokers(network, graph):
+    scores = dict(broker_scores(network).select("user_id", "betweenness").collect())
+    assert scores == pytest.approx(graph.betweenness(), abs=1e-6)
+
+
 def check_reach(network, graph):
     distances = {user: Counter(graph.shortest_chains(user)[0].values()) for user in graph.neighbours}
     rows = two_hop_reach(network).collect()
@@ -76,9 +80,9 @@ def check_similar_lists(network, graph):
 
 
 def check_triangle_estimate(network, graph):
-    pair_count, triangles, mean_common = estimate_triangles(network, standard_error=0.04, first_sample=400).first()
+    pair_count, triangles, mean_common = estimate_triangles(network).first()
     assert pair_count == len(graph.pairs)
-    assert triangles == pytest.approx(graph.triangle_count(), rel=0.12)
+    assert triangles == pytest.approx(graph.triangle_count(), rel=0.05)
     assert mean_common == pytest.approx(3 * triangles / pair_count)
 
 
@@ -88,6 +92,7 @@ CHECKS = [
     check_backbone,
     check_groups,
     check_communities,
+    check_brokers,
     check_reach,
     check_similar_lists,
     check_triangle_estimate,
@@ -110,11 +115,6 @@ def test_against_brute_force(check, setting, spark, strained, odd_dir, data_dir,
     side_by_side(run)
 
 
-def both_forms(spark, edges):
-    network = Network(frame(spark, "user_id bigint, friend_id bigint", edges))
-    return network, Graph([f"{user}\t{friend}" for user, friend in edges])
-
-
 def test_a_long_chain_is_one_component(spark):
     network, _ = both_forms(spark, list(pairwise(range(500))))
     assert connected_components(network).groupBy("component_id", "component_size").count().collect() == [(0, 500, 500)]
@@ -146,10 +146,21 @@ def test_broker_scores_are_exact_when_every_user_is_a_pivot(spark):
     assert scores == pytest.approx(graph.betweenness(), abs=1e-9)
 
 
-def test_sampled_broker_scores_find_the_leading_brokers(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    exact = Graph.of_dataset(folder).betweenness()
-    scores = dict(broker_scores(Dataset(spark, folder).network).select("user_id", "betweenness").collect())
-    leading, found = ({user for user, _ in Counter(values).most_common(25)} for values in (exact, scores))
-    assert len(leading & found) >= 18
-    assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+def check_sampled_brokers(network, graph):
+    exact = graph.betweenness()
+    scores = dict(broker_scores(network).select("user_id", "betweenness").collect())
+    leading, found = ({user for user, _ in Counter(values).most_common(100)} for values in (exact, scores))
+    assert len(leading & found) >= 90
+    assert sum(scores.values()) == pytest.approx(sum(exact.values()), rel=0.03)
+
+
+def check_modularity(network, graph):
+    modularity, best_merger = graph.modularity(dict(modularity_communities(network).collect()))
+    assert modularity >= 0.62
+    assert best_merger <= MIN_GAIN
+
+
+@pytest.mark.parametrize("check", [check_sampled_brokers, check_modularity, check_triangle_estimate])
+def test_on_a_network_large_enough_to_be_sampled(check, spark, data_dir, side_by_side):
+    folder = f"{data_dir}/sf0.01"
+    side_by_side(lambda function: function(Dataset(spark, folder).network, Graph.of_dataset(folder)))
