@@ -31,13 +31,10 @@ def _split_for_host(guests: DataFrame) -> DataFrame:
 
     An empty list stays one row, with a negative block that matches nothing and differs from guest to guest.
     """
-
-    def block_of(friend_id: Column) -> Column:
-        return _block_of(friend_id, F.col("host_blocks"))
-
-    occupied = F.when(F.size("guest_ids") > 0, F.array_distinct(F.transform("guest_ids", block_of)))
-    blocks = guests.withColumn("block", F.explode(occupied.otherwise(F.expr("array(-1 - pmod(hash(guest), 65536))"))))
-    return blocks.withColumn("guest_ids", F.filter("guest_ids", lambda friend: block_of(friend) == F.col("block")))
+    placed = guests.withColumn("homes", F.transform("guest_ids", lambda id_: _block_of(id_, F.col("host_blocks"))))
+    occupied = F.when(F.size("homes") > 0, F.array_distinct("homes"))
+    blocks = placed.withColumn("block", F.explode(occupied.otherwise(F.expr("array(-1 - pmod(hash(guest), 65536))"))))
+    return blocks.withColumn("guest_ids", F.expr("filter(guest_ids, (id, at) -> homes[at] = block)")).drop("homes")
 
 
 class FriendLists:

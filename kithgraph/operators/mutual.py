@@ -18,9 +18,10 @@ from kithgraph.operators.lists import (
     intersect_friend_lists,
     pair_friend_lists,
 )
-from kithgraph.operators.network import Network
+from kithgraph.operators.network import Network, describe_ends
 from kithgraph.operators.profiles import friend_details
 from kithgraph.plans.ranking import DEFAULT_K, top_k
+from kithgraph.plans.scratch import materialize
 
 
 def two_way_lists(network: Network) -> DataFrame:
@@ -45,6 +46,24 @@ def count_mutual_friends(network: Network) -> DataFrame:
     return count_shared(two_way_lists(network), "mutual_count").unionByName(one_way)
 
 
+def pair_list_sizes(network: Network) -> DataFrame:
+    """``(user_a, user_b, list_count, size_a, size_b, shared_count)``, one row for every pair.
+
+    A user's list comes to the pair only if it names the other user. So a one-way pair has one list, a null for the
+    other's size, and nothing shared.
+    """
+    sizes = materialize(network.links.groupBy("user_id").agg(F.count("*").alias("size")))
+    two_way = count_shared(pair_friend_lists(network.pairs.where(is_two_way()), network.friend_lists))
+    counted = two_way.unionByName(network.pairs.where(~is_two_way()).withColumn("shared_count", F.lit(0)))
+    return describe_ends(counted, sizes, network.hubs).selectExpr(
+        *PAIR,
+        "bigint(a_lists_b) + bigint(b_lists_a) AS list_count",
+        "IF(a_lists_b, size_a, NULL) AS size_a",
+        "IF(b_lists_a, size_b, NULL) AS size_b",
+        "shared_count",
+    )
+
+
 def mutual_counts(mutual: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_count)`` from lists that are already there, such as a stored report's."""
     return mutual.select(*PAIR, F.size("mutual_friends").cast("bigint").alias("mutual_count"))

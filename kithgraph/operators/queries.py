@@ -28,10 +28,8 @@ def to_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pair_friend_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lists of both users of every pair side by side, a long list in the blocks that can overlap."""
-    network = Dataset(spark, sf_dir).network
-    together = lists.pair_friend_lists(network.pairs.select(adjacency.PAIR), network.friend_lists)
-    return together.withColumns({side: format_ids(F.sort_array(side)) for side in ("friends_a", "friends_b")})
+    """What meets at every pair: one list or two, the size of each, and how many ids are on both."""
+    return mutual.pair_list_sizes(Dataset(spark, sf_dir).network)
 
 
 def intersect_friend_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
