@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithgraph.operators.adjacency import to_edges, to_links, without_self_links
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize, scratch_path
-from kithgraph.sources.export import LINE_SCHEMA, read_adjacency, read_profiles, write_lines
+from kithgraph.sources.export import LINE_SCHEMA, read_adjacency, read_lines, read_profiles, write_lines
 from kithgraph.sources.logs import EVENT_SCHEMA, REQUEST_SCHEMA, REVIEW_SCHEMA, UPDATE_SCHEMA
 
 # The day on which the ready-made queries take ages unless given another, so that their results are repeatable.
@@ -39,10 +39,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def as_text(self, name: str) -> str:
+    def as_text(self, name: str, *, in_order: bool) -> str:
         """Restore an archived half of the export to a scratch folder of text files, and return that folder."""
         folder = scratch_path(self.spark, name)
-        write_lines(self.table(name), folder)
+        write_lines(read_lines(self.spark, self.path(name)), folder, in_order=in_order)
         return folder
 
     @property

@@ -21,8 +21,7 @@ from kithgraph.sources.export import (
     parse_profile_lines,
     profile_id,
     read_adjacency,
-    read_lines,
-    read_profiles,
+    read_numbered_lines,
 )
 from kithgraph.sources.files import publish, require_new
 
@@ -30,7 +29,7 @@ from kithgraph.sources.files import publish, require_new
 def load_friend_lists(spark: SparkSession, friends_path: str, output_dir: str, rejects_dir: str) -> DataFrame:
     """Store one clean, typed list per owner, and set aside the lines with a bad owner."""
     require_new(spark, output_dir, rejects_dir)
-    lines = read_lines(spark, friends_path)
+    lines = read_numbered_lines(spark, friends_path)
     publish(lines.where(owner_id().isNull()), rejects_dir)
     return publish(merge_lists(parse_friend_lines(lines)), output_dir)
 
@@ -38,7 +37,7 @@ def load_friend_lists(spark: SparkSession, friends_path: str, output_dir: str, r
 def load_profiles(spark: SparkSession, profiles_path: str, output_dir: str, rejects_dir: str) -> DataFrame:
     """Store the last record of each id, and set aside the lines with a bad id."""
     require_new(spark, output_dir, rejects_dir)
-    lines = read_lines(spark, profiles_path)
+    lines = read_numbered_lines(spark, profiles_path)
     publish(lines.where(profile_id().isNull()), rejects_dir)
     profiles = latest_profiles(parse_profile_lines(lines))
     return publish(profiles.select("user_id", *PROFILE_FIELDS, "line_id"), output_dir)
@@ -49,7 +48,8 @@ def validate_birth_dates(
 ) -> tuple[DataFrame, DataFrame]:
     """Store the profile records with a valid birth date, with date and age, apart from those without."""
     require_new(spark, output_dir, rejects_dir)
-    accepted, rejected = parse_birth_dates(read_profiles(spark, profiles_path).select("line_id", "user_id", "dob_raw"))
+    records = parse_profile_lines(read_numbered_lines(spark, profiles_path))
+    accepted, rejected = parse_birth_dates(records.select("line_id", "user_id", "dob_raw"))
     aged = accepted.withColumn("age", age_on(F.col("dob"), as_of or date.today()))
     return publish(aged, output_dir), publish(rejected, rejects_dir)
 

@@ -21,12 +21,12 @@ def _folders(spark: SparkSession, *names: str) -> dict[str, str]:
 
 
 def _friend_text(spark: SparkSession, sf_dir: str) -> str:
-    return Dataset(spark, sf_dir).as_text("friend_lines")
+    return Dataset(spark, sf_dir).as_text("friend_lines", in_order=False)
 
 
-def _export_text(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
+def _export_text(spark: SparkSession, sf_dir: str, *, last_list_counts: bool = False) -> tuple[str, str]:
     data = Dataset(spark, sf_dir)
-    return data.as_text("friend_lines"), data.as_text("profile_lines")
+    return data.as_text("friend_lines", in_order=last_list_counts), data.as_text("profile_lines", in_order=True)
 
 
 def mutual_friends(spark: SparkSession, sf_dir: str, *, legacy: bool = False) -> DataFrame:
@@ -87,8 +87,8 @@ def top_min_friend_age(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT
 
 def min_friend_age_legacy(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Every user's youngest-friend age in legacy mode, with the places of the ten leading users."""
-    folders = _folders(spark, "intermediate", "output")
-    leaders = reports.run_top_min_friend_age(spark, *_export_text(spark, sf_dir), **folders, as_of=as_of, legacy=True)
+    export, folders = _export_text(spark, sf_dir, last_list_counts=True), _folders(spark, "intermediate", "output")
+    leaders = reports.run_top_min_friend_age(spark, *export, **folders, as_of=as_of, legacy=True)
     places = placed_top_k(leaders, "min_friend_age", ["user_id"]).select("user_id", "place")
     return reports.read_youngest_friends(spark, folders["intermediate_dir"]).join(places, "user_id", "left")
 

@@ -23,16 +23,19 @@ from kithgraph.operators.mutual import mutual_counts, top_mutual_pairs
 from kithgraph.plans.ranking import DEFAULT_K
 from kithgraph.plans.scratch import scratch_scope
 from kithgraph.sources import reports
-from kithgraph.sources.export import read_adjacency, read_profiles
-from kithgraph.sources.files import exists, is_complete, publish, require_complete, require_new
+from kithgraph.sources.export import parse_profile_lines, read_adjacency, read_numbered_lines, read_profiles
+from kithgraph.sources.files import exists, is_complete, pin_parameters, publish, require_complete, require_new
 from kithgraph.sources.reports import read_report, sort_by_pair_key, write_report
 
 log = logging.getLogger(__name__)
 
 
-def _needs_first_stage(spark: SparkSession, intermediate_dir: str, output_dir: str, resume: bool) -> bool:
+def _needs_first_stage(
+    spark: SparkSession, intermediate_dir: str, output_dir: str, resume: bool, **parameters: object
+) -> bool:
     if resume and intermediate_dir and exists(spark, intermediate_dir):
         require_complete(spark, intermediate_dir)
+        pin_parameters(spark, intermediate_dir, **parameters)
         log.info("reusing the report in %s", intermediate_dir)
         return False
     require_new(spark, intermediate_dir, output_dir)
@@ -45,6 +48,7 @@ def run_mutual_friends(spark: SparkSession, friends_path: str, output_dir: str,
     with scratch_scope(spark):
         mutual = api.mutual_friends(read_adjacency(spark, friends_path), legacy=legacy)
         write_report(sort_by_pair_key(mutual), output_dir, reports.MUTUAL_FRIENDS)
+    pin_parameters(spark, output_dir, legacy=legacy)
     return read_report(spark, output_dir, reports.MUTUAL_FRIENDS)
 
 
@@ -75,9 +79,10 @@ def run_top_mutual_pairs(
 ) -> DataFrame:
     """Store the mutual-friend report, then write the pairs with the most mutual friends.
 
-    With ``resume``, a complete report that an earlier run left in ``intermediate_dir`` is ranked as it is.
+    With ``resume``, a complete report that an earlier run left in ``intermediate_dir`` is ranked as it is. One that
+    was made with other parameters is refused.
     """
-    if _needs_first_stage(spark, intermediate_dir, output_dir, resume):
+    if _needs_first_stage(spark, intermediate_dir, output_dir, resume, legacy=legacy):
         run_mutual_friends(spark, friends_path, intermediate_dir, legacy=legacy)
     return rank_pair_report(spark, intermediate_dir, output_dir, k=k, legacy=legacy)
 
@@ -133,8 +138,10 @@ def run_youngest_friends(
         adjacency, records = read_adjacency(spark, friends_path), read_profiles(spark, profiles_path)
         youngest = api.youngest_friends(adjacency, records, as_of, legacy=legacy)
         parsed = legacy_age_on(F.col("dob_raw"), as_of) if legacy else parse_birth_date(F.col("dob_raw"))
-        _report_rejected(records.where(parsed.isNull()), rejects_dir)
+        traceable = parse_profile_lines(read_numbered_lines(spark, profiles_path)) if rejects_dir else records
+        _report_rejected(traceable.where(parsed.isNull()), rejects_dir)
         write_report(youngest, output_dir, reports.YOUNGEST_FRIENDS)
+    pin_parameters(spark, output_dir, as_of=as_of, legacy=legacy)
     return read_youngest_friends(spark, output_dir)
 
 
@@ -165,9 +172,11 @@ def run_top_min_friend_age(
 ) -> DataFrame:
     """Store the youngest-friend report, then write the users whose youngest friend is oldest.
 
-    With ``resume``, a complete report that an earlier run left in ``intermediate_dir`` is ranked as it is.
+    With ``resume``, a complete report that an earlier run left in ``intermediate_dir`` is ranked as it is. One that
+    was made with other parameters is refused.
     """
-    if _needs_first_stage(spark, intermediate_dir, output_dir, resume):
+    as_of = as_of or date.today()
+    if _needs_first_stage(spark, intermediate_dir, output_dir, resume, as_of=as_of, legacy=legacy):
         if resume and rejects_dir and is_complete(spark, rejects_dir):
             rejects_dir = None
         run_youngest_friends(

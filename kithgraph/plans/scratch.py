@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.sources.files import hadoop_path, write_new
+from kithgraph.sources.files import hadoop_path, remove_own, write_new
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -46,11 +46,6 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[shared]
 
 
-def _remove(spark: SparkSession, own_path: str) -> None:
-    system, path = hadoop_path(spark, own_path)
-    system.delete(path, True)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that all executors share."""
     return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:16]}"
@@ -65,7 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        _remove(spark, folder)
+        remove_own(spark, folder)
 
 
 class Snapshot:
@@ -87,7 +82,7 @@ class Snapshot:
 
     def discard(self) -> None:
         """Free the table once nothing will read it again."""
-        _remove(self.rows.sparkSession, self.path)
+        remove_own(self.rows.sparkSession, self.path)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Snapshot:
         """Write the next state of a loop, which may be built on this one, and free this one."""

@@ -42,6 +42,9 @@ BROADCAST_BYTES = Setting("spark.kithgraph.broadcastBytes", 64 * 2**20)
 # Folders of a stored table that are merged into one at a time.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 16)
 
+# Rows per bucket of a stored table: about what looking up one value reads from each of its folders.
+BUCKET_ROWS = Setting("spark.kithgraph.bucketRows", 250_000)
+
 # Spark's own settings, as they suit graph work.
 GRAPH_TUNING = {
     # Ids compress to a few bytes but fan out to much work, so small shuffles are still worth several tasks.

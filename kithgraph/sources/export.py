@@ -6,11 +6,12 @@ from text files, or from a Parquet table in which an export was archived.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import parse_id, parse_ids
-from kithgraph.sources.files import publish, read_spread
+from kithgraph.plans.scratch import materialize
+from kithgraph.sources.files import publishing, read_spread, write_new
 
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
@@ -22,23 +23,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, of a folder of text files, or of an archive whose name ends in ``.parquet``.
 
     For text, ``line_id`` is a position that sorts by file name and then by place in the file. Unlike a line
-    number it needs no counting pass.
+    number it needs no counting pass. The files in a subfolder ``file_name=NAME`` are the parts of the file NAME.
     """
     if not path:
         raise ValueError("an input path is missing")
     if str(path).rstrip("/").endswith(".parquet"):
         return read_spread(spark, path, LINE_SCHEMA)
+    text, file_name = spark.read.text(str(path)), "_metadata.file_name"
+    if "file_name" in text.columns:
+        text, file_name = spark.read.schema("value string, file_name string").text(str(path)), "file_name"
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("sequence")
     )
-    return spark.read.text(str(path)).select(
-        position.alias("line_id"), "_metadata.file_name", F.col("value").alias("line")
-    )
+    return text.select(position.alias("line_id"), file_name, F.col("value").alias("line"))
+
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` with a bigint ``line_id`` for any input, for tables that store it.
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Restore lines to text files that, taken by name, hold them in ``line_id`` order."""
-    publish(lines.orderBy("line_id").select("line"), folder, "text")
+    Text lines are numbered from 1 through all files, at the cost of one pass that counts the lines of each split.
+    """
+    lines = read_lines(spark, path)
+    if dict(lines.dtypes)["line_id"] == "bigint":
+        return lines
+    placed, split = lines.select("line_id.*", "file_name", "line"), ["file_path", "file_block_start"]
+    sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
+    shifts = materialize(sizes.select(*split, (F.sum("size").over(Window.orderBy(split)) - F.col("last")).alias("shift")))
+    return placed.join(shifts, split).selectExpr("sequence + shift AS line_id", "file_name", "line")
+
+
+def write_lines(lines: DataFrame, folder: str, *, in_order: bool) -> None:
+    """Restore lines to text, either under the names of their files, or ``in_order``, which takes a global sort."""
+    with publishing(lines.sparkSession, folder) as staging:
+        if in_order:
+            write_new(lines.orderBy("line_id").select("line"), staging, "text")
+        else:
+            write_new(lines.select("line", "file_name"), staging, "text", partition_by=["file_name"])
 
 
 def owner_id() -> Column:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Delete a folder that this process made, under a name that it chose."""
+    system, located = hadoop_path(spark, own_path)
+    system.delete(located, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
@@ -60,10 +66,17 @@ def require_new(spark: SparkSession, *folders: str) -> None:
             raise FileExistsError(f"{folder} already exists")
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that must not exist."""
+    system, located = hadoop_path(spark, path)
+    with closing(system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
 def pin_parameters(spark: SparkSession, folder: str, **parameters: object) -> None:
-    """Note the parameters that a store is built with, and refuse to continue it with different ones."""
+    """Note the parameters that a folder is built with, and refuse to go on with different ones."""
     for name, value in parameters.items():
-        system, pattern = hadoop_path(spark, f"{folder}/parameters/{name}=*")
+        system, pattern = hadoop_path(spark, f"{folder}/_parameters/{name}=*")
         marker = f"{name}={quote_plus(str(value))}"
         pinned = [status.getPath().getName() for status in system.globStatus(pattern) or []]
         if not pinned:
@@ -81,10 +94,11 @@ def read_spread(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
 
 
-def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", *, marked: bool = False) -> None:
-    """Write ``rows`` to a folder that must not exist, with a completion marker only if ``marked``."""
+def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a folder that must not exist, without a completion marker."""
     tune(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).format(file_format).save(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.save(folder, file_format, partitionBy=list(partition_by))
 
 
 @contextmanager

@@ -2,26 +2,30 @@
 
 A batch writes only its changed rows, to a folder of its own; readers take each key's row from the latest batch
 that has one. Nothing is ever overwritten, so a batch that stops half-way is invisible and can be run again.
+
+A folder with many rows is partitioned into hash buckets of bounded size, and a look-up opens only the buckets of the
+values it asks for. So a small batch costs the same however large the table has grown.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.functions.rows import union_all
+from kithgraph.functions.rows import fan_out, union_all
 from kithgraph.plans.ranking import last_by_key
-from kithgraph.plans.skew import HotKeys
-from kithgraph.settings import COMPACT_AFTER
-from kithgraph.sources.files import complete_subfolders, write_new
+from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.skew import balanced_join
+from kithgraph.settings import BUCKET_ROWS, COMPACT_AFTER
+from kithgraph.sources.files import COMPLETE_MARKER, complete_subfolders, hadoop_path, remove_own, write_new, write_note
 
 # A boolean column with which a batch marks the keys to remove.
 DELETED = "deleted"
@@ -29,7 +33,9 @@ DELETED = "deleted"
 INITIAL = 0
 
 _VERSION = "version"
-_FOLDER_NAME = re.compile(r"(\d{12})-tier(\d+)-from(\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"(\d{12})-tier(\d+)-from(\d+)-buckets(\d+)-[0-9a-f]+")
+# Also bounds the bucket numbers that a look-up collects.
+_MOST_BUCKETS = 2**16
 
 
 class _Folder(NamedTuple):
@@ -38,18 +44,36 @@ class _Folder(NamedTuple):
     last: int
     tier: int
     first: int
+    buckets: int
     path: str
 
 
 class StoredTable:
-    """The table in ``folder``, for one writer at a time. Without ``keys`` it is a log that batches append to."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = ()):
+    """The table in ``folder``, for one writer at a time. Without ``keys`` it is a log that batches append to.
+
+    ``found_by`` names the columns that rows are looked up by, by default the first. Large folders are stored once
+    for each. Unless ``keep_history`` is set, a writer frees the batches it wrote once they are merged into another
+    folder and no repeated batch can need them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        *,
+        found_by: Sequence[str] = (),
+        keep_history: bool = False,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self.keys = list(keys)
         self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, {_VERSION} bigint")
         self.columns = self._schema.names[:-2]
+        self._found_by = list(found_by) or self.columns[:1]
+        self._keep_history = keep_history
+        self._written: set[str] = set()
 
     def has(self, version: int) -> bool:
         return version in self._versions()
@@ -65,18 +89,20 @@ class StoredTable:
     def read(self, before: int | None = None, only: DataFrame | None = None, initial: bool = True) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        ``only`` holds values of some key columns, and restricts the result to them before any row is regrouped.
-        Without ``initial``, the result holds just the rows that some batch wrote.
+        ``only`` holds values of columns that never change for a key, and restricts the result to them. If it has one
+        of ``found_by``, the other buckets are not read. Without ``initial``, the result holds just the rows that some
+        batch wrote.
         """
         folders = [folder for folder in self._live(before) if initial or folder.first != INITIAL]
-        rows = self._scan(folders)
         if only is not None:
-            rows = rows.join(only, only.columns, "semi")
+            rows = self._look_up(folders, only)
             rows = self._latest(rows) if len(folders) > 1 else rows
         elif self.keys and len(folders) > 1:
             # The oldest folder is normally by far the largest. This way it is not shuffled if the rest is small.
             later = self._scan(folders[1:])
             rows = self._scan(folders[:1]).join(later, self.keys, "anti").unionByName(self._latest(later))
+        else:
+            rows = self._scan(folders)
         return rows.where(f"NOT {DELETED}").select(self.columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -84,10 +110,6 @@ class StoredTable:
         own = [folder for folder in self._finished() if (folder.last, folder.tier) == (version, 0)]
         return self._scan(own[:1]).where(f"NOT {DELETED}").select(self.columns)
 
-    def hot_keys(self, *columns: str) -> HotKeys:
-        """The values that are hot in any of ``columns``."""
-        return HotKeys.find_among(self._scan(self._live()), *columns)
-
     def commit(self, version: int, rows: DataFrame) -> None:
         """Store ``rows``, at most one per key, as the changes of ``version``. A repeated version is ignored."""
         versions = self._versions()
@@ -100,6 +122,8 @@ class StoredTable:
         stamped = rows.selectExpr(*typed, f"{deleted} AS {DELETED}", f"{version}L AS {_VERSION}")
         self._write(stamped, first=version, last=version, tier=0)
         self._compact()
+        if not self._keep_history:
+            self._free(version)
 
     def commit_unseen(self, version: int, rows: DataFrame) -> None:
         """Append the distinct ``rows`` that the log does not hold yet."""
@@ -108,8 +132,7 @@ class StoredTable:
 
     def commit_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
         """Commit each key's last row by ``order``, unless an earlier batch wrote one that is at least as late."""
-        written = self.read(version, only=rows.select(self.keys).distinct(), initial=False)
-        stored = written.withColumn("is_stored", F.lit(True))
+        stored = self.read(version, only=rows.select(self.keys), initial=False).withColumn("is_stored", F.lit(True))
         winners = last_by_key(union_all([stored, rows.select(self.columns)]), self.keys, [*order, "is_stored"])
         self.commit(version, winners.where(F.col("is_stored").isNull()))
 
@@ -134,17 +157,61 @@ class StoredTable:
                 live = [*(earlier for earlier in live if earlier.last < folder.first), folder]
         return live
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+    def _bucket(self, column: str, buckets: int) -> Column:
+        """Bucket counts are powers of two, so a value's bucket among many gives its bucket among fewer."""
+        return F.pmod(F.xxhash64(F.col(column).cast(self._schema[column].dataType)), buckets)
+
+    def _paths(self, folder: _Folder, column: str, buckets: Collection[int] | None) -> list[str]:
+        if folder.buckets == 1:
+            return [f"{folder.path}/rows"]
+        whole, wanted = f"{folder.path}/rows/by={column}", {bucket % folder.buckets for bucket in buckets or ()}
+        if buckets is None or 2 * len(wanted) > folder.buckets:
+            return [whole]
+        system, located = hadoop_path(self.spark, whole)
+        return [whole + name for name in map("/bucket={}".format, wanted) if system.exists(located.suffix(name))]
+
+    def _scan(
+        self, folders: Sequence[_Folder], column: str | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        paths = [path for folder in folders for path in self._paths(folder, column or self._found_by[0], buckets)]
+        if paths:
+            return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
+    def _look_up(self, folders: Sequence[_Folder], only: DataFrame) -> DataFrame:
+        column = next((name for name in self._found_by if name in only.columns), None)
+        finest = max((folder.buckets for folder in folders), default=1)
+        if column is None or finest == 1:
+            return self._scan(folders).join(only.distinct(), only.columns, "semi")
+        wanted = Snapshot(only.distinct(), buckets=F.concat_ws(" ", F.collect_set(self._bucket(column, finest))))
+        rows = self._scan(folders, column, list(map(int, wanted.metrics["buckets"].split())))
+        if set(self.keys or self.columns) <= set(only.columns):
+            return rows.join(wanted.rows, only.columns, "semi")
+        return balanced_join(rows, wanted.rows, only.columns, "semi")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return last_by_key(rows, self.keys, [_VERSION]) if self.keys else rows
 
     def _write(self, rows: DataFrame, first: int, last: int, tier: int) -> None:
-        write_new(rows, f"{self.folder}/{last:012d}-tier{tier}-from{first}-{uuid.uuid4().hex[:16]}", marked=True)
+        """Write the rows once to count them, and again in buckets if they are many."""
+        token, observation = uuid.uuid4().hex[:16], Observation()
+        draft = f"{self.folder}/draft-{token}"
+        write_new(rows.observe(observation, F.expr("count(1) AS count")), draft)
+        needed = max(observation.get["count"] - 1, 0) // BUCKET_ROWS.get(self.spark)
+        buckets = min(_MOST_BUCKETS, 2 ** needed.bit_length())
+        path = f"{self.folder}/{last:012d}-tier{tier}-from{first}-buckets{buckets}-{token}"
+        if buckets > 1:
+            places = fan_out(["by", "bucket"], *([F.lit(name), self._bucket(name, buckets)] for name in self._found_by))
+            copies = self.spark.read.schema(self._schema).parquet(draft).select("*", places)
+            write_new(copies.hint("rebalance", "by", "bucket"), f"{path}/rows", partition_by=["by", "bucket"])
+            remove_own(self.spark, draft)
+        else:
+            system, target = hadoop_path(self.spark, f"{path}/rows")
+            if not (system.mkdirs(target.getParent()) and system.rename(hadoop_path(self.spark, draft)[1], target)):
+                raise OSError(f"could not move {draft} to {path}")
+        write_note(self.spark, f"{path}/{COMPLETE_MARKER}", "")
+        self._written.add(path)
 
     def _compact(self) -> None:
         """Merge the latest folders of one tier, so that readers open few folders and a row is rarely rewritten."""
@@ -154,3 +221,10 @@ class StoredTable:
             if len(run) < width or run[0].tier != run[-1].tier:
                 return
             self._write(self._latest(self._scan(run)), run[0].first, run[-1].last, run[0].tier + 1)
+
+    def _free(self, version: int) -> None:
+        """Keep the table as it was before and after ``version``. A freed batch leaves its marker, to stay known."""
+        for path in self._written - {folder.path for folder in [*self._live(version), *self._live()]}:
+            if not path.startswith(f"{self.folder}/{version:012d}"):
+                remove_own(self.spark, f"{path}/rows")
+                self._written.remove(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import floor_time, shifted
@@ -22,6 +22,17 @@ SESSION_GAP = timedelta(minutes=30)
 REPLY_WINDOW = timedelta(hours=24)
 
 _ADD = "event_id bigint, user_id bigint, friend_id bigint, event_time timestamp"
+_DAY = timedelta(days=1)
+
+
+def _day(time: Column | str) -> Column:
+    return floor_time(time, _DAY)
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    """One row, as ``day``, for each UTC day from the one of ``first`` to the one of ``last``."""
+    starts = F.sequence(F.unix_seconds(_day(first)), F.unix_seconds(_day(last)), F.lit(int(_DAY.total_seconds())))
+    return F.explode(F.transform(starts, lambda start: F.timestamp_seconds(start))).alias("day")
 
 
 def add_sessions(adds: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -66,17 +77,20 @@ def returned_adds(adds: DataFrame, within: timedelta = REPLY_WINDOW) -> DataFram
 
 
 class _AddStream(StreamJob):
-    """A job over the valid adds, each once, that keeps them for the batches to come."""
+    """A job over the valid adds, each once, that keeps them by day for the batches to come."""
 
     schema = EVENT_SCHEMA
 
     def __init__(self, spark: SparkSession, store_dir: str, **parameters: object):
         super().__init__(spark, store_dir, **parameters)
-        self.adds = self.table("adds", _ADD)
+        self.adds = self.table("adds", f"day timestamp, {_ADD}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(valid_adds(stream), "event_id")
 
+    def keep(self, batch: DataFrame, version: int) -> None:
+        self.adds.commit(version, batch.withColumn("day", _day("event_time")))
+
 
 class AddSessionStream(_AddStream):
     """Each user's adds grouped into sittings. A late add can extend a sitting or join two into one."""
@@ -88,13 +102,21 @@ class AddSessionStream(_AddStream):
         self.sessions = self.table("sessions", session, ["user_id", "first_at"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.adds.commit(version, batch)
-        earliest = batch.groupBy("user_id").agg(F.min("event_time").alias("since"))
-        stored = self.sessions.read(version, only=earliest.select("user_id")).join(earliest, "user_id")
-        reopened = materialize(stored.where(shifted("last_at", self.gap) >= F.col("since")).select(self.sessions.keys))
-        horizon = earliest.union(reopened).groupBy("user_id").agg(F.min("since").alias("since"))
-        recent = balanced_join(self.adds.read(version + 1), horizon, "user_id").where("event_time >= since")
-        rebuilt = add_sessions(materialize(recent), self.gap)
+        self.keep(batch, version)
+        # Only sittings that reach into a day near a new add can change. They are rebuilt from their own days.
+        near = _each_day(shifted("event_time", -self.gap), shifted("event_time", self.gap))
+        stored = self.sessions.read(version, only=batch.select("user_id"))
+        by_day = materialize(stored.select(*self.sessions.keys, "last_at", _each_day(F.col("first_at"), F.col("last_at"))))
+        touched = by_day.join(batch.select("user_id", near).distinct(), ["user_id", "day"], "semi")
+        reopened = materialize(touched.select(self.sessions.keys).distinct())
+
+        # The reopened sittings of one day are its first, its last or all, and the calendar bounds their number.
+        days = by_day.join(reopened, self.sessions.keys).groupBy("day", "user_id")
+        spans = materialize(days.agg(F.collect_list(F.struct("first_at", "last_at")).alias("spans")))
+        earlier = balanced_join(self.adds.read(version, only=spans.drop("spans")), spans, ["day", "user_id"])
+        within = earlier.where("exists(spans, span -> event_time BETWEEN span.first_at AND span.last_at)")
+        columns = [*LINK, "event_time"]
+        rebuilt = add_sessions(materialize(within.select(columns).union(batch.select(columns))), self.gap)
         changes = rebuilt.join(reopened, self.sessions.keys, "full")
         self.sessions.commit(version, changes.withColumn(DELETED, F.col("add_count").isNull()))
 
@@ -111,11 +133,18 @@ class ReturnedAddStream(_AddStream):
         self.matches = self.table("matches", f"{_ADD}, reply_event_id bigint, replied_at timestamp", ["event_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.adds.commit(version, batch)
-        horizon = batch.groupBy(ordered_pair(*LINK)).agg(shifted(F.min("event_time"), -self.within).alias("since"))
-        stored = self.adds.read(version + 1).select("*", *ordered_pair(*LINK))
-        recent = balanced_join(stored, horizon, PAIR).where("event_time >= since").select(self.adds.columns)
-        self.matches.commit(version, returned_adds(materialize(recent), self.within))
+        self.keep(batch, version)
+        # A new add can answer those up to one window before it, whose own answers lie up to one window later.
+        time, earliest, latest = F.col("event_time"), *(shifted("event_time", sign * self.within) for sign in (-1, 1))
+        spans = batch.select(*ordered_pair(*LINK), earliest.alias("since"), time, _each_day(earliest, time))
+        asked = spans.groupBy(*PAIR, "day").agg(F.min("since").alias("since"), F.max(time).alias("event_time"))
+        asked = materialize(asked)
+        days = asked.select(*PAIR, _each_day(F.col("day"), latest))
+        nearby = self.adds.read(version + 1, only=days.select("day", fan_out(LINK, PAIR, PAIR[::-1])))
+        matched = returned_adds(materialize(nearby), self.within).select("*", *ordered_pair(*LINK))
+        reach = asked.withColumnRenamed("event_time", "until")
+        reopened = balanced_join(materialize(matched), reach, [*PAIR, "day"]).where("event_time BETWEEN since AND until")
+        self.matches.commit(version, reopened)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("event_time")

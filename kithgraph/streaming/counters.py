@@ -130,7 +130,7 @@ class TrendingUserStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Counts only grow, so a new leader is either an old one or a user whose count this batch raised.
-        standing = self.leaders.read(version, only=batch.select("window_start").distinct()).drop("place")
+        standing = self.leaders.read(version, only=batch.select("window_start")).drop("place")
         contenders = batch.unionByName(standing).groupBy("window_start", "friend_id")
         counts = contenders.agg(F.max("adder_count").alias("adder_count"))
         self.leaders.commit(version, top_k_per_group(counts, "window_start", "adder_count", ["friend_id"], self.k))
@@ -162,9 +162,9 @@ class StateMoveStream(StreamJob):
         return valid_updates(stream).select("user_id", to_state, *UPDATE_ORDER)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        origins = self.users.changes(INITIAL).select("user_id", "from_state")
+        origins = self.users.read(INITIAL + 1, only=batch.select("user_id")).select("user_id", "from_state")
         latest = last_by_key(batch, ["user_id"], UPDATE_ORDER).join(origins, "user_id", "left").fillna("")
-        self.users.commit_newer(version, latest, UPDATE_ORDER)
+        self.users.commit_newer(version, materialize(latest), UPDATE_ORDER)
         arrived = self.users.changes(version)
         left = self.users.read(version, only=arrived.select("user_id"))
         self.moves.commit_sums(version, materialize(self._tally(arrived, 1).union(self._tally(left, -1))))

@@ -59,8 +59,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.store_dir = str(store_dir)
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.store_dir}/{name}", schema, keys)
+    def table(self, name: str, schema: str, keys: Sequence[str] = (), found_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.store_dir}/{name}", schema, keys, found_by=found_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs in the stream itself, and may keep state there."""

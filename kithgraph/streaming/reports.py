@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from kithgraph.operators.ages import youngest_friends
 from kithgraph.operators.lists import FriendLists, intersect_details, pair_friend_lists
 from kithgraph.operators.network import Network, describe_friends
 from kithgraph.operators.profiles import latest_profiles, parse_birth_dates
-from kithgraph.plans.ranking import DEFAULT_K, placed_top_k
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.ranking import DEFAULT_K, placed_top_k, top_k_per_group
+from kithgraph.plans.scratch import materialize, scratch_scope
 from kithgraph.sources.export import LINE_SCHEMA, parse_friend_lines, parse_profile_lines
 from kithgraph.sources.logs import REQUEST_SCHEMA
 from kithgraph.sources.stored import INITIAL
@@ -26,6 +27,8 @@ from kithgraph.streaming.job import StreamJob, first_arrivals
 
 log = logging.getLogger(__name__)
 
+_RANKING_SHARDS = 2**16
+
 
 class MutualFriendStream(StreamJob):
     """The mutual friends of every pair, over a stream of friend lines that each add links."""
@@ -34,7 +37,7 @@ class MutualFriendStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.links = self.table("links", "user_id bigint, friend_id bigint")
+        self.links = self.table("links", "user_id bigint, friend_id bigint", found_by=LINK)
         self.mutual = self.table("mutual", "user_a bigint, user_b bigint, mutual_friends array<bigint>", PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,9 +45,8 @@ class MutualFriendStream(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.links.commit_unseen(version, to_links(batch))
-        editors = materialize(self.links.changes(version).select("user_id").distinct())
-        links, hot = self.links.read(version + 1), self.links.hot_keys(*LINK)
-        self.mutual.commit(version, mutual_friends_around(links, editors, hot))
+        editors = self.links.changes(version).select("user_id")
+        self.mutual.commit(version, mutual_friends_around(partial(self.links.read, version + 1), editors))
 
     def result(self) -> DataFrame:
         return self.mutual.read()
@@ -64,7 +66,8 @@ class MutualFriendTextStream(MutualFriendStream):
 class YoungestFriendStream(StreamJob):
     """Each user's youngest-friend age and the leading users, over a stream of profile lines and fixed links.
 
-    A corrected birth date can raise a minimum, so the users who list a changed id are recomputed in full.
+    A corrected birth date can raise a minimum, so the users who list a changed id are recomputed in full. A
+    leader can fall, so each shard of the users keeps its own best, and only the changed shards are ranked again.
     """
 
     schema = LINE_SCHEMA
@@ -73,17 +76,16 @@ class YoungestFriendStream(StreamJob):
         super().__init__(spark, store_dir, as_of=as_of, k=k)
         self.as_of, self.k = as_of, k
         row = "user_id bigint, address string, min_friend_age int"
-        self.links = self.table("links", "user_id bigint, friend_id bigint")
+        self.links = self.table("links", "user_id bigint, friend_id bigint", found_by=LINK)
         self.ages = self.table("ages", "user_id bigint, line_id bigint, address string, age int", ["user_id"])
-        self.youngest = self.table("youngest", row, ["user_id"])
+        self.youngest = self.table("youngest", f"shard int, {row}", ["user_id"])
+        self.contenders = self.table("contenders", f"shard int, place int, {row}", ["shard", "place"])
         self.leaders = self.table("leaders", f"place int, {row}", ["place"])
         self.rejected = self.table("rejected", "line_id bigint, user_id bigint, dob_raw string")
 
         self.links.commit(INITIAL, to_links(adjacency))
-        self._hot = self.links.hot_keys(*LINK)
         users = self.links.read().select("user_id").distinct()
-        self.youngest.commit(INITIAL, users.selectExpr("user_id", "NULL AS address", "NULL AS min_friend_age"))
-        self._rank(INITIAL)
+        self._store(INITIAL, users.selectExpr("user_id", "NULL AS address", "NULL AS min_friend_age"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_profile_lines(stream)
@@ -96,16 +98,21 @@ class YoungestFriendStream(StreamJob):
         aged = accepted.withColumns({"address": address(), "age": age_on(F.col("dob"), self.as_of)})
         self.ages.commit_newer(version, aged, ["line_id"])
         changed = self.ages.changes(version).select("user_id")
-        _, links = links_to_reassess(self.links.read(), changed, changed, self._hot)
-        self.youngest.commit(version, youngest_friends(links, self.ages.read(version + 1), self._hot))
-        self._rank(version)
-
-    def _rank(self, version: int) -> None:
-        everyone = self.youngest.read(version + 1)
-        self.leaders.commit(version, placed_top_k(everyone, "min_friend_age", ["user_id"], self.k))
+        _, links = links_to_reassess(partial(self.links.read, None), changed, changed)
+        ages = self.ages.read(version + 1, only=links.select(F.explode(F.array(*LINK)).alias("user_id")))
+        self._store(version, youngest_friends(links, materialize(ages)))
+
+    def _store(self, version: int, youngest: DataFrame) -> None:
+        if self.leaders.has(version):
+            return
+        ranking = "min_friend_age", ["user_id"], self.k
+        self.youngest.commit(version, youngest.withColumn("shard", F.pmod(F.hash("user_id"), _RANKING_SHARDS)))
+        changed_shards = self.youngest.read(version + 1, only=self.youngest.changes(version).select("shard"))
+        self.contenders.commit(version, top_k_per_group(changed_shards, "shard", *ranking))
+        self.leaders.commit(version, placed_top_k(self.contenders.read(version + 1), *ranking))
 
     def result(self) -> DataFrame:
-        return self.youngest.read()
+        return self.youngest.read().drop("shard")
 
 
 class RequestDetailStream(StreamJob):
@@ -117,16 +124,22 @@ class RequestDetailStream(StreamJob):
         super().__init__(spark, store_dir)
         answer = "request_id bigint, viewer_id bigint, target_id bigint, shared_count bigint, details string"
         self.answers = self.table("answers", answer)
-        network = Network.from_adjacency(adjacency)
-        profiles = latest_profiles(records, "name", "state").withColumn("has_profile", F.lit(True))
-        self._lists = FriendLists(network.links, describe_friends(network.links, profiles, network.hubs))
+        link = "user_id bigint, friend_id bigint, name string, state string, has_profile boolean"
+        self.links = self.table("links", link)
+        if not self.links.has(INITIAL):
+            with scratch_scope(spark):
+                network = Network.from_adjacency(adjacency)
+                profiles = latest_profiles(records, "name", "state").withColumn("has_profile", F.lit(True))
+                self.links.commit(INITIAL, describe_friends(network.links, profiles, network.hubs))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.where(names_two_users()).select(REQUEST), "request_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asked = PairRequests(batch)
-        shared = intersect_details(pair_friend_lists(asked.pairs, self._lists, asked.hot_users))
+        links = materialize(self.links.read(only=asked.pairs.select(F.explode(F.array(*PAIR)).alias("user_id"))))
+        lists = FriendLists(links.select(LINK), links)
+        shared = intersect_details(pair_friend_lists(asked.pairs, lists, asked.hot_users))
         shown = format_details(F.filter("details", lambda friend: friend["has_profile"]))
         per_pair = shared.select(*PAIR, F.size("details").alias("shared_count"), shown.alias("details"))
         self.answers.commit(version, asked.answer(per_pair))

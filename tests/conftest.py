@@ -39,6 +39,7 @@ def strained(spark):
         settings.TASK_EDGES: 120,
         settings.BROADCAST_BYTES: 1,
         settings.COMPACT_AFTER: 2,
+        settings.BUCKET_ROWS: 150,
     }
     for setting, value in limits.items():
         session.conf.set(setting.key, value)
@@ -49,6 +50,8 @@ def strained(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the generated datasets, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

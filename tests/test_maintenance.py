@@ -1,6 +1,7 @@
 """Stored tables under late, repeated and interrupted batches."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -39,13 +40,29 @@ def test_a_stored_table_resolves_versions_deletes_and_compaction(strained, tmp_p
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = StoredTable(spark, tmp_path, PAIRS)
     table.commit(0, frame(spark, PAIRS, [(1, 10)]))
-    (tmp_path / "000000000001-changes-00").mkdir()
-    pq.write_table(arrow_table(PAIRS, [(2, 0)]), tmp_path / "000000000001-changes-00" / "part-0.parquet")
+    with patch("kithgraph.sources.stored.write_note", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        table.commit(1, frame(spark, PAIRS, [(2, 0)]))
+    assert list(tmp_path.glob("000000000001-tier0-*/rows/*.parquet"))
     assert not table.has(1)
+    assert table.read().collect() == [(1, 10)]
     table.commit(1, frame(spark, PAIRS, [(2, 20)]))
     assert sorted(table.read().collect()) == [(1, 10), (2, 20)]
 
 
+def test_merged_batches_are_freed_by_their_writer_once_no_repeat_needs_them(strained, tmp_path):
+    def kept_batches():
+        return sorted(int(rows.parent.name[:12]) for rows in tmp_path.glob("*-tier0-*/rows"))
+
+    earlier_run, table = (StoredTable(strained, tmp_path, PAIRS, ["key"]) for _ in range(2))
+    earlier_run.commit(1, frame(strained, PAIRS, [(1, 1)]))
+    table.commit(2, frame(strained, PAIRS, [(2, 2)]))
+    assert kept_batches() == [1, 2]
+    table.commit(3, frame(strained, PAIRS, [(1, 3)]))
+    table.commit(2, frame(strained, PAIRS, [(9, 9)]))
+    assert kept_batches() == [1, 3]
+    assert [dict(table.read(before).collect()) for before in (3, None)] == [{1: 1, 2: 2}, {1: 3, 2: 2}]
+
+
 def apply_batches(command: str, schema: str, batches: list[list[tuple]], export: list[str], folder) -> None:
     """Run every batch from the command line, the last one a second time under the same number."""
     for number, rows in [*enumerate(batches, start=1), (len(batches), batches[-1])]:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from kithgraph import read_profiles
 from kithgraph.cli import main
-from kithgraph.jobs import loading, reports
+from kithgraph.jobs import loading, queries, reports
 from kithgraph.operators.profiles import latest_profiles
+from kithgraph.sources.export import read_numbered_lines
 from kithgraph.sources.files import IncompleteOutputError, publish
-from tests.datasets import SMALL_FRIENDS, SMALL_PROFILES, write_text
+from tests.datasets import SMALL_FRIENDS, SMALL_PROFILES, write_dataset, write_text
 
 AS_OF = date(2025, 6, 15)
 MUTUAL_LINES = ["1,2\t3,4", "1,3\t2", "1,4\t2", "2,10\t", "2,3\t1", "2,4\t1"]
@@ -183,6 +184,38 @@ def test_resuming_reuses_a_complete_report_and_never_reads_an_incomplete_one(spa
     assert reports.run_top_mutual_pairs(spark, *paths, resume=True).collect() == [(7, 8, 3), (7, 9, 0)]
 
 
+def test_resuming_with_other_parameters_is_refused(spark, friends, profiles, tmp_path):
+    def rank(output, **parameters):
+        paths = [friends, profiles, tmp_path / "all", tmp_path / output]
+        return reports.run_top_min_friend_age(spark, *paths, resume=True, **parameters).collect()
+
+    assert rank("first", as_of=AS_OF) == rank("again", as_of=AS_OF)
+    with pytest.raises(ValueError, match="as_of"):
+        rank("later", as_of=date(2030, 1, 1))
+    with pytest.raises(ValueError, match="legacy"):
+        rank("legacy", as_of=AS_OF, legacy=True)
+
+
+def test_lines_are_numbered_through_all_files_and_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    for name, numbers in {"a.txt": range(1, 200), "b.txt": range(200, 203), "c.txt": range(203, 300)}.items():
+        write_text(tmp_path / name, list(map(str, numbers)))
+    lines = read_numbered_lines(session, tmp_path)
+    assert lines.dtypes == [("line_id", "bigint"), ("file_name", "string"), ("line", "string")]
+    assert sorted(lines.select("line_id", "line").collect()) == [(number, str(number)) for number in range(1, 300)]
+
+
+def test_rejects_from_an_archive_name_the_files_of_the_export(spark, tmp_path, monkeypatch):
+    # Made-up damage: two headers.
+    lines = [(1, "007", "id\tfriends"), (2, "007", "1\t2"), (3, "day 2: all.txt", "owner")]
+    monkeypatch.setattr(queries, "scratch_path", lambda _, name: str(tmp_path / name))
+    assert queries.read_adjacency(spark, write_dataset(tmp_path / "dataset", friend_lines=lines)).count() == 1
+    rejected = spark.read.parquet(str(tmp_path / "rejects")).select("file_name", "line")
+    assert sorted(rejected.collect()) == [("007", "id\tfriends"), ("day 2: all.txt", "owner")]
+
+
 def test_loaders_set_unreadable_lines_aside(spark, tmp_path):
     # Made-up damage: a header, a comment and bad ids.
     friends = write_text(tmp_path / "friends.txt", ["user_id\tfriends", "1\t3,2,x,1", "# resumed", "01\t2", "4"])
@@ -193,7 +226,7 @@ def test_loaders_set_unreadable_lines_aside(spark, tmp_path):
 
     people = write_text(tmp_path / "people.txt", [SMALL_PROFILES[0], "id2,Bo", "1,Annie"])
     stored = loading.load_profiles(spark, people, tmp_path / "people", tmp_path / "bad-people")
-    assert stored.drop("line_id").collect() == [(1, "Annie", None, None, None, None)]
+    assert stored.collect() == [(1, "Annie", None, None, None, None, 3)]
     assert spark.read.parquet(str(tmp_path / "bad-people")).select("line").collect() == [("id2,Bo",)]
 
 
