@@ -1,4 +1,4 @@
-"""The models, trained and applied on a dataset folder. Their held-out figures go to the log."""
+"""The models, trained and applied on a dataset folder. Their held-out figures are stored beside their rows."""
 
 from __future__ import annotations
 
@@ -17,31 +17,36 @@ from kithgraph.sources.logs import account_labels
 def predict_new_links(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """For every looked-up user, the learned chance that the viewer goes on to add them."""
     data = Dataset(spark, sf_dir)
-    return links.predict_new_links(data.network, data.records, data.requests, data.events, as_of).rows
+    fitted = links.predict_new_links(data.network, data.records, data.requests, data.events, as_of)
+    return fitted.publish(scratch_path(spark, "model"))
 
 
 def learned_friend_suggestions(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Ten new friends for every user, also those without shared contacts, from a model of past adds."""
     data = Dataset(spark, sf_dir)
-    return links.learned_friend_suggestions(data.adjacency, data.records, data.events, as_of).rows
+    fitted = links.learned_friend_suggestions(data.adjacency, data.records, data.events, as_of)
+    return fitted.publish(scratch_path(spark, "model"))
 
 
 def predict_age_from_friends(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Every user's age as estimated from their contacts, for users whose birth date is missing or unusable."""
     data = Dataset(spark, sf_dir)
-    return ages.predict_ages(data.network, dated_profiles(data.records, as_of, "age")).rows
+    fitted = ages.predict_ages(data.network, dated_profiles(data.records, as_of, "age"))
+    return fitted.publish(scratch_path(spark, "model"))
 
 
 def detect_fake_accounts(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Every user's chance of being fake, learned from moderators' verdicts."""
     data = Dataset(spark, sf_dir)
-    return fakes.detect_fake_accounts(data.network, data.records, data.events, account_labels(data.reviews), as_of).rows
+    fitted = fakes.detect_fake_accounts(data.network, data.records, data.events, account_labels(data.reviews), as_of)
+    return fitted.publish(scratch_path(spark, "model"))
 
 
 def user_segments(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Eight segments of users by their age, their number of friends and the age of their youngest friend."""
     data = Dataset(spark, sf_dir)
-    return segments.segment_users(data.links, dated_profiles(data.records, as_of, "age")).rows
+    fitted = segments.segment_users(data.links, dated_profiles(data.records, as_of, "age"))
+    return fitted.publish(scratch_path(spark, "model"))
 
 
 def user_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

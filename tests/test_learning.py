@@ -1,8 +1,10 @@
 """Models: held-out quality on the generated tables, and soundness on odd rows."""
 
+import json
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from kithgraph.learning import queries
 from kithgraph.learning.ages import predict_ages
 from kithgraph.learning.fakes import detect_fake_accounts
 from kithgraph.learning.links import learned_friend_suggestions, predict_new_links
-from kithgraph.learning.models import area_under_curve, is_held_out
+from kithgraph.learning.models import Fitted, area_under_curve, fit_regression, is_held_out
 from kithgraph.maintenance.links import current_links
 from kithgraph.operators.profiles import user_ages
 from kithgraph.sources.logs import account_labels, valid_adds, valid_events
@@ -141,6 +143,12 @@ def everyone_gets_ten_new_people(data):
     assert logged.isdisjoint(offered)
 
 
+def twenty_rows_train_a_model(data):
+    rows = data.spark.range(20).selectExpr("id AS x", "1 AS constant", "3 * id + 2 AS y")
+    assert fit_regression(rows, ["x", "constant"], "y").weights["x"] == pytest.approx(3, rel=0.01)
+    assert fit_regression(rows.limit(1), ["x"], "y").intercept == 2
+
+
 def every_connected_user_has_a_unit_vector(data):
     rows = queries.user_embeddings(data.spark, data.folder).collect()
     degrees = {user: len(around) for user, around in Graph.of_dataset(data.folder).neighbours.items() if around}
@@ -155,6 +163,7 @@ def every_connected_user_has_a_unit_vector(data):
         held_out_ages_influence_nothing,
         held_out_verdicts_influence_nothing,
         held_out_adds_influence_nothing,
+        twenty_rows_train_a_model,
         every_connected_user_has_a_unit_vector,
         segments_are_compact,
     ],
@@ -167,3 +176,21 @@ def test_area_under_the_curve_counts_ties_half(spark):
     rows = frame(spark, "good boolean, score bigint", [(True, 3), (True, 1), (False, 1), (False, 0)])
     assert area_under_curve(rows, "good", rising=F.col("score"), flat=F.lit(0)) == {"rising": 0.875, "flat": 0.5}
     assert area_under_curve(rows.where("good"), "good", rising=F.col("score")) == {"rising": None}
+
+
+def test_area_under_the_curve_tells_tiny_scores_apart(strained):
+    rows = strained.range(500).selectExpr("id >= 200 AS good", "id * 1e-12 AS score")
+    assert area_under_curve(rows, "good", tiny=F.col("score")) == {"tiny": 1.0}
+
+
+def test_learned_suggestions_do_not_depend_on_the_settings(spark, strained, odd_dir):
+    def suggested(session):
+        return sorted(queries.learned_friend_suggestions(session, odd_dir).drop("score").collect())
+
+    by_default, under_strain = ThreadPoolExecutor().map(suggested, [spark, strained])
+    assert by_default == under_strain
+
+
+def test_the_figures_of_a_model_are_stored_beside_its_rows(spark, tmp_path):
+    assert Fitted("a model", spark.range(3), {"model_auc": 0.75}).publish(tmp_path / "scores").count() == 3
+    assert json.loads((tmp_path / "scores" / "_report.json").read_text()) == {"model": "a model", "model_auc": 0.75}
