@@ -74,7 +74,8 @@ class AttentionModel:
         steps = max(_FEWEST_STEPS, _EPOCHS * len(labels) // _BAGS_PER_STEP)
         for step in range(1, steps + 1):
             bags = random.integers(len(labels), size=_BAGS_PER_STEP)
-            gradients = model.gradients(features[ranges(offsets[bags], sizes[bags])], offsets_of(sizes[bags]), labels[bags])
+            instances = features[ranges(offsets[bags], sizes[bags])]
+            gradients = model.gradients(instances, offsets_of(sizes[bags]), labels[bags])
             rate = _LEARNING_RATE * (1 - step / steps) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for name, gradient in gradients.items():
                 if not name.endswith("bias"):

@@ -90,7 +90,7 @@ class CodeModel:
     def retrieve(
         self, codes: np.ndarray, probes: np.ndarray, indexed: np.ndarray, table: int, half: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a probing row and a later indexed one, in batches, that agree in one ``half`` of a table's substring.
+        """Batches of pairs of a probing row and a later indexed one that agree in one ``half`` of a table's substring.
 
         They differ in at most one bit of the other half, and in at most ``radius`` bits overall. A pair is given only
         by the first table and half that retrieves it.

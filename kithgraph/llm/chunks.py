@@ -45,7 +45,8 @@ def _opened(payload: pa.Scalar) -> pa.Table:
 
 
 def _messages(chunks, buckets, keys: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return pa.table({"chunk": chunks, "bucket": buckets, "keys": packed(keys, offsets), "values": packed(values, offsets)})
+    arrays = {"keys": packed(keys, offsets), "values": packed(values, offsets)}
+    return pa.table({"chunk": chunks, "bucket": buckets, **arrays})
 
 
 def _questions(chunk: int, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:

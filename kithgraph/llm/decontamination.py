@@ -70,7 +70,9 @@ def find_leaks(
     return searched.withColumn(name, F.array().cast(_LEAKS) if leaks is None else F.sort_array(leaks))
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99) -> DataFrame:
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.2, recall: float = 0.99
+) -> DataFrame:
     """The rows of ``documents`` in which :func:`find_leaks` finds nothing, unchanged."""
     name = spare_name(documents, "leaks")
     return find_leaks(documents, benchmark, max_edit_share, recall, name).where(F.size(name) == 0).drop(name)

@@ -32,7 +32,7 @@ _PADDING = 0
 
 _ASCII_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # The Latin-1, general and CJK punctuation blocks.
-_OTHER_PUNCTUATION = re.compile("[\x80-\xbf -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 def plain_words(text: pa.Array) -> Words:
@@ -72,8 +72,9 @@ class RandomWalks:
         generators = [np.random.default_rng([size, seed]) for seed in seeds]
         self._size = size
         # A walk moves on at every other step, so it has read its window after twice as many.
-        self._coins = np.column_stack([random.integers(2**64, size=2 * size, dtype=np.uint64) | 1 for random in generators])
-        self._sampled = np.stack([random.integers(2 * size, size=(_KEYS_PER_WALK, _STEPS_PER_KEY)) for random in generators])
+        steps = 2 * size
+        self._coins = np.column_stack([draw.integers(2**64, size=steps, dtype=np.uint64) | 1 for draw in generators])
+        self._sampled = np.stack([draw.integers(steps, size=(_KEYS_PER_WALK, _STEPS_PER_KEY)) for draw in generators])
         self._weights = mix(np.arange(1, self._sampled.size + 1, dtype=np.uint64)).reshape(self._sampled.shape) | 1
         self.windows_at_once = max(1, _EMBEDDED_AT_ONCE // max(self._coins.size, self._sampled.size))
 
@@ -189,6 +190,7 @@ class ItemIndex:
 
     def _distance(self, number: int, words: Words, starts: np.ndarray, text_stop: int, longest_match: int) -> int:
         """The item's best distance to a text, over all the runs of places at which a match can start."""
-        item, runs = self._items.spelled(*self._items.offsets[number : number + 2]), run_offsets(starts - np.arange(len(starts)))
+        item = self._items.spelled(*self._items.offsets[number : number + 2])
+        runs = run_offsets(starts - np.arange(len(starts)))
         stretches = zip(starts[runs[:-1]], np.minimum(starts[runs[1:] - 1] + longest_match, text_stop))
         return min(infix_distance(item, words.spelled(first, stop)) for first, stop in stretches)

@@ -8,7 +8,7 @@ just for the rows that retrieve something.
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ def _units(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
     return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
 
 
-def _retrieved(tile: pa.Table, model: CodeModel):
+def _retrieved(tile: pa.Table, model: CodeModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The candidate pairs among the rows of a tile that is sorted by ``node``."""
     codes = ragged(tile["code"])[0].to_numpy().view(np.uint64).reshape(len(tile), -1)
     probes, indexed = map(np.flatnonzero, columns(tile, "probes", "indexed"))
@@ -74,7 +74,8 @@ def _reranked(tile: pa.Table, model: CodeModel, threshold: float) -> pa.Table:
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             forest.link(left, right)
-    return pa.table({"node": nodes, "vec_id": vec_ids, "parent": vec_ids[forest.roots], "links": links}).filter(links > 0)
+    summary = pa.table({"node": nodes, "vec_id": vec_ids, "parent": vec_ids[forest.roots], "links": links})
+    return summary.filter(links > 0)
 
 
 def _cells(distinct: Snapshot, model: CodeModel) -> DataFrame:
@@ -93,7 +94,8 @@ def _cells(distinct: Snapshot, model: CodeModel) -> DataFrame:
     ]
     cell_count = min(2**half_bits, math.ceil(4 * distinct.count / limit))
     routed = coded.select("node", "code", F.posexplode(F.array(*halves)).alias("route", "half"))
-    members = routed.selectExpr("node", "code", "route", f"half % {cell_count} AS cell", "true AS probes", "true AS indexed")
+    roles = "true AS probes", "true AS indexed"
+    members = routed.selectExpr("node", "code", "route", f"half % {cell_count} AS cell", *roles)
     return tiled(members, _CELL, "node", F.lit(1), max(limit, 2 * distinct.count // cell_count))
 
 
@@ -103,12 +105,13 @@ def _links(distinct: Snapshot, threshold: float, recall: float, sample_size: int
         return distinct.rows.selectExpr("node", "vec_id", "vec_id AS parent", "copies AS links")
     sample = bounded_sample(distinct.rows, distinct.count, sample_size, "content").select("embedding").toArrow()
     model = CodeModel.fit(_units(sample["embedding"]), distinct.count, threshold, recall)
-    retrieve, rerank = partial(_rows_with_candidates, model=model), partial(_reranked, model=model, threshold=threshold)
 
     cells = _cells(distinct, model)
-    candidates = cells.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: retrieve(tile), cells.schema.toNullable())
+    coded_tiles = cells.groupBy(*_CELL, *TILE)
+    candidates = coded_tiles.applyInArrow(lambda tile: _rows_with_candidates(tile, model), cells.schema.toNullable())
     tiles = candidates.join(distinct.rows.drop("content"), "node").groupBy(*_CELL, *TILE)
-    return materialize(tiles.applyInArrow(lambda tile: rerank(tile), "node bigint, vec_id bigint, parent bigint, links bigint"))
+    schema = "node bigint, vec_id bigint, parent bigint, links bigint"
+    return materialize(tiles.applyInArrow(lambda tile: _reranked(tile, model, threshold), schema))
 
 
 def _grouped(vectors: DataFrame, threshold: float, recall: float, sample_size: int) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,16 +73,15 @@ def _ordered_sets(rows: pa.Table, count_of: LookUp, width: int, threshold: Fract
     ranks = (2 * np.log2(counts[kept])).astype(np.uint64) << _HASH_BITS | hashes[kept] >> 64 - _HASH_BITS
     kept_offsets = offsets_of(np.where(in_prefix > 0, n_shared, 0))
     _sort_rows(ranks, kept_offsets)
+    contents = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(offsets)]
+    prefixes = ranks[ranges(kept_offsets[:-1], in_prefix)].view(np.int64)
     sets = {
         "doc_id": rows["doc_id"],
         "size": sizes,
-        "content": pa.array(
-            [xxhash.xxh3_128_digest(hashes[a:b]) if joins else None for a, b, joins in zip(offsets, offsets[1:], in_prefix)],
-            pa.binary(),
-        ),
+        "content": pa.array(contents, pa.binary(), mask=in_prefix == 0),
         "n_shared": n_shared,
         "shared": packed(ranks, kept_offsets),
-        "prefix": pa.ListArray.from_arrays(offsets_of(in_prefix), ranks[ranges(kept_offsets[:-1], in_prefix)].view(np.int64)),
+        "prefix": pa.ListArray.from_arrays(offsets_of(in_prefix), prefixes),
     }
     return pa.table(sets)
 
@@ -96,7 +96,8 @@ def _sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 def _postings(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """``(shingle, pivot, set_id, label, n_shared, position)`` for the prefix shingles at which a pair can begin."""
-    postings = distinct.select("set_id", "label", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
+    prefix = F.posexplode("prefix").alias("position", "shingle")
+    postings = distinct.select("set_id", "label", "size", "n_shared", prefix)
     most_typical = F.min(F.struct(F.expr("size - n_shared"), F.xxhash64("set_id"), "set_id"))["set_id"]
     summed = postings.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("size").alias("smallest"), most_typical.alias("pivot")
@@ -150,12 +151,12 @@ def _grouped(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
     if further.count:
         groups = smallest_reachable(groups.union(further.rows))
 
-    sized = sets.select("doc_id", F.col("size").alias("n_shingles")).join(groups.toDF("doc_id", "smallest"), "doc_id", "left")
+    sized = sets.selectExpr("doc_id", "size AS n_shingles").join(groups.toDF("doc_id", "smallest"), "doc_id", "left")
     return sized.select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row, where ``component_id`` is the smallest id that links lead to.
+    """``(doc_id, n_shingles, component_id)`` for every row; the component is the smallest id that links lead to.
 
     A document is the set of its runs of ``shingle_words`` words, split at ASCII white space, with A-Z in lower case
     and compared by hash. A text with fewer words is one shingle. Two documents are linked if their Jaccard similarity

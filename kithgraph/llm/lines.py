@@ -116,7 +116,12 @@ class _WholeIndex:
 
 
 def _probe_in_place(
-    text: pa.Array, doc_id: pa.Array, index: PerWorker[_WholeIndex], shard_count: int, min_chars: int, min_documents: int
+    text: pa.Array,
+    doc_id: pa.Array,
+    index: PerWorker[_WholeIndex],
+    shard_count: int,
+    min_chars: int,
+    min_documents: int,
 ) -> pa.Array:
     lines, shards = _Lines(text), index.get().shards()
     long, high, low = lines.hashed(min_chars)

@@ -134,7 +134,7 @@ def pack_documents(documents: DataFrame, encoder: Encoder, end_id: int, capacity
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, pieces)``: the tokens of each sequence, and the ``(offset, length, doc_id)`` of its pieces."""
+    """``(sequence_id, ids, pieces)``: each sequence's tokens, and the ``(offset, length, doc_id)`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -95,7 +95,9 @@ def train_quality_model(
     so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id")))
     chosen = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes)
     described = texts.join(F.broadcast(chosen), "doc_id").select(
-        F.xxhash64("doc_id", "text").alias("place"), "target", text_udf(_packed_features, "binary")("text").alias("features")
+        F.xxhash64("doc_id", "text").alias("place"),
+        "target",
+        text_udf(_packed_features, "binary")("text").alias("features"),
     )
     examples = described.toArrow().sort_by("place")
     labelled.discard()

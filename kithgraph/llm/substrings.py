@@ -156,7 +156,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     cut = text_udf(_cut, "kept_text string, n_words bigint, n_removed bigint")
 
     def results(spans: Column) -> dict[str, Column]:
-        fields = {name: cut(F.col("text").cast("string"), spans)[name] for name in ("kept_text", "n_words", "n_removed")}
+        edited = cut(F.col("text").cast("string"), spans)
+        fields = {name: edited[name] for name in ("kept_text", "n_words", "n_removed")}
         return {**fields, "removed_spans": F.coalesce(spans, F.array().cast(_SPANS))}
 
     return with_edits(documents, distil(documents.sparkSession, lambda: _repeated_spans(documents, window)), results)

@@ -143,9 +143,8 @@ class TokenStore:
 
         rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
         ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-        write = partial(
-            _write_partition, folder=store.folder, encoder=PerWorker(spark, encoder), end_id=end_id, file_tokens=file_tokens
-        )
+        shared = PerWorker(spark, encoder)
+        write = partial(_write_partition, folder=store.folder, encoder=shared, end_id=end_id, file_tokens=file_tokens)
         files = Snapshot(ordered.mapInArrow(write, "file string, part bigint, n_documents bigint, n_tokens bigint"))
         publish(_placed(files.rows), f"{store.folder}/manifest")
         files.discard()
@@ -162,7 +161,8 @@ class TokenStore:
         token_count = files.agg(F.sum("n_tokens")).first()[0] or 0
         tasks = max(self._spark.sparkContext.defaultParallelism, token_count // _TOKENS_PER_TASK)
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-        return files.repartition(tasks).mapInArrow(partial(_read_documents, folder=self.folder, with_ids=with_ids), schema)
+        read = partial(_read_documents, folder=self.folder, with_ids=with_ids)
+        return files.repartition(tasks).mapInArrow(read, schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """``(position, token_id)`` for every row whose ``position`` lies in the stream."""

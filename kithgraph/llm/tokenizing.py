@@ -23,7 +23,7 @@ _CACHE_IDS = 2**23
 _LONGEST_CACHED_PIECE = 15
 _BYTES_PER_CALL = 2**15
 # Text on which a tokenizer that looks across white space gives itself away.
-_TRIAL = "It's one of the  two,\n\nand in the 3.14\t(x) été 中文  . \r\n end.\n "
+_TRIAL = "It's one of the  two,\n\nand in the 3.14\t(x) été 中文\xa0 . \r\n end.\n "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,7 +68,8 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
         trial = Texts.of(pa.array([_TRIAL]))
         cut = Texts(trial.data, np.union1d(trial.offsets, _word_ends(trial.data)))
-        self.cuts_at_words = np.array_equal(*(self._encode_each(text.to_arrow(pa.binary()))[0] for text in (trial, cut)))
+        (whole, _), (by_words, _) = (self._encode_each(text.to_arrow(pa.binary())) for text in (trial, cut))
+        self.cuts_at_words = np.array_equal(whole, by_words)
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_tokenizer": None, "_cache": None}

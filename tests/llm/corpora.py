@@ -33,7 +33,9 @@ ODD_ROWS = [
 
 
 def prose(random: Random, count: int, vocabulary: int = 5_000) -> list[str]:
-    return [f"{'wé'[number % 2]}{number}" + "long" * (number % 11 // 8 * number % 13) for number in random.choices(range(vocabulary), k=count)]
+    """Words of very different lengths, half of them not ASCII."""
+    numbers = random.choices(range(vocabulary), k=count)
+    return [f"{'wé'[number % 2]}{number}" + "long" * (number % 11 // 8 * number % 13) for number in numbers]
 
 
 def edited(random: Random, words: list[str], edits: int) -> list[str]:

@@ -21,7 +21,8 @@ def events(spark, rows):
 
 
 def test_the_template_and_its_mask(spark):
-    log = [(1, 0, 0, 0, "create", "user", "<|x"), (1, 1, 0, 2, "delta", None, "o"), (1, 1, 0, 1, "create", "assistant", "é")]
+    reply = [(1, 1, 0, 2, "delta", None, "o"), (1, 1, 0, 1, "create", "assistant", "é")]
+    log = [(1, 0, 0, 0, "create", "user", "<|x"), *reply]
     (page,) = format_chats(events(spark, log)).collect()
     assert page.formatted == "<|im_start|>user\n<\\|x<|im_end|>\n<|im_start|>assistant\néo<|im_end|>\n"
     assert [page.formatted[start : start + length] for start, length in page.loss_spans] == ["éo"]
@@ -68,7 +69,8 @@ def test_ties_and_nulls_in_the_order_of_events(spark):
 
 
 def test_formatting_is_one_shuffle_without_python(spark):
-    plan = format_chats(events(spark, [(1, 0, 0, 0, "create", "user", "hi")]))._jdf.queryExecution().executedPlan().toString()
+    formatted = format_chats(events(spark, [(1, 0, 0, 0, "create", "user", "hi")]))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
 

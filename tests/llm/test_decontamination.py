@@ -33,7 +33,8 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
 def test_quotes_with_the_most_edits_reach_the_target_recall(size):
     random = Random(size)
     items = [prose(random, size) for _ in range(300)]
-    quotes = [prose(random, n % 3) + edited(random, item, size // 5) + prose(random, n % 2) for n, item in enumerate(items)]
+    copies = [edited(random, item, size // 5) for item in items]
+    quotes = [prose(random, number % 3) + copy + prose(random, number % 2) for number, copy in enumerate(copies)]
     found = ItemIndex(pa.array(map(" ".join, items)), 0.2, recall=0.99).search(pa.array(map(" ".join, quotes)))
     assert sum(number in leaks for number, leaks in enumerate(found)) >= 0.98 * len(items)
 
@@ -67,7 +68,8 @@ def test_quotes_are_found_and_other_documents_left_alone(session):
     known = benchmark(session, [*enumerate(map(" ".join, items)), (1, " ".join(items[1])), (30, None), (31, "?!")])
     found = find_leaks(corpus, known).select("doc_id", "leaks").collect()
     assert len(found) == len(quotes) + len(ODD_ROWS)
-    assert {row.doc_id: tuple(row.leaks) for row in found if row.leaks} == {n: leaks for n, (_, leaks) in quotes.items() if leaks}
+    expected = {doc_id: leaks for doc_id, (_, leaks) in quotes.items() if leaks}
+    assert {row.doc_id: tuple(row.leaks) for row in found if row.leaks} == expected
     assert bag(decontaminate(corpus, known)) == bag(corpus.where("doc_id IS NULL OR doc_id NOT IN (1, 2, 3, 5)"))
 
 

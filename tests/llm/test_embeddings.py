@@ -34,7 +34,8 @@ def test_links_are_true_and_nearly_all_found(session):
 
     found = group_similar_vectors(vectors(session, enumerate((3 * units).tolist()))).collect()
     assert sorted(row.vec_id for row in found) == list(range(len(units)))
-    missed = [row for row in found if (row.n_links, row.component_id) != (linked[row.vec_id].sum(), smallest[row.vec_id])]
+    expected = {vec_id: (linked[vec_id].sum(), component) for vec_id, component in smallest.items()}
+    missed = [row for row in found if (row.n_links, row.component_id) != expected[row.vec_id]]
     assert all((row.n_links, row.component_id, linked[row.vec_id].sum()) == (0, row.vec_id, 1) for row in missed)
     assert len(missed) <= 0.05 * 200
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)

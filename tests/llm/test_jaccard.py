@@ -48,7 +48,7 @@ def corpus(seed):
     texts += [stream[first : first + 70] for first in range(0, 300, 5)] + [originals[3]] * 40
     texts += [prose(random, random.randrange(1, 70), vocabulary=2) for _ in range(120)]
     rows = [(doc_id, " ".join(text)) for doc_id, text in zip(random.sample(range(-99, 999), 999), texts)]
-    odd = [(1_000, "One  TWO"), (1_001, "one two\n"), (1_002, "É"), (1_003, "é"), (None, "one two"), (1_004, LONG_TEXT[99:])]
+    odd = [*enumerate(["One  TWO", "one two\n", "É", "é", LONG_TEXT[99:]], 1_000), (None, "one two")]
     return rows + odd + ODD_ROWS
 
 
@@ -77,9 +77,10 @@ def test_a_similar_pair_is_found_in_exactly_one_of_the_tiles_that_share_its_elem
     for owner in range(3):
         rows = []
         for number, elements in enumerate(map(sorted, sets)):
-            positions = [place for place in range(prefix_length(len(elements), threshold)) if elements[place] % 3 == owner]
+            shared = np.array(elements, np.uint64)
+            positions = np.flatnonzero(shared[: prefix_length(len(shared), threshold)] % 3 == owner)
             rows.append(
-                {"size": len(elements), "shared": np.array(elements, np.uint64).tobytes(), "positions": np.array(positions, int)}
+                {"size": len(shared), "shared": shared.tobytes(), "positions": positions}
                 | dict.fromkeys(("set_id", "label"), number)
                 | dict.fromkeys(("probes", "indexed", "is_prober"), True)
             )

@@ -11,7 +11,8 @@ FOOTER = "This footer was made up and stands under many pages."
 
 
 def write_tables(spark, folder, texts, labels, items):
-    documents(spark, texts).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    sized = documents(spark, texts).selectExpr("*", "bigint(length(text)) AS n_chars")
+    sized.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, doc_id=pa.int64(), quality=pa.int32()).write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, item_id=pa.int64(), text=pa.string()).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -22,9 +23,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {doc_id: " ".join(prose(random, 80)) for doc_id in range(100)}
     junk = {doc_id: "### ".join(prose(random, 80)).upper() for doc_id in range(100, 140)}
     item = " ".join(prose(random, 20))
-    planted = {n: f"{clean[n]}\n{FOOTER}" for n in range(1, 7)} | {0: FOOTER, 200: f"{clean[20]} more", 201: f"See {item}"}
+    planted = {doc_id: f"{clean[doc_id]}\n{FOOTER}" for doc_id in range(1, 7)}
+    planted |= {0: FOOTER, 200: f"{clean[20]} more", 201: f"See {item}"}
     labels = [(doc_id, int(doc_id in clean)) for doc_id in range(0, 140, 2)] + [(doc_id, 1) for doc_id, _ in ODD_ROWS]
-    folder = write_tables(spark, tmp_path, [*(clean | junk | planted).items(), *ODD_ROWS], labels, [(1, item), (2, None)])
+    rows = [*(clean | junk | planted).items(), *ODD_ROWS]
+    folder = write_tables(spark, tmp_path, rows, labels, [(1, item), (2, None)])
 
     packed = corpus_pipeline.run(spark, folder)
     kept = {doc_id: text for doc_id, text in clean.items() if doc_id} | {6: planted[6]}

@@ -23,7 +23,8 @@ def text(random, passages, spoiled=None):
 def model(spark):
     random = Random(9)
     rows = [(doc_id, text(random, 8, None if doc_id % 2 else random.randrange(8))) for doc_id in range(400)]
-    marks = [(doc_id, doc_id % 2) for doc_id in range(400)] + [(1, 1), (2, None), (None, 0), (777, 0), (9001, 1), (9006, 1)]
+    marks = [(doc_id, doc_id % 2) for doc_id in range(400)]
+    marks += [(1, 1), (2, None), (None, 0), (777, 0), (9001, 1), (9006, 1)]
     return train_quality_model(documents(spark, rows + ODD_ROWS), labels(spark, marks))
 
 
@@ -52,7 +53,8 @@ def test_without_examples_every_score_is_a_half(spark):
 @pytest.mark.parametrize(("bounds", "examples"), [({"sample_documents": 30}, 30), ({"sample_bytes": 14_000}, 10)])
 def test_the_sample_is_bounded(spark, monkeypatch, bounds, examples):
     monkeypatch.setattr(AttentionModel, "fit", lambda features, offsets, targets: len(targets))
-    corpus, marks = documents(spark, [(n, "x" * 1_000) for n in range(200)]), labels(spark, [(n, 1) for n in range(200)])
+    corpus = documents(spark, [(doc_id, "x" * 1_000) for doc_id in range(200)])
+    marks = labels(spark, [(doc_id, 1) for doc_id in range(200)])
     assert train_quality_model(corpus, marks, **bounds) == examples
 
 

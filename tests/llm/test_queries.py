@@ -31,7 +31,8 @@ def test_a_query_equals_its_sql(spark, data_dir, name, side_by_side):
 
 
 def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, folder):
-    quoting = sql(folder, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))")
+    holds_item = "contains(lower(documents.text), lower(benchmark.text))"
+    quoting = sql(folder, f"SELECT DISTINCT doc_id FROM documents JOIN benchmark ON {holds_item}")
     assert bag(queries.benchmark_leaks(spark, folder).where("contaminated"), "doc_id") == Counter(quoting)
 
 

@@ -27,12 +27,14 @@ def corpus(window):
     random = Random(window)
     passages = [prose(random, max(1, window + extra)) for extra in (-20, -1, 0, 1, 17, 90)]
     texts = [
-        prose(random, random.choice([0, 3, 60])) + edited(random, [*random.choice(passages), "end"], random.randrange(2))
+        prose(random, random.choice([0, 3, 60]))
+        + edited(random, [*random.choice(passages), "end"], random.randrange(2))
         for _ in range(70)
     ]
     texts += [prose(random, 120, vocabulary=2) for _ in range(10)] + [passages[2]] * 30 + [["again"] * 140] * 2
     texts += [prose(random, 60) * 2]
-    rows = [(doc_id, random.choice([" ", "\n", " \t"]).join(text)) for doc_id, text in zip(random.sample(range(999), 999), texts)]
+    ids = random.sample(range(999), 999)
+    rows = [(doc_id, random.choice([" ", "\n", " \t"]).join(text)) for doc_id, text in zip(ids, texts)]
     return [*rows, *rows[:3], *ODD_ROWS, (None, " ".join(passages[5])), (2**62, LONG_TEXT[-2_000:])]
 
 

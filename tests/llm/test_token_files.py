@@ -18,7 +18,9 @@ def file_bytes(ids):
     return sink.getvalue()
 
 
-@pytest.mark.parametrize(("count", "vocabulary"), [(1, 1), (512, 200), (1_024, 900), (5_001, 50_000), (300_001, 200_000)])
+@pytest.mark.parametrize(
+    ("count", "vocabulary"), [(1, 1), (512, 200), (1_024, 900), (5_001, 50_000), (300_001, 200_000)]
+)
 def test_any_token_and_any_range_is_read_back(count, vocabulary):
     random = np.random.default_rng(count)
     ids = random.integers(vocabulary, size=count, dtype=np.uint32)
@@ -40,7 +42,8 @@ def test_other_files_are_refused():
 
 def test_a_store_round_trips_in_the_order_of_ids(spark, encoder, tmp_path):
     random = Random(6)
-    rows = [(doc_id, " ".join(prose(random, random.randrange(80)))) for doc_id in random.sample(range(999), 200)] + ODD_ROWS
+    ids = random.sample(range(999), 200)
+    rows = [(doc_id, " ".join(prose(random, random.randrange(80)))) for doc_id in ids] + ODD_ROWS
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     TokenStore.write(documents(session, rows), str(tmp_path / "a store"), encoder, end_id=2, file_tokens=1_500)
