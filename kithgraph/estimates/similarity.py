@@ -100,7 +100,8 @@ def similar_friend_lists(
     lists = materialize(lists.where(F.col("size") >= min_friends))
     distinct = materialize(lists.groupBy("content", "size").agg(F.min("user_id").alias("original")))
 
-    blocks = network.hubs.join(network.friend_lists.blocks, distinct.selectExpr("original AS user_id", "size"), "user_id")
+    originals = distinct.selectExpr("original AS user_id", "size")
+    blocks = network.hubs.join(network.friend_lists.blocks, originals, "user_id")
     counted = network.friend_lists.with_block_count(blocks, "user_id", "blocks", network.hubs)
     signed = materialize(_signatures(counted, *_signature_shape(threshold, min_friends, miss_rate)))
     met = join_both_skewed(*(signed.toDF(f"user_{end}", f"size_{end}", "signature") for end in "ab"), "signature")
@@ -109,7 +110,8 @@ def similar_friend_lists(
     verified = count_shared(pair_friend_lists(candidates, network.friend_lists, HotKeys.find_among(candidates, *PAIR)))
     scored = verified.selectExpr(*PAIR, "shared_count", "shared_count / (sizes - shared_count) AS similarity")
 
-    matches = scored.where(F.col("similarity") >= threshold).union(distinct.select("original", "original", "size", F.lit(1.0)))
+    identical = distinct.select("original", "original", "size", F.lit(1.0))
+    matches = scored.where(F.col("similarity") >= threshold).union(identical)
     holders = materialize(balanced_join(lists, distinct.drop("size"), "content").select("original", "user_id"))
     for end in "ab":
         matches = join_both_skewed(materialize(matches), holders.toDF(f"user_{end}", f"holder_{end}"), f"user_{end}")

@@ -48,7 +48,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         return lines
     placed, split = lines.select("line_id.*", "file_name", "line"), ["file_path", "file_block_start"]
     sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
-    shifts = materialize(sizes.select(*split, (F.sum("size").over(Window.orderBy(split)) - F.col("last")).alias("shift")))
+    shift = F.sum("size").over(Window.orderBy(split)) - F.col("last")
+    shifts = materialize(sizes.select(*split, shift.alias("shift")))
     return placed.join(shifts, split).selectExpr("sequence + shift AS line_id", "file_name", "line")
 
 

@@ -106,7 +106,8 @@ class AddSessionStream(_AddStream):
         # Only sittings that reach into a day near a new add can change. They are rebuilt from their own days.
         near = _each_day(shifted("event_time", -self.gap), shifted("event_time", self.gap))
         stored = self.sessions.read(version, only=batch.select("user_id"))
-        by_day = materialize(stored.select(*self.sessions.keys, "last_at", _each_day(F.col("first_at"), F.col("last_at"))))
+        lasted = _each_day(F.col("first_at"), F.col("last_at"))
+        by_day = materialize(stored.select(*self.sessions.keys, "last_at", lasted))
         touched = by_day.join(batch.select("user_id", near).distinct(), ["user_id", "day"], "semi")
         reopened = materialize(touched.select(self.sessions.keys).distinct())
 
@@ -143,7 +144,8 @@ class ReturnedAddStream(_AddStream):
         nearby = self.adds.read(version + 1, only=days.select("day", fan_out(LINK, PAIR, PAIR[::-1])))
         matched = returned_adds(materialize(nearby), self.within).select("*", *ordered_pair(*LINK))
         reach = asked.withColumnRenamed("event_time", "until")
-        reopened = balanced_join(materialize(matched), reach, [*PAIR, "day"]).where("event_time BETWEEN since AND until")
+        placed = balanced_join(materialize(matched), reach, [*PAIR, "day"])
+        reopened = placed.where("event_time BETWEEN since AND until")
         self.matches.commit(version, reopened)
 
     def result(self) -> DataFrame:

@@ -61,7 +61,8 @@ def test_similar_lists_that_hold_only_popular_ids(spark):
         largest.append(max(counts))
 
         masks = enumerate(sum(1 << -friend for friend in held) for held in lists)
-        similar = [(a, b) for (a, x), (b, y) in combinations(masks, 2) if 5 * (x & y).bit_count() >= 3 * (x | y).bit_count()]
+        pairs = combinations(masks, 2)
+        similar = [(a, b) for (a, x), (b, y) in pairs if 5 * (x & y).bit_count() >= 3 * (x | y).bit_count()]
         assert sorted(found) == similar
     assert largest[1] < 2.5 * largest[0]
 
