@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.arrays import covered, offsets_of, owners, ragged, ranges, row_sums, run_offsets
+from kithgraph.functions.arrays import covered, mix, offsets_of, owners, ragged, ranges, row_sums, run_offsets
 from kithgraph.llm.chunks import CHUNK_SCHEMA, Chunks, LookUp, as_chunk
 from kithgraph.llm.frames import identified, text_udf, with_edits
 from kithgraph.llm.texts import Texts, WindowHasher, Words
@@ -62,6 +62,10 @@ class _Candidates:
         runs = run_offsets(anchors)
         return anchors[runs[:-1]].astype(np.int64), np.diff(runs)
 
+    def names(self, anchors: np.ndarray, length: int) -> np.ndarray:
+        """Anchors are chosen for their small hashes, so these are mixed again to spread evenly over the buckets."""
+        return mix(self.hash(anchors, length))
+
     def passage_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words.offsets, places, "right") - 1
 
@@ -81,14 +85,14 @@ class _Candidates:
 
 def _anchor_hashes(passages: pa.Table, window: int, length: int) -> np.ndarray:
     candidates = _Candidates(passages, window)
-    return candidates.hash(candidates.anchors()[0], length)
+    return candidates.names(candidates.anchors()[0], length)
 
 
 def _survivors(passages: pa.Table, count_of: LookUp, window: int, length: int) -> pa.Table:
     """The passages that hold the candidates whose ``length`` words from the anchor on recur."""
     candidates = _Candidates(passages, window)
     words, (anchors, sharers) = candidates.words, candidates.anchors()
-    firsts = candidates.firsts[np.repeat(count_of(candidates.hash(anchors, length)) > 1, sharers)]
+    firsts = candidates.firsts[np.repeat(count_of(candidates.names(anchors, length)) > 1, sharers)]
     located, starts, lengths = candidates.spans(firsts)
     survives = np.zeros(len(words), bool)
     survives[firsts] = True
