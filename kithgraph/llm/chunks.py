@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kithgraph.functions.arrays import columns, look_up, owners, packed, run_offsets, unpacked
+from kithgraph.functions.arrays import look_up, owners, packed, run_offsets, unpacked
 from kithgraph.llm.texts import batches
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.settings import Setting
@@ -40,8 +41,11 @@ def as_chunk(rows: pa.Table) -> pa.Table:
     return pa.table({"payload": [sink.getvalue().to_pybytes()], "size": [rows.nbytes]})[: len(rows)]
 
 
-def _opened(payload: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(payload.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+def _opened(chunk: int, payload: pa.Scalar) -> pa.Table:
+    rows = pa.ipc.open_stream(payload.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    if "home" in rows.column_names:
+        return rows
+    return rows.append_column("home", pa.repeat(chunk, len(rows))).append_column("row", pa.array(np.arange(len(rows))))
 
 
 def _messages(chunks, buckets, keys: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
@@ -72,7 +76,10 @@ def _combined(keys: np.ndarray, values: np.ndarray, fold: np.ufunc) -> np.ndarra
 
 
 class Chunks:
-    """Rows with a ``text``, stored as numbered chunks in the shared folder, so that every retry reads the same ones."""
+    """Rows with a ``text``, stored as numbered chunks in the shared folder, so that every retry reads the same ones.
+
+    A row is read with its address: its ``home`` chunk and its ``row`` there. Rows derived from it may carry that on.
+    """
 
     def __init__(self, chunks: DataFrame):
         self._stored = Snapshot(chunks.withColumn("chunk", F.monotonically_increasing_id()), size=F.sum("size"))
@@ -95,6 +102,16 @@ class Chunks:
     def discard(self) -> None:
         self._stored.discard()
 
+    def with_messages(
+        self, messages: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """What ``use(rows, messages)`` makes of each chunk and of the messages whose ``chunk`` is its number."""
+
+        def use_chunk(chunk: pa.Table, received: pa.Table) -> pa.Table:
+            return use(_opened(chunk["chunk"][0].as_py(), chunk["payload"][0]), received)
+
+        return self._stored.rows.groupBy("chunk").cogroup(messages.groupBy("chunk")).applyInArrow(use_chunk, schema)
+
     def with_counts(
         self,
         hashes_of: Callable[[pa.Table], np.ndarray],
@@ -181,12 +198,8 @@ class Chunks:
     ) -> DataFrame:
         def ask_all(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in source:
-                for chunk, payload in zip(*columns(batch, "chunk"), batch["payload"]):
-                    yield from ask(chunk, _opened(payload)).to_batches()
-
-        def finish_chunk(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-            return finish(_opened(chunk["payload"][0]), answers)
+                for chunk, payload in zip(batch["chunk"].to_pylist(), batch["payload"]):
+                    yield from ask(chunk, _opened(chunk, payload)).to_batches()
 
-        chunks = self._stored.rows.select("chunk", "payload")
-        answers = chunks.mapInArrow(ask_all, _MESSAGE_SCHEMA).groupBy("bucket").applyInArrow(answer, _MESSAGE_SCHEMA)
-        return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(finish_chunk, schema)
+        questions = self._stored.rows.mapInArrow(ask_all, _MESSAGE_SCHEMA)
+        return self.with_messages(questions.groupBy("bucket").applyInArrow(answer, _MESSAGE_SCHEMA), finish, schema)

@@ -15,18 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from kithgraph.functions.arrays import covered, mix, offsets_of, owners, ragged, ranges, row_sums, run_offsets
+from kithgraph.functions.arrays import columns, covered, mix, offsets_of, ragged, ranges, row_sums, run_offsets
 from kithgraph.llm.chunks import CHUNK_SCHEMA, Chunks, LookUp, as_chunk
-from kithgraph.llm.frames import identified, text_udf, with_edits
 from kithgraph.llm.texts import Texts, WindowHasher, Words
 from kithgraph.plans.scratch import distil
 
 # Shorter runs of words recur by chance so often that counting them would rule out little.
 _SEED_WORDS = 8
-_SPANS = "array<struct<first_word: bigint, n_words: bigint>>"
+_RESULT_SCHEMA = (
+    "kept_text string, n_words bigint, n_removed bigint,"
+    " removed_spans array<struct<first_word: bigint, n_words: bigint>>"
+)
 
 
 def level_lengths(window: int) -> list[int]:
@@ -46,7 +50,8 @@ class _Candidates:
             self.firsts = np.flatnonzero(ragged(passages["is_candidate"])[0].to_numpy(zero_copy_only=False))
             self.words_before = passages["first_word"].to_numpy()
         else:
-            self.firsts = np.flatnonzero(self.words.remaining() >= window)
+            counts = np.maximum(np.diff(self.words.offsets) - window + 1, 0) * passages["doc_id"].is_valid().to_numpy()
+            self.firsts = ranges(self.words.offsets[:-1], counts)
             self.words_before = np.zeros(len(passages), np.int64)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +84,7 @@ class _Candidates:
         lengths = np.maximum.reduceat(firsts, opens) + self.window - starts
         passage = self.passage_of(starts)
         first_word = self.words_before[passage] + starts - self.words.offsets[passage]
-        located = self.passages.select(["doc_id", "digest"]).take(passage)
+        located = self.passages.select(["doc_id", "home", "row"]).take(passage)
         return located.append_column("first_word", pa.array(first_word)), starts, lengths
 
 
@@ -113,35 +118,41 @@ def _later_copies(passages: pa.Table, earliest: np.ndarray, window: int) -> pa.T
     return located.append_column("n_words", pa.array(lengths))
 
 
-def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    passages, lengths = Chunks.pack(identified(documents)), level_lengths(window)
+def _repeated_spans(corpus: Chunks, window: int) -> DataFrame:
+    """``(chunk, row, first_word, n_words)`` of the stretches to remove."""
+    passages, lengths = corpus, level_lengths(window)
     anchors_per_word = 2 / (window - lengths[-1] + 2)
     for length in lengths:
         if not passages:
             break
         hashes_of, narrow = (partial(step, window=window, length=length) for step in (_anchor_hashes, _survivors))
         wider, passages = passages, Chunks(passages.with_counts(hashes_of, narrow, CHUNK_SCHEMA, anchors_per_word))
-        wider.discard()
+        if wider is not corpus:
+            wider.discard()
     spans = passages.with_minima(
         partial(_whole_windows, window=window),
         partial(_later_copies, window=window),
-        "doc_id bigint, digest bigint, first_word bigint, n_words bigint",
+        "doc_id bigint, home bigint, row bigint, first_word bigint, n_words bigint",
     )
-    in_order = F.sort_array(F.collect_set(F.struct("first_word", "n_words")))
-    return spans.groupBy("doc_id", "digest").agg(in_order.alias("edit"))
+    return spans.drop("doc_id").withColumnRenamed("home", "chunk")
 
 
-def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
     """Cut out each span together with the white space that follows it."""
-    words, (spans, span_offsets) = Words.of(text), ragged(spans)
-    texts, document, lengths = words.texts, owners(span_offsets), spans.field("n_words").to_numpy()
-    firsts = words.offsets[document] + spans.field("first_word").to_numpy()
+    words, spans = Words.of(rows["text"]), spans.sort_by([("row", "ascending"), ("first_word", "ascending")])
+    texts, (document, first_word, lengths) = words.texts, columns(spans, "row", "first_word", "n_words")
+    firsts, span_offsets = words.offsets[document] + first_word, np.searchsorted(document, np.arange(len(rows) + 1))
     word_starts = np.append(words.starts, len(texts.data))
     starts, stops = word_starts[firsts], np.minimum(word_starts[firsts + lengths], texts.offsets[document + 1])
     kept_bytes = texts.data[~covered(starts, stops, len(texts.data))]
-    kept = Texts(kept_bytes, texts.offsets - offsets_of(stops - starts)[span_offsets])
-    results = [kept.to_arrow(pa.string()), np.diff(words.offsets), row_sums(lengths, span_offsets)]
-    return pa.StructArray.from_arrays(results, ["kept_text", "n_words", "n_removed"])
+    listed = pa.StructArray.from_arrays([first_word, lengths], ["first_word", "n_words"])
+    results = {
+        "kept_text": Texts(kept_bytes, texts.offsets - offsets_of(stops - starts)[span_offsets]).to_arrow(pa.string()),
+        "n_words": np.diff(words.offsets),
+        "n_removed": row_sums(lengths, span_offsets),
+        "removed_spans": pa.ListArray.from_arrays(span_offsets, listed),
+    }
+    return pa.table({"others": rows["others"], "text": rows["text"], **results})
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -157,11 +168,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
-    cut = text_udf(_cut, "kept_text string, n_words bigint, n_removed bigint")
-
-    def results(spans: Column) -> dict[str, Column]:
-        edited = cut(F.col("text").cast("string"), spans)
-        fields = {name: edited[name] for name in ("kept_text", "n_words", "n_removed")}
-        return {**fields, "removed_spans": F.coalesce(spans, F.array().cast(_SPANS))}
-
-    return with_edits(documents, distil(documents.sparkSession, lambda: _repeated_spans(documents, window)), results)
+    others = F.struct(*(F.col(f"`{name}`") for name in documents.drop("text").columns)).alias("others")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
+    corpus = Chunks.pack(rows)
+    spans = distil(documents.sparkSession, lambda: _repeated_spans(corpus, window))
+    schema = StructType([*rows.select("others", "text").schema, *StructType.fromDDL(_RESULT_SCHEMA)])
+    # The cast is for timestamps among the other columns, which arrive in the session's time zone and leave in UTC.
+    expected = to_arrow_schema(schema)
+    cleaned = corpus.with_messages(spans, lambda chunk, found: _cut(chunk, found).cast(expected), schema)
+    unchanged = documents.drop(*cleaned.columns[1:]).columns
+    return cleaned.select(*(F.col("others")[name].alias(name) for name in unchanged), *cleaned.columns[1:])

@@ -85,10 +85,6 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def remaining(self) -> np.ndarray:
-        """For each word, how many words its text has from that one on."""
-        return np.repeat(self.offsets[1:], np.diff(self.offsets)) - np.arange(len(self))
-
     def spelled(self, first: int, stop: int) -> list[bytes]:
         return [self.texts.data[a:b].tobytes() for a, b in zip(self.starts[first:stop], self.stops[first:stop])]
 

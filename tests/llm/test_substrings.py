@@ -49,8 +49,10 @@ def test_it_equals_brute_force(request, limits, window):
 
 def test_kept_text_keeps_its_spacing_and_spans_name_what_went(spark):
     rows = [(1, "a b c"), (2, " x\ty  a\nb c  z\n")]
-    later = remove_repeated_passages(documents(spark, rows), 3).where("doc_id = 2").first()
-    assert (later.kept_text, later.removed_spans) == (" x\ty  z\n", [(2, 3)])
+    table = documents(spark, rows).selectExpr("*", "array(1) AS others", "now() AS home", "NULL AS row")
+    later = remove_repeated_passages(table, 3).where("doc_id = 2").first()
+    assert (later.text, later.kept_text, later.removed_spans) == (rows[1][1], " x\ty  z\n", [(2, 3)])
+    assert (later.others, later.row) == ([1], None)
 
 
 def test_lengths_double():
