@@ -6,6 +6,8 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from kithgraph.llm.quality import keep_good_documents
 from kithgraph.llm.queries import BYTE_TOKENIZER, quality_model, table
 from kithgraph.llm.tokenizing import Encoder, tokenizer_file
 from kithgraph.plans.scratch import distil
+from kithgraph.session import build_session
+from kithgraph.sources.files import publish, require_new
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return distil(spark, lambda: stage(spark, after(stage_count - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments, session = parser.parse_args(), build_session("corpus pipeline")
+    require_new(session, arguments.output)
+    publish(run(session, arguments.corpus), arguments.output)
