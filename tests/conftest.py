@@ -12,11 +12,12 @@ from tests import datasets
 @pytest.fixture(scope="session")
 def spark():
     conf = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        # Thousands of tiny tasks gain nothing from large memory pages, and their generated code needs room.
+        # Thousands of tiny tasks gain nothing from large memory pages or an optimising compiler, and their
+        # generated code needs room.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("kithgraph tests", "local[*]", conf)

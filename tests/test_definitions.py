@@ -8,25 +8,6 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = catalog()
 DEFINED = [name for name, query in QUERIES.items() if has_sql_definition(query.package, name)]
-REPORT_JOBS = [name for name in DEFINED if QUERIES[name].package == "jobs"]
-# Together these reach every piece of code that only runs on skewed data.
-WITH_PATHS_FOR_SKEW = [
-    "mutual_friend_details",
-    "mutual_friend_details_legacy",
-    "requested_pair_distance",
-    "duplicate_accounts",
-    "friend_suggestions",
-    "mutual_friend_cohesion",
-    "address_history",
-    "shared_friends_at_add",
-    "stream_returned_adds",
-    "friend_circles",
-    "trust_scores",
-]
-
-
-def cases(names, always):
-    return [name if name in always else pytest.param(name, marks=pytest.mark.exhaustive) for name in names]
 
 
 def comparison_on(session, folder):
@@ -42,17 +23,17 @@ def test_on_odd_rows(name, spark, odd_dir, side_by_side):
     side_by_side(comparison_on(spark, odd_dir))
 
 
-@pytest.mark.parametrize("name", cases(DEFINED, always=REPORT_JOBS))
+@pytest.mark.parametrize("name", DEFINED)
 def test_on_generated_tables(name, spark, data_dir, side_by_side):
     side_by_side(comparison_on(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("name", cases(DEFINED, always=WITH_PATHS_FOR_SKEW))
+@pytest.mark.parametrize("name", DEFINED)
 def test_with_hot_keys_split_and_lists_in_blocks(name, strained, odd_dir, side_by_side):
     side_by_side(comparison_on(strained, odd_dir))
 
 
-@pytest.mark.parametrize("name", cases(QUERIES, always=REPORT_JOBS))
+@pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(name, spark, empty_dir, side_by_side):
     fixed_sizes = {"approx_separation_curve": 6, "approx_triangle_count": 1}
 
