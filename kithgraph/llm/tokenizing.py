@@ -1,7 +1,7 @@
 """Encoding texts with a file of the ``tokenizers`` library, several times faster than text by text.
 
-Most tokenizers never let a token reach from a word into the white space after it. A text can then be cut after each
-word, and since the same words come again and again, the library has to encode only those it has not seen lately.
+Most tokenizers never let a token reach from a word into the white space or punctuation after it. A text can then be
+cut after each word, and since the same words come again and again, the library has to encode only the new ones.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kithgraph.functions.arrays import GOLDEN, mix, offsets_of, ranges, slices
@@ -22,6 +23,8 @@ _CACHE_IDS = 2**23
 # A piece is cached under its own bytes and its length, which together fill two 64-bit numbers.
 _LONGEST_CACHED_PIECE = 15
 _BYTES_PER_CALL = 2**15
+# How a byte-level vocabulary spells a space.
+_SPACE_BYTE = "Ġ"
 # Text on which a tokenizer that looks across white space gives itself away.
 _TRIAL = "It's one of the  two,\n\nand in the 3.14\t(x) été 中文\xa0 . \r\n end.\n "
 
@@ -32,11 +35,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places where ASCII white space follows a character that is certainly no white space."""
-    ends = np.flatnonzero(is_blank(data[1:]) & (data[:-1] > 32)) + 1
+    """Where ASCII white space follows what is certainly none, and where a comma or stop follows an ASCII letter."""
+    blanks = np.flatnonzero(is_blank(data[1:]) & (data[:-1] > 32)) + 1
     # All other white space is two bytes that begin with C2, or three that begin with E1 to E3.
-    two_back, three_back = data.take(ends - 2, mode="clip"), data.take(ends - 3, mode="clip")
-    return ends[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
+    two_back, three_back = data.take(blanks - 2, mode="clip"), data.take(blanks - 3, mode="clip")
+    blanks = blanks[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    lowered = data[marks - 1] | 32
+    return np.concatenate([blanks, marks[(lowered >= ord("a")) & (lowered <= ord("z"))]])
+
+
+class _Library:
+    """The library's tokenizer, called on many pieces at a time."""
+
+    def __init__(self, definition: str):
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        vocabulary = self._tokenizer.get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._bounds_a_word = np.zeros(self.vocabulary_size, bool)
+        for token, token_id in vocabulary.items():
+            self._bounds_a_word[token_id] = token.endswith(self._suffix) if self._suffix else token[:1] == _SPACE_BYTE
+
+    def encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of every piece on its own, and where each piece's ids begin and how many they are."""
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), r"^ \pL+$").to_numpy(zero_copy_only=False)
+        ids, counts, order = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.argsort(is_word, kind="stable")
+        for is_chosen, encode in ((~is_word, self.encode_apart), (is_word, self._encode_words)):
+            chosen = pieces.filter(is_chosen)
+            for part in slices(byte_lengths(chosen), _BYTES_PER_CALL):
+                part_ids, part_counts = encode([piece.decode(errors="replace") for piece in chosen[part].to_pylist()])
+                ids.append(part_ids)
+                counts.append(part_counts)
+        counts, place = np.concatenate(counts), np.argsort(order)
+        return np.concatenate(ids), offsets_of(counts)[place], counts[place]
+
+    def encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        ids, piece_numbers = np.array(encoding.ids, np.int64), np.array(encoding.word_ids, np.int64)
+        return ids, np.bincount(piece_numbers, minlength=len(pieces))
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As one text, which is twice as fast, provided that its tokens show exactly one boundary for each word."""
+        ids = np.array(self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, np.int64)
+        bounds = np.flatnonzero(self._bounds_a_word[ids])
+        counts = np.diff(bounds + 1, prepend=0) if self._suffix else np.diff(bounds, append=len(ids))
+        return (ids, counts) if (len(counts), counts.sum()) == (len(words), len(ids)) else self.encode_apart(words)
 
 
 class _PieceCache:
@@ -62,17 +110,16 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer = self._cache = None
+        self._library, self._cache = _Library(self._definition), None
         self.version = f"{Path(path).stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
-        self.vocabulary_size = max(self._loaded().get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.vocabulary_size <= 2**16 else "<u4")
+        self.dtype = np.dtype("<u2" if self._library.vocabulary_size <= 2**16 else "<u4")
         trial = Texts.of(pa.array([_TRIAL]))
-        cut = Texts(trial.data, np.union1d(trial.offsets, _word_ends(trial.data)))
-        (whole, _), (by_words, _) = (self._encode_each(text.to_arrow(pa.binary())) for text in (trial, cut))
+        cut = Texts(trial.data, np.union1d(trial.offsets, _word_ends(trial.data))).to_arrow(pa.string())
+        (whole, _), (by_words, _) = map(self._library.encode_apart, ([_TRIAL], cut.to_pylist()))
         self.cuts_at_words = np.array_equal(whole, by_words)
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_tokenizer": None, "_cache": None}
+        return {**vars(self), "_library": None, "_cache": None}
 
     def require_id(self, token_id: int) -> None:
         if not 0 <= token_id <= np.iinfo(self.dtype).max:
@@ -92,24 +139,8 @@ class Encoder:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        return self._tokenizer
-
-    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The library's ids for every piece on its own, and how many each has."""
-        ids, counts = [np.empty(0, self.dtype)], np.zeros(len(pieces), np.int64)
-        for part in slices(byte_lengths(pieces), _BYTES_PER_CALL):
-            spelled = [piece.decode(errors="replace") for piece in pieces[part].to_pylist()]
-            encoding = self._loaded().encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.dtype))
-            counts[part] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(spelled))
-        return np.concatenate(ids), counts
-
     def _encode_cached(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+        self._library = self._library or _Library(self._definition)
         if self._cache is None or self._cache.used > _CACHE_IDS:
             self._cache = _PieceCache(self.dtype)
         cache, starts, lengths = self._cache, pieces.offsets[:-1], np.diff(pieces.offsets)
@@ -120,9 +151,8 @@ class Encoder:
 
         missed = np.flatnonzero((entries["head"] != head) | (entries["tail"] != tail))
         unseen = pieces.to_arrow(pa.binary()).take(missed).dictionary_encode()
-        ids, counts = self._encode_each(unseen.dictionary)
-        which, firsts = unseen.indices.to_numpy(), cache.append(ids) + offsets_of(counts)
-        fields = [head[missed], tail[missed], firsts[which], counts[which]]
+        (ids, firsts, counts), which = self._library.encode_each(unseen.dictionary), unseen.indices.to_numpy()
+        fields = [head[missed], tail[missed], cache.append(ids) + firsts[which], counts[which]]
         entries[missed] = np.rec.fromarrays(fields, dtype=entries.dtype)
         short = missed[lengths[missed] <= _LONGEST_CACHED_PIECE]
         cache.entries[slots[short]] = entries[short]

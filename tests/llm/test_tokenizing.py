@@ -11,7 +11,7 @@ from kithgraph.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from kithgraph.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import library_ids
 
-PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0   \u3000\u0301Σ1.é", " ", "'s", "the", "x" * 14, "<|endoftext|>"]
+PARTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0   \u3000\u0301Σ1.é", " ", "'s", "the", ",", " İ", "x" * 14, "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), max_size=5)
 
 load = cache(Encoder)
