@@ -55,6 +55,8 @@ GRAPH_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Each step of a job ends in a written table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python exists several times over, outside the heap, and idle workers keep the memory it took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _tuned: WeakSet[SparkSession] = WeakSet()
