@@ -22,7 +22,7 @@ from kithgraph.llm.texts import batches
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.settings import Setting
 
-# Size of a chunk. A task needs about thirty times as much memory for it.
+# Size of a chunk, unless Spark's Arrow batches are smaller. A task needs about twenty times as much memory for it.
 CHUNK_BYTES = Setting("spark.kithgraph.llm.chunkBytes", 4 * 2**20)
 
 CHUNK_SCHEMA = "payload binary, size bigint"
@@ -91,7 +91,8 @@ class Chunks:
 
         def pack_partition(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in source:
-                for part in batches(batch["text"], limit):
+                # Spark ends a batch just after its own limit, and that little extra is not worth another chunk.
+                for part in batches(batch["text"], limit + limit // 8):
                     yield from as_chunk(pa.table(batch[part])).to_batches()
 
         return cls(rows.mapInArrow(pack_partition, CHUNK_SCHEMA))

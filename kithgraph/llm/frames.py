@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm.texts import batches
+from kithgraph.settings import tune
 
 Value = TypeVar("Value")
 
@@ -35,6 +36,7 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     def in_batches(*arguments: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(*(column[part] for column in arguments)) for part in batches(arguments[0])])
 
+    tune(SparkSession.active())
     return F.arrow_udf(in_batches, result_type)
 
 
@@ -43,22 +45,6 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return spare_name(rows, f"{wish}_") if wish in map(str.lower, rows.columns) else wish
 
 
-def identified(documents: DataFrame) -> DataFrame:
-    """``(doc_id, digest, text)`` of the rows with an id. The digest tells apart different texts under one id."""
-    text = F.col("text").cast("string")
-    keyed = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("digest"), text)
-    return keyed.where(F.col("doc_id").isNotNull())
-
-
-def with_edits(documents: DataFrame, edits: DataFrame, results: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Add ``results(edit)`` to ``documents``, given the ``(doc_id, digest, edit)`` of some :func:`identified` rows."""
-    held = spare_name(documents, "edit")
-    found = F.col(held)
-    same_row = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64(F.col("text").cast("string")) == found["digest"])
-    joined = documents.join(edits.select(F.struct("doc_id", "digest", "edit").alias(held)), same_row, "left")
-    return joined.withColumns(results(found["edit"])).drop(held)
-
-
 def bounded_sample(rows: DataFrame, row_count: int, size: int, key: str) -> DataFrame:
     """At most ``size`` of ``row_count`` rows, chosen and ordered by the hash of their unique ``key``.
 

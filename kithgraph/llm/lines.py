@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import columns, offsets_of, owners, ragged, row_sums, run_offsets
-from kithgraph.llm.frames import PerWorker, identified, text_udf, with_edits
+from kithgraph.llm.frames import PerWorker, spare_name, text_udf
 from kithgraph.llm.perfect_hash import NO_SLOT, PerfectHash
 from kithgraph.llm.shared_files import is_reachable, locate
 from kithgraph.llm.texts import batches
@@ -140,7 +140,13 @@ def _drop_listed(text: pa.Array, line_numbers: pa.Array) -> pa.Array:
     return lines.without(lines.offsets[owners(offsets)] + numbers.to_numpy())
 
 
+def _text() -> Column:
+    return F.col("text").cast("string")
+
+
 def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
+    """One row per long line. The ``digest`` tells apart different texts under one id."""
+
     def hash_partition(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for part in batches(batch["text"]):
@@ -150,12 +156,15 @@ def _hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                 keys = {name: batch[name][part].take(document) for name in ("doc_id", "digest")}
                 yield pa.record_batch({**keys, "line": long - lines.offsets[document], "high": high, "low": low})
 
-    return identified(documents).mapInArrow(hash_partition, _HASHED_SCHEMA)
+    keyed = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(_text()).alias("digest"), _text())
+    return keyed.where("doc_id IS NOT NULL").mapInArrow(hash_partition, _HASHED_SCHEMA)
 
 
-def _results(edit: Callable[..., pa.Array], argument: Column) -> dict[str, Column]:
-    edited = text_udf(edit, _RESULT_SCHEMA)(F.col("text").cast("string"), argument)
-    return {name: edited[name] for name in ("kept_text", "n_lines", "n_dropped")}
+def _edited(documents: DataFrame, edit: Callable[..., pa.Array], argument: Column) -> DataFrame:
+    """Add the results of ``edit(text, argument)``. The generator keeps a later filter from running it again."""
+    held, results = spare_name(documents, "results"), text_udf(edit, _RESULT_SCHEMA)(_text(), argument)
+    fields = {name: F.col(held)[name] for name in ("kept_text", "n_lines", "n_dropped")}
+    return documents.withColumn(held, F.explode(F.array(results))).withColumns(fields).drop(held)
 
 
 @dataclass(frozen=True)
@@ -194,7 +203,11 @@ class LineIndex:
         spark = documents.sparkSession
         if (self.shards.metrics["size"] or 0) > BROADCAST_BYTES.get(spark) or not is_reachable(self.shards.path):
             surplus = distil(spark, lambda: self._probe_at_shards(documents, min_documents))
-            return with_edits(documents, surplus, partial(_results, _drop_listed))
+            held = spare_name(documents, "surplus")
+            found = F.col(held)
+            same_row = (F.col("doc_id") == found["doc_id"]) & (F.xxhash64(_text()) == found["digest"])
+            listed = documents.join(surplus.select(F.struct("*").alias(held)), same_row, "left")
+            return _edited(listed, _drop_listed, found["lines"]).drop(held)
         probe = partial(
             _probe_in_place,
             index=PerWorker(spark, _WholeIndex(self.shards.path)),
@@ -202,7 +215,7 @@ class LineIndex:
             min_chars=self.min_chars,
             min_documents=min_documents,
         )
-        return documents.withColumns(_results(probe, F.col("doc_id").cast("bigint")))
+        return _edited(documents, probe, F.col("doc_id").cast("bigint"))
 
     def _probe_at_shards(self, documents: DataFrame, min_documents: int) -> DataFrame:
         """A shard with a very common line is copied, and its probes are dealt out to the copies."""
@@ -221,7 +234,7 @@ class LineIndex:
         )
         meetings = shards.groupBy("shard", "copy").cogroup(probes.groupBy("shard", "copy"))
         surplus = meetings.applyInArrow(probe, "doc_id bigint, digest bigint, line bigint")
-        return surplus.groupBy("doc_id", "digest").agg(F.collect_set("line").alias("edit"))
+        return surplus.groupBy("doc_id", "digest").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_common_lines(documents: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:

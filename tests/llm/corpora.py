@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from kithgraph.llm.tokenizing import tokenizer_file
 
 # Columns of a caller's table that share a name with a helper column or a result of some operator.
-CLASHING = ("edit", "digest", "chunk", "size", "label", "leaks", "surplus", "length", "kept_text", "score", "a.b")
+CLASHING = ("results", "digest", "chunk", "size", "label", "leaks", "surplus", "length", "kept_text", "score", "a.b")
 LONG_TEXT = " ".join(f"w{number * number % 1_000_003}" for number in range(200_000))
 ODD_ROWS = [
     (9001, None),

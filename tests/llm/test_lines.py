@@ -44,11 +44,12 @@ def corpus():
 def test_it_equals_brute_force(session):
     result = remove_common_lines(documents(session, corpus()))
     assert bag(result, *RESULT) == brute_force(corpus())
-    assert result.where("edit != 'mine' OR digest != 'mine'").isEmpty()
+    assert result.where("surplus != 'mine' OR results != 'mine' OR digest != 'mine'").isEmpty()
 
 
 def test_documents_probe_a_small_index_without_a_shuffle(spark):
-    plan = remove_common_lines(documents(spark, corpus()))._jdf.queryExecution().executedPlan().toString()
+    changed = remove_common_lines(documents(spark, corpus())).where("n_dropped > 0")
+    plan = changed._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
 

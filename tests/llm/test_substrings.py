@@ -44,7 +44,7 @@ def test_it_equals_brute_force(request, limits, window):
     result = remove_repeated_passages(documents(request.getfixturevalue(limits), rows), window).collect()
     found = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.kept_text))) for row in result)
     assert found == brute_force(rows, window)
-    assert {(row.edit, row.digest, row["a.b"]) for row in result} == {("mine",) * 3}
+    assert {(row.chunk, row.size, row["a.b"]) for row in result} == {("mine",) * 3}
 
 
 def test_kept_text_keeps_its_spacing_and_spans_name_what_went(spark):
