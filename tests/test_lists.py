@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kithgraph import Network
+from kithgraph import Dataset, Network
 from kithgraph.analytics.suggestions import friend_suggestions
-from kithgraph.operators import queries
+from kithgraph.operators.lists import pair_friend_lists
 from kithgraph.operators.mutual import count_mutual_friends, mutual_friends, two_way_lists
 from kithgraph.operators.network import both_directions
 from kithgraph.settings import BLOCK_IDS
@@ -54,9 +54,9 @@ def test_mutual_friends_of_any_edges(strained, edges):
 
 def test_pair_friend_lists_hold_every_id_that_can_be_shared(strained, odd_dir):
     graph = Graph.of_dataset(odd_dir)
-    shared = defaultdict(list)
-    for row in queries.pair_friend_lists(strained, odd_dir).collect():
-        ours, theirs = ({int(token) for token in text.split(",") if token} for text in (row.friends_a, row.friends_b))
+    shared, network = defaultdict(list), Dataset(strained, odd_dir).network
+    for row in pair_friend_lists(network.pairs, network.friend_lists).collect():
+        ours, theirs = set(row.friends_a), set(row.friends_b)
         if row.whole:
             assert (ours, theirs) == (graph.friends[row.user_a], graph.friends[row.user_b])
         assert ours <= graph.friends[row.user_a] and theirs <= graph.friends[row.user_b]
