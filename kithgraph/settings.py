@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from weakref import WeakSet
+from threading import Lock
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import SparkSession
 
@@ -53,13 +54,15 @@ GRAPH_TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Splits partitions that are overfull although no single key in them is hot enough to be salted.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Each step of a job ends in a written table, after which its shuffle files only take up disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch for Python exists several times over, outside the heap, and idle workers keep the memory it took.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _tuned: WeakSet[SparkSession] = WeakSet()
+_writers: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
+_writers_lock = Lock()
 
 
 @contextmanager
@@ -89,3 +92,26 @@ def tune(spark: SparkSession) -> None:
         for key, value in unless_set(spark, GRAPH_TUNING).items():
             spark.conf.set(key, value)
         _tuned.add(spark)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files as soon as it ends, unless the session says otherwise.
+
+    This is not set for good, because the caller's RDDs and iterators outlive their queries. Concurrent writes share
+    it: the first switches it on and the last off.
+    """
+    with _writers_lock:
+        is_ours = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _writers[spark] = _writers.get(spark, 0) + 1
+            spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if is_ours and _writers[spark] > 1:
+                _writers[spark] -= 1
+            elif is_ours:
+                del _writers[spark]
+                spark.conf.unset(SHUFFLE_CLEANUP)

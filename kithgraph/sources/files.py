@@ -10,7 +10,7 @@ from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.settings import tune
+from kithgraph.settings import freeing_shuffles, tune
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -98,7 +98,8 @@ def write_new(rows: DataFrame, folder: str, file_format: str = "parquet", partit
     """Write ``rows`` to a folder that must not exist, without a completion marker."""
     tune(rows.sparkSession)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.save(folder, file_format, partitionBy=list(partition_by))
+    with freeing_shuffles(rows.sparkSession):
+        writer.save(folder, file_format, partitionBy=list(partition_by))
 
 
 @contextmanager

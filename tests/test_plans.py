@@ -1,6 +1,7 @@
 """The building blocks for skew and recovery: same rows as the plain way, but spread out."""
 
 import random
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,6 +14,7 @@ from kithgraph.plans.ranking import last_by_key, top_k, top_k_per_group
 from kithgraph.plans.scratch import CHECKPOINT_DIR, Snapshot, scratch_scope
 from kithgraph.plans.skew import SALT, HotKeys, join_both_skewed
 from kithgraph.plans.timeline import Timeline
+from kithgraph.settings import SHUFFLE_CLEANUP, freeing_shuffles
 from tests.datasets import frame
 
 
@@ -109,3 +111,12 @@ def test_mutual_friends_need_no_python_and_no_product(strained, odd_dir):
 
 def test_only_the_needed_column_of_the_lines_is_read(spark, odd_dir):
     assert "ReadSchema: struct<line:string>" in plan_of(Dataset(spark, odd_dir).edges.select("user_id", "friend_id"))
+
+
+def test_overlapping_writes_share_the_shuffle_cleanup_and_leave_it_unset(spark):
+    session = spark.newSession()
+    with ExitStack() as second:
+        with freeing_shuffles(session):
+            second.enter_context(freeing_shuffles(session))
+        assert session.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert session.conf.get(SHUFFLE_CLEANUP, None) is None
