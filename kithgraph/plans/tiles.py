@@ -18,10 +18,11 @@ def tiled(members: DataFrame, group: Sequence[str], member: str, weight: Column,
 
     A row ``probes``, is ``indexed``, or both. Each side is cut by the hash of ``member`` into blocks that weigh about
     ``limit``, and a tile is one block of each side. So every probe meets every indexed row of its group in exactly one
-    tile, a group within the limit is a single tile, and a group that lacks a side has none.
+    tile, a group within the limit is a single tile, and a group that lacks a side has none. A block can be empty.
     """
     sides = {"probe_block": F.col("probes"), "index_block": F.col("indexed")}
-    block_counts = [F.ceil(F.sum(F.when(side, weight)) / limit).alias(f"{name}s") for name, side in sides.items()]
+    share = F.least(weight, F.lit(limit))
+    block_counts = [F.ceil(F.sum(F.when(side, share)) / limit).alias(f"{name}s") for name, side in sides.items()]
     measured = members.groupBy(*group).agg(F.count("*").alias("rows"), *block_counts).dropna()
     shapes = Snapshot(measured, largest=F.max("rows"))
     hot = HotKeys.from_counts(shapes.rows, group, F.col("rows"), at_most=shapes.metrics["largest"] or 0)

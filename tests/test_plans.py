@@ -13,6 +13,7 @@ from kithgraph.operators.mutual import mutual_friends
 from kithgraph.plans.ranking import last_by_key, top_k, top_k_per_group
 from kithgraph.plans.scratch import CHECKPOINT_DIR, Snapshot, scratch_scope
 from kithgraph.plans.skew import SALT, HotKeys, join_both_skewed
+from kithgraph.plans.tiles import TILE, tiled
 from kithgraph.plans.timeline import Timeline
 from kithgraph.settings import SHUFFLE_CLEANUP, freeing_shuffles
 from tests.datasets import frame
@@ -120,3 +121,16 @@ def test_overlapping_writes_share_the_shuffle_cleanup_and_leave_it_unset(spark):
             second.enter_context(freeing_shuffles(session))
         assert session.conf.get(SHUFFLE_CLEANUP) == "true"
     assert session.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
+def test_every_probe_meets_every_indexed_row_of_its_group_in_one_bounded_tile(spark):
+    members = spark.range(600).selectExpr("id", "IF(id < 500, 0, id % 9) AS group", "id % 2 = 0 AS probes")
+    members = members.withColumn("indexed", F.expr("id % 3 > 0"))
+    tiles = tiled(members, ["group"], "id", F.lit(1), limit=50)
+
+    def meetings(rows, *keys):
+        probes, indexed = (rows.where(side).select(*keys, F.col("id").alias(side)) for side in ("probes", "indexed"))
+        return sorted(probes.join(indexed, list(keys)).select("probes", "indexed").collect())
+
+    assert meetings(tiles, "group", *TILE) == meetings(members, "group")
+    assert tiles.groupBy("group", *TILE).count().agg(F.max("count")).first()[0] < 150
