@@ -52,11 +52,14 @@ def corpus(seed):
     return rows + odd + ODD_ROWS
 
 
-@pytest.mark.parametrize(("limits", "width", "percent"), [("spark", 4, 85), ("cramped", 5, 80)])
-def test_it_equals_brute_force(request, limits, width, percent):
-    rows = [row for row in corpus(width) if limits == "spark" or len(row[1] or "") < 50_000]
-    found = group_near_duplicates(documents(request.getfixturevalue(limits), rows), width, percent / 100)
-    assert bag(found) == brute_force(rows, width, percent)
+@pytest.mark.parametrize(("is_cramped", "width", "percent"), [(False, 4, 85), (True, 5, 80)])
+def test_it_equals_brute_force(is_cramped, width, percent, spark, cramped, side_by_side):
+    def check(is_cramped, width, percent):
+        rows = corpus(width)
+        found = group_near_duplicates(documents(cramped if is_cramped else spark, rows), width, percent / 100)
+        assert bag(found) == brute_force(rows, width, percent)
+
+    side_by_side(check)
 
 
 def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):

@@ -38,13 +38,16 @@ def corpus(window):
     return [*rows, *rows[:3], *ODD_ROWS, (None, " ".join(passages[5])), (2**62, LONG_TEXT[-2_000:])]
 
 
-@pytest.mark.parametrize(("limits", "window"), [("spark", 50), ("cramped", 50), ("cramped", 9), ("spark", 1)])
-def test_it_equals_brute_force(request, limits, window):
-    rows = corpus(window)
-    result = remove_repeated_passages(documents(request.getfixturevalue(limits), rows), window).collect()
-    found = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.kept_text))) for row in result)
-    assert found == brute_force(rows, window)
-    assert {(row.chunk, row.size, row["a.b"]) for row in result} == {("mine",) * 3}
+@pytest.mark.parametrize(("is_cramped", "window"), [(False, 50), (True, 50), (True, 9), (False, 1)])
+def test_it_equals_brute_force(is_cramped, window, spark, cramped, side_by_side):
+    def check(is_cramped, window):
+        rows = corpus(window)
+        result = remove_repeated_passages(documents(cramped if is_cramped else spark, rows), window).collect()
+        found = Counter((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.kept_text))) for row in result)
+        assert found == brute_force(rows, window)
+        assert {(row.chunk, row.size, row["a.b"]) for row in result} == {("mine",) * 3}
+
+    side_by_side(check)
 
 
 def test_kept_text_keeps_its_spacing_and_spans_name_what_went(spark):
