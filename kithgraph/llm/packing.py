@@ -100,7 +100,8 @@ def _ranked(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = materialize(salted.groupBy(part).count().withColumn("before", before))
     numbered = salted.withColumn("number", F.row_number().over(Window.partitionBy(part).orderBy(identity)))
-    ranked = numbered.join(parts, part).withColumn("rank", F.expr("before + number - 1"))
+    # The pieces are already partitioned by part. The counts compress so well that Spark would broadcast far too many.
+    ranked = numbered.join(parts.hint("shuffle_hash"), part).withColumn("rank", F.expr("before + number - 1"))
     return ranked, dict(parts.groupBy("length").sum("count").collect())
 
 
