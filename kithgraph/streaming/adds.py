@@ -111,7 +111,7 @@ class AddSessionStream(_AddStream):
         touched = by_day.join(batch.select("user_id", near).distinct(), ["user_id", "day"], "semi")
         reopened = materialize(touched.select(self.sessions.keys).distinct())
 
-        # The reopened sittings of one day are its first, its last or all, and the calendar bounds their number.
+        # Sittings are more than a gap apart, so a user has only so many in a day.
         days = by_day.join(reopened, self.sessions.keys).groupBy("day", "user_id")
         spans = materialize(days.agg(F.collect_list(F.struct("first_at", "last_at")).alias("spans")))
         earlier = balanced_join(self.adds.read(version, only=spans.drop("spans")), spans, ["day", "user_id"])
