@@ -18,6 +18,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.plans.scratch import materialize
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PAGE_TURNS = 256
 
@@ -113,28 +115,29 @@ def audit_chats(pages: DataFrame) -> DataFrame:
 
     Returns ``(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars)``. The first digest is over
     the role and text of each turn, each followed by a line feed, and the second over all text under the loss mask.
-    SHA-256 cannot be taken in parts, so here, unlike in formatting, the pages of a conversation meet in one row.
+    SHA-256 cannot be taken in parts, so the few conversations of several pages are each gathered in one row here.
     """
-    formatted, turns = F.col("formatted"), F.col("turns")
+    formatted, turns, texts = F.col("formatted"), F.col("turns"), ("spelled", "masked")
     spelled = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.col("page").isNull(),
-        "page",
+    read_back = pages.withColumn("turns", parsed_turns(formatted)).select(
+        *_PAGE,
+        F.size(turns).alias("n_turns"),
+        F.length(formatted).alias("formatted_chars"),
         F.array_join(spelled, "").alias("spelled"),
         F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
     )
-    whole = pages.withColumn("turns", parsed_turns(formatted)).groupBy("conv_id")
-    whole = whole.agg(
-        F.sum(F.size(turns)).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("pages"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    continued = materialize(pages.where("NOT page <=> 0").selectExpr("conv_id AS continued_id").distinct())
+    single, several = (read_back.join(continued, F.expr("conv_id <=> continued_id"), how) for how in ("anti", "semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("page").isNull(), "page", *texts)))
+    gathered = several.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.array_join(in_order[name], "").alias(name) for name in texts),
     )
-    masked = F.array_join("pages.masked", "")
-    return whole.select(
+    return gathered.unionByName(single.drop("page")).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("pages.spelled", ""), 256).alias("turns_sha256"),
-        F.length(masked).cast("bigint").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
+        F.sha2("spelled", 256).alias("turns_sha256"),
+        F.length("masked").cast("bigint").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
     )
