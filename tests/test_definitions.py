@@ -8,6 +8,27 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = catalog()
 DEFINED = [name for name, query in QUERIES.items() if has_sql_definition(query.package, name)]
+# Together these reach every piece of code that only runs on skewed data.
+WITH_PATHS_FOR_SKEW = [
+    "pair_friend_lists",
+    "mutual_friend_details",
+    "mutual_friend_details_legacy",
+    "requested_pair_distance",
+    "duplicate_accounts",
+    "friend_suggestions",
+    "mutual_friend_cohesion",
+    "address_history",
+    "shared_friends_at_add",
+    "refresh_mutual_friends",
+    "refresh_min_friend_age",
+    "stream_add_sessions",
+    "stream_returned_adds",
+    "friend_circles",
+    "trust_scores",
+]
+SKEW_CASES = [
+    name if name in WITH_PATHS_FOR_SKEW else pytest.param(name, marks=pytest.mark.exhaustive) for name in DEFINED
+]
 
 
 def comparison_on(session, folder):
@@ -28,7 +49,7 @@ def test_on_generated_tables(name, spark, data_dir, side_by_side):
     side_by_side(comparison_on(spark, f"{data_dir}/sf0.001"))
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", SKEW_CASES)
 def test_with_hot_keys_split_and_lists_in_blocks(name, strained, odd_dir, side_by_side):
     side_by_side(comparison_on(strained, odd_dir))
 

@@ -7,6 +7,8 @@ from math import comb
 from random import Random
 from unittest.mock import patch
 
+import pytest
+
 from kithgraph import settings
 from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.analytics.ties import mutual_friend_cohesion
@@ -65,8 +67,8 @@ def test_similar_lists_that_hold_only_popular_ids(spark):
     assert largest[1] < 2.5 * largest[0]
 
 
-def test_a_large_group_of_friends_costs_no_more_than_its_triangles(spark):
-    size = 200
+@pytest.mark.parametrize("size", [80, pytest.param(200, marks=pytest.mark.exhaustive)])
+def test_a_large_group_of_friends_costs_no_more_than_its_triangles(spark, size):
     network, _ = both_forms(spark, list(permutations(range(size), 2)))
     with stored_row_counts() as counts:
         cohesion = Counter(row[2:] for row in mutual_friend_cohesion(network).collect())
