@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ordered_pair
@@ -10,12 +10,15 @@ from kithgraph.functions.rows import fan_out, union_all
 from kithgraph.graph.triangles import RankedGraph
 from kithgraph.maintenance.links import last_link_changes
 from kithgraph.operators.adjacency import LINK, PAIR
-from kithgraph.operators.lists import FriendLists, count_shared, explode_shared, pair_friend_lists
+from kithgraph.operators.lists import count_shared, explode_shared, pair_friend_lists
 from kithgraph.operators.mutual import count_mutual_friends, two_way_lists
 from kithgraph.operators.network import Network, both_directions, describe_ends, describe_friends
 from kithgraph.plans.ranking import DEFAULT_K, top_k_per_group
 from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys
+from kithgraph.plans.skew import balanced_join
+
+# 64-bit words in one page of a bit set over a friend list.
+_PAGE_WORDS = 4
 
 
 def closest_friends(network: Network, profiles: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -60,20 +63,38 @@ def tie_strength(network: Network) -> DataFrame:
 def mutual_friend_cohesion(network: Network) -> DataFrame:
     """For pairs with two or more mutual friends: how many of those know each other, and how many know none.
 
-    A pair's mutual friends are a list like any other. It is intersected with the neighbours of each of its members,
-    so the rows follow the number of triangles, and a long list is met block by block.
+    The less connected user of a pair is its host. The pair's mutual friends, and the neighbours of each of them, become
+    bit sets over the host's list, in pages of fixed width. How many of the others a mutual friend knows is then a
+    count of common bits, so the rows follow the number of triangles and none of them carries a list.
     """
-    mutual = materialize(explode_shared(two_way_lists(network)))
-
-    def list_of(one: str, other: str) -> Column:
-        """Names the mutual friends of two users, or the neighbours of one user given twice."""
-        return F.struct(F.col(one).alias("one"), F.col(other).alias("other"))
-
-    entries = mutual.select(list_of(*PAIR), "friend_id")
-    entries = entries.union(network.neighbours.select(list_of("user_id", "user_id"), "friend_id")).toDF(*LINK)
-    meetings = mutual.select(list_of(*PAIR), list_of("friend_id", "friend_id")).toDF(*PAIR)
-    met = pair_friend_lists(meetings, FriendLists(entries), HotKeys.find_among(meetings, *PAIR))
-    per_friend = count_shared(met, "knows").select("user_a.*", "knows").toDF(*PAIR, "knows")
+    hubs, lists = network.hubs, network.friend_lists
+    entries = lists.blocks.select("user_id", "block", F.posexplode("friends").alias("place", "friend_id"))
+    page = f"shiftleft(bigint(block), 32) + place DIV {64 * _PAGE_WORDS} AS page"
+    places = entries.selectExpr("user_id AS host", "friend_id AS member", "place", page)
+
+    def join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+        """A key has no more rows here than its host has neighbours, so only a network with hubs has hot ones."""
+        return balanced_join(rows, lookup, on, how) if hubs else rows.join(lookup, on, how)
+
+    def bit_sets(members: DataFrame, owner: str, name: str) -> DataFrame:
+        """Rows ``(host, owner, member)`` as ``(host, owner, page)``, with that page's words named after ``name``."""
+        words = [
+            F.expr(f"bit_or(IF(place DIV 64 % {_PAGE_WORDS} = {word}, shiftleft(1L, place % 64), 0L)) AS {name}_{word}")
+            for word in range(_PAGE_WORDS)
+        ]
+        placed = join(members.toDF("host", owner, "member"), places, ["host", "member"])
+        return materialize(placed.groupBy("host", owner, "page").agg(*words))
+
+    hosted = describe_ends(network.two_way_pairs, network.degrees, hubs, "inner").selectExpr(
+        "IF(degree_a <= degree_b, user_a, user_b) AS user_a", "IF(degree_a <= degree_b, user_b, user_a) AS user_b"
+    )
+    mutual = materialize(explode_shared(pair_friend_lists(materialize(hosted), lists)).toDF("host", "guest", "friend"))
+    common = explode_shared(pair_friend_lists(network.pairs.select(PAIR), network.neighbour_lists))
+    with_known = mutual.join(bit_sets(both_directions(common), "friend", "known"), ["host", "friend"])
+    met = join(with_known, bit_sets(mutual, "guest", "mutual"), ["host", "guest", "page"], "left")
+    in_both = " + ".join(f"bit_count(known_{word} & mutual_{word})" for word in range(_PAGE_WORDS))
+    knows = F.expr(f"sum(coalesce({in_both}, 0)) AS knows")
+    per_friend = met.groupBy(*ordered_pair("host", "guest"), "friend").agg(knows)
     per_pair = per_friend.groupBy(PAIR).agg(
         F.count("*").alias("mutual_count"),
         F.expr("sum(knows) DIV 2").alias("inner_pairs"),
