@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.rows import fan_out
 from kithgraph.operators.adjacency import LINK, PAIR, canonical_pairs, is_two_way, to_edges
 from kithgraph.operators.lists import FriendLists
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys
 
 
@@ -117,6 +117,12 @@ class Network:
     def neighbour_lists(self) -> FriendLists:
         return FriendLists(self.neighbours)
 
+    def among(self, users: DataFrame) -> Network:
+        """The network of the links between the given ``user_id`` rows, which are not read again later."""
+        ids = users.select("user_id")
+        from_members = self.hubs.join(self.links, ids, "user_id", "semi")
+        return Network(materialize(describe_friends(from_members, ids, self.hubs, "semi")))
+
 
 def describe_ends(pairs: DataFrame, per_user: DataFrame, hot: HotKeys, how: str = "left") -> DataFrame:
     """Add the columns of ``per_user`` for both users of each pair, suffixed ``_a`` and ``_b``."""

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 from math import comb
 from random import Random
 from unittest.mock import patch
@@ -14,7 +14,7 @@ from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.analytics.ties import mutual_friend_cohesion
 from kithgraph.estimates.similarity import similar_friend_lists
 from kithgraph.graph.cliques import close_knit_groups
-from kithgraph.graph.cores import strong_tie_backbone
+from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.plans.scratch import Snapshot
 from tests.brute_force import both_forms
 
@@ -77,6 +77,27 @@ def test_a_large_group_of_friends_costs_no_more_than_its_triangles(spark, size):
     assert max(counts) <= 3 * comb(size, 3)
 
 
+@pytest.mark.parametrize("block_ids", [64, 4_096])
+def test_cohesion_of_two_hubs_whose_mutual_friends_fill_several_pages(block_ids, spark, side_by_side):
+    def check(case):
+        session = spark.newSession()
+        session.conf.set(settings.BLOCK_IDS.key, case)
+        fans = [(hub, fan) for hub in (-1, -2) for fan in range(700)]
+        network, _ = both_forms(session, [(-1, -2), (-2, -1), *fans, *pairwise(range(600))])
+        assert mutual_friend_cohesion(network).collect() == [(-2, -1, 700, 599, 100, 599 / comb(700, 2))]
+
+    side_by_side(check)
+
+
+def test_late_steps_of_core_numbers_store_only_the_level_that_still_moves(spark):
+    leaves = [(0, leaf) for leaf in range(1_000, 1_200)]
+    network, graph = both_forms(spark, [*combinations(range(30), 2), *leaves, *pairwise(range(29, 44))])
+    with stored_row_counts() as counts:
+        found = core_numbers(network).drop("degree").collect()
+    assert dict(found) == graph.core_numbers()
+    assert max(counts[-8:]) <= 14
+
+
 def test_peeling_the_backbone_stores_only_what_it_removes(spark):
     band = [(user, user + step) for user in range(100, 112) for step in (1, 2)]
     network, graph = both_forms(spark, [*combinations(range(30), 2), *band, *((99, user) for user in range(100, 114))])
