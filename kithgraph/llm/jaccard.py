@@ -7,7 +7,8 @@
 3. Where a shingle's holders are still in several groups, those outside the pivot's group are compared with all.
 
 A pair passes length, positional and suffix filters, and is verified only at the first shingle that it shares, so at
-most once. The only pairs skipped are those connected already, and no step lists pairs.
+most once. The only pairs skipped are those connected already, and no step lists pairs. When links are to be counted
+none is skipped: all holders of a shingle are compared, in place of steps 2 and 3.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kithgraph.functions.arrays import offsets_of, ranges, row_sums
+from kithgraph.functions.arrays import columns, offsets_of, ranges, row_sums
 from kithgraph.llm.chunks import Chunks, LookUp
 from kithgraph.llm.frames import spare_name
 from kithgraph.llm.linking import smallest_reachable
@@ -40,6 +41,7 @@ TILE_SHINGLES = Setting("spark.kithgraph.llm.tileShingles", 2**18)
 # A shingle's place in the order: half-octaves of its document count, above this many bits of its hash.
 _HASH_BITS = 58
 _SET_SCHEMA = "doc_id bigint, size bigint, content binary, n_shared bigint, shared binary, prefix array<bigint>"
+_LINK_SCHEMA = "node bigint, parent bigint"
 
 
 def _sort_rows(values: np.ndarray, offsets: np.ndarray) -> None:
@@ -109,14 +111,19 @@ def _postings(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     return shingles.replace(live.select("shingle", "pivot", "set_id", "label", "n_shared", "position")).rows
 
 
-def _compare(postings: DataFrame, group: str, is_prober: Column, distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links between the labels of similar sets that share a posted shingle, and of which at least one is a prober."""
+def _tiles(postings: DataFrame, group: str, is_prober: Column, distinct: DataFrame) -> GroupedData:
+    """The posted sets of each group, in tiles where every prober meets every set once."""
     members = postings.groupBy(group, "set_id", "label", "n_shared").agg(F.collect_list("position").alias("positions"))
     members = materialize(members.withColumn("is_prober", is_prober))
     roles = members.withColumns({"probes": F.col("is_prober"), "indexed": F.lit(True)})
     tiles = tiled(roles, [group], "set_id", F.col("n_shared"), TILE_SHINGLES.get(postings.sparkSession))
-    loaded = tiles.join(distinct.select("set_id", "size", "shared"), "set_id").groupBy(group, *TILE)
-    return loaded.applyInArrow(lambda tile: SetTile(tile, threshold).links(), "node bigint, parent bigint")
+    return tiles.join(distinct.select("set_id", "size", "copies", "shared"), "set_id").groupBy(group, *TILE)
+
+
+def _compare(postings: DataFrame, group: str, is_prober: Column, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links between the labels of similar sets that share a posted shingle, and of which at least one is a prober."""
+    tiles = _tiles(postings, group, is_prober, distinct)
+    return tiles.applyInArrow(lambda tile: SetTile(tile, threshold).links(), _LINK_SCHEMA)
 
 
 def _unsettled(postings: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
@@ -129,7 +136,31 @@ def _unsettled(postings: DataFrame, distinct: DataFrame, groups: DataFrame) -> D
     return balanced_join(labelled, materialize(mixed.select("shingle")), "shingle", "semi")
 
 
-def _grouped(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _connected(postings: DataFrame, distinct: DataFrame, copies: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, parent)``: the smallest id that each linked one reaches, found with as few comparisons as it takes."""
+    with_pivots = _compare(postings, "pivot", F.expr("set_id = pivot"), distinct, threshold)
+    groups = smallest_reachable(with_pivots.union(copies))
+    unsettled = _unsettled(postings, distinct, groups)
+    further = Snapshot(_compare(unsettled, "pivot_label", F.expr("label != pivot_label"), distinct, threshold))
+    return smallest_reachable(groups.union(further.rows)) if further.count else groups
+
+
+def _counted(
+    postings: DataFrame, distinct: DataFrame, copies: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The result of :func:`_connected`, and the ``n_links`` of a document by its ``content``."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        return SetTile(tile, threshold).counted_links(*columns(tile, "copies"))
+
+    tiles = _tiles(postings, "pivot", F.lit(True), distinct)
+    found = materialize(tiles.applyInArrow(count, f"{_LINK_SCHEMA}, set_id bigint, partners bigint"))
+    summed = distinct.join(found.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id", "left")
+    link_counts = summed.selectExpr("content", "copies - 1 + coalesce(partners, 0) AS n_links")
+    return smallest_reachable(found.select("node", "parent").union(copies)), link_counts
+
+
+def _grouped(documents: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     sets = _sets(documents, width, threshold)
     joining = sets.where("content IS NOT NULL")
     merged = joining.groupBy("content").agg(
@@ -143,32 +174,38 @@ def _grouped(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
     originals = distinct.where("copies > 1").select("content", "label")
     copies = copied.join(joining.select("content", "doc_id"), originals, "content").select("doc_id", "label")
 
-    postings = _postings(distinct, threshold)
-    with_pivots = _compare(postings, "pivot", F.expr("set_id = pivot"), distinct, threshold)
-    groups = smallest_reachable(with_pivots.union(copies))
-    unsettled = _unsettled(postings, distinct, groups)
-    further = Snapshot(_compare(unsettled, "pivot_label", F.expr("label != pivot_label"), distinct, threshold))
-    if further.count:
-        groups = smallest_reachable(groups.union(further.rows))
+    postings, rows = _postings(distinct, threshold), sets.selectExpr("doc_id", "size AS n_shingles", "content")
+    if count_links:
+        groups, link_counts = _counted(postings, distinct, copies, threshold)
+        linked = copied.join(rows.where("content IS NOT NULL"), link_counts, "content")
+        rows = linked.unionByName(rows.where("content IS NULL").withColumn("n_links", F.lit(0)))
+    else:
+        groups = _connected(postings, distinct, copies, threshold)
 
-    sized = sets.selectExpr("doc_id", "size AS n_shingles").join(groups.toDF("doc_id", "smallest"), "doc_id", "left")
-    return sized.select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    component, counts = F.coalesce("smallest", "doc_id").alias("component_id"), ["n_links"] if count_links else []
+    placed = rows.join(groups.toDF("doc_id", "smallest"), "doc_id", "left")
+    return placed.select("doc_id", "n_shingles", component, *counts)
 
 
-def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row; the component is the smallest id that links lead to.
 
     A document is the set of its runs of ``shingle_words`` words, split at ASCII white space, with A-Z in lower case
     and compared by hash. A text with fewer words is one shingle. Two documents are linked if their Jaccard similarity
     is at least ``threshold``, and no link is missed.
 
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with. Exact copies cost nothing more
+    for it, but a group of near copies then takes time in the square of its size, spread over tiles.
+
     A null or blank text, and a row without an id, link with nothing. Rows that share an id are each returned, and are
     in one component. A text of any length is read whole, in one task. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
-    return distil(documents.sparkSession, lambda: _grouped(documents, shingle_words, exact))
+    return distil(documents.sparkSession, lambda: _grouped(documents, shingle_words, exact, count_links))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

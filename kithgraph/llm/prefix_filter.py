@@ -59,12 +59,26 @@ class SetTile:
         labels, groups = np.unique(self._labels, return_inverse=True)
         forest = Forest(len(labels))
         for probe in np.flatnonzero(self._probes):
-            # Two sets that both probe meet twice, and are compared where the one with the smaller id does.
-            is_open = ~self._probes_elsewhere | (self._set_ids > self._set_ids[probe])
-            similar = self.similar_to(probe, is_open & (forest.roots[groups] != forest.roots[groups[probe]]))
+            is_apart = forest.roots[groups] != forest.roots[groups[probe]]
+            similar = self.similar_to(probe, self._is_open_to(probe) & is_apart)
             forest.link(np.full(len(similar), groups[probe]), groups[similar])
         return pa.table({"node": labels, "parent": labels[forest.roots]}).filter(labels != labels[forest.roots])
 
+    def counted_links(self, copies: np.ndarray) -> pa.Table:
+        """As :meth:`links`, with a row for every linked ``set_id``: its ``partners`` sum the similar sets' copies."""
+        forest, partners = Forest(len(copies)), np.zeros(len(copies), np.int64)
+        for probe in np.flatnonzero(self._probes):
+            similar = self.similar_to(probe, self._is_open_to(probe))
+            forest.link(np.full(len(similar), probe), similar)
+            partners[probe] += copies[similar].sum()
+            partners[similar] += copies[probe]
+        links = {"node": self._labels, "parent": self._labels[forest.roots]}
+        return pa.table({**links, "set_id": self._set_ids, "partners": partners}).filter(partners > 0)
+
+    def _is_open_to(self, probe: int) -> np.ndarray:
+        """Two sets that both probe meet twice, and are compared where the one with the smaller id does."""
+        return ~self._probes_elsewhere | (self._set_ids > self._set_ids[probe])
+
     def similar_to(self, probe: int, is_open: np.ndarray) -> np.ndarray:
         """The open sets that are similar to the probe, and whose first element in common with it is joined on here."""
         size, end = self._sizes[probe], self._offsets[probe + 1]

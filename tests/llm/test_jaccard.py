@@ -26,7 +26,7 @@ from tests.llm.corpora import (
 )
 
 
-def brute_force(rows, width, percent):
+def brute_force(rows, width, percent, count_links):
     def shingles(text):
         words = words_of(ascii_lower(text or ""))
         return {tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))}
@@ -34,10 +34,13 @@ def brute_force(rows, width, percent):
     def is_similar(one, other):
         return one and 100 * len(one & other) >= percent * (len(one) + len(other) - len(one & other))
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
-    links = [(a, b) for (a, one), (b, other) in combinations(sets, 2) if None not in (a, b) and is_similar(one, other)]
-    smallest = smallest_connected([doc_id for doc_id, _ in rows], links)
-    return Counter((doc_id, len(held), smallest[doc_id]) for doc_id, held in sets)
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
+    named = [row for row, doc_id in enumerate(ids) if doc_id is not None]
+    links = [(a, b) for a, b in combinations(named, 2) if is_similar(sets[a], sets[b])]
+    smallest = smallest_connected(ids, [(ids[a], ids[b]) for a, b in links])
+    n_links = Counter(row for link in links for row in link)
+    results = [(doc_id, len(sets[row]), smallest[doc_id], n_links[row]) for row, doc_id in enumerate(ids)]
+    return Counter(result if count_links else result[:-1] for result in results)
 
 
 def corpus(seed):
@@ -52,12 +55,15 @@ def corpus(seed):
     return rows + odd + ODD_ROWS
 
 
-@pytest.mark.parametrize(("is_cramped", "width", "percent"), [(False, 4, 85), (True, 5, 80)])
-def test_it_equals_brute_force(is_cramped, width, percent, spark, cramped, side_by_side):
-    def check(is_cramped, width, percent):
-        rows = corpus(width)
-        found = group_near_duplicates(documents(cramped if is_cramped else spark, rows), width, percent / 100)
-        assert bag(found) == brute_force(rows, width, percent)
+@pytest.mark.parametrize(
+    ("is_cramped", "width", "percent", "count_links"),
+    [(False, 4, 85, False), (True, 5, 80, False), (False, 5, 80, True), (True, 4, 85, True)],
+)
+def test_it_equals_brute_force(is_cramped, width, percent, count_links, spark, cramped, side_by_side):
+    def check(is_cramped, width, percent, count_links):
+        rows, session = corpus(width), cramped if is_cramped else spark
+        found = group_near_duplicates(documents(session, rows), width, percent / 100, count_links)
+        assert bag(found) == brute_force(rows, width, percent, count_links)
 
     side_by_side(check)
 
@@ -69,8 +75,9 @@ def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert bag(kept, "doc_id") == {(doc_id,): 1 for doc_id in (1, 3, 4, 5, None)}
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert group_near_duplicates(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_groups(count_links, spark):
+    assert group_near_duplicates(documents(spark, []), count_links=count_links).collect() == []
 
 
 @settings(deadline=None)
