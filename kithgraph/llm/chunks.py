@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.functions.arrays import look_up, owners, packed, run_offsets, unpacked
+from kithgraph.functions.arrays import look_up, owners, run_offsets, unpacked
+from kithgraph.llm.exchange import BUNDLE_SCHEMA, MESSAGE_SCHEMA, Relays, Statistic, combined, questions
 from kithgraph.llm.texts import batches
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.settings import Setting
@@ -25,9 +26,13 @@ from kithgraph.settings import Setting
 # Size of a chunk, unless Spark's Arrow batches are smaller. A task needs about twenty times as much memory for it.
 CHUNK_BYTES = Setting("spark.kithgraph.llm.chunkBytes", 4 * 2**20)
 
+# Buckets up to which chunks ask them directly, in messages of some forty hashes or more. Beyond that they use relays.
+DIRECT_BUCKETS = Setting("spark.kithgraph.llm.directBuckets", 2**14)
+
 CHUNK_SCHEMA = "payload binary, size bigint"
-_MESSAGE_SCHEMA = "chunk bigint, bucket bigint, keys binary, values binary"
 _LOW_HALF = 2**32 - 1
+_COUNT = Statistic(np.uint32, np.uint16, np.uint32, np.add, lambda total, _: total > 1)
+_MINIMUM = Statistic(np.uint64, np.int64, np.int64, np.minimum, np.less)
 
 LookUp = Callable[[np.ndarray], np.ndarray]
 
@@ -48,33 +53,6 @@ def _opened(chunk: int, payload: pa.Scalar) -> pa.Table:
     return rows.append_column("home", pa.repeat(chunk, len(rows))).append_column("row", pa.array(np.arange(len(rows))))
 
 
-def _messages(chunks, buckets, keys: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    arrays = {"keys": packed(keys, offsets), "values": packed(values, offsets)}
-    return pa.table({"chunk": chunks, "bucket": buckets, **arrays})
-
-
-def _questions(chunk: int, buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-    """One message for each of the sorted ``buckets``."""
-    offsets = run_offsets(buckets)
-    return _messages(np.full(len(offsets) - 1, chunk), buckets[offsets[:-1]].astype(np.int64), keys, values, offsets)
-
-
-def _answers(asked: pa.Table, offsets: np.ndarray, keys: np.ndarray, values: np.ndarray, told: np.ndarray) -> pa.Table:
-    """The ``told`` entries of each question, for the chunk that sent it."""
-    told = np.flatnonzero(told)
-    offsets = np.searchsorted(told, offsets)
-    return _messages(asked["chunk"], asked["bucket"], keys[told], values[told], offsets).filter(np.diff(offsets) > 0)
-
-
-def _combined(keys: np.ndarray, values: np.ndarray, fold: np.ufunc) -> np.ndarray:
-    """For each entry, the fold of the values of all entries with its key."""
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    combined = np.empty(len(keys), np.int64)
-    combined[order] = np.repeat(fold.reduceat(values[order], runs[:-1], dtype=np.int64), np.diff(runs))
-    return combined
-
-
 class Chunks:
     """Rows with a ``text``, stored as numbered chunks in the shared folder, so that every retry reads the same ones.
 
@@ -134,12 +112,7 @@ class Chunks:
             ordered = np.sort(names(hashes_of(rows)))
             runs = run_offsets(ordered)
             distinct, counts = ordered[runs[:-1]], np.minimum(np.diff(runs), 2**16 - 1).astype(np.uint16)
-            return _questions(chunk, distinct >> 32, distinct.astype(np.uint32), counts)
-
-        def answer(asked: pa.Table) -> pa.Table:
-            (keys, offsets), (counts, _) = unpacked(asked["keys"], np.uint32), unpacked(asked["values"], np.uint16)
-            totals = np.minimum(_combined(keys, counts, np.add), _LOW_HALF).astype(np.uint32)
-            return _answers(asked, offsets, keys, totals, totals > 1)
+            return questions(chunk, distinct >> 32, keys=distinct.astype(np.uint32), values=counts)
 
         def read(answers: pa.Table) -> LookUp:
             answers = answers.sort_by("bucket")
@@ -147,7 +120,7 @@ class Chunks:
             recurring = answers["bucket"].to_numpy().astype(np.uint64)[owners(offsets)] << 32 | keys
             return lambda hashes: look_up(recurring, totals, names(hashes), 1)
 
-        return self._round_trip(ask, answer, lambda rows, answers: use(rows, read(answers)), schema)
+        return self._round_trip(_COUNT, bucket_count, ask, lambda rows, answers: use(rows, read(answers)), schema)
 
     def with_minima(
         self,
@@ -169,20 +142,15 @@ class Chunks:
             firsts = run_offsets(keys[order])[:-1]
             buckets, smallest = routes[order[firsts]] % bucket_count, np.minimum.reduceat(values[order], firsts)
             by_bucket = np.argsort(buckets)
-            return _questions(chunk, buckets[by_bucket], keys[order[firsts[by_bucket]]], smallest[by_bucket])
-
-        def answer(asked: pa.Table) -> pa.Table:
-            (keys, offsets), (values, _) = unpacked(asked["keys"], np.uint64), unpacked(asked["values"], np.int64)
-            smallest = _combined(keys, values, np.minimum)
-            return _answers(asked, offsets, keys, smallest, smallest < values)
+            return questions(chunk, buckets[by_bucket], keys=keys[order[firsts[by_bucket]]], values=smallest[by_bucket])
 
         def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
             _, keys, values = entries_of(rows)
             all_keys = np.concatenate([keys, unpacked(answers["keys"], np.uint64)[0]])
             all_values = np.concatenate([values, unpacked(answers["values"], np.int64)[0]])
-            return use(rows, _combined(all_keys, all_values, np.minimum)[: len(keys)])
+            return use(rows, combined(all_keys, all_values, np.minimum)[: len(keys)])
 
-        return self._round_trip(ask, answer, finish, schema)
+        return self._round_trip(_MINIMUM, bucket_count, ask, finish, schema)
 
     def _bucket_count(self, hashes_per_word: float) -> int:
         """So many that a bucket gets about as many hashes as a full chunk has words, and that all cores get some."""
@@ -190,17 +158,25 @@ class Chunks:
         full = math.ceil((self._stored.metrics["size"] or 0) * hashes_per_word / CHUNK_BYTES.get(spark))
         return max(1, full, min(self._stored.count, 4 * spark.sparkContext.defaultParallelism))
 
+    def _sent(self, send: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+        def send_all(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in source:
+                for chunk, payload in zip(batch["chunk"].to_pylist(), batch["payload"]):
+                    yield from send(chunk, _opened(chunk, payload)).to_batches()
+
+        return self._stored.rows.mapInArrow(send_all, schema)
+
     def _round_trip(
         self,
+        statistic: Statistic,
+        bucket_count: int,
         ask: Callable[[int, pa.Table], pa.Table],
-        answer: Callable[[pa.Table], pa.Table],
         finish: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
-        def ask_all(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in source:
-                for chunk, payload in zip(batch["chunk"].to_pylist(), batch["payload"]):
-                    yield from ask(chunk, _opened(chunk, payload)).to_batches()
-
-        questions = self._stored.rows.mapInArrow(ask_all, _MESSAGE_SCHEMA)
-        return self.with_messages(questions.groupBy("bucket").applyInArrow(answer, _MESSAGE_SCHEMA), finish, schema)
+        """Every chunk asks, and is finished with the same answers whether or not they come through relays."""
+        if bucket_count <= DIRECT_BUCKETS.get(self._stored.rows.sparkSession):
+            return self.with_messages(statistic.answers(self._sent(ask, MESSAGE_SCHEMA)), finish, schema)
+        relays = Relays(statistic, min(math.isqrt(bucket_count) + 1, 2**16))
+        answers = relays.answers(self._sent(lambda chunk, rows: relays.bundled(chunk, ask(chunk, rows)), BUNDLE_SCHEMA))
+        return self.with_messages(answers, lambda rows, bundles: finish(rows, relays.unbundled(bundles)), schema)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from kithgraph import settings
-from kithgraph.llm.chunks import CHUNK_BYTES
+from kithgraph.llm.chunks import CHUNK_BYTES, DIRECT_BUCKETS
 from kithgraph.llm.decontamination import BENCHMARK_BLOCK_BYTES
 from kithgraph.llm.embeddings import TILE_VECTORS
 from kithgraph.llm.jaccard import TILE_SHINGLES
@@ -20,6 +20,7 @@ def cramped(spark):
         settings.HOT_KEY_ROWS: 12,
         settings.BROADCAST_BYTES: 1,
         CHUNK_BYTES: 4_000,
+        DIRECT_BUCKETS: 2,
         SHARD_LINES: 16,
         TILE_SHINGLES: 500,
         TILE_VECTORS: 100,
