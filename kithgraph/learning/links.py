@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.lookups import names_two_users
-from kithgraph.analytics.suggestions import friend_suggestions
+from kithgraph.analytics.suggestions import second_degree_contacts
 from kithgraph.functions.rows import union_all
 from kithgraph.learning.models import Fitted, LinearModel, area_under_curve, fit_classifier, is_held_out
 from kithgraph.maintenance.links import current_links
@@ -21,8 +21,6 @@ from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.logs import valid_adds, valid_events
 
-# For every suggestion wanted, this many of the people with the most common neighbours are scored.
-_CLOSEST_PER_SUGGESTION = 3
 # How many of their own best-connected neighbours a user's neighbours put forward.
 _INTRODUCTIONS = 2
 _STANDING = "degree * (1 - coalesce(unreturned, 0)) AS standing"
@@ -105,12 +103,12 @@ def _introduced(network: Network, traits: DataFrame, k: int) -> DataFrame:
 def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: int) -> DataFrame:
     """``(user_a, user_b, listed, common_count)``: at least ``k`` people per user, unless the network lacks them.
 
-    The candidates are the people with the most common neighbours, those whom a single neighbour introduces,
+    The candidates are all people with at least two common neighbours, those whom a single neighbour introduces,
     everyone who already lists the user, and the best-connected people of the user's city. Users still short of ``k``
     get the best connected overall, reaching far enough down that ranking to pass everyone who is ruled out for them.
     All these rankings are exact, so no setting and no user's degree changes the rule.
     """
-    close = friend_suggestions(network, _CLOSEST_PER_SUGGESTION * k).drop("place").toDF(*PAIR, "common_count")
+    close = second_degree_contacts(network).toDF(*PAIR, "common_count")
     admirers = network.sides.where("NOT lists").select(*LINK, "listed").toDF(*PAIR, "listed")
     local = _well_connected(traits, traits.select("user_id", F.lit(k).alias("depth")), ["state", "city"])
     barred = ruled_out.union(traits.select("user_id", "user_id")).toDF(*PAIR).withColumn("barred", F.lit(True))
