@@ -21,8 +21,12 @@ WORD_BITS = 64
 _ITERATIONS = 25
 # Centring widens the angles within a tight cluster without bound, so the centre is kept this near the origin.
 _LONGEST_CENTRE = 0.6
-# Standard deviations by which a pair's Hamming distance may exceed what is expected at the threshold.
-_RADIUS_DEVIATIONS = 4
+# It also stays this far from every vector of the sample, since the region nearest to it sets the number of tables.
+_CENTRE_CLEARANCE = 0.6
+# Vectors of the sample over which the flip rate of a region is averaged.
+_REGION_VECTORS = 64
+# Every retrieved pair is reranked, and shorter substrings would retrieve several percent of all pairs by chance.
+_FEWEST_BITS = 18
 
 
 def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -44,6 +48,24 @@ def _at_threshold(units: np.ndarray, threshold: float, random: np.random.Generat
     return threshold * units + math.sqrt(1 - threshold**2) * away
 
 
+def _worst_region_flips(units: np.ndarray, flips: np.ndarray) -> float:
+    """The highest mean of ``flips`` over the vectors nearest to any one of the sample."""
+    size, worst = min(_REGION_VECTORS, len(units)), 0.0
+    for anchors in np.array_split(units, len(units) // size):
+        regions = np.argpartition(anchors @ units.T, -size, axis=1)[:, -size:]
+        worst = max(worst, flips[regions].mean(axis=1).max())
+    return worst
+
+
+def _innermost_flips(centred: np.ndarray, threshold: float) -> float:
+    """The share of planes through the centre that part a pair at the threshold, as near to it as the sample comes.
+
+    Pairs further out span a smaller angle, so this also covers a region with a single vector in the sample.
+    """
+    half_gap, nearest = math.sqrt((1 - threshold) / 2), np.linalg.norm(centred, axis=1).min()
+    return 2 * math.asin(min(1, half_gap / nearest)) / math.pi
+
+
 @dataclass(frozen=True)
 class CodeModel:
     """Codes of several 64-bit words, each from its own rotation, and the tables to search them with."""
@@ -51,32 +73,31 @@ class CodeModel:
     centre: np.ndarray
     projection: np.ndarray
     substring_bits: int
-    radius: int
 
     @classmethod
     def fit(cls, units: np.ndarray, vector_count: int, threshold: float, recall: float) -> CodeModel:
         """Fit on a sample, with as many tables as it takes to retrieve the share ``recall`` of pairs at the threshold.
 
-        A substring has about log2(``vector_count``) bits, so that a probe meets few vectors by chance at any size.
+        That share must hold in every region of the sample, so the tables are sized for the one whose bits flip most.
+        A substring has at least log2(``vector_count``) bits, so that a probe meets few vectors by chance at any size.
         """
         random = np.random.default_rng(0)
         centre = units.mean(axis=0)
         centre *= _LONGEST_CENTRE / max(_LONGEST_CENTRE, np.linalg.norm(centre))
+        while np.linalg.norm(units - centre, axis=1).min() < _CENTRE_CLEARANCE:
+            centre *= 0.9
         centred = units - centre
         components = np.linalg.eigh(centred.T @ centred)[1][:, -WORD_BITS:]
         projected, nearby = centred @ components, (_at_threshold(units, threshold, random) - centre) @ components
 
         rotations = [learn_rotation(projected, random)]
-        measured = np.mean((projected @ rotations[0] > 0) != (nearby @ rotations[0] > 0))
-        flips = min(0.5, max(measured, math.acos(threshold) / math.pi, 0.01))
-        bits = 2 * max(1, math.ceil(math.log2(vector_count) / 2))
+        measured = np.mean((projected @ rotations[0] > 0) != (nearby @ rotations[0] > 0), axis=1)
+        flips = min(0.5, max(_worst_region_flips(units, measured), _innermost_flips(centred, threshold), 0.01))
+        bits = max(_FEWEST_BITS, 2 * math.ceil(math.log2(vector_count) / 2))
         per_table = (1 - flips) ** bits + bits * flips * (1 - flips) ** (bits - 1)
         word_count = math.ceil(math.log(1 - recall) / math.log(1 - per_table) / (WORD_BITS // bits))
         rotations += [learn_rotation(projected, random) for _ in range(word_count - 1)]
-
-        expected = flips * WORD_BITS * word_count
-        radius = math.ceil(expected + _RADIUS_DEVIATIONS * math.sqrt(expected * (1 - flips)))
-        return cls(centre, components @ np.hstack(rotations), bits, radius)
+        return cls(centre, components @ np.hstack(rotations), bits)
 
     @property
     def substrings(self) -> list[tuple[int, int]]:
@@ -92,8 +113,8 @@ class CodeModel:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of pairs of a probing row and a later indexed one that agree in one ``half`` of a table's substring.
 
-        They differ in at most one bit of the other half, and in at most ``radius`` bits overall. A pair is given only
-        by the first table and half that retrieves it.
+        They differ in at most one bit of the other half. A pair is given only by the first table and half that
+        retrieves it, however much the rest of the two codes differs.
         """
         mask, half_bits = (1 << self.substring_bits) - 1, self.substring_bits // 2
         *earlier, own = (codes[:, word] >> shift & mask for word, shift in self.substrings[: table + 1])
@@ -105,5 +126,4 @@ class CodeModel:
             for substring in earlier:
                 is_new = np.bitwise_count(substring[left] ^ substring[right]) > 1
                 left, right = left[is_new], right[is_new]
-            is_near = np.bitwise_count(codes[left] ^ codes[right]).sum(axis=1) <= self.radius
-            yield left[is_near], right[is_near]
+            yield left, right

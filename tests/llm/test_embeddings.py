@@ -68,6 +68,35 @@ def test_pairs_at_the_threshold_are_retrieved_once_and_few_others(width, offset)
     assert len(retrieved) < 0.01 * count**2
 
 
+def mixed_density_pairs(vector_count, dense_count):
+    """A model of off-centre vectors, and the codes of pairs at the threshold that lie within their dense region."""
+    random = np.random.default_rng(1)
+    common = unit(random.standard_normal((1, 64)))
+    parts = [at_cosine(random, common[[0] * dense_count], 0.85), at_cosine(random, common[[0] * 2_000], 0.5)]
+    model = CodeModel.fit(random.permutation(np.vstack(parts)), vector_count, threshold=0.9, recall=0.98)
+    across, aside = np.linalg.svd(common)[2][1:], unit(random.standard_normal((1_000, 63)))
+    ends = np.vstack([aside, at_cosine(random, aside, (0.9 - 0.85**2) / (1 - 0.85**2))])
+    return model, model.encode(0.85 * common + math.sqrt(1 - 0.85**2) * ends @ across)
+
+
+@pytest.mark.parametrize(("vector_count", "dense_count"), [(10**6, 1_000), (10**6, 5)])
+def test_recall_holds_in_a_dense_region_of_a_large_table(vector_count, dense_count):
+    model, codes = mixed_density_pairs(vector_count, dense_count)
+    rows, count, found = np.arange(len(codes)), len(codes) // 2, 0
+    for route in range(2 * len(model.substrings)):
+        for left, right in model.retrieve(codes, rows[:count], rows[count:], *divmod(route, 2)):
+            found += np.count_nonzero(right - left == count)
+    assert found / count >= 0.97
+
+
+def test_a_pair_that_one_table_retrieves_is_given_whatever_its_other_bits():
+    units = unit(np.random.default_rng(0).standard_normal((100, 64)))
+    model, rows = CodeModel.fit(units, 10**6, threshold=0.9, recall=0.98), np.arange(2)
+    codes = model.encode(units[[0, 0]])
+    codes[1, 1:] = ~codes[1, 1:]
+    assert [pair for sides in model.retrieve(codes, rows, rows, 0, 0) for pair in zip(*sides)] == [(0, 1)]
+
+
 def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     random = np.random.default_rng(0)
     points = random.standard_normal((2_000, 64)) * np.geomspace(1, 0.05, 64)
