@@ -13,11 +13,14 @@ from kithgraph.llm.embeddings import group_similar_vectors
 from kithgraph.llm.jaccard import group_near_duplicates
 from kithgraph.llm.lines import remove_common_lines
 from kithgraph.llm.packing import pack_documents
+from kithgraph.llm.periodic_runs import collapse_runs
 from kithgraph.llm.quality import score_quality, train_quality_model
 from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.token_files import TokenStore
 from kithgraph.llm.tokenizing import Encoder, tokenizer_file
-from kithgraph.plans.scratch import scratch_path
+from kithgraph.llm.whitening import fit_whitening, identity_error, is_finite_vector
+from kithgraph.llm.window_packing import fill_windows
+from kithgraph.plans.scratch import materialize, scratch_path
 from kithgraph.sources.files import read_spread
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -41,11 +44,15 @@ def quality_model(spark: SparkSession, folder: str, documents: DataFrame) -> Att
     return train_quality_model(documents, table(spark, folder, "labels").where(~is_held_out()))
 
 
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")), 256)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one holds."""
     cleaned = remove_repeated_passages(table(spark, folder, "documents"), window=50)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("kept_text").alias("kept_sha256"))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +101,60 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents whose 4-word shingles have a Jaccard similarity of 0.85 or more."""
     return group_near_duplicates(table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+
+
+def filled_windows(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in windows of 2,048 tokens that least squares has filled."""
+    encoder = Encoder(tokenizer_file(BYTE_TOKENIZER, tokenizer_folder))
+    return fill_windows(table(spark, folder, "documents"), encoder, end_id=1, capacity=2048).drop("ids")
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the earliest counts, and then the one with the shortest period. Without a run those are null.
+    """
+    collapsed = collapse_runs(documents.select("doc_id", "text"), min_length=6, min_exponent=4)
+    longest = F.get("runs", (F.array_position("runs.length", F.array_max("runs.length")) - 1).cast("int"))
+    listed = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        _words_digest("kept_text").alias("collapsed_sha256"),
+    )
+
+
+def _squared_distance_to_mean(vectors: DataFrame, count: int) -> Column:
+    """The sum of ``(count * entry - column sum)**2`` over a vector of whole numbers: exact, or null beyond 64 bits."""
+    entries = vectors.select(F.posexplode("embedding"))
+    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect())
+    # A sum is split into count * base + rest, so that nothing overflows before the result does.
+    parts = ", ".join("({}L, {}L)".format(*divmod(int(total), count)) for _, total in sums)
+    means = f"CAST(array({parts}) AS array<struct<base: bigint, rest: bigint>>)"
+    gap = f"try_subtract(try_multiply({count}L, try_subtract(entry, mean.base)), mean.rest)"
+    gaps = f"zip_with(embedding, {means}, (entry, mean) -> {gap})"
+    return F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+
+
+def audit_whitening(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """Whiten rows ``(vec_id, embedding)`` of whole numbers: one row for each vector that is fitted and each component.
+
+    Beside the ``whitened`` coordinate stand ``n``, the vectors fitted; ``deviation``, the exact squared distance to the
+    mean times ``n**2``; the share of variance ``explained``; and the ``identity_error`` measured on all coordinates.
+    """
+    model = fit_whitening(vectors, components)
+    fitted = vectors.where(is_finite_vector("embedding") & (F.size("embedding") == len(model.mean)))
+    deviation = _squared_distance_to_mean(fitted, model.count).alias("deviation")
+    whitened = materialize(model.transform(fitted).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
