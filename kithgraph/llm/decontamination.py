@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.llm.edit_search import ItemIndex
+from kithgraph.llm.edit_search import ItemIndex, plain_words, size_band, walks_for_recall
 from kithgraph.llm.frames import PerWorker, spare_name, text_udf
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import Snapshot, materialize, read_together
 from kithgraph.settings import Setting
 
 # Benchmark text that is indexed and broadcast at once. The index takes up to ten times as much memory.
@@ -22,17 +23,24 @@ _ITEM_OVERHEAD_BYTES = 256
 _LEAKS = "array<struct<item_id: bigint, edit_distance: int>>"
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into as many blocks as it takes to keep each within the limit."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
-    count = math.ceil(size / BENCHMARK_BLOCK_BYTES.get(benchmark.sparkSession))
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).distinct().toArrow()
+def _walk_counts(items: DataFrame, max_edit_share: float, recall: float) -> dict[int, int]:
+    """The walks for each band of item sizes, calibrated in tasks. There are four bands for each doubling of size."""
+
+    def bands_of(text: pa.Array) -> pa.Array:
+        return pa.array(map(size_band, np.diff(plain_words(text).offsets).tolist()), pa.int64())
+
+    def calibrate(bands: pa.Array) -> pa.Array:
+        return pa.array([walks_for_recall(band, max_edit_share, recall) for band in bands.to_pylist()], pa.int64())
 
+    bands = items.select(F.greatest(text_udf(bands_of, "bigint")("text"), F.lit(1)).alias("band")).distinct()
+    spread = bands.repartition(items.sparkSession.sparkContext.defaultParallelism)
+    return dict(spread.select("band", F.arrow_udf(calibrate, "bigint")("band")).collect())
 
-def _leaks_of_block(spark: SparkSession, items: pa.Table, max_edit_share: float, recall: float) -> Column:
-    shared = PerWorker(spark, (ItemIndex(items["text"], max_edit_share, recall), items["item_id"].to_pylist()))
+
+def _leaks_of_block(block: DataFrame, max_edit_share: float, walk_counts: Mapping[int, int]) -> Column:
+    items = block.distinct().toArrow()
+    indexed = ItemIndex(items["text"], max_edit_share, walk_counts), items["item_id"].to_pylist()
+    shared = PerWorker(block.sparkSession, indexed)
 
     def search(text: pa.Array) -> pa.Array:
         index, item_ids = shared.get()
@@ -47,27 +55,36 @@ def find_leaks(
 ) -> DataFrame:
     """``documents`` with ``name``: the sorted ``(item_id, edit_distance)`` of the ``benchmark`` items that each quotes.
 
-    Texts are compared as words, without case and punctuation. An item is quoted if inserting, deleting or replacing
-    at most ``max_edit_share`` of its words gives some passage of the document. Verbatim quotes are always found, those
-    with the most edits allowed with about the probability ``recall``, and nothing is reported unverified.
+    Texts are compared as words, without case and punctuation; in scripts without spaces each character is a word. An
+    item is quoted if inserting, deleting or replacing at most ``max_edit_share`` of its words gives some passage of the
+    document. Quotes without an edit are always found, and those with the most edits allowed, scattered or in one block,
+    with about the probability ``recall`` or more, wherever they stand. Nothing is reported unverified.
 
-    The documents are not shuffled. They are read once for each block of the benchmark, which is normally one.
+    The documents are read once for each block of the benchmark. Normally there is one, and nothing is shuffled. With
+    more, each pass stores only the quotes that it finds, which are joined to the documents by a hash of the text.
 
     A null or empty text quotes nothing, and an item without words is never quoted. Every row is judged on its own
-    text, whole and whatever its id. A repeated item counts once.
+    text, whole and whatever its id. A repeated item counts once. Items are compared whole however long they are, and
+    a passage that resembles one takes time in the square of its length.
     """
     if not (0 <= max_edit_share < 0.5 and 0 < recall < 1):
         raise ValueError("max_edit_share must be from 0 to under 0.5, and recall between 0 and 1")
-    searched, leaks, stored = documents, None, None
-    for items in _blocks(benchmark):
-        more = _leaks_of_block(documents.sparkSession, items, max_edit_share, recall)
-        if leaks is not None:
-            # Storing each pass keeps a single block's index in a worker's memory.
-            so_far = searched.withColumn(name, leaks)
-            stored = stored.replace(so_far) if stored else Snapshot(so_far)
-            searched, more = stored.rows, F.concat(name, more)
-        leaks = more
-    return searched.withColumn(name, F.array().cast(_LEAKS) if leaks is None else F.sort_array(leaks))
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 0
+    block_count, nothing = math.ceil(size / BENCHMARK_BLOCK_BYTES.get(items.sparkSession)), F.array().cast(_LEAKS)
+    if not block_count:
+        return documents.withColumn(name, nothing)
+    walk_counts, block = _walk_counts(items, max_edit_share, recall), F.pmod(F.xxhash64("item_id", "text"), block_count)
+    passes = (_leaks_of_block(items.where(block == one), max_edit_share, walk_counts) for one in range(block_count))
+    if block_count == 1:
+        return documents.withColumn(name, F.sort_array(next(passes)))
+
+    content = F.struct(*(F.xxhash64(F.lit(half), "text") for half in (0, 1)))
+    key, found = spare_name(documents, f"{name}_key"), spare_name(documents, f"{name}_found")
+    stored = [Snapshot(documents.select(content, F.explode(leaks)).toDF("content", "leak")) for leaks in passes]
+    by_text = read_together(stored).distinct().groupBy("content").agg(F.sort_array(F.collect_list("leak")))
+    joined = documents.join(materialize(by_text.toDF(key, found)), content == F.col(key), "left")
+    return joined.withColumn(name, F.coalesce(found, nothing)).drop(key, found)
 
 
 def decontaminate(

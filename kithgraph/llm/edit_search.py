@@ -5,6 +5,9 @@ step says so. After an edit, the walks over two texts drift apart and soon fall
 distance becomes a small Hamming distance (Chakraborty, Goldenberg and Koucky, "Streaming algorithms for embedding and
 computing edit distance in the low distance regime"). A few sampled steps of a walk then make a locality-sensitive key
 (Zhang and Zhang, "EmbedJoin"). Windows of an item's size that share a key with it are verified exactly.
+
+A shortened quote lines up with a window that begins before it or ends after it. Windows therefore reach beyond both
+ends of a text, where they read padding.
 """
 
 from __future__ import annotations
@@ -13,35 +16,39 @@ import math
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from kithgraph.functions.arrays import GOLDEN, covered, matches, mix, ranges, run_offsets
+from kithgraph.functions.arrays import GOLDEN, covered, mix, ranges, run_offsets
+from kithgraph.llm.key_table import KeyTable
 from kithgraph.llm.texts import Words
 
 _STEPS_PER_KEY = 4
-_KEYS_PER_WALK = 8
+_FEWEST_KEYS_PER_WALK = 8
 _WALKS_PER_ROUND = 4
-# Edited copies on which the recall of each item size is measured.
+# Copies of each kind on which the recall of a band of sizes is measured; fewer if they would hold too many words.
 _TRIALS = 400
+_TRIAL_WORDS = 2**20
 _EMBEDDED_AT_ONCE = 2**20
-# What a walk reads once it has passed the end of its window or text.
-_PADDING = 0
+# What a walk reads outside its text, and past the end of its window. No coin would move it on from a 0.
+_PADDING = np.uint64(GOLDEN)
 
 _ASCII_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # The Latin-1, general and CJK punctuation blocks.
 _OTHER_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
+# The scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def plain_words(text: pa.Array) -> Words:
-    """The words of texts, without case, punctuation and compatibility forms."""
+    """The words of texts, without case, punctuation and compatibility forms. Unspaced scripts give characters."""
 
     def plain(raw: bytes) -> bytes:
         if not raw.isascii():
             folded = unicodedata.normalize("NFKC", raw.decode(errors="replace")).casefold()
-            raw = _OTHER_PUNCTUATION.sub(" ", folded).encode()
+            raw = " ".join(_UNSPACED.split(_OTHER_PUNCTUATION.sub(" ", folded))).encode()
         return raw.lower().translate(_ASCII_PUNCTUATION)
 
     return Words.of(pa.array(map(plain, text.cast(pa.large_binary()).fill_null(b"").to_pylist()), pa.large_binary()))
@@ -65,16 +72,27 @@ def infix_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> int
     return best
 
 
+def size_band(size: int) -> int:
+    """The size rounded up to three significant bits. The items of a band are searched with equally many walks."""
+    step = 1 << max(0, size.bit_length() - 3)
+    return -(-size // step) * step
+
+
+def allowed_edits(size: int, max_edit_share: float) -> int:
+    return math.floor(max_edit_share * size + 1e-9)
+
+
 class RandomWalks:
     """CGK walks over windows of ``size`` word hashes, and the steps that each of their keys samples."""
 
     def __init__(self, size: int, seeds: range):
-        generators = [np.random.default_rng([size, seed]) for seed in seeds]
+        generators = [np.random.default_rng(seed) for seed in seeds]
         self._size = size
-        # A walk moves on at every other step, so it has read its window after twice as many.
-        steps = 2 * size
+        # A walk moves on at every other step, so it has read its window after twice as many. The longer it is, the
+        # cheaper a further key is than a further walk.
+        steps, key_count = 2 * size, max(_FEWEST_KEYS_PER_WALK, size_band(size) // 4)
+        self._sampled = np.stack([draw.random((key_count, _STEPS_PER_KEY)) * steps for draw in generators]).astype(int)
         self._coins = np.column_stack([draw.integers(2**64, size=steps, dtype=np.uint64) | 1 for draw in generators])
-        self._sampled = np.stack([draw.integers(steps, size=(_KEYS_PER_WALK, _STEPS_PER_KEY)) for draw in generators])
         self._weights = mix(np.arange(1, self._sampled.size + 1, dtype=np.uint64)).reshape(self._sampled.shape) | 1
         self.windows_at_once = max(1, _EMBEDDED_AT_ONCE // max(self._coins.size, self._sampled.size))
 
@@ -97,33 +115,54 @@ class RandomWalks:
         return np.concatenate(keys)
 
 
-def walks_for_recall(size: int, max_edits: int, recall: float) -> int:
-    """How many walks it takes to find the share ``recall`` of random copies with all ``max_edits`` edits."""
-    random = np.random.default_rng([size, max_edits])
-    words = random.integers(1, 2**64, size=(_TRIALS, size + 2 * max_edits), dtype=np.uint64)
-    copies = []
-    for row, kinds in zip(words.tolist(), random.integers(3, size=(_TRIALS, max_edits)).tolist()):
-        for place, kind in zip(sorted(random.choice(size, max_edits, replace=False), reverse=True), kinds):
-            row[place : place + 1] = ([row.pop()], [row[place], row[-1] ^ 1], [])[kind]
-        copies.append(row[:size])
-    originals, copies, walks = words[:, :size], np.array(copies, np.uint64), 0
-    while len(copies) > (1 - recall) * _TRIALS:
-        more = RandomWalks(size, range(walks, walks + _WALKS_PER_ROUND))
-        missed = (more.keys(originals) != more.keys(copies)).all(axis=1)
-        originals, copies, walks = originals[missed], copies[missed], walks + _WALKS_PER_ROUND
-    return walks
+def _edited_copies(items: np.ndarray, edits: int, random: np.random.Generator) -> Iterator[Sequence[np.ndarray]]:
+    """The items with all their edits scattered, as a cut head, as a cut middle and as one insertion in the middle."""
+    size = items.shape[1]
+    foreign, middle = random.integers(1, 2**64, (len(items), edits), np.uint64), (size - edits) // 2
+
+    def scattered(item: np.ndarray, new_words: np.ndarray) -> np.ndarray:
+        places, kinds = random.choice(size, edits, replace=False), random.integers(3, size=edits)
+        # Each word has room for a new one after it. Kind 0 deletes the word, 1 replaces it and 2 inserts.
+        spaced = np.column_stack([item, np.zeros_like(item)])
+        spaced[places[kinds < 2], 0], spaced[places[kinds > 0], 1] = 0, new_words[kinds > 0]
+        return spaced[spaced > 0]
+
+    yield list(map(scattered, items, foreign))
+    yield items[:, edits:]
+    yield np.hstack([items[:, :middle], items[:, middle + edits :]])
+    yield np.hstack([items[:, :middle], foreign, items[:, middle:]])
+
+
+def walks_for_recall(band: int, max_edit_share: float, recall: float) -> int:
+    """How many walks it takes to find the share ``recall`` of each kind of copy with the most edits allowed.
+
+    A copy counts as found only in the two windows that begin and end with it. A search also tries all those between.
+    """
+    random = np.random.default_rng(band)
+    sizes = [size for size in range(band // 2 + 1, band + 1) if size_band(size) == band]
+    edits = max(-(-allowed_edits(size, max_edit_share) * band // size) for size in sizes)
+    items = random.integers(1, 2**64, (min(_TRIALS, 1 + _TRIAL_WORDS // band), band), np.uint64)
+    margin, needed = np.full(edits, _PADDING, np.uint64), 0
+    for copies in _edited_copies(items, edits, random):
+        from_start = [np.append(copy, margin)[:band] for copy in copies]
+        to_end = [np.append(margin, copy)[-band:] for copy in copies]
+        missed, walks = np.stack([items, from_start, to_end], axis=1), 0
+        while len(missed) > (1 - recall) * len(items):
+            more = RandomWalks(band, range(walks, walks + _WALKS_PER_ROUND))
+            keys = more.keys(missed.reshape(-1, band)).reshape(len(missed), 3, -1)
+            missed, walks = missed[(keys[:, :1] != keys[:, 1:]).all(axis=(1, 2))], walks + _WALKS_PER_ROUND
+        needed = max(needed, walks)
+    return needed
 
 
 class _SameSizeItems:
-    """The hash tables of all items with one number of words."""
+    """The keys of all items with one number of words. They are worked out where a window first needs them."""
 
-    def __init__(self, numbers: np.ndarray, hashes: np.ndarray, max_edit_share: float, recall: float):
+    def __init__(self, numbers: np.ndarray, hashes: np.ndarray, max_edit_share: float, walk_count: int):
         self.size = hashes.shape[1]
-        self.max_edits = math.floor(max_edit_share * self.size + 1e-9)
-        self._walks = RandomWalks(self.size, range(walks_for_recall(self.size, self.max_edits, recall)))
-        keys = self._walks.keys(hashes)
-        order = np.argsort(keys, axis=None)
-        self._keys, self._numbers = keys.ravel()[order], numbers.astype(np.int32)[order // keys.shape[1]]
+        self.max_edits = allowed_edits(self.size, max_edit_share)
+        self._numbers, self._hashes, self._walk_count = numbers.astype(np.int32), hashes, walk_count
+        self._table = None
 
     def possible_starts(self, known_pairs: np.ndarray, word_count: int) -> np.ndarray:
         """Where a match can start, given the places of the word pairs that occur in these items.
@@ -137,27 +176,43 @@ class _SameSizeItems:
         dense = np.flatnonzero(earliest <= known_pairs[: len(earliest)])
         return np.flatnonzero(covered(earliest[dense], known_pairs[dense] + 1, word_count)) if len(dense) else dense
 
-    def candidates(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Pairs of a window, as its index in ``starts``, and an item that share a key. ``stops`` end their texts."""
-        for first in range(0, len(starts), self._walks.windows_at_once):
-            part = slice(first, first + self._walks.windows_at_once)
-            places = starts[part, None] + np.arange(self.size)
-            keys = self._walks.keys(np.where(places < stops[part, None], hashes.take(places, mode="clip"), _PADDING))
-            for asked, found in matches(self._keys, keys.ravel()):
-                yield first + asked // keys.shape[1], self._numbers[found]
+    def candidates(self, hashes: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+        """The pairs of a text, bounded by ``offsets``, and an item that shares a key with one of its windows.
+
+        Windows begin at ``starts``, and up to ``max_edits`` words before any of those that begins its text.
+        """
+        holders, pairs = np.searchsorted(offsets, starts, "right") - 1, set()
+        opened = holders[starts == offsets[holders]]
+        early = (offsets[opened, None] - np.arange(1, self.max_edits + 1)).ravel()
+        starts, holders = np.append(starts, early), np.append(holders, np.repeat(opened, self.max_edits))
+        walks = RandomWalks(self.size, range(self._walk_count))
+        if self._table is None:
+            keys = walks.keys(self._hashes)
+            self._table = KeyTable(keys.ravel(), np.repeat(self._numbers, keys.shape[1]))
+        for first in range(0, len(starts), walks.windows_at_once):
+            part = slice(first, first + walks.windows_at_once)
+            places, own = starts[part, None] + np.arange(self.size), holders[part]
+            is_inside = (places >= offsets[own, None]) & (places < offsets[own + 1, None])
+            keys = walks.keys(np.where(is_inside, hashes.take(places, mode="clip"), _PADDING))
+            for asked, numbers in self._table.probe(keys.ravel()):
+                pairs.update(zip(own[asked // keys.shape[1]].tolist(), numbers.tolist()))
+        return pairs
 
 
 class ItemIndex:
-    """Items to search texts for. One matches where at most ``max_edit_share`` of its words are edited."""
+    """Items to search texts for. One matches where at most ``max_edit_share`` of its words are edited.
+
+    ``walk_counts`` holds :func:`walks_for_recall` for the :func:`size_band` of every item.
+    """
 
-    def __init__(self, items: pa.Array, max_edit_share: float, recall: float):
+    def __init__(self, items: pa.Array, max_edit_share: float, walk_counts: Mapping[int, int]):
         self._items = plain_words(items)
         hashes, sizes = self._items.hashes(), np.diff(self._items.offsets)
         self._by_size = []
-        for size in np.unique(sizes[sizes > 0]):
+        for size in np.unique(sizes[sizes > 0]).tolist():
             numbers = np.flatnonzero(sizes == size)
             own = hashes[ranges(self._items.offsets[numbers], sizes[numbers])].reshape(-1, size)
-            self._by_size.append(_SameSizeItems(numbers, own, max_edit_share, recall))
+            self._by_size.append(_SameSizeItems(numbers, own, max_edit_share, walk_counts[size_band(size)]))
 
         # For each word pair, by hash, one bit for every size (modulo 64) of the items that hold it.
         self._pair_bits = max(16, (2 * len(hashes)).bit_length())
@@ -171,15 +226,12 @@ class ItemIndex:
         hashes = words.hashes()
         pair_sizes = self._pair_sizes.take(self._pair_slots(hashes))
         known = np.flatnonzero(pair_sizes)
-        pair_sizes = pair_sizes[known]
+        pair_sizes, bits = pair_sizes[known], {items.size % 64 for items in self._by_size}
+        known_by_bit = {bit: known[pair_sizes & (1 << bit) > 0] for bit in bits}
         for items in self._by_size:
-            starts = items.possible_starts(known[pair_sizes & (1 << items.size % 64) > 0], len(words))
-            holders = np.searchsorted(words.offsets, starts, "right") - 1
-            pairs = set()
-            for windows, numbers in items.candidates(hashes, starts, words.offsets[holders + 1]):
-                pairs.update(zip(holders[windows].tolist(), numbers.tolist()))
-            for holder, number in pairs:
-                own = starts[slice(*np.searchsorted(holders, [holder, holder + 1]))]
+            starts = items.possible_starts(known_by_bit[items.size % 64], len(words))
+            for holder, number in items.candidates(hashes, words.offsets, starts) if len(starts) else ():
+                own = starts[slice(*np.searchsorted(starts, words.offsets[holder : holder + 2]))]
                 distance = self._distance(number, words, own, words.offsets[holder + 1], items.size + items.max_edits)
                 if distance <= items.max_edits:
                     found[holder][number] = distance

@@ -1,4 +1,5 @@
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -6,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kithgraph.llm.decontamination import decontaminate, find_leaks
-from kithgraph.llm.edit_search import ItemIndex, infix_distance
+from kithgraph.llm.edit_search import ItemIndex, RandomWalks, infix_distance, size_band, walks_for_recall
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, edited, frame, prose
+from tests.test_growth import stored_row_counts
 
 
 def table_distance(pattern, text):
@@ -19,6 +21,11 @@ def table_distance(pattern, text):
     return min(row)
 
 
+def index_of(items):
+    walk_counts = {band: walks_for_recall(band, 0.2, 0.99) for band in {size_band(len(item)) for item in items}}
+    return ItemIndex(pa.array(map(" ".join, items)), 0.2, walk_counts)
+
+
 def benchmark(spark, rows):
     return frame(spark, rows, item_id=pa.int64(), text=pa.string())
 
@@ -35,15 +42,56 @@ def test_quotes_with_the_most_edits_reach_the_target_recall(size):
     items = [prose(random, size) for _ in range(300)]
     copies = [edited(random, item, size // 5) for item in items]
     quotes = [prose(random, number % 3) + copy + prose(random, number % 2) for number, copy in enumerate(copies)]
-    found = ItemIndex(pa.array(map(" ".join, items)), 0.2, recall=0.99).search(pa.array(map(" ".join, quotes)))
+    found = index_of(items).search(pa.array(map(" ".join, quotes)))
     assert sum(number in leaks for number, leaks in enumerate(found)) >= 0.98 * len(items)
 
 
+@pytest.mark.parametrize("size", [15, 25, 50, 100, 150])
+@pytest.mark.parametrize(("before", "after"), [(0, 30), (30, 30), (30, 0), (0, 0), (1, 0)])
+def test_a_cut_of_any_fifth_is_found_at_any_place_in_a_text(size, before, after):
+    random, cut = Random(size), size // 5
+    items = [prose(random, size) for _ in range(100)]
+    index = index_of(items)
+    for first in (0, cut // 2, 2 * cut, size - cut):
+        quotes = [prose(random, before) + item[:first] + item[first + cut :] + prose(random, after) for item in items]
+        found = index.search(pa.array(map(" ".join, quotes)))
+        assert sum(number in leaks for number, leaks in enumerate(found)) >= 0.98 * len(items)
+        assert found[0] == {0: table_distance(items[0], quotes[0])}
+
+
+def test_items_of_many_lengths_are_calibrated_and_embedded_in_tasks(spark):
+    random = Random(2)
+    items = [prose(random, size) for size in [*range(1, 40), *range(290, 310), 1_000, 2_000]]
+    quoted = {number: items[number][len(items[number]) // 5 :] for number in (20, 45, 59, 60)}
+    corpus = documents(spark, [(number, " ".join(quote)) for number, quote in quoted.items()])
+    walked = []
+    with patch.object(RandomWalks, "embed", lambda *given, embed=RandomWalks.embed: walked.append(1) or embed(*given)):
+        found = find_leaks(corpus, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    assert all((row.doc_id, len(items[row.doc_id]) // 5) in row.leaks for row in found)
+    assert not walked
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    items = ["请问这条河流最后流入哪一片海洋", "この川はどの海に流れますか", "แม่น้ำสายนี้ไหลลงทะเลใด"]
+    texts = [f"前面的话{items[0]}后面的话", f"問題{items[1].replace('川', '河')}です", f"คำถาม{items[2]}ครับ", "这条河流很长"]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))).collect()
+    assert [row.leaks for row in sorted(found)] == [[(0, 0)], [(1, 1)], [(2, 0)], []]
+
+
+def test_the_passes_of_a_large_benchmark_store_only_what_they_find(cramped):
+    random = Random(3)
+    items = [" ".join(prose(random, 20)) for _ in range(20)]
+    corpus = documents(cramped, [(doc_id, " ".join(prose(random, 30))) for doc_id in range(50)] + [(50, items[0])])
+    with stored_row_counts() as counts:
+        assert decontaminate(corpus, benchmark(cramped, enumerate(items))).count() == 50
+    assert len(counts) > 2 and max(counts) == 1
+
+
 def test_distances_are_exact_among_texts_of_very_few_words():
     random = Random(4)
     items = [prose(random, random.randrange(1, 18), vocabulary=4) for _ in range(25)]
     texts = [prose(random, random.randrange(90), vocabulary=4) for _ in range(80)]
-    found = ItemIndex(pa.array(map(" ".join, items)), 0.2, recall=0.99).search(pa.array(map(" ".join, texts)))
+    found = index_of(items).search(pa.array(map(" ".join, texts)))
     found = {(text, *leak) for text, leaks in enumerate(found) for leak in leaks.items()}
     distances = {(t, i, table_distance(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)}
     expected = {(text, item, distance) for text, item, distance in distances if distance <= len(items[item]) // 5}
