@@ -1,38 +1,48 @@
-"""Binary codes of unit vectors by iterative quantisation, sized for a multi-index Hamming search.
+"""Binary codes of unit vectors by iterative quantisation, and their multi-index Hamming tables.
 
-Centred vectors are projected on their principal components, and a rotation is learned that brings them as close as
-possible to the corners of the hypercube, which balances the bits (Gong and Lazebnik, "Iterative quantization"). A code
-is cut into substrings, one per table, and two codes are retrieved if they differ in at most one bit of some substring
-(Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing").
+A rotation is learned that brings centred vectors as close as possible to the corners of the hypercube, which balances
+the bits (Gong and Lazebnik, "Iterative quantization"). A code is cut into substrings, one per table, and two codes are
+retrieved if they differ in at most one bit of some substring (Norouzi, Punjani and Fleet, "Fast search in Hamming space
+with multi-index hashing"). When a code has been cut up, its bits are shuffled and it is cut again.
+
+The nearer a pair lies to the centre, the more of its bits differ. So every vector works out from its own distance how
+many tables it needs. Recall then does not depend on what the sample held, and only inner regions pay for more tables.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 
-from kithgraph.functions.arrays import matches
+from kithgraph.llm.key_table import KeyTable
 
 WORD_BITS = 64
+CODE_BITS = 8 * WORD_BITS
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
+_DISTANCES = np.arange(CODE_BITS + 1)
 _ITERATIONS = 25
-# Centring widens the angles within a tight cluster without bound, so the centre is kept this near the origin.
+# The centre stays so near the origin that at most this share of its planes parts a pair at the threshold.
+_MOST_FLIPS = 0.25
 _LONGEST_CENTRE = 0.6
-# It also stays this far from every vector of the sample, since the region nearest to it sets the number of tables.
-_CENTRE_CLEARANCE = 0.6
-# Vectors of the sample over which the flip rate of a region is averaged.
-_REGION_VECTORS = 64
-# Every retrieved pair is reranked, and shorter substrings would retrieve several percent of all pairs by chance.
-_FEWEST_BITS = 18
+_SUBSTRING_BITS = range(8, 25, 2)
+# What it costs to rerank a pair and to build a table, in probes.
+_PAIR_COST = 25
+_TABLE_COST = 10_000
+# Tables that a pair is checked against before it is reranked. They have retrieved nearly all very close pairs.
+_EARLY_TABLES = 2
 
 
 def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Alternate between taking signs and solving for the rotation that fits them best."""
     rotation = np.linalg.qr(random.standard_normal((WORD_BITS, WORD_BITS)))[0][: projected.shape[1]]
-    for _ in range(_ITERATIONS):
+    for _ in range(_ITERATIONS if len(projected) else 0):
         # The small pull towards the last rotation settles the directions that a small sample says nothing about.
         fit = projected.T @ np.sign(projected @ rotation) + 1e-6 * rotation
         left, _, right = np.linalg.svd(fit, full_matrices=False)
@@ -40,90 +50,132 @@ def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.nda
     return rotation
 
 
-def _at_threshold(units: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
-    """For each vector, one at exactly the threshold, in the direction of another vector of the sample."""
-    away = np.roll(units, 1, axis=0) + 1e-6 * random.standard_normal(units.shape)
-    away -= (away * units).sum(axis=1, keepdims=True) * units
-    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-30)
-    return threshold * units + math.sqrt(1 - threshold**2) * away
-
-
-def _worst_region_flips(units: np.ndarray, flips: np.ndarray) -> float:
-    """The highest mean of ``flips`` over the vectors nearest to any one of the sample."""
-    size, worst = min(_REGION_VECTORS, len(units)), 0.0
-    for anchors in np.array_split(units, len(units) // size):
-        regions = np.argpartition(anchors @ units.T, -size, axis=1)[:, -size:]
-        worst = max(worst, flips[regions].mean(axis=1).max())
-    return worst
-
+@dataclass(frozen=True)
+class Codes:
+    """``bits[i, row]`` of some vectors, and the bits in which each is expected to differ from a partner, at most."""
 
-def _innermost_flips(centred: np.ndarray, threshold: float) -> float:
-    """The share of planes through the centre that part a pair at the threshold, as near to it as the sample comes.
-
-    Pairs further out span a smaller angle, so this also covers a region with a single vector in the sample.
-    """
-    half_gap, nearest = math.sqrt((1 - threshold) / 2), np.linalg.norm(centred, axis=1).min()
-    return 2 * math.asin(min(1, half_gap / nearest)) / math.pi
+    bits: np.ndarray
+    flips: np.ndarray
 
 
 @dataclass(frozen=True)
 class CodeModel:
-    """Codes of several 64-bit words, each from its own rotation, and the tables to search them with."""
+    """Planes through a centre, one per bit, for finding pairs of unit vectors with a cosine of ``threshold``."""
 
     centre: np.ndarray
-    projection: np.ndarray
-    substring_bits: int
+    planes: np.ndarray
+    threshold: float
 
     @classmethod
-    def fit(cls, units: np.ndarray, vector_count: int, threshold: float, recall: float) -> CodeModel:
-        """Fit on a sample, with as many tables as it takes to retrieve the share ``recall`` of pairs at the threshold.
+    def fit(cls, units: np.ndarray, threshold: float) -> CodeModel:
+        """Learn one rotation per word from a sample, which may be empty.
 
-        That share must hold in every region of the sample, so the tables are sized for the one whose bits flip most.
-        A substring has at least log2(``vector_count``) bits, so that a probe meets few vectors by chance at any size.
-        """
-        random = np.random.default_rng(0)
-        centre = units.mean(axis=0)
-        centre *= _LONGEST_CENTRE / max(_LONGEST_CENTRE, np.linalg.norm(centre))
-        while np.linalg.norm(units - centre, axis=1).min() < _CENTRE_CLEARANCE:
-            centre *= 0.9
-        centred = units - centre
-        components = np.linalg.eigh(centred.T @ centred)[1][:, -WORD_BITS:]
-        projected, nearby = centred @ components, (_at_threshold(units, threshold, random) - centre) @ components
-
-        rotations = [learn_rotation(projected, random)]
-        measured = np.mean((projected @ rotations[0] > 0) != (nearby @ rotations[0] > 0), axis=1)
-        flips = min(0.5, max(_worst_region_flips(units, measured), _innermost_flips(centred, threshold), 0.01))
-        bits = max(_FEWEST_BITS, 2 * math.ceil(math.log2(vector_count) / 2))
-        per_table = (1 - flips) ** bits + bits * flips * (1 - flips) ** (bits - 1)
-        word_count = math.ceil(math.log(1 - recall) / math.log(1 - per_table) / (WORD_BITS // bits))
-        rotations += [learn_rotation(projected, random) for _ in range(word_count - 1)]
-        return cls(centre, components @ np.hstack(rotations), bits)
-
-    @property
-    def substrings(self) -> list[tuple[int, int]]:
-        """The word and the lowest bit of each table's substring."""
-        shifts = range(0, WORD_BITS - self.substring_bits + 1, self.substring_bits)
-        return [(word, shift) for word in range(self.projection.shape[1] // WORD_BITS) for shift in shifts]
-
-    def encode(self, units: np.ndarray) -> np.ndarray:
-        return np.packbits((units - self.centre) @ self.projection > 0, axis=1, bitorder="little").view("<u8")
-
-    def retrieve(
-        self, codes: np.ndarray, probes: np.ndarray, indexed: np.ndarray, table: int, half: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of pairs of a probing row and a later indexed one that agree in one ``half`` of a table's substring.
-
-        They differ in at most one bit of the other half. A pair is given only by the first table and half that
-        retrieves it, however much the rest of the two codes differs.
+        Vectors wider than a word are rotated in a random subspace for each. The principal one would blind the code to
+        whatever the sample lacks.
         """
-        mask, half_bits = (1 << self.substring_bits) - 1, self.substring_bits // 2
-        *earlier, own = (codes[:, word] >> shift & mask for word, shift in self.substrings[: table + 1])
-        indexed = indexed[np.argsort(own[indexed])]
-        flips = np.array([1 << bit + (1 - half) * half_bits for bit in range(half_bits)] + [0] * (half == 0), np.uint64)
-        for asked, found in matches(own[indexed], (own[probes, None] ^ flips).ravel()):
-            left, right = probes[asked // len(flips)], indexed[found]
-            left, right = left[left < right], right[left < right]
-            for substring in earlier:
-                is_new = np.bitwise_count(substring[left] ^ substring[right]) > 1
-                left, right = left[is_new], right[is_new]
-            yield left, right
+        random, width = np.random.default_rng(0), units.shape[1]
+        clearance = math.sqrt((1 - threshold) / 2) / math.sin(math.pi * _MOST_FLIPS / 2)
+        centre, longest = units.sum(axis=0) / max(len(units), 1), np.clip(1 - clearance, 1e-9, _LONGEST_CENTRE)
+        centre *= longest / max(longest, np.linalg.norm(centre))
+        bases = (np.linalg.qr(random.standard_normal((width, WORD_BITS)))[0] for _ in range(CODE_BITS // WORD_BITS))
+        planes = [basis @ learn_rotation((units - centre) @ basis, random) for basis in bases]
+        return cls(centre, np.hstack(planes), threshold)
+
+    def encode(self, units: np.ndarray) -> Codes:
+        """Vectors of another width than the sample's are coded whole, by rotations that have learned nothing."""
+        if units.shape[1] != len(self.centre):
+            return CodeModel.fit(units[:0], self.threshold).encode(units)
+        centred, squared_gap = units - self.centre, 2 - 2 * self.threshold
+        # The partner that spans the widest angle lies where the sight line from the centre touches the ball of all
+        # partners, or else as far in as unit vectors come. Pairs with partners further out are those partners' concern.
+        outer = np.linalg.norm(centred, axis=1)
+        inner = np.sqrt(np.maximum(outer**2 - squared_gap, (1 - np.linalg.norm(self.centre)) ** 2))
+        angles = np.arccos(np.clip((outer**2 + inner**2 - squared_gap) / (2 * outer * inner), -1, 1))
+        return Codes(self.planes.T @ centred.T > 0, np.ceil(angles / math.pi * CODE_BITS).astype(int))
+
+
+def _distance_chances(flips: int) -> np.ndarray:
+    """The binomial distribution of the Hamming distance between two codes that differ in ``flips`` bits on average."""
+    ways, rate = np.append(1, np.cumprod(_DISTANCES[:0:-1] / _DISTANCES[1:])), flips / CODE_BITS
+    return ways * rate**_DISTANCES * (1 - rate) ** (CODE_BITS - _DISTANCES)
+
+
+@dataclass(frozen=True)
+class Cut:
+    """Substrings of ``bits`` bits, enough for a pair to match in one within ``radius`` but for ``miss_rate``."""
+
+    bits: int
+    radius: Literal[0, 1]
+    miss_rate: float
+
+    def match_chances(self) -> np.ndarray:
+        """By the Hamming distance of two codes, the chance that they match in one substring."""
+        drawn = np.arange(self.bits)
+        all_alike = np.cumprod(np.maximum(1 - _DISTANCES[:, None] / (CODE_BITS - drawn), 0), axis=1)
+        return all_alike[:, -1] + self.radius * self.bits * all_alike[:, -2] * _DISTANCES / (CODE_BITS - drawn[-1])
+
+    def count_for(self, flips: int) -> int:
+        weights, misses = _distance_chances(flips), 1 - self.match_chances()
+        return bisect_left(range(2**24), True, key=lambda count: weights @ misses**count <= self.miss_rate)
+
+    def needed(self, codes: Codes) -> np.ndarray:
+        """How many of the substrings each row takes part in."""
+        levels, level_of_row = np.unique(codes.flips, return_inverse=True)
+        return np.array([self.count_for(flips) for flips in levels.tolist()])[level_of_row]
+
+    def substring(self, codes: Codes, number: int) -> np.ndarray:
+        shuffle, place = divmod(number, CODE_BITS // self.bits)
+        chosen = np.random.default_rng([self.radius, shuffle]).permutation(CODE_BITS)[place * self.bits :][: self.bits]
+        return sum(codes.bits[bit] * np.uint32(1 << shift) for shift, bit in enumerate(chosen))
+
+    def unmatched(self, pairs: Pairs, substrings: Sequence[np.ndarray]) -> Pairs:
+        """The pairs that match in none of the given substrings."""
+        left, right = pairs
+        for substring in substrings if len(left) else ():
+            is_apart = np.bitwise_count(substring[left] ^ substring[right]) > self.radius
+            left, right = left[is_apart], right[is_apart]
+        return left, right
+
+
+def _cheapest_cut(codes: Codes, probes: np.ndarray, indexed: np.ndarray, miss_rate: float) -> Cut:
+    """Longer substrings retrieve fewer pairs by chance, but take more tables. Random pairs show how dense rows lie."""
+    left, right = (np.random.default_rng(side).choice(rows, 512) for side, rows in enumerate((probes, indexed)))
+    distances, flips = (codes.bits[:, left] != codes.bits[:, right]).sum(axis=0), math.ceil(codes.flips.mean())
+
+    def cost(cut: Cut) -> float:
+        chance = np.mean(cut.match_chances()[distances] * (left != right))
+        per_probe = cut.bits + 1 + _PAIR_COST * chance * len(indexed) / 2
+        return cut.count_for(flips) * (_TABLE_COST + len(probes) * per_probe)
+
+    return min((Cut(bits, 1, miss_rate) for bits in _SUBSTRING_BITS), key=cost)
+
+
+def _probe(substring: np.ndarray, bits: int, probes: np.ndarray, indexed: np.ndarray) -> Iterator[Pairs]:
+    """Pairs in which the indexed row lacks one bit of the probe's substring, or has the same and is the later row."""
+    own = substring[probes, None]
+    nearby = own ^ np.array([0, *(1 << bit for bit in range(bits))], np.uint32)
+    wanted = np.flatnonzero(nearby <= own)
+    for asked, right in KeyTable(substring[indexed], indexed).probe(nearby.ravel()[wanted]):
+        left = probes[wanted[asked] // (bits + 1)]
+        is_ordered = (left < right) | (substring[left] != substring[right])
+        yield left[is_ordered], right[is_ordered]
+
+
+def search(
+    codes: Codes, probes: np.ndarray, indexed: np.ndarray, miss_rate: float, rerank: Callable[[Pairs], Pairs]
+) -> Iterator[Pairs]:
+    """Batches of the pairs of a probing and an indexed row that the tables retrieve and ``rerank`` keeps.
+
+    Each is given once, however much the rest of the two codes differs. Two rows meet in only one of their two orders,
+    so each must get to probe the other, here or in a search with the sides exchanged.
+    """
+    if not (len(probes) and len(indexed)):
+        return
+    # The search with the sides exchanged must choose the same tables.
+    cut, earlier = _cheapest_cut(codes, *sorted((probes, indexed), key=np.min), miss_rate), []
+    needed = cut.needed(codes)
+    for table in range(needed.max()):
+        substring = cut.substring(codes, table)
+        for pairs in _probe(substring, cut.bits, *(rows[needed[rows] > table] for rows in (probes, indexed))):
+            yield cut.unmatched(rerank(cut.unmatched(pairs, earlier[:_EARLY_TABLES])), earlier[_EARLY_TABLES:])
+        earlier.append(substring)

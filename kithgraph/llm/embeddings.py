@@ -1,123 +1,130 @@
 """Near-duplicate vectors: retrieved by their binary codes, and linked by their exact cosine.
 
-Only codes go through the tables. A substring within one bit of another equals it in one half, so each code travels
-twice per table, to the cell of each half, and probes the bits of the other half there. Original vectors are fetched
-just for the rows that retrieve something.
+A few bits of its code send a vector to a cell that one task can hold. There the codes are worked out again, indexed in
+Hamming tables, and what those retrieve is reranked on the spot, so neither codes nor candidate pairs are ever shuffled.
+Those few bits part some close pairs, so a vector takes several routes, each by other bits, and a pair belongs to the
+first on which it shares a cell. Routes are taken a few at a time, which bounds the shuffle files on disk.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.arrays import columns, owners, ragged, ranges
-from kithgraph.llm.binary_codes import CodeModel
-from kithgraph.llm.frames import bounded_sample
+from kithgraph.functions.arrays import columns, offsets_of, ragged, slices
+from kithgraph.llm.binary_codes import CodeModel, Cut, Pairs, search
+from kithgraph.llm.frames import PerWorker, bounded_sample, is_finite_vector
 from kithgraph.llm.linking import Forest, smallest_reachable
-from kithgraph.plans.scratch import Snapshot, distil, materialize
+from kithgraph.plans.scratch import Snapshot, distil, materialize, read_together
 from kithgraph.plans.skew import HotKeys
 from kithgraph.plans.tiles import TILE, tiled
 from kithgraph.settings import Setting
 
-# Vectors on each side of one task's comparisons. A cell with more is cut into tiles.
-TILE_VECTORS = Setting("spark.kithgraph.llm.tileVectors", 8_192)
-
-_CELL = ["route", "cell"]
-_NUMBERS_AT_ONCE = 2**20
-
-
-def _matrix(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros. Each is scaled by a power of two, so squares cannot overflow."""
-    values, offsets = ragged(embeddings)
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)))
-    matrix[owners(offsets), ranges(0, lengths)] = values.to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _units(embeddings: pa.Array, width: int | None = None) -> np.ndarray:
-    matrix = _matrix(embeddings, width)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :width]
-
-
-def _retrieved(tile: pa.Table, model: CodeModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The candidate pairs among the rows of a tile that is sorted by ``node``."""
-    codes = ragged(tile["code"])[0].to_numpy().view(np.uint64).reshape(len(tile), -1)
-    probes, indexed = map(np.flatnonzero, columns(tile, "probes", "indexed"))
-    return model.retrieve(codes, probes, indexed, *divmod(tile["route"][0].as_py(), 2))
-
-
-def _rows_with_candidates(tile: pa.Table, model: CodeModel) -> pa.Table:
-    tile, has_candidate = tile.sort_by("node"), np.zeros(len(tile), bool)
-    for left, right in _retrieved(tile, model):
-        has_candidate[left] = has_candidate[right] = True
-    return tile.filter(has_candidate)
-
-
-def _reranked(tile: pa.Table, model: CodeModel, threshold: float) -> pa.Table:
-    """For each linked row, how many vectors it links with here, and a link that stands for all of them."""
-    tile = tile.sort_by("node")
-    nodes, vec_ids, copies = columns(tile, "node", "vec_id", "copies")
-    vectors, lengths = _matrix(tile["embedding"]), np.diff(ragged(tile["embedding"])[1])
-    norms, links, forest = np.linalg.norm(vectors, axis=1), np.zeros(len(tile), np.int64), Forest(len(tile))
-    for pairs in _retrieved(tile, model):
-        parts = 1 + len(pairs[0]) * vectors.shape[1] // _NUMBERS_AT_ONCE
-        for left, right in zip(*(np.array_split(side, parts) for side in pairs)):
-            cosines = np.einsum("ij,ij->i", vectors[left], vectors[right]) / (norms[left] * norms[right])
-            is_linked = (cosines >= threshold) & (lengths[left] == lengths[right])
-            left, right = left[is_linked], right[is_linked]
+# Entries of all vectors on each side of one task's comparisons. A cell with more is cut into tiles.
+TILE_NUMBERS = Setting("spark.kithgraph.llm.tileNumbers", 2**21)
+
+_CELL = ["route", "cell", "width"]
+_CELL_NUMBERS = 2**20
+_FEWEST_CELL_BITS = 3
+# Copies of the table that are shuffled at a time.
+_COPIES_AT_ONCE = 2
+_NUMBERS_AT_ONCE = 2**17
+_LINK_SCHEMA = "node bigint, vec_id bigint, parent bigint, links bigint"
+
+
+def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Equally long vectors as rows of doubles, and their norms. Each is scaled by a power of two, lest it overflow."""
+    matrix = ragged(embeddings)[0].to_numpy().astype(float).reshape(len(embeddings), -1)
+    np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
+    return matrix, np.linalg.norm(matrix, axis=1)
+
+
+def _units(embeddings: pa.Array) -> np.ndarray:
+    matrix, norms = _scaled(embeddings)
+    return matrix / norms[:, None]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """How vectors are coded and routed. The routes and the tables of a cell may each miss half of what is allowed."""
+
+    model: CodeModel
+    routes: Cut
+
+    @classmethod
+    def fit(cls, sample: pa.Array, vector_count: int, threshold: float, recall: float) -> VectorIndex:
+        units = _units(sample)
+        cell_bits = max(_FEWEST_CELL_BITS, math.ceil(math.log2(vector_count * units.shape[1] / _CELL_NUMBERS)))
+        return cls(CodeModel.fit(units, threshold), Cut(cell_bits, 0, (1 - recall) / 2))
+
+    def cells(self, embeddings: pa.Array) -> pa.Array:
+        """For each vector, its cell on every route that it takes."""
+        widths, lists = np.diff(ragged(embeddings)[1]), []
+        for width in np.unique(widths):
+            codes = self.model.encode(_units(embeddings.filter(widths == width)))
+            counts = self.routes.needed(codes)
+            cells = np.column_stack([self.routes.substring(codes, route) for route in range(counts.max())])
+            taken = cells[np.arange(counts.max()) < counts[:, None]]
+            lists.append(pa.ListArray.from_arrays(offsets_of(counts), taken.view(np.int32)))
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(widths, kind="stable")))
+
+    def links(self, tile: pa.Table) -> pa.Table:
+        """For each linked row of a tile, how many vectors it links with here, and a link that stands for them all."""
+        tile = tile.sort_by("node")
+        nodes, vec_ids, copies = columns(tile, "node", "vec_id", "copies")
+        vectors, norms = _scaled(tile["embedding"])
+        codes = self.model.encode(vectors / norms[:, None])
+        earlier_cells = [self.routes.substring(codes, route) for route in range(tile["route"][0].as_py())]
+
+        def rerank(pairs: Pairs) -> Pairs:
+            left, right = self.routes.unmatched(pairs, earlier_cells)
+            parts = np.array_split(np.arange(len(left)), 1 + len(left) * vectors.shape[1] // _NUMBERS_AT_ONCE)
+            products = np.concatenate([np.vecdot(vectors[left[part]], vectors[right[part]]) for part in parts])
+            is_linked = products / (norms[left] * norms[right]) >= self.model.threshold
+            return left[is_linked], right[is_linked]
+
+        links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
+        probes, indexed = map(np.flatnonzero, columns(tile, "probes", "indexed"))
+        for left, right in search(codes, probes, indexed, self.routes.miss_rate, rerank):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             forest.link(left, right)
-    summary = pa.table({"node": nodes, "vec_id": vec_ids, "parent": vec_ids[forest.roots], "links": links})
-    return summary.filter(links > 0)
+        summary = pa.table({"node": nodes, "vec_id": vec_ids, "parent": vec_ids[forest.roots], "links": links})
+        return summary.filter(links > 0)
 
 
-def _cells(distinct: Snapshot, model: CodeModel) -> DataFrame:
-    """Every vector's code in the tiles that it visits."""
+def _fitted_index(distinct: Snapshot, threshold: float, recall: float, sample_size: int) -> VectorIndex:
+    """Learn from a sample of the vectors of the commonest width."""
+    width, count = distinct.rows.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    sample = bounded_sample(distinct.rows.where(F.col("width") == width), count, sample_size, "content")
+    return VectorIndex.fit(sample.select("embedding").toArrow()["embedding"], distinct.count, threshold, recall)
 
-    def encode(embeddings: pa.Array) -> pa.Array:
-        codes = model.encode(_units(embeddings, len(model.centre)))
-        return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, codes.shape[1]), codes.view(np.int64).ravel())
 
-    coded = materialize(distinct.rows.select("node", F.arrow_udf(encode, "array<bigint>")("embedding").alias("code")))
-    limit, half_bits = TILE_VECTORS.get(coded.sparkSession), model.substring_bits // 2
-    halves = [
-        F.shiftright(F.col("code")[word], shift + half * half_bits).bitwiseAND(2**half_bits - 1)
-        for word, shift in model.substrings
-        for half in (0, 1)
-    ]
-    cell_count = min(2**half_bits, math.ceil(4 * distinct.count / limit))
-    routed = coded.select("node", "code", F.posexplode(F.array(*halves)).alias("route", "half"))
-    roles = "true AS probes", "true AS indexed"
-    members = routed.selectExpr("node", "code", "route", f"half % {cell_count} AS cell", *roles)
-    return tiled(members, _CELL, "node", F.lit(1), max(limit, 2 * distinct.count // cell_count))
-
-
-def _links(distinct: Snapshot, threshold: float, recall: float, sample_size: int) -> DataFrame:
+def _links(routed: Snapshot, index: PerWorker[VectorIndex]) -> DataFrame:
     """``(node, vec_id, parent, links)`` from every tile in which a distinct vector links with another."""
-    if not distinct.count:
-        return distinct.rows.selectExpr("node", "vec_id", "vec_id AS parent", "copies AS links")
-    sample = bounded_sample(distinct.rows, distinct.count, sample_size, "content").select("embedding").toArrow()
-    model = CodeModel.fit(_units(sample["embedding"]), distinct.count, threshold, recall)
-
-    cells = _cells(distinct, model)
-    coded_tiles = cells.groupBy(*_CELL, *TILE)
-    candidates = coded_tiles.applyInArrow(lambda tile: _rows_with_candidates(tile, model), cells.schema.toNullable())
-    tiles = candidates.join(distinct.rows.drop("content"), "node").groupBy(*_CELL, *TILE)
-    schema = "node bigint, vec_id bigint, parent bigint, links bigint"
-    return materialize(tiles.applyInArrow(lambda tile: _reranked(tile, model, threshold), schema))
+    route_counts, vector_counts = zip(*routed.rows.groupBy(F.size("cells")).count().collect())
+    travellers = np.bincount(route_counts, vector_counts)[:0:-1].cumsum()[::-1]
+    carried, found = ["node", "vec_id", "copies", "embedding", "width"], []
+    for routes in slices(travellers, _COPIES_AT_ONCE * routed.count):
+        cells = F.posexplode(F.slice("cells", routes.start + 1, routes.stop - routes.start))
+        members = routed.rows.select(*carried, cells).selectExpr(
+            *carried, f"pos + {routes.start} AS route", "col AS cell", "true AS probes", "true AS indexed"
+        )
+        tiles = tiled(members, _CELL, "node", F.col("width"), TILE_NUMBERS.get(members.sparkSession))
+        linked = tiles.groupBy(*_CELL, *TILE).applyInArrow(lambda tile: index.get().links(tile), _LINK_SCHEMA)
+        found.append(Snapshot(linked))
+    return read_together(found)
 
 
 def _grouped(vectors: DataFrame, threshold: float, recall: float, sample_size: int) -> DataFrame:
     embedding = F.col("embedding")
-    is_finite = F.forall(embedding, lambda number: F.coalesce(F.abs(number) < math.inf, F.lit(False)))
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda number: number != 0)
+    is_zero = (F.array_min(embedding) == 0) & (F.array_max(embedding) == 0)
+    is_usable = F.col("vec_id").isNotNull() & is_finite_vector("embedding") & ~is_zero
     content = F.struct(F.xxhash64(embedding).alias("high"), F.xxhash64(F.size(embedding), embedding).alias("low"))
     rows = vectors.select(F.col("vec_id").cast("bigint"), embedding, F.when(is_usable, content).alias("content"))
     usable = rows.where("content IS NOT NULL")
@@ -125,12 +132,18 @@ def _grouped(vectors: DataFrame, threshold: float, recall: float, sample_size: i
     merged = usable.groupBy("content").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first(embedding).alias("embedding")
     )
-    distinct = Snapshot(merged.withColumn("node", F.monotonically_increasing_id()), most=F.max("copies"))
-    links = _links(distinct, threshold, recall, sample_size)
+    numbered = merged.withColumns({"node": F.monotonically_increasing_id(), "width": F.size(embedding)})
+    distinct = Snapshot(numbered, most=F.max("copies"))
+    most_copies, links = distinct.metrics["most"] or 0, vectors.sparkSession.createDataFrame([], _LINK_SCHEMA)
+    if distinct.count:
+        index = PerWorker(vectors.sparkSession, _fitted_index(distinct, threshold, recall, sample_size))
+        cells = F.arrow_udf(lambda embeddings: index.get().cells(embeddings), "array<int>")
+        distinct = distinct.replace(distinct.rows.withColumn("cells", cells(embedding)))
+        links = _links(distinct, index)
 
     totals = distinct.rows.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     totals = totals.selectExpr("content", "vec_id AS parent", "copies - 1 + coalesce(links, 0) AS n_links")
-    copied = HotKeys.from_counts(distinct.rows, "content", F.col("copies"), at_most=distinct.metrics["most"] or 0)
+    copied = HotKeys.from_counts(distinct.rows, "content", F.col("copies"), at_most=most_copies)
     counted = materialize(copied.join(usable.drop("embedding"), totals, "content").drop("content"))
 
     every_link = counted.select("vec_id", "parent").union(links.select("vec_id", "parent"))
@@ -147,7 +160,7 @@ def group_similar_vectors(
     """``(vec_id, n_links, component_id, kept)`` for every row ``(vec_id, embedding)``.
 
     Two vectors are linked only if their cosine, in double precision, is at least ``threshold``. Copies always are; a
-    pair exactly at the threshold is found with about the probability ``recall``, and closer ones more surely.
+    pair exactly at the threshold is found with the probability ``recall`` in every region, and closer ones more surely.
     ``component_id`` is the smallest id that links lead to, and that vector is ``kept``. Codes are learned from at most
     ``sample_size`` distinct vectors, and all are indexed. Counting links takes time that grows with the square of a
     group of near copies that are not exact, spread over tiles.

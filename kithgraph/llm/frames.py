@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable
 from typing import Generic, TypeVar
@@ -45,6 +46,14 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     return spare_name(rows, f"{wish}_") if wish in map(str.lower, rows.columns) else wish
 
 
+def is_finite_vector(name: str) -> Column:
+    """Whether a vector has entries, and none that is null, infinite or not a number."""
+    vector = F.col(name).cast("array<double>")
+    # The search for NaN gives null if it passes a null, and so do the extremes of an empty vector.
+    is_finite = ~F.array_contains(vector, math.nan) & (F.greatest(F.array_max(vector), -F.array_min(vector)) < math.inf)
+    return is_finite.eqNullSafe(True)
+
+
 def bounded_sample(rows: DataFrame, row_count: int, size: int, key: str) -> DataFrame:
     """At most ``size`` of ``row_count`` rows, chosen and ordered by the hash of their unique ``key``.
 

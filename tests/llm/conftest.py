@@ -5,7 +5,7 @@ import pytest
 from kithgraph import settings
 from kithgraph.llm.chunks import CHUNK_BYTES, DIRECT_BUCKETS
 from kithgraph.llm.decontamination import BENCHMARK_BLOCK_BYTES
-from kithgraph.llm.embeddings import TILE_VECTORS
+from kithgraph.llm.embeddings import TILE_NUMBERS
 from kithgraph.llm.jaccard import TILE_SHINGLES
 from kithgraph.llm.lines import SHARD_LINES
 from kithgraph.llm.queries import BYTE_TOKENIZER
@@ -23,7 +23,7 @@ def cramped(spark):
         DIRECT_BUCKETS: 2,
         SHARD_LINES: 16,
         TILE_SHINGLES: 500,
-        TILE_VECTORS: 100,
+        TILE_NUMBERS: 6_400,
         BENCHMARK_BLOCK_BYTES: 4_000,
     }
     for setting, value in limits.items():

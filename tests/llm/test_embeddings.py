@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kithgraph.llm.binary_codes import CodeModel, learn_rotation
-from kithgraph.llm.embeddings import group_similar_vectors
+from kithgraph.llm.binary_codes import CODE_BITS, Codes, Cut, learn_rotation, search
+from kithgraph.llm.embeddings import VectorIndex, group_similar_vectors
+from kithgraph.llm.queries import embedding_dedup
 from tests.llm.corpora import bag, frame, smallest_connected
 
 
@@ -53,48 +54,78 @@ def test_an_empty_table_has_no_groups(spark):
     assert group_similar_vectors(vectors(spark, [])).collect() == []
 
 
+def as_lists(matrix):
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def searched(index, ones, others):
+    """The share of the pairs ``(ones[i], others[i])`` that share a cell and are retrieved, and that of all pairs."""
+    units, count = np.vstack([ones, others]), len(ones)
+    rows, cells = np.arange(len(units)), [set(enumerate(row)) for row in index.cells(as_lists(units)).to_pylist()]
+    batches = search(index.model.encode(units), rows, rows, index.routes.miss_rate, lambda pairs: pairs)
+    retrieved = Counter(pair for sides in batches for pair in zip(*np.sort(sides, axis=0).tolist()))
+    assert set(retrieved.values()) == {1}
+    met = [(left, right) for left, right in retrieved if not cells[left].isdisjoint(cells[right])]
+    return sum(right - left == count for left, right in met) / count, len(met) / math.comb(len(units), 2)
+
+
 @pytest.mark.parametrize(("width", "offset"), [(64, 0.0), (24, 0.0), (200, 0.0), (64, 0.7)])
 def test_pairs_at_the_threshold_are_retrieved_once_and_few_others(width, offset):
-    random, count = np.random.default_rng(width), 1_500
-    units = unit(random.standard_normal((count, width)) + offset)
-    model = CodeModel.fit(units[:1_000], 2 * count, threshold=0.9, recall=0.98)
-    codes, rows = model.encode(np.vstack([units, at_cosine(random, units, 0.9)])), np.arange(2 * count)
-    retrieved = Counter()
-    for route in range(2 * len(model.substrings)):
-        for left, right in model.retrieve(codes, rows, rows, *divmod(route, 2)):
-            retrieved.update(zip(left.tolist(), right.tolist()))
-    assert set(retrieved.values()) == {1}
-    assert np.mean([retrieved[row, row + count] for row in range(1_000, count)]) >= 0.95
-    assert len(retrieved) < 0.01 * count**2
+    random = np.random.default_rng(width)
+    units = unit(random.standard_normal((2_500, width)) + offset)
+    index = VectorIndex.fit(as_lists(units[:1_000]), 10**6, threshold=0.9, recall=0.98)
+    recall, reranked = searched(index, units[1_000:], at_cosine(random, units[1_000:], 0.9))
+    assert recall >= 0.97
+    assert reranked < 0.005
 
 
-def mixed_density_pairs(vector_count, dense_count):
-    """A model of off-centre vectors, and the codes of pairs at the threshold that lie within their dense region."""
+def mixed_density(vector_count, dense_count):
+    """An index of off-centre vectors, its sparse ones, and pairs at the threshold within their dense region."""
     random = np.random.default_rng(1)
     common = unit(random.standard_normal((1, 64)))
     parts = [at_cosine(random, common[[0] * dense_count], 0.85), at_cosine(random, common[[0] * 2_000], 0.5)]
-    model = CodeModel.fit(random.permutation(np.vstack(parts)), vector_count, threshold=0.9, recall=0.98)
+    index = VectorIndex.fit(as_lists(random.permutation(np.vstack(parts))), vector_count, threshold=0.9, recall=0.98)
     across, aside = np.linalg.svd(common)[2][1:], unit(random.standard_normal((1_000, 63)))
-    ends = np.vstack([aside, at_cosine(random, aside, (0.9 - 0.85**2) / (1 - 0.85**2))])
-    return model, model.encode(0.85 * common + math.sqrt(1 - 0.85**2) * ends @ across)
+    ends = aside, at_cosine(random, aside, (0.9 - 0.85**2) / (1 - 0.85**2))
+    return index, parts[1], [0.85 * common + math.sqrt(1 - 0.85**2) * end @ across for end in ends]
 
 
-@pytest.mark.parametrize(("vector_count", "dense_count"), [(10**6, 1_000), (10**6, 5)])
+@pytest.mark.parametrize(("vector_count", "dense_count"), [(10**6, 1_000), (10**6, 5), (10**6, 0), (10**9, 0)])
 def test_recall_holds_in_a_dense_region_of_a_large_table(vector_count, dense_count):
-    model, codes = mixed_density_pairs(vector_count, dense_count)
-    rows, count, found = np.arange(len(codes)), len(codes) // 2, 0
-    for route in range(2 * len(model.substrings)):
-        for left, right in model.retrieve(codes, rows[:count], rows[count:], *divmod(route, 2)):
-            found += np.count_nonzero(right - left == count)
-    assert found / count >= 0.97
+    index, _, ends = mixed_density(vector_count, dense_count)
+    assert searched(index, *ends)[0] >= 0.97
+
+
+def test_only_the_dense_region_takes_more_routes():
+    index, sparse, (dense, _) = mixed_density(10**9, 0)
+    sparse_routes, dense_routes = (len(index.cells(as_lists(part)).flatten()) / len(part) for part in (sparse, dense))
+    assert 2 * sparse_routes < dense_routes
+
+
+def test_recall_holds_in_directions_and_widths_that_the_sample_lacks():
+    random = np.random.default_rng(2)
+    sample = np.pad(random.standard_normal((500, 70)), ((0, 0), (0, 130)))
+    index = VectorIndex.fit(as_lists(sample), 10**6, threshold=0.9, recall=0.98)
+    for silent in (70, 300):
+        units = np.pad(unit(random.standard_normal((500, 130))), ((0, 0), (silent, 0)))
+        assert searched(index, units, at_cosine(random, units, 0.9))[0] >= 0.97
 
 
 def test_a_pair_that_one_table_retrieves_is_given_whatever_its_other_bits():
-    units = unit(np.random.default_rng(0).standard_normal((100, 64)))
-    model, rows = CodeModel.fit(units, 10**6, threshold=0.9, recall=0.98), np.arange(2)
-    codes = model.encode(units[[0, 0]])
-    codes[1, 1:] = ~codes[1, 1:]
-    assert [pair for sides in model.retrieve(codes, rows, rows, 0, 0) for pair in zip(*sides)] == [(0, 1)]
+    # The second code has only the bits set that are in the first table at no length of its substring.
+    is_outside = Cut(24, 1, 0.01).substring(Codes(np.eye(CODE_BITS, dtype=bool), np.empty(0)), 0) == 0
+    codes, rows = Codes(np.column_stack([np.zeros(CODE_BITS, bool), is_outside]), np.array([74, 74])), np.arange(2)
+    assert [pair for sides in search(codes, rows, rows, 0.01, lambda pairs: pairs) for pair in zip(*sides)] == [(0, 1)]
+
+
+def test_the_query_links_near_copies_of_every_width(spark, tmp_path):
+    random = np.random.default_rng(3)
+    lone = [unit(random.standard_normal((count, width))) for count, width in ((60, 64), (5, 32), (1, 3_000))]
+    pairs = [pair for units in lone for pair in zip(units.tolist(), at_cosine(random, units, 0.98).tolist())]
+    rows = [(2 * number + side, pair[side]) for number, pair in enumerate(pairs) for side in (0, 1)]
+    stored = frame(spark, rows[::-1], vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
+    stored.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert bag(embedding_dedup(spark, tmp_path)) == Counter((key, 1, key - key % 2, not key % 2) for key, _ in rows)
 
 
 def test_the_rotation_lowers_the_quantisation_error_and_balances_the_bits():
