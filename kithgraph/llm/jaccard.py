@@ -209,7 +209,19 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each group of :func:`group_near_duplicates`, the document with the smallest id, once for each of its texts."""
-    groups, surplus = group_near_duplicates(documents, shingle_words, threshold), spare_name(documents, "surplus")
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias(surplus))
-    return documents.join(others, F.col("doc_id") == F.col(surplus), "anti").dropDuplicates(["doc_id", "text"])
+    """Of each group of :func:`group_near_duplicates`, the document with the smallest id, once for each of its texts.
+
+    Rows without an id all stay. Repeated ids are found on the ids alone, and only their rows are compared by text.
+    """
+    groups, key = group_near_duplicates(documents, shingle_words, threshold), spare_name(documents, "key")
+    counted = groups.where("doc_id IS NOT NULL").groupBy("doc_id", F.expr("doc_id = component_id AS stays")).count()
+    marked = Snapshot(counted.where("count > 1 OR NOT stays"), staying=F.count_if("stays"))
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        return documents.join(ids.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), how)
+
+    single = joined(marked.rows, "anti")
+    if not marked.metrics["staying"]:
+        return single
+    repeated = joined(marked.rows.where("stays"), "semi").withColumn(key, F.sha2(F.col("text").cast("string"), 256))
+    return single.union(repeated.dropDuplicates(["doc_id", key]).drop(key))

@@ -31,7 +31,10 @@ _TRIAL = "It's one of the  two,\n\nand in the 3.14\t(x) été 中文\xa0 . \r\n
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR to it")
+    return os.path.join(folder, name)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

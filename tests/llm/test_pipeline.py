@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -36,6 +38,29 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {(9001,), (9004,), (9006,), (-(2**62),)} <= bag(packed, "doc_id").keys()
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_each_stage_keeps_odd_rows_and_clashing_columns(stage, spark, tmp_path, side_by_side):
+    def check(name):
+        rows = [*ODD_ROWS, (None, "a row without an id")]
+        folder = write_tables(spark, tmp_path / name, rows, [], [(1, "an item that nobody quotes")])
+        docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "map(1, 2) AS key", "1 AS `a``b`")
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        if name == "best_fit_packing":
+            assert bag(result.where("piece = 0"), "doc_id") == bag(docs, "doc_id")
+            return
+        repeat = [(9006, "one id with one text twice")] if name == "ngram_jaccard_join" else []
+        assert result.dtypes == docs.dtypes
+        assert bag(result, "doc_id", "text") == Counter(rows) - Counter(repeat)
+
+    side_by_side(check)
+
+
+def test_dropping_near_duplicates_shuffles_no_text_by_its_words(spark):
+    kept = corpus_pipeline.dedup_documents(spark, documents(spark, [(1, "a b"), (1, "a b"), (2, "a b")]), "")
+    assert bag(kept, "doc_id") == {(1,): 1}
+    assert not re.search(r"partitioning\(.*text#", kept._jdf.queryExecution().executedPlan().toString())
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
 
