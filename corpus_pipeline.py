@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 A stage takes a session, the documents that the stage before it kept, and the folder that holds the ``labels`` and
-``benchmark`` tables. All stages but the last return the columns of the documents.
+``benchmark`` tables. All stages but the last return the columns of the documents, and all turn an empty table into an
+empty one.
 """
 
 from __future__ import annotations
@@ -24,14 +25,19 @@ from kithgraph.sources.files import publish, require_new
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects. A null text is judged as empty; without labels all stay."""
+    """Drop the documents that the quality model rejects. Without labels all stay.
+
+    Each row is judged on its own text, so repeated rows stay or go together, and a null id makes no difference. A null
+    text is judged as empty, and a very long one on all its passages. Other columns pass, whatever their names.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir, docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut common lines out of the texts, update ``n_chars``, and drop the documents that had no other lines.
 
-    A text that loses nothing, such as a null or empty one, stays exactly as it is.
+    A text that loses nothing, such as a null or empty one, stays exactly as it is, and a very long one is read whole.
+    Rows that share an id count as one document and are each returned. Other columns pass, whatever their names.
     """
     cleaned = remove_common_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     is_changed, document = F.col("n_dropped") > 0, F.col("document")
@@ -41,17 +47,29 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Blank texts are in no group."""
+    """Keep the document with the smallest id of each group of near duplicates, which are compared whole.
+
+    Null or blank texts and rows without an id are in no group. A row that repeats both the id and the text of another
+    is dropped. Other columns pass, whatever their names.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. With an empty benchmark all stay."""
+    """Drop the documents that quote a benchmark item, anywhere in a text of any length.
+
+    Each row is judged on its own text, so repeated rows stay or go together, and a null id makes no difference. Null
+    and empty texts stay, and with an empty benchmark all do. Other columns pass, whatever their names.
+    """
     return decontaminate(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece that holds the end id, and a very long one is cut into as many as it takes. Rows
+    with a repeated or null id are each packed. Other columns are left behind, whatever their names.
+    """
     return pack_documents(docs, Encoder(tokenizer_file(BYTE_TOKENIZER)), end_id=0, capacity=2048)
 
 
