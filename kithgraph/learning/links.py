@@ -1,4 +1,4 @@
-"""Learning who goes on to add whom: scoring look-ups, and recommending new friends."""
+"""Learning which of the users whom a viewer looks up the viewer goes on to add."""
 
 from __future__ import annotations
 
@@ -8,22 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.lookups import names_two_users
-from kithgraph.analytics.suggestions import second_degree_contacts
 from kithgraph.functions.rows import union_all
 from kithgraph.learning.models import Fitted, LinearModel, area_under_curve, fit_classifier, is_held_out
-from kithgraph.maintenance.links import current_links
 from kithgraph.operators.adjacency import LINK, PAIR
 from kithgraph.operators.lists import count_shared, pair_friend_lists
-from kithgraph.operators.network import Network, describe_ends, describe_friends
+from kithgraph.operators.network import Network, describe_ends
 from kithgraph.operators.profiles import demographics
-from kithgraph.plans.ranking import DEFAULT_K, leading_rows, top_k_per_group
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import HotKeys
-from kithgraph.sources.logs import valid_adds, valid_events
-
-# How many of their own best-connected neighbours a user's neighbours put forward.
-_INTRODUCTIONS = 2
-_STANDING = "degree * (1 - coalesce(unreturned, 0)) AS standing"
+from kithgraph.sources.logs import valid_adds
 
 # In the rows that these describe, user_a is the one who might add user_b.
 _FEATURES = (
@@ -43,7 +36,7 @@ _FEATURES = (
 )
 
 
-def _user_traits(network: Network, people: DataFrame) -> DataFrame:
+def user_traits(network: Network, people: DataFrame) -> DataFrame:
     """``(user_id, degree, unreturned, state, city, age)`` for every user of the network."""
     sides = union_all([network.sides, network.degrees.select("user_id")])
     social = sides.groupBy("user_id").agg(
@@ -76,82 +69,8 @@ def predict_new_links(
     pairs = materialize(looked_up.join(linked, PAIR, "left").where("lists IS NOT TRUE").drop("lists"))
     hot = HotKeys.find_among(pairs, *PAIR)
     compared = count_shared(pair_friend_lists(pairs, network.neighbour_lists, hot), "common_count")
-    traits = _user_traits(network, demographics(records, as_of))
+    traits = user_traits(network, demographics(records, as_of))
     examples = materialize(describe_ends(_with_outcomes(compared, events), traits, hot))
     model, report = _learn(examples)
     scored = examples.select(*PAIR, "held_out", "was_added", model.probability())
     return Fitted("link model", scored.toDF("viewer_id", "target_id", "held_out", "was_added", "score"), report)
-
-
-def _well_connected(traits: DataFrame, wanted: DataFrame, area: list[str]) -> DataFrame:
-    """``(user_a, user_b)``: for each row ``(user_id, depth)``, the ``depth`` best-connected users of its area."""
-    residents = traits.dropna(subset=["user_id", *area]).withColumn("area", F.xxhash64(F.lit(0), *area))
-    readers = wanted.join(residents, "user_id").selectExpr("user_id AS user_a", "area", "depth")
-    ladder = residents.selectExpr("user_id AS user_b", "area", _STANDING)
-    return leading_rows(readers, ladder, "area", [F.desc("standing"), "user_b"]).select(PAIR)
-
-
-def _introduced(network: Network, traits: DataFrame, k: int) -> DataFrame:
-    """``(user_a, user_b)``: the best-connected neighbours of each user's ``k`` least connected ones."""
-    rated = describe_friends(network.neighbours, traits.selectExpr("user_id", _STANDING), network.hubs, "inner")
-    rated = materialize(rated.withColumn("intimacy", -F.col("standing")))
-    hosts = top_k_per_group(rated, "user_id", "intimacy", ["friend_id"], k).select(LINK).toDF("user_a", "user_id")
-    guests = top_k_per_group(rated, "user_id", "standing", ["friend_id"], _INTRODUCTIONS).select(LINK)
-    return network.hubs.join(hosts, guests.toDF("user_id", "user_b"), "user_id").select(PAIR)
-
-
-def _candidates(network: Network, traits: DataFrame, ruled_out: DataFrame, k: int) -> DataFrame:
-    """``(user_a, user_b, listed, common_count)``: at least ``k`` people per user, unless the network lacks them.
-
-    The candidates are all people with at least two common neighbours, those whom a single neighbour introduces,
-    everyone who already lists the user, and the best-connected people of the user's city. Users still short of ``k``
-    get the best connected overall, reaching far enough down that ranking to pass everyone who is ruled out for them.
-    All these rankings are exact, so no setting and no user's degree changes the rule.
-    """
-    close = second_degree_contacts(network).toDF(*PAIR, "common_count")
-    admirers = network.sides.where("NOT lists").select(*LINK, "listed").toDF(*PAIR, "listed")
-    local = _well_connected(traits, traits.select("user_id", F.lit(k).alias("depth")), ["state", "city"])
-    barred = ruled_out.union(traits.select("user_id", "user_id")).toDF(*PAIR).withColumn("barred", F.lit(True))
-    evidence = [F.max(name).alias(name) for name in ("listed", "common_count", "barred")]
-    sources = [close, _introduced(network, traits, k), admirers, local, barred]
-    known = materialize(union_all(sources).groupBy(PAIR).agg(*evidence))
-
-    supply = known.groupBy(F.col("user_a").alias("user_id")).agg(
-        F.count_if(F.col("barred").isNull()).alias("available"), (F.count("barred") + k).alias("depth")
-    )
-    short = supply.where(F.col("available") < k).drop("available")
-    distant = _well_connected(traits, short, []).join(known, PAIR, "anti")
-
-    open_ = known.where("barred IS NULL").drop("barred")
-    uncounted = materialize(union_all([open_.where("common_count IS NULL").drop("common_count"), distant]))
-    lists = pair_friend_lists(uncounted, network.neighbour_lists, HotKeys.find_among(uncounted, *PAIR))
-    return open_.where("common_count IS NOT NULL").unionByName(count_shared(lists, "common_count"))
-
-
-def learned_friend_suggestions(
-    adjacency: DataFrame, records: DataFrame, events: DataFrame, as_of: date, k: int = DEFAULT_K
-) -> Fitted:
-    """``(user_id, candidate_id, common_count, score, place)``: ``k`` new friends for every user.
-
-    The model learns which of the candidates at the time of the export were added afterwards. It then scores the
-    candidates of today's network, leaving out everyone whom the user lists, has listed or has removed. The report
-    is that of :func:`predict_new_links`.
-    """
-    people = materialize(demographics(records, as_of))
-    exported = Network.from_adjacency(adjacency)
-    logged = valid_events(events).select(LINK)
-    everyone = exported.degrees.select("user_id").union(logged.select("user_id"))
-    today = Network(current_links(exported.links, events), everyone)
-
-    def described(network: Network, ruled_out: DataFrame) -> DataFrame:
-        traits = _user_traits(network, people)
-        candidates = materialize(_candidates(network, traits, ruled_out, k))
-        return describe_ends(candidates, traits, HotKeys.find_among(candidates, *PAIR))
-
-    model, report = _learn(materialize(_with_outcomes(described(exported, exported.links), events)))
-    scored = (
-        described(today, exported.links.union(logged))
-        .select(*PAIR, "common_count", model.probability())
-        .toDF("user_id", "candidate_id", "common_count", "score")
-    )
-    return Fitted("suggestion model", top_k_per_group(scored, "user_id", "score", ["candidate_id"], k), report)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.dataset import REPORT_DATE, Dataset
-from kithgraph.learning import ages, embeddings, fakes, links, segments
+from kithgraph.learning import ages, embeddings, fakes, links, recommender, segments
 from kithgraph.operators.profiles import dated_profiles
 from kithgraph.plans.scratch import scratch_path
 from kithgraph.sources.files import publish
@@ -24,7 +24,7 @@ def predict_new_links(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_
 def learned_friend_suggestions(spark: SparkSession, sf_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Ten new friends for every user, also those without shared contacts, from a model of past adds."""
     data = Dataset(spark, sf_dir)
-    fitted = links.learned_friend_suggestions(data.adjacency, data.records, data.events, as_of)
+    fitted = recommender.learned_friend_suggestions(data.adjacency, data.records, data.events, as_of)
     return fitted.publish(scratch_path(spark, "model"))
 
 

@@ -12,14 +12,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph import Dataset, Network
+from kithgraph import Dataset, Network, settings
 from kithgraph.analytics.suggestions import friend_suggestions, second_degree_contacts
 from kithgraph.dataset import REPORT_DATE
 from kithgraph.learning import queries
 from kithgraph.learning.ages import predict_ages
 from kithgraph.learning.fakes import detect_fake_accounts
-from kithgraph.learning.links import learned_friend_suggestions, predict_new_links
+from kithgraph.learning.links import predict_new_links
 from kithgraph.learning.models import HOLD_OUT_EVERY, Fitted, LinearModel, area_under_curve, fit_regression, is_held_out
+from kithgraph.learning.rare_outcomes import WeightedSample
+from kithgraph.learning.recommender import learned_friend_suggestions
 from kithgraph.maintenance.links import current_links
 from kithgraph.operators.profiles import user_ages
 from kithgraph.sources.logs import account_labels, valid_adds, valid_events
@@ -193,14 +195,14 @@ def test_learned_suggestions_do_not_depend_on_the_settings(spark, strained, odd_
     assert by_default == under_strain
 
 
-def test_everyone_with_two_common_neighbours_is_learned_from_and_scored(spark, tmp_path):
+def test_everyone_with_two_common_neighbours_is_scored_and_stood_for_in_training(spark, tmp_path):
     # Made-up people: sixty fans of the same two users, each in a town of their own and a year younger than the last.
     fans = range(60)
     lists = [f"{fan}\t100,101" for fan in fans]
     profiles = [f"{fan},Ann,x,1 Oak St,Town {fan},TX,x,x,x,1/1/{1940 + fan}" for fan in fans]
     folder = write_dataset(tmp_path, friend_lines=numbered(lists), profile_lines=numbered(profiles))
-    by_age = LinearModel({"1 / (1 + abs(age_a - age_b) / 5)": 1.0}, 0.0)
-    with patch("kithgraph.learning.links.fit_classifier", return_value=by_age) as fit:
+    by_age = LinearModel({"near_in_age": 1.0}, 0.0)
+    with patch.object(WeightedSample, "fit_classifier", autospec=True, return_value=by_age) as fit:
         offered = queries.learned_friend_suggestions(spark, folder).where("user_id < 100").drop("score").collect()
 
     expected = []
@@ -208,17 +210,21 @@ def test_everyone_with_two_common_neighbours_is_learned_from_and_scored(spark, t
         nearest = sorted((abs(fan - other), other) for other in fans if other != fan)[:10]
         expected += [(fan, other, 2, place) for place, (_, other) in enumerate(nearest, 1)]
     assert sorted(offered) == sorted(expected)
-    examples = set(fit.call_args.args[0].select("user_a", "user_b").collect())
-    assert examples >= {(fan, other) for fan, other in permutations(fans, 2) if fan % HOLD_OUT_EVERY}
+    learned_from = [(fan, other) for fan, other in permutations(fans, 2) if fan % HOLD_OUT_EVERY]
+    sample = fit.call_args.args[0]
+    has_common = sample.values[:, sample.features.index("any_common")] > 0
+    assert sample.weights[has_common].sum() == pytest.approx(len(learned_from), rel=0.05)
 
 
-def test_contacts_known_only_through_popular_users_are_all_found(strained):
+def test_contacts_with_an_ordinary_neighbour_in_common_are_all_found_and_fully_counted(strained):
     rng = random.Random(0)
     edges = [(user, -hub) for user in range(80) for hub in range(1, 6) if rng.random() < 0.6]
     network, graph = both_forms(strained, [*edges, (-1, -2), *(tuple(rng.sample(range(80), 2)) for _ in range(60))])
     around = graph.neighbours
     counted = [(a, b, len(around[a] & around[b])) for a, b in permutations(around, 2) if b not in around[a]]
-    assert sorted(second_degree_contacts(network).collect()) == sorted(row for row in counted if row[2] >= 2)
+    ordinary = {user for user in around if len(around[user]) <= settings.POPULAR_DEGREE.get(strained)}
+    expected = [(a, b, count) for a, b, count in counted if count >= 2 and around[a] & around[b] & ordinary]
+    assert sorted(second_degree_contacts(network).collect()) == sorted(expected)
 
 
 def test_the_figures_of_a_model_are_stored_beside_its_rows(spark, tmp_path):
