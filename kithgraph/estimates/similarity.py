@@ -17,12 +17,15 @@ from kithgraph.operators.adjacency import PAIR, sorted_ids
 from kithgraph.operators.lists import count_shared, pair_friend_lists
 from kithgraph.operators.network import Network, describe_ends
 from kithgraph.plans.ranking import top_k_per_group
-from kithgraph.plans.scratch import materialize
+from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys, balanced_join, join_both_skewed
+from kithgraph.plans.timeline import Timeline
 
 SKETCH_SIZE = 256
 
 _SIGNATURE_IDS = 4
+# Lists under one signature up to which all of them are simply compared.
+_FEW_LISTS = 16
 # An id's rank under one hash function, below the number of its row in a batch.
 _RANK_BITS = 40
 # Keeps bounds such as ceil(0.6 * 5) from being pushed up by floating-point error.
@@ -84,14 +87,77 @@ def _signatures(blocks: DataFrame, width: int, count: int) -> DataFrame:
     return whole.drop("blocks").unionByName(merged).select("user_id", "size", signature)
 
 
+def _prefixes(network: Network, sizes: DataFrame, threshold: float) -> DataFrame:
+    """``(user_id, size, friend_id, rest, is_early)``: the ids that can be the rarest one that a match shares.
+
+    A list is ordered rarest id first, and ``rest`` counts its ids from this one on. The rarest shared id leaves enough
+    of them in both lists to reach the threshold, and in the shorter list it ``is_early`` (Xiao, Wang, Lin and Yu,
+    "Efficient similarity joins for near duplicate detection"). Ids that do so for no two lists are left out.
+    """
+    hubs = network.hubs
+    entries = hubs.join(network.links, sizes, "user_id")
+    shared = hubs.join(entries, entries.groupBy("friend_id").count().where("count > 1"), "friend_id")
+    ordered = Timeline(["user_id"], [F.desc("count"), "friend_id"], hubs).running_sum(shared, F.lit(1), "rest")
+    is_early = F.col("rest") >= 2 * threshold / (1 + threshold) * F.col("size") - _SLACK
+    leading = ordered.where(F.col("rest") >= threshold * F.col("size") - _SLACK)
+    prefixes = materialize(leading.select("user_id", "size", "friend_id", "rest", is_early.alias("is_early")))
+    useful = prefixes.groupBy("friend_id").agg(F.expr("count(1) > 1 AND bool_or(is_early) AS is_useful"))
+    return materialize(hubs.join(prefixes, useful.where("is_useful"), "friend_id", "semi"))
+
+
+def _buckets(signed: DataFrame, prefixes: DataFrame, lengths: DataFrame, hubs: HotKeys) -> DataFrame:
+    """``(bucket, user_id, size, rest, is_early)``: lists that share a signature, split by prefix id where that pays.
+
+    Popular ids can put most lists under one signature, and splitting then leaves those that also share a rare id. Near
+    copies would meet again under each of their ids instead, so both ways are counted and the cheaper one is taken.
+    """
+    counts = Snapshot(signed.groupBy("signature").count().where("count > 1"), most=F.max("count"))
+    most = counts.metrics["most"] or 0
+    hot = HotKeys.from_counts(counts.rows, "signature", F.col("count"), at_most=most)
+    members = hot.join(signed, counts.rows, "signature")
+    unsplit = "signature AS bucket", "user_id", "size", "size AS rest", "true AS is_early"
+    if most <= _FEW_LISTS:
+        return members.selectExpr(*unsplit)
+
+    def cheaper_than_all_pairs(costs: DataFrame) -> DataFrame:
+        summed = costs.groupBy("signature", "count").agg(F.sum("cost").alias("cost"))
+        return materialize(summed.where("cost < count * count / 2").select("signature"))
+
+    crowds = members.where(F.col("count") > _FEW_LISTS).drop("size")
+    affordable = cheaper_than_all_pairs(crowds.join(lengths.selectExpr("user_id", "length AS cost"), "user_id"))
+    entries = materialize(hubs.join(prefixes, hot.join(crowds, affordable, "signature", "semi"), "user_id"))
+    meetings = entries.groupBy("signature", "count", "friend_id").agg(F.expr("count(1) * count_if(is_early) AS cost"))
+    worthwhile = cheaper_than_all_pairs(meetings)
+    split = hot.join(entries, worthwhile, "signature", "semi")
+    whole = hot.join(members, worthwhile, "signature", "anti").selectExpr(*unsplit)
+    return whole.union(split.withColumn("bucket", F.xxhash64("signature", "friend_id")).select(whole.columns))
+
+
+def _candidates(network: Network, sizes: DataFrame, threshold: float, shape: tuple[int, int]) -> DataFrame:
+    """``(user_a, user_b, sizes)`` for the lists that meet in a bucket with enough ids left; ``user_b``'s is shorter."""
+    hubs, prefixes = network.hubs, _prefixes(network, sizes, threshold)
+    lengths = prefixes.groupBy("user_id", "size").agg(F.count("*").alias("length"))
+    blocks = hubs.join(network.friend_lists.blocks, lengths.drop("length"), "user_id")
+    signed = materialize(_signatures(network.friend_lists.with_block_count(blocks, "user_id", "blocks", hubs), *shape))
+    buckets = materialize(_buckets(signed, prefixes, lengths, hubs))
+    sides = {"a": buckets, "b": buckets.where("is_early")}
+    longer, shorter = (
+        rows.drop("is_early").toDF("bucket", f"user_{end}", f"size_{end}", f"rest_{end}") for end, rows in sides.items()
+    )
+    met = join_both_skewed(longer, shorter, "bucket").where("size_b < size_a OR size_b = size_a AND user_b < user_a")
+    can_match = F.least("rest_a", "rest_b") >= threshold / (1 + threshold) * F.expr("size_a + size_b") - _SLACK
+    return met.where(can_match).selectExpr(*PAIR, "size_a + size_b AS sizes").distinct()
+
+
 def similar_friend_lists(
     network: Network, threshold: float = 0.6, min_friends: int = 5, miss_rate: float = 0.002
 ) -> DataFrame:
     """``(user_a, user_b, shared_count, similarity)`` for users whose lists reach the ``threshold``.
 
-    Identical lists are merged first, and always match. Other lists are compared, whole, if a hash function ranks the
-    same four ids first in both. That takes four different ids in common, so unlike with a single id or a band of
-    minimum hashes, a few popular ids bring nobody together. A match is missed with a chance of at most ``miss_rate``.
+    Identical lists are merged first, and always match. A list whose rarest ids rule out every match is dropped. The
+    others are compared, whole, if a hash function ranks the same four ids first in both; where popular ids bring a
+    crowd together in that way, two of it must also share one of their rarest ids. Only the hash functions can miss a
+    match, with a chance of at most ``miss_rate``.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and min_friends >= 1):
         raise ValueError("threshold must be above 0 and at most 1, miss_rate between 0 and 1, and min_friends positive")
@@ -101,12 +167,8 @@ def similar_friend_lists(
     distinct = materialize(lists.groupBy("content", "size").agg(F.min("user_id").alias("original")))
 
     originals = distinct.selectExpr("original AS user_id", "size")
-    blocks = network.hubs.join(network.friend_lists.blocks, originals, "user_id")
-    counted = network.friend_lists.with_block_count(blocks, "user_id", "blocks", network.hubs)
-    signed = materialize(_signatures(counted, *_signature_shape(threshold, min_friends, miss_rate)))
-    met = join_both_skewed(*(signed.toDF(f"user_{end}", f"size_{end}", "signature") for end in "ab"), "signature")
-    comparable = met.where(f"user_a < user_b AND least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D")
-    candidates = materialize(comparable.selectExpr(*PAIR, "size_a + size_b AS sizes").distinct())
+    shape = _signature_shape(threshold, min_friends, miss_rate)
+    candidates = materialize(_candidates(network, originals, threshold, shape))
     verified = count_shared(pair_friend_lists(candidates, network.friend_lists, HotKeys.find_among(candidates, *PAIR)))
     scored = verified.selectExpr(*PAIR, "shared_count", "shared_count / (sizes - shared_count) AS similarity")
 
