@@ -67,6 +67,22 @@ def test_similar_lists_that_hold_only_popular_ids(spark):
     assert largest[1] < 2.5 * largest[0]
 
 
+@pytest.mark.parametrize("holders", [1, 2])
+def test_similar_lists_of_six_popular_ids_and_four_rare_ones(spark, holders):
+    largest = []
+    for users in (1_000, 2_000):
+        # Each rare id is on one list, or on two that share no other.
+        draws = [(0, 0), (0, 1), (1, 0), (1, 2)] if holders == 2 else [(pool, 0) for pool in range(4)]
+        rare = [[10**6 * (pool + 1) + (user + step) % users for pool, step in draws] for user in range(users)]
+        lists = [{*range(-6, 0), *ids} for ids in rare]
+        lists.append(lists[7] - {-1})
+        network, _ = both_forms(spark, [(user, friend) for user, held in enumerate(lists) for friend in held])
+        with stored_row_counts() as counts:
+            assert similar_friend_lists(network).collect() == [(7, users, 9, 0.9)]
+        largest.append(max(counts))
+    assert largest[1] < 2.5 * largest[0]
+
+
 @pytest.mark.parametrize("size", [80, pytest.param(200, marks=pytest.mark.exhaustive)])
 def test_a_large_group_of_friends_costs_no_more_than_its_triangles(spark, size):
     network, _ = both_forms(spark, list(permutations(range(size), 2)))
@@ -93,11 +109,20 @@ def test_late_steps_of_core_numbers_store_only_the_level_that_still_moves(spark)
     leaves = [(0, leaf) for leaf in range(1_000, 1_200)]
     network, graph = both_forms(spark, [*combinations(range(30), 2), *leaves, *pairwise(range(29, 44))])
     with stored_row_counts() as counts:
-        found = core_numbers(network).drop("degree").collect()
+        found = core_numbers(network, local_passes=0).drop("degree").collect()
     assert dict(found) == graph.core_numbers()
     assert max(counts[-8:]) <= 14
 
 
+@pytest.mark.parametrize("local_passes", [1, 12])
+def test_a_long_chain_of_falling_users_is_settled_in_a_few_writes(spark, local_passes):
+    network, graph = both_forms(spark, [*combinations(range(10), 2), *pairwise(range(9, 500))])
+    with stored_row_counts() as counts:
+        found = core_numbers(network, local_passes).drop("degree").collect()
+    assert dict(found) == graph.core_numbers()
+    assert len(counts) <= 6
+
+
 def test_peeling_the_backbone_stores_only_what_it_removes(spark):
     band = [(user, user + step) for user in range(100, 112) for step in (1, 2)]
     network, graph = both_forms(spark, [*combinations(range(30), 2), *band, *((99, user) for user in range(100, 114))])
