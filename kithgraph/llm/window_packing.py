@@ -22,13 +22,10 @@ from kithgraph.llm.frames import PerWorker, text_udf
 from kithgraph.llm.texts import batches
 from kithgraph.llm.token_files import checksums
 from kithgraph.llm.tokenizing import Encoder
-from kithgraph.plans.scratch import Snapshot, materialize
-from kithgraph.settings import BROADCAST_BYTES
+from kithgraph.plans.scratch import materialize
 
 _PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 _RESULT = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-# What the count of one length in one task takes in a broadcast table.
-_COUNT_BYTES = 80
 
 
 class Slots(NamedTuple):
@@ -85,13 +82,13 @@ def _numbered_pieces(
         yield pa.record_batch(pieces)
 
 
-def _placed(pieces: DataFrame, counts: Snapshot, slots: list[Slots], capacity: int) -> DataFrame:
+def _placed(pieces: DataFrame, counts: DataFrame, slots: list[Slots], capacity: int) -> DataFrame:
     """The pieces whose ranks fall in ``slots``, with the ``sequence_id`` and ``offset`` at which they begin."""
     spark, fields = pieces.sparkSession, list(Slots._fields)
     # A recipe uses up a length or belongs to the sparse solution, so the capacity alone bounds the number of slots.
     plan = spark.createDataFrame(pa.table(list(np.array(slots, np.int64).reshape(-1, len(fields)).T.copy()), fields))
-    is_small = counts.count * _COUNT_BYTES <= BROADCAST_BYTES.get(spark)
-    before = counts.rows.drop("count").hint("broadcast" if is_small else "shuffle_hash")
+    # The counts grow with the corpus, but compress so well that Spark would broadcast far too many.
+    before = counts.drop("count").hint("shuffle_hash")
     met = pieces.join(before, ["task", "length"]).join(F.broadcast(plan), "length")
     slotted = met.withColumn("slot", F.expr("before + number - first_rank")).where("slot >= 0 AND slot < count")
     position = "(first_position + slot * stride)"
@@ -140,10 +137,10 @@ def fill_windows(
     numbered = rows.mapInArrow(cut, f"{_PIECE_SCHEMA}, number bigint")
     pieces = materialize(numbered.withColumn("task", F.spark_partition_id()))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    counts = Snapshot(pieces.groupBy("length", "task").count().withColumn("before", before))
+    counts = materialize(pieces.groupBy("length", "task").count().withColumn("before", before))
 
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.rows.groupBy("length").sum("count").collect():
+    for length, count in counts.groupBy("length").sum("count").collect():
         histogram[length] = count
     solved, greedy = plan_recipes(histogram, depth)
     tight, loose = lay_out(solved + greedy, capacity, max_padding)
