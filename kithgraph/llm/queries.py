@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm.attention import AttentionModel
 from kithgraph.llm.decontamination import find_leaks
 from kithgraph.llm.embeddings import group_similar_vectors
+from kithgraph.llm.frames import is_finite_vector
 from kithgraph.llm.jaccard import group_near_duplicates
 from kithgraph.llm.lines import remove_common_lines
 from kithgraph.llm.packing import pack_documents
@@ -18,7 +21,7 @@ from kithgraph.llm.quality import score_quality, train_quality_model
 from kithgraph.llm.substrings import remove_repeated_passages
 from kithgraph.llm.token_files import TokenStore
 from kithgraph.llm.tokenizing import Encoder, tokenizer_file
-from kithgraph.llm.whitening import fit_whitening, identity_error, is_finite_vector
+from kithgraph.llm.whitening import fit_whitening, identity_error
 from kithgraph.llm.window_packing import fill_windows
 from kithgraph.plans.scratch import materialize, scratch_path
 from kithgraph.sources.files import read_spread
@@ -130,13 +133,17 @@ def summarise_runs(documents: DataFrame) -> DataFrame:
 def _squared_distance_to_mean(vectors: DataFrame, count: int) -> Column:
     """The sum of ``(count * entry - column sum)**2`` over a vector of whole numbers: exact, or null beyond 64 bits."""
     entries = vectors.select(F.posexplode("embedding"))
-    sums = sorted(entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)"))).collect())
-    # A sum is split into count * base + rest, so that nothing overflows before the result does.
-    parts = ", ".join("({}L, {}L)".format(*divmod(int(total), count)) for _, total in sums)
-    means = f"CAST(array({parts}) AS array<struct<base: bigint, rest: bigint>>)"
-    gap = f"try_subtract(try_multiply({count}L, try_subtract(entry, mean.base)), mean.rest)"
-    gaps = f"zip_with(embedding, {means}, (entry, mean) -> {gap})"
-    return F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+    summed = entries.groupBy("pos").agg(F.sum(F.col("col").cast("decimal(19, 0)")))
+    sums = [int(total) for _, total in sorted(summed.collect())]
+
+    def distances(lists: pa.Array) -> pa.Array:
+        rows = lists.flatten().to_numpy().astype(np.int64).reshape(len(lists), len(sums))
+        # Unsigned arithmetic wraps around, so it is exact whenever the result fits. Doubles tell whether it does.
+        wrapped = count * rows.view(np.uint64) - np.array([total % 2**64 for total in sums], np.uint64)
+        rounded = float(count) * rows - np.array(sums, float)
+        return pa.array(np.vecdot(wrapped, wrapped).view(np.int64), mask=np.vecdot(rounded, rounded) >= 2.0**63)
+
+    return F.arrow_udf(distances, "bigint")("embedding")
 
 
 def audit_whitening(vectors: DataFrame, components: int = 32) -> DataFrame:
@@ -145,6 +152,7 @@ def audit_whitening(vectors: DataFrame, components: int = 32) -> DataFrame:
     Beside the ``whitened`` coordinate stand ``n``, the vectors fitted; ``deviation``, the exact squared distance to the
     mean times ``n**2``; the share of variance ``explained``; and the ``identity_error`` measured on all coordinates.
     """
+    vectors = materialize(vectors.select("vec_id", "embedding"))
     model = fit_whitening(vectors, components)
     fitted = vectors.where(is_finite_vector("embedding") & (F.size("embedding") == len(model.mean)))
     deviation = _squared_distance_to_mean(fitted, model.count).alias("deviation")

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import columns, offsets_of, ragged, ranges
-from kithgraph.llm.frames import PerWorker
+from kithgraph.llm.frames import PerWorker, is_finite_vector
 from kithgraph.llm.lanczos import leading_directions
 from kithgraph.settings import tune
 
@@ -26,12 +26,6 @@ _FEWEST_TASK_NUMBERS = 2**20
 _TASK_NUMBERS = 2**24
 
 
-def is_finite_vector(vector: Column | str) -> Column:
-    """Whether a vector has entries, and none that is null, infinite or not a number."""
-    is_finite = F.forall(vector, lambda number: F.coalesce(F.abs(number.cast("double")) < math.inf, F.lit(False)))
-    return is_finite & (F.size(vector) > 0)
-
-
 class _CentredRows:
     """The finite vectors of the commonest length, as a matrix that is cached for the length of a ``with`` block.
 
