@@ -1,4 +1,4 @@
-"""Tuning knobs, read from the Spark session. They change how work is divided, never a result."""
+"""Tuning knobs, read from the Spark session. They change how work is divided, never an exact result."""
 
 from __future__ import annotations
 
