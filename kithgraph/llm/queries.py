@@ -54,7 +54,7 @@ def _words_digest(text: str) -> Column:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one holds."""
-    cleaned = remove_repeated_passages(table(spark, folder, "documents"), window=50)
+    cleaned = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", _words_digest("kept_text").alias("kept_sha256"))
 
 

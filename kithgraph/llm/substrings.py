@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, YearMonthIntervalType
 
 from kithgraph.functions.arrays import columns, covered, mix, offsets_of, ragged, ranges, row_sums, run_offsets
 from kithgraph.llm.chunks import CHUNK_SCHEMA, Chunks, LookUp, as_chunk
@@ -155,6 +155,17 @@ def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
     return pa.table({"others": rows["others"], "text": rows["text"], **results})
 
 
+def _fit_for_arrow(kind: DataType) -> DataType:
+    """``kind`` with text in place of year-month intervals, which Spark cannot hand to Python."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _fit_for_arrow(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_fit_for_arrow(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(_fit_for_arrow(kind.keyType), _fit_for_arrow(kind.valueType))
+    return StringType() if isinstance(kind, YearMonthIntervalType) else kind
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that a document with a smaller id also holds.
 
@@ -168,13 +179,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
-    others = F.struct(*(F.col(f"`{name}`") for name in documents.drop("text").columns)).alias("others")
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others)
+    carried = documents.drop("text").schema.toNullable()
+    others = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in carried.names)).cast(_fit_for_arrow(carried))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), others.alias("others"))
     corpus = Chunks.pack(rows)
     spans = distil(documents.sparkSession, lambda: _repeated_spans(corpus, window))
     schema = StructType([*rows.select("others", "text").schema, *StructType.fromDDL(_RESULT_SCHEMA)])
     # The cast is for timestamps among the other columns, which arrive in the session's time zone and leave in UTC.
     expected = to_arrow_schema(schema)
     cleaned = corpus.with_messages(spans, lambda chunk, found: _cut(chunk, found).cast(expected), schema)
-    unchanged = documents.drop(*cleaned.columns[1:]).columns
-    return cleaned.select(*(F.col("others")[name].alias(name) for name in unchanged), *cleaned.columns[1:])
+    unchanged = documents.drop(*cleaned.columns[1:]).schema.toNullable()
+    restored = (F.col("others")[field.name].cast(field.dataType).alias(field.name) for field in unchanged)
+    return cleaned.select(*restored, *cleaned.columns[1:])

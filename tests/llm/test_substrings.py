@@ -58,6 +58,14 @@ def test_kept_text_keeps_its_spacing_and_spans_name_what_went(spark):
     assert (later.others, later.row) == ([1], None)
 
 
+def test_other_columns_of_any_name_and_type_are_returned(spark):
+    extras = "1 AS `a``b`", "INTERVAL '1-2' YEAR TO MONTH AS span", "map(1, array(INTERVAL '3' MONTH)) AS spans"
+    table = documents(spark, [(1, "a b c")]).selectExpr("*", *extras)
+    cleaned, shown = remove_repeated_passages(table, 3), ("`a``b`", "string(span)", "string(spans)")
+    assert set(cleaned.dtypes) >= set(table.dtypes)
+    assert cleaned.selectExpr(*shown).collect() == table.selectExpr(*shown).collect()
+
+
 def test_lengths_double():
     assert [level_lengths(window) for window in (1, 9, 50, 200)] == [[1], [4], [8, 16, 32], [8, 16, 32, 64, 128]]
 
