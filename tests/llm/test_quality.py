@@ -1,3 +1,5 @@
+import math
+import zlib
 from random import Random
 
 import numpy as np
@@ -6,6 +8,7 @@ import pytest
 
 from kithgraph.llm.attention import AttentionModel
 from kithgraph.llm.quality import PASSAGE_WORDS, keep_good_documents, score_quality, train_quality_model
+from kithgraph.llm.queries import quality_scores
 from tests.llm.corpora import ODD_ROWS, bag, documents, frame, prose
 
 
@@ -58,6 +61,40 @@ def test_the_sample_is_bounded(spark, monkeypatch, bounds, examples):
     assert train_quality_model(corpus, marks, **bounds) == examples
 
 
+def test_held_out_labels_leave_every_score_unchanged(spark, tmp_path):
+    random = Random(12)
+    corpus = documents(spark, [(doc_id, text(random, 2, None if doc_id % 2 else 0)) for doc_id in range(60)])
+    held_out, found = {doc_id for doc_id in range(60) if zlib.crc32(str(doc_id).encode()) % 5 == 0}, []
+    for folder, flipped in ((tmp_path / "true", ()), (tmp_path / "flipped", held_out)):
+        marks = [(doc_id, (doc_id + (doc_id in flipped)) % 2) for doc_id in range(60)]
+        corpus.write.parquet(f"{folder}/documents.parquet")
+        labels(spark, marks).write.parquet(f"{folder}/labels.parquet")
+        found.append(sorted(quality_scores(spark, folder).collect()))
+    assert found[0] == found[1]
+    assert {row.doc_id for row in found[1] if row.held_out and row.predicted == row.doc_id % 2} == held_out
+
+
+def test_the_forward_pass_equals_plain_python(model):
+    features, offsets = np.random.default_rng(0).random((7, len(model.centre)), np.float32), np.array([0, 1, 7])
+
+    def layer(inputs, name):
+        return [sum(map(math.prod, zip(inputs, column))) for column in np.atleast_2d(model.weights[name].T).tolist()]
+
+    def score(passages):
+        encodings, shares = [], []
+        for passage in ((passages - model.centre) / model.spread).tolist():
+            encoded = [math.tanh(sum(terms)) for terms in zip(layer(passage, "encoder"), model.weights["encoder_bias"])]
+            branches = zip(layer(encoded, "content"), layer(encoded, "gate"))
+            gated = [math.tanh(content) / (1 + math.exp(-gate)) for content, gate in branches]
+            encodings.append(encoded)
+            shares.append(math.exp(*layer(gated, "attention")))
+        pooled = [sum(map(math.prod, zip(shares, column))) / sum(shares) for column in zip(*encodings)]
+        return 1 / (1 + math.exp(-layer(pooled, "output")[0] - model.weights["bias"][0]))
+
+    found = model.pool(model.encode(features), offsets).scores
+    assert found.tolist() == pytest.approx([score(features[:1]), score(features[1:])], abs=1e-5)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     features, offsets, targets = random.standard_normal((9, 5)), np.array([0, 1, 5, 9]), np.array([1.0, 0.0, 0.5])

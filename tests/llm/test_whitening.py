@@ -108,3 +108,9 @@ def test_the_audit_has_exact_deviations(spark):
         (row, axis + 1, 40, deviations[row], whitened[row, axis], explained[axis], 0) for row, axis in np.ndindex(40, 3)
     ]
     assert np.abs(found - expected).max() < 1e-6
+
+
+def test_a_deviation_beyond_64_bits_is_null(spark):
+    rows = [(1, [-(10**9), 5]), (2, [0, 5]), (3, [2 * 10**9, 5])]
+    found = audit_whitening(vectors(spark, rows, pa.int64())).select("vec_id", "deviation").collect()
+    assert sorted(found) == [(1, None), (2, 10**18), (3, None)]
