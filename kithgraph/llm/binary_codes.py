@@ -152,11 +152,13 @@ def _cheapest_cut(codes: Codes, probes: np.ndarray, indexed: np.ndarray, miss_ra
 
 def _probe(substring: np.ndarray, bits: int, probes: np.ndarray, indexed: np.ndarray) -> Iterator[Pairs]:
     """Pairs in which the indexed row lacks one bit of the probe's substring, or has the same and is the later row."""
-    own = substring[probes, None]
-    nearby = own ^ np.array([0, *(1 << bit for bit in range(bits))], np.uint32)
+    # Keys that are asked for in rising order are found several times faster.
+    probes = probes[np.argsort(substring[probes])]
+    own = substring[probes]
+    nearby = own ^ np.array([0, *(1 << bit for bit in range(bits))], np.uint32)[:, None]
     wanted = np.flatnonzero(nearby <= own)
     for asked, right in KeyTable(substring[indexed], indexed).probe(nearby.ravel()[wanted]):
-        left = probes[wanted[asked] // (bits + 1)]
+        left = probes[wanted[asked] % len(probes)]
         is_ordered = (left < right) | (substring[left] != substring[right])
         yield left[is_ordered], right[is_ordered]
 
