@@ -12,7 +12,9 @@ rank, and then for each level its chunks and, unless it is the last, its bitmap
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from kithgraph.functions.arrays import offsets_of
 
 MAGIC = b"TOKDAC01"
 
+# Makes sure that a number of bytes, from each of several starts, are there to be read.
+Fetch = Callable[[np.ndarray, int], None]
+
 _FIRST_BITS, _LATER_BITS = 8, 4
 # One directory entry for eight 64-bit words of bitmap: a rank reads one entry and one cache line.
 _BLOCK_WORDS = 8
@@ -57,28 +62,62 @@ def write_token_file(sink, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarr
         sink.write(array.nbytes.to_bytes(8, "little") + array.tobytes() + bytes(-array.nbytes % 8))
 
 
-def _arrays(content: memoryview) -> Iterator[np.ndarray]:
-    if bytes(content[: len(MAGIC)]) != MAGIC:
+@dataclass(frozen=True)
+class _StoredArray:
+    """The array at byte ``start`` of a file, which has its rows fetched as they are indexed."""
+
+    rows: np.ndarray
+    start: int
+    fetch: Fetch
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def __getitem__(self, index: slice | np.ndarray) -> np.ndarray:
+        row_bytes = self.rows.strides[0]
+        if isinstance(index, slice):
+            span = range(len(self))[index]
+            self.fetch(np.array([self.start + span.start * row_bytes]), len(span) * row_bytes)
+        else:
+            self.fetch(self.start + index.astype(np.int64) * row_bytes, row_bytes)
+        return self.rows[index]
+
+    def view(self, kind: str, *row_shape: int) -> _StoredArray:
+        return replace(self, rows=self.rows.view(kind).reshape(-1, *row_shape))
+
+
+def _arrays(file: _StoredArray) -> Iterator[_StoredArray]:
+    if bytes(file[: len(MAGIC)]) != MAGIC:
         raise ValueError("this is not a token file")
     place = len(MAGIC)
-    while place < len(content):
-        size = int.from_bytes(content[place : place + 8], "little")
-        yield np.frombuffer(content, np.uint8, size, place + 8)
+    while place < len(file):
+        size = int.from_bytes(file[place : place + 8], "little")
+        yield _StoredArray(np.frombuffer(file.rows, np.uint8, size, place + 8), place + 8, file.fetch)
         place += 8 + size + -size % 8
 
 
 class TokenFile:
-    """A view of a file's bytes that copies nothing. Over a memory map, a look-up touches a few pages."""
+    """A view of a file's bytes that copies nothing. A look-up touches a few pages.
 
-    def __init__(self, content):
-        doc_ids, is_null, offsets, by_rank, *levels = _arrays(memoryview(content))
-        self.doc_ids = pa.array(doc_ids.view("<i8"), mask=is_null.view(bool))
-        self.offsets = offsets.view("<i8")
+    ``content`` may be a memory map, or an image that ``fetch`` fills in: it is told of all bytes before they are read.
+    """
+
+    def __init__(self, content, fetch: Fetch = lambda starts, size: None):
+        file = _StoredArray(np.frombuffer(content, np.uint8), 0, fetch)
+        self._doc_ids, self._is_null, self._offsets, by_rank, *levels = _arrays(file)
         self._by_rank = by_rank.view("<u4")
-        self._chunks = levels[::3]
-        self._bitmaps = [bitmap.view("<u8").reshape(-1, _BLOCK_WORDS) for bitmap in levels[1::3]]
+        self._chunks, self._bitmaps = levels[::3], levels[1::3]
         self._directories = [directory.view("<u4") for directory in levels[2::3]]
 
+    @cached_property
+    def doc_ids(self) -> pa.Array:
+        return pa.array(self._doc_ids[:].view("<i8"), mask=self._is_null[:].view(bool))
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each document starts among the tokens, and where the last one ends."""
+        return self._offsets[:].view("<i8")
+
     def __len__(self) -> int:
         return len(self._chunks[0])
 
@@ -86,7 +125,7 @@ class TokenFile:
         """The ids at any places, each found by one rank per level."""
         values, unfinished = self._chunks[0][places].astype(np.uint32), np.arange(len(places))
         for level, chunks in enumerate(self._chunks[1:]):
-            goes_on = self._bitmaps[level].ravel()[places >> 6] >> (places & 63).astype(np.uint64) & 1 == 1
+            goes_on = self._bitmaps[level][places >> 3] >> (places & 7) & 1 == 1
             places, unfinished = self._rank(level, places[goes_on]), unfinished[goes_on]
             nibbles = chunks[places >> 1] >> 4 * (places & 1) & 15
             values[unfinished] |= nibbles.astype(np.uint32) << _FIRST_BITS + level * _LATER_BITS
@@ -96,7 +135,7 @@ class TokenFile:
         """The ids from ``start`` up to ``stop``. One rank per level finds the first, and the others follow it."""
         if not 0 <= start <= stop <= len(self):
             raise IndexError(f"tokens {start} to {stop} are not among the file's {len(self)}")
-        return self._by_rank.take(self._values(0, int(start), int(stop)))
+        return self._by_rank[:].take(self._values(0, int(start), int(stop)))
 
     def _values(self, level: int, start: int, stop: int) -> np.ndarray:
         if level:
@@ -105,7 +144,7 @@ class TokenFile:
         else:
             values = self._chunks[0][start:stop].astype(np.uint32)
         if level < len(self._bitmaps) and start < stop:
-            bitmap = self._bitmaps[level].ravel().view(np.uint8)[start // 8 : stop // 8 + 1]
+            bitmap = self._bitmaps[level][start // 8 : stop // 8 + 1]
             going_on = np.flatnonzero(np.unpackbits(bitmap, bitorder="little").view(bool)[start % 8 :][: stop - start])
             first = int(self._rank(level, np.array([start]))[0])
             higher = self._values(level + 1, first, first + len(going_on))
@@ -116,6 +155,6 @@ class TokenFile:
         """How many values before each place go on to the next level."""
         block, within = np.divmod(places, 64 * _BLOCK_WORDS)
         bits_before = np.clip(within[:, None] - 64 * np.arange(_BLOCK_WORDS), 0, 64).astype(np.uint64)
-        words = self._bitmaps[level][block]
+        words = self._bitmaps[level].view("<u8", _BLOCK_WORDS)[block]
         counts = np.bitwise_count(words) - np.bitwise_count(words >> bits_before)
         return self._directories[level][block] + counts.sum(axis=1, dtype=np.int64)

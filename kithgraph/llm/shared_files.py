@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyarrow import ArrowException, fs
+import numpy as np
+from pyarrow import ArrowException, NativeFile, fs
+
+_PAGE_BYTES = 2**14
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -14,6 +17,26 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+class RangedFile:
+    """An image of an open file, of which only the pages that are asked for are read, each once."""
+
+    def __init__(self, source: NativeFile):
+        self._source = source
+        self.content = np.zeros(source.size(), np.uint8)
+        self._is_held = np.zeros(-(-len(self.content) // _PAGE_BYTES), bool)
+
+    def fetch(self, starts: np.ndarray, size: int) -> None:
+        """Fill in ``size`` bytes of ``content`` from each start. Neighbouring pages are read in one request."""
+        firsts, stops = starts // _PAGE_BYTES, -(-(starts + size) // _PAGE_BYTES)
+        opened, closed = (np.bincount(ends, minlength=len(self._is_held)) for ends in (firsts, stops))
+        is_wanted = np.cumsum(opened[: len(self._is_held)] - closed[: len(self._is_held)]) > 0
+        edges = np.flatnonzero(np.diff(is_wanted & ~self._is_held, prepend=False, append=False))
+        for start, stop in (edges * _PAGE_BYTES).reshape(-1, 2).tolist():
+            pages = self.content[start:stop]
+            pages[:] = np.frombuffer(self._source.read_at(len(pages), start), np.uint8)
+        self._is_held |= is_wanted
+
+
 def is_reachable(uri: str) -> bool:
     try:
         system, path = locate(uri)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.arrays import columns, offsets_of, run_offsets, slices
 from kithgraph.llm.addressable_codes import TokenFile, write_token_file
 from kithgraph.llm.frames import PerWorker
-from kithgraph.llm.shared_files import locate
+from kithgraph.llm.shared_files import RangedFile, locate
 from kithgraph.llm.texts import batches
 from kithgraph.llm.tokenizing import Encoder
 from kithgraph.plans.scratch import Snapshot
@@ -42,12 +42,18 @@ def checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def open_token_file(uri: str) -> TokenFile:
-    """A file on a mounted file system is mapped into memory; any other is fetched."""
+    """For reading all of a file. One on a mounted file system is mapped into memory; any other is fetched."""
     system, path = locate(uri)
     with system.open_input_file(path) as source:
         return TokenFile(source.read_buffer())
 
 
+def read_tokens(source: pa.NativeFile, places: np.ndarray) -> np.ndarray:
+    """The ids at some places of an open token file, by ranged reads of only the pages that they need."""
+    image = RangedFile(source)
+    return TokenFile(image.content, image.fetch).at(places)
+
+
 def _file_contents(
     source: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, file_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -106,11 +112,12 @@ def _read_documents(source: Iterator[pa.RecordBatch], folder: str, with_ids: boo
 
 
 def _read_positions(source: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, path = locate(folder)
     for batch in source:
         positions, starts = columns(batch, "position", "start")
         for first, stop in pairwise(run_offsets(starts)):
-            file = open_token_file(f"{folder}/{batch['file'][first]}")
-            ids = file.at(positions[first:stop] - starts[first])
+            with system.open_input_file(f"{path}/{batch['file'][first]}") as file:
+                ids = read_tokens(file, positions[first:stop] - starts[first])
             yield pa.record_batch({"position": positions[first:stop], "token_id": ids.view(np.int32)})
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from kithgraph.llm.addressable_codes import TokenFile, write_token_file
 from kithgraph.llm.queries import BYTE_TOKENIZER
-from kithgraph.llm.token_files import TokenStore
+from kithgraph.llm.shared_files import RangedFile
+from kithgraph.llm.token_files import TokenStore, read_tokens
 from tests.llm.corpora import ODD_ROWS, bag, crc, documents, frame, library_ids, prose
 
 
@@ -30,6 +31,35 @@ def test_any_token_and_any_range_is_read_back(count, vocabulary):
         assert np.array_equal(file.between(start, stop), ids[start:stop])
 
 
+class MeteredFile(io.BytesIO):
+    bytes_read = requests = 0
+
+    def read(self, size):
+        self.bytes_read, self.requests = self.bytes_read + size, self.requests + 1
+        return super().read(size)
+
+
+def test_a_look_up_reads_a_few_pages_and_many_read_none_twice():
+    ids = np.random.default_rng(0).integers(50_000, size=2**22, dtype=np.uint32)
+    content = file_bytes(ids)
+    for places, share in (([], 0.03), ([0], 0.04), ([len(ids) - 1], 0.04), (range(0, len(ids), 97), 1)):
+        source, places = MeteredFile(content), np.array(places, int)
+        assert np.array_equal(read_tokens(pa.PythonFile(source, mode="r"), places), ids[places])
+        assert source.bytes_read <= share * len(content)
+        assert source.requests < 30
+
+
+def test_ranges_and_documents_are_fetched_on_demand():
+    random = np.random.default_rng(1)
+    ids = random.integers(50_000, size=300_001, dtype=np.uint32)
+    content = file_bytes(ids)
+    for start, stop in np.sort(random.integers(len(ids) + 1, size=(20, 2))):
+        image = RangedFile(pa.BufferReader(content))
+        file = TokenFile(image.content, image.fetch)
+        assert np.array_equal(file.between(start, stop), ids[start:stop])
+        assert (file.doc_ids.to_pylist(), file.offsets.tolist()) == ([1], [0, len(ids)])
+
+
 def test_frequent_ids_take_fewer_bits():
     ids = (50_000 - np.random.default_rng(0).zipf(1.2, 1_000_000) % 50_000).astype(np.uint16)
     assert len(file_bytes(ids)) < 0.8 * ids.nbytes
