@@ -1,6 +1,6 @@
 """Whitening embeddings: their leading principal components, each scaled to unit variance.
 
-The vectors are packed once into cached blocks of doubles. Each step of the bidiagonalisation is then one pass over the
+The vectors are packed once into narrow, cached blocks. Each step of the bidiagonalisation is then one pass over the
 blocks, with a single vector going to every task and one coming back. No covariance matrix is formed and no row is
 shuffled. Nothing is kept per row between the steps, so a lost executor costs only the packing of its blocks.
 """
@@ -8,6 +8,7 @@ shuffled. Nothing is kept per row between the steps, so a lost executor costs on
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from kithgraph.functions.arrays import columns, offsets_of, ragged, ranges
 from kithgraph.llm.frames import PerWorker, is_finite_vector
 from kithgraph.llm.lanczos import leading_directions
+from kithgraph.llm.row_blocks import BLOCK_SCHEMA, centred_rows, pack_rows
 from kithgraph.settings import tune
 
 # Numbers that make a pass worth a task, and that one task should hold.
-_FEWEST_TASK_NUMBERS = 2**20
-_TASK_NUMBERS = 2**24
+_FEWEST_TASK_NUMBERS = 2**23
+_TASK_NUMBERS = 2**25
 
 
 class _CentredRows:
@@ -39,16 +41,16 @@ class _CentredRows:
         largest = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))
         shapes = rows.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("count"), largest)
         self.width, self.count, largest = shapes.orderBy(F.desc("count"), F.desc("width")).first() or (0, 0, 0.0)
-        self.exponent = exponent = math.frexp(largest)[1]
+        self.exponent = max(math.frexp(largest)[1], sys.float_info.min_exp)
         self.centre = np.zeros(self.width)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch({"block": [np.ldexp(batch["vector"].flatten().to_numpy(), -exponent).tobytes()]})
+            for batch in filter(len, batches):
+                yield pack_rows(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
 
         numbers = self.count * self.width
         busy = min(spark.sparkContext.defaultParallelism, numbers // _FEWEST_TASK_NUMBERS)
-        blocks = rows.where(F.size("vector") == self.width).mapInArrow(pack, "block binary")
+        blocks = rows.where(F.size("vector") == self.width).mapInArrow(pack, BLOCK_SCHEMA)
         self._blocks = blocks.coalesce(max(1, busy, math.ceil(numbers / _TASK_NUMBERS)))
 
     def __enter__(self) -> _CentredRows:
@@ -63,11 +65,10 @@ class _CentredRows:
 
     def total(self, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flattened sum of ``term(rows)`` over all blocks. Spark adds up the sums of the tasks, entry by entry."""
-        centre = self.centre
+        scale, centre = 2.0**-self.exponent, self.centre
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (np.frombuffer(block.as_buffer()) for batch in batches for block in batch["block"])
-            sums = np.ravel(sum((term(block.reshape(-1, len(centre)) - centre) for block in blocks), 0.0))
+            sums = np.ravel(sum(map(term, centred_rows(batches, scale, centre)), 0.0))
             yield pa.record_batch({"entry": np.arange(len(sums)), "sum": sums})
 
         summed = self._blocks.mapInArrow(add_up, "entry bigint, sum double").groupBy("entry").sum("sum")

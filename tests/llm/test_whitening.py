@@ -6,6 +6,7 @@ import pytest
 
 from kithgraph.llm.lanczos import leading_directions
 from kithgraph.llm.queries import audit_whitening
+from kithgraph.llm.row_blocks import centred_rows, pack_rows
 from kithgraph.llm.whitening import fit_whitening, identity_error
 from tests.llm.corpora import frame
 
@@ -60,6 +61,33 @@ def test_components_that_stand_out_take_few_passes():
     assert directions_of(matrix / np.linalg.norm(matrix), 4)[2] < 50
 
 
+@pytest.mark.parametrize(
+    ("matrix", "entry_bytes"),
+    [
+        (np.floor(8 * NORMAL) - 1e12, 1),
+        (np.array([[0.0], [256.0]]), 2),
+        (np.array([[0.0], [65_536.0]]), 4),
+        (NORMAL.astype(np.float32).astype(float), 4),
+        (NORMAL, 8),
+        (np.array([[-1.7e308, 5e-324], [1.7e308, 0.0]]), 8),
+    ],
+)
+def test_blocks_are_narrow_and_lose_nothing(matrix, entry_bytes):
+    block = pack_rows(matrix)
+    assert len(block["entries"][0].as_py()) == entry_bytes * matrix.size
+    assert np.array_equal(np.vstack([*centred_rows([block], 1.0, np.zeros(matrix.shape[1]))]), matrix)
+
+
+def test_blocks_of_different_types_make_one_matrix(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    parts = np.split(NORMAL[:120, :4], 4)
+    matrix = np.vstack([np.floor(9 * parts[0]) + 50, np.floor(300 * parts[1]), parts[2].astype(np.float32), parts[3]])
+    table = vectors(session, enumerate(matrix.tolist()))
+    found = [row.whitened for row in sorted(fit_whitening(table).transform(table).collect())]
+    assert np.abs(found - whitened_by_svd(matrix, 4)[0]).max() < 1e-10
+
+
 def test_odd_vectors_are_left_out_and_the_rest_whitened(spark):
     matrix = NORMAL[[*range(300), 0, 0], :7] @ NORMAL[:7, :7] + 1e6
     odd = [None, [], [1.0], [1.0] * 8, *([1.0] * 6 + [entry] for entry in (None, math.nan, -math.inf))]
