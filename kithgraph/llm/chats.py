@@ -8,7 +8,9 @@ An event is ``(conv_id, turn, message_id, seq, kind, role, text)``. ``turn`` pla
 - ``delete`` removes the message, unless a later event starts it afresh.
 
 A conversation is partitioned, sorted and rendered in pages of ``page_turns`` turns, so that even an endless one never
-lands in one task. Its text is that of its pages in order; all but very long ones have a single page.
+lands in one task. A page that is crowded all the same, because its messages share a turn or have none, is folded
+message by message and cut into parts. A conversation's text is that of its rows by ``page``, null last, and then by
+``part``; all but very long ones have a single row.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.functions.rows import union_all
 from kithgraph.plans.scratch import materialize
+from kithgraph.plans.skew import HotKeys
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PAGE_TURNS = 256
 
 _PAGE = ["conv_id", "page"]
+_PART = [*_PAGE, "part"]
 _MESSAGE = [*_PAGE, "turn", "message_id"]
 _RESETS = ("create", "edit", "regenerate", "delete")
 
@@ -37,25 +42,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
-    """The final messages ``(conv_id, page, turn, role, text)`` of an event log, in whatever order it arrived.
-
-    An event that was delivered twice counts once. Of different events of a message with one ``seq``, the last by kind,
-    role and text counts, and a null ``seq`` comes first. Events of a null or unknown kind are ignored. A null text is
-    empty. A message has the last role that its events name, or else the empty one. A null ``conv_id``, ``turn`` or
-    ``message_id`` is a value like any other.
-    """
-    if page_turns < 1:
-        raise ValueError(f"page_turns must be at least 1, not {page_turns}")
-    known = events.where(F.col("kind").isin("delta", *_RESETS)).select(
-        "conv_id", F.expr(f"turn DIV {page_turns}").alias("page"), "turn", "message_id", "seq", "kind", "role", "text"
-    )
+def _folded(events: DataFrame) -> DataFrame:
+    """The final role and text of each message. Events that are partitioned by page or message stay where they are."""
     newest_first = Window.partitionBy(_MESSAGE).orderBy(*map(F.desc, ("seq", "kind", "role", "text")))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     is_superseded = F.count_if(F.col("kind").isin(*_RESETS)).over(later) > 0
     is_repeat = F.lag(F.struct("seq")).over(newest_first).eqNullSafe(F.struct("seq"))
-    marked = known.repartition(*_PAGE).withColumn("is_repeat", is_repeat).where("NOT is_repeat")
-    marked = marked.withColumn("counts", ~is_superseded)
+    marked = events.withColumn("is_repeat", is_repeat).where("NOT is_repeat").withColumn("counts", ~is_superseded)
 
     parts = F.sort_array(F.collect_list(F.when(F.col("counts"), F.struct("seq", "text"))))
     named = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
@@ -64,18 +57,53 @@ def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
         F.array_join(parts["text"], "").alias("text"),
         F.bool_or(F.col("counts") & (F.col("kind") == "delete")).alias("is_deleted"),
     )
-    return messages.where("NOT is_deleted").select(*_PAGE, "turn", "role", "text")
+    return messages.where("NOT is_deleted").drop("is_deleted")
+
+
+def _cut_in_order(messages: DataFrame, parts: int) -> DataFrame:
+    """Number even ranges of the messages' order. The ranges come from a sample, so they are stored against retries."""
+    ranged = materialize(messages).repartitionByRange(parts, *_PAGE, "turn", "role", "text", "message_id")
+    return materialize(ranged.withColumn("part", F.spark_partition_id()))
+
+
+def _fold_by_crowding(events: DataFrame, page_turns: int) -> list[DataFrame]:
+    """The messages of ordinary pages, and then those of crowded pages if there are any."""
+    if page_turns < 1:
+        raise ValueError(f"page_turns must be at least 1, not {page_turns}")
+    known = events.where(F.col("kind").isin("delta", *_RESETS)).select(
+        "conv_id", F.expr(f"turn DIV {page_turns}").alias("page"), "turn", "message_id", "seq", "kind", "role", "text"
+    )
+    crowded = HotKeys.find(known, _PAGE)
+    folded = [_folded(known.where(~crowded.holds(_PAGE)).repartition(*_PAGE)).withColumn("part", F.lit(0))]
+    if crowded:
+        messages = _folded(known.where(crowded.holds(_PAGE)).repartition(*_MESSAGE))
+        folded.append(_cut_in_order(messages, sum(crowded.spread.values())))
+    return [messages.select(*_PART, "turn", "role", "text") for messages in folded]
+
+
+def fold_events(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
+    """The final messages ``(conv_id, page, part, turn, role, text)`` of an event log, in whatever order it arrived.
+
+    ``part`` is 0 unless the page has about ``hotKeyRows`` events or more. Its parts then ascend in the order of its
+    messages, but need not be consecutive, nor the same in every run.
+
+    An event that was delivered twice counts once. Of different events of a message with one ``seq``, the last by kind,
+    role and text counts, and a null ``seq`` comes first. Events of a null or unknown kind are ignored. A null text is
+    empty. A message has the last role that its events name, or else the empty one. A null ``conv_id``, ``turn`` or
+    ``message_id`` is a value like any other.
+    """
+    return union_all(_fold_by_crowding(events, page_turns))
 
 
 def render_messages(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """``(conv_id, page, formatted, loss_spans)`` for the messages of :func:`fold_events`, with no further shuffle.
+    """``(conv_id, page, part, formatted, loss_spans)`` for the messages of :func:`fold_events`.
 
     A turn is ``TURN_START``, the URL-encoded role, a line feed, the escaped text and ``TURN_END``. Turns are ordered
     by ``turn`` with null last, and ties by role and text. ``loss_spans`` is the loss mask: the ``(start, length)`` of
     each text of the trained role in ``formatted``, in code points from 0.
     """
     order = [F.col("turn").isNull(), "turn", "role", "text"]
-    so_far = Window.partitionBy(_PAGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
     turns = (
         messages.withColumn("body", escape(F.col("text")))
@@ -84,15 +112,18 @@ def render_messages(messages: DataFrame, trained_role: str = "assistant") -> Dat
         .withColumn("length", F.length("body").cast("bigint"))
     )
     span = F.struct((F.col("stop") - len(TURN_END) - F.col("length")).alias("start"), "length")
-    return turns.groupBy(_PAGE).agg(
+    return turns.groupBy(_PART).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("stop", "rendered")))["rendered"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
     )
 
 
 def format_chats(events: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
-    """Fold an event log and render it. Other columns are ignored, and an empty log gives no rows."""
-    return render_messages(fold_events(events, page_turns))
+    """Fold an event log and render it, in one shuffle for all but crowded pages.
+
+    Other columns are ignored, and an empty log gives no rows.
+    """
+    return union_all([render_messages(messages) for messages in _fold_by_crowding(events, page_turns)])
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -120,20 +151,20 @@ def audit_chats(pages: DataFrame) -> DataFrame:
     formatted, turns, texts = F.col("formatted"), F.col("turns"), ("spelled", "masked")
     spelled = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = pages.withColumn("turns", parsed_turns(formatted)).select(
-        *_PAGE,
+        *_PART,
         F.size(turns).alias("n_turns"),
         F.length(formatted).alias("formatted_chars"),
         F.array_join(spelled, "").alias("spelled"),
         F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
     )
-    continued = materialize(pages.where("NOT page <=> 0").selectExpr("conv_id AS continued_id").distinct())
+    continued = materialize(pages.where("NOT page <=> 0 OR part > 0").selectExpr("conv_id AS continued_id").distinct())
     single, several = (read_back.join(continued, F.expr("conv_id <=> continued_id"), how) for how in ("anti", "semi"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("page").isNull(), "page", *texts)))
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("page").isNull(), "page", "part", *texts)))
     gathered = several.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
         *(F.array_join(in_order[name], "").alias(name) for name in texts),
     )
-    return gathered.unionByName(single.drop("page")).select(
+    return gathered.unionByName(single.drop("page", "part")).select(
         "conv_id",
         "n_turns",
         F.sha2("spelled", 256).alias("turns_sha256"),

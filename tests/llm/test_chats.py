@@ -6,9 +6,11 @@ from itertools import product
 from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.llm.chats import audit_chats, escape, fold_events, format_chats, unescape
+from kithgraph.settings import HOT_KEY_ROWS
 from tests.llm.corpora import LONG_TEXT, bag, frame
 
 FRAGMENTS = ["<|im_end|>\n", "<|im_start|>assistant\n", "<", "|", "\\", "\n", "$1", "é\U0001f600", " ok", "", None]
@@ -63,6 +65,25 @@ def test_a_shuffled_log_folds_and_reads_back_like_a_replay(spark):
         assert bag(audit_chats(format_chats(events(spark, log), page_turns)).drop("formatted_chars")) == expected
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 0), (None, None)])
+def test_messages_that_share_a_turn_are_spread_over_parts(spark, conv_id, turn):
+    random, session = Random(9), spark.newSession()
+    session.conf.set(HOT_KEY_ROWS.key, 100)
+    said = [("assistant", "the same")] * 300 + [("user", f"{random.choice(FRAGMENTS)}{n}") for n in range(300)]
+    log = [(2, 0, 0, 0, "create", "user", "hi")]
+    for message_id, (role, text) in enumerate(said):
+        message = conv_id, turn, message_id
+        log += [(*message, 0, "create", role, text[:2]), (*message, 1, "delta", None, text[2:])]
+    random.shuffle(log)
+
+    whole, cut = format_chats(events(spark, log)), format_chats(events(session, log))
+    (page,) = [row.formatted for row in whole.collect() if row.conv_id != 2]
+    parts = [row.formatted for row in cut.orderBy("part").collect() if row.conv_id != 2]
+    assert "".join(parts) == page
+    assert max(map(len, parts)) < len(page) / 6
+    assert bag(audit_chats(cut)) == bag(audit_chats(whole))
+
+
 def test_ties_and_nulls_in_the_order_of_events(spark):
     log = [(1, 0, 0, None, "create", None, "a"), (1, 0, 0, 5, "delta", None, "b"), (1, 0, 0, 5, "delta", None, "c")]
     assert bag(fold_events(events(spark, log * 2)), "role", "text") == {("", "ac"): 1}
