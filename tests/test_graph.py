@@ -146,6 +146,14 @@ def test_broker_scores_are_exact_when_every_user_is_a_pivot(spark):
     assert scores == pytest.approx(graph.betweenness(), abs=1e-9)
 
 
+def test_users_in_trees_get_exact_broker_scores_from_any_sample(spark):
+    hanging = [(3, 101), *((100 + n // 2, 100 + n) for n in range(2, 20)), (0, -(2**63)), (-(2**63), 2**63 - 1)]
+    apart = [(200, 201), (201, 202), (202, 203), *((300, n) for n in range(301, 305)), (400, 401)]
+    network, graph = both_forms(spark, [*combinations(range(4), 2), *hanging, *apart])
+    scores = dict(broker_scores(network, error=0.7).select("user_id", "betweenness").collect())
+    assert scores == pytest.approx(graph.betweenness(), abs=1e-9)
+
+
 def check_sampled_brokers(network, graph):
     exact = graph.betweenness()
     scores = dict(broker_scores(network).select("user_id", "betweenness").collect())
