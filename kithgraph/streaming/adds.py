@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,24 +78,40 @@ def returned_adds(adds: DataFrame, within: timedelta = REPLY_WINDOW) -> DataFram
 
 
 class _AddStream(StreamJob):
-    """A job over the valid adds, each once, that keeps them by day for the batches to come."""
+    """A job over the valid adds, each once, that keeps them for the batches to come.
+
+    They are bucketed by day and ``parties`` together, so a batch reads neither all of a busy day nor a whole history.
+    """
 
     schema = EVENT_SCHEMA
+    # The id columns by which adds are looked up, in whichever of them each id stands.
+    parties: Sequence[str]
 
     def __init__(self, spark: SparkSession, store_dir: str, **parameters: object):
-        super().__init__(spark, store_dir, **parameters)
-        self.adds = self.table("adds", f"day timestamp, {_ADD}")
+        # As a parameter, the layout makes the job refuse a store that was bucketed otherwise.
+        super().__init__(spark, store_dir, adds_found_by=" ".join(["day", *self.parties]), **parameters)
+        self.adds = self.table("adds", f"party_day bigint, day timestamp, {_ADD}")
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        ids = F.sort_array(F.array(*self.parties).cast("array<bigint>"))
+        return rows.withColumn("party_day", F.xxhash64(ids, "day"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(valid_adds(stream), "event_id")
 
     def keep(self, batch: DataFrame, version: int) -> None:
-        self.adds.commit(version, batch.withColumn("day", _day("event_time")))
+        self.adds.commit(version, self._filed(batch.withColumn("day", _day("event_time"))))
+
+    def kept(self, before: int, wanted: DataFrame) -> DataFrame:
+        """The adds stored ``before`` a version that have the ``day`` and the ``parties`` of a ``wanted`` row."""
+        return self.adds.read(before, only=self._filed(wanted)).drop("party_day")
 
 
 class AddSessionStream(_AddStream):
     """Each user's adds grouped into sittings. A late add can extend a sitting or join two into one."""
 
+    parties = ("user_id",)
+
     def __init__(self, spark: SparkSession, store_dir: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, store_dir, gap=gap)
         self.gap = gap
@@ -114,7 +131,7 @@ class AddSessionStream(_AddStream):
         # Sittings are more than a gap apart, so a user has only so many in a day.
         days = by_day.join(reopened, self.sessions.keys).groupBy("day", "user_id")
         spans = materialize(days.agg(F.collect_list(F.struct("first_at", "last_at")).alias("spans")))
-        earlier = balanced_join(self.adds.read(version, only=spans.drop("spans")), spans, ["day", "user_id"])
+        earlier = balanced_join(self.kept(version, spans.drop("spans")), spans, ["day", "user_id"])
         within = earlier.where("exists(spans, span -> event_time BETWEEN span.first_at AND span.last_at)")
         columns = [*LINK, "event_time"]
         rebuilt = add_sessions(materialize(within.select(columns).union(batch.select(columns))), self.gap)
@@ -128,6 +145,8 @@ class AddSessionStream(_AddStream):
 class ReturnedAddStream(_AddStream):
     """Every add with the add that returned it, whichever of the two arrives first."""
 
+    parties = LINK
+
     def __init__(self, spark: SparkSession, store_dir: str, within: timedelta = REPLY_WINDOW):
         super().__init__(spark, store_dir, within=within)
         self.within = within
@@ -141,7 +160,7 @@ class ReturnedAddStream(_AddStream):
         asked = spans.groupBy(*PAIR, "day").agg(F.min("since").alias("since"), F.max(time).alias("event_time"))
         asked = materialize(asked)
         days = asked.select(*PAIR, _each_day(F.col("day"), latest))
-        nearby = self.adds.read(version + 1, only=days.select("day", fan_out(LINK, PAIR, PAIR[::-1])))
+        nearby = self.kept(version + 1, days.select("day", fan_out(LINK, PAIR, PAIR[::-1])))
         matched = returned_adds(materialize(nearby), self.within).select("*", *ordered_pair(*LINK))
         reach = asked.withColumnRenamed("event_time", "until")
         placed = balanced_join(materialize(matched), reach, [*PAIR, "day"])
