@@ -132,3 +132,28 @@ def test_peeling_the_backbone_stores_only_what_it_removes(spark):
     peeling = counts[counts.index(graph.triangle_count()) + 2 :]
     assert len(peeling) >= 4
     assert sum(peeling) < 100
+
+
+def test_the_steps_of_a_peeling_pass_do_not_scan_all_triangles(spark):
+    band = [(user, user + step) for user in range(100, 112) for step in (1, 2)]
+    network, graph = both_forms(spark, [*combinations(range(30), 2), *band, *((99, user) for user in range(100, 114))])
+    writes, store = [], Snapshot.__init__
+
+    def recording(snapshot, rows, **metrics):
+        store(snapshot, rows, **metrics)
+        writes.append((snapshot, set(rows.inputFiles())))
+
+    with patch.object(Snapshot, "__init__", recording):
+        strong_tie_backbone(network)
+    triangles = next(snapshot for snapshot, _ in writes if snapshot.count == graph.triangle_count())
+    # Once for the supports, and once for the only pass.
+    assert sum(not read.isdisjoint(triangles.rows.inputFiles()) for _, read in writes) == 2
+
+
+def test_a_well_supported_pair_that_loses_its_triangles_takes_others_with_it(spark):
+    # The pair (0, 1) lies in six triangles that break, and in one whose other sides belong to two cliques.
+    pages = [(end, page) for end in (0, 1) for page in range(30, 36)]
+    cliques = [*combinations([0, 2, *range(10, 16)], 2), *combinations([1, 2, *range(20, 26)], 2)]
+    network, graph = both_forms(spark, [(0, 1), *pages, *cliques])
+    found = {(a, b): support for a, b, support in strong_tie_backbone(network).collect()}
+    assert found == graph.backbone(3) == dict.fromkeys(cliques, 6)
