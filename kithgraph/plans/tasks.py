@@ -1,10 +1,15 @@
-"""Sizing tasks."""
+"""Sizing tasks, and keeping the cluster busy with them."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.settings import TASK_EDGES
 
@@ -16,3 +21,13 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to keep the cluster busy and each task within its size, but not more than the rows fill."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / _FEWEST_TASK_ROWS))
     return max(1, busy, math.ceil(row_count / TASK_EDGES.get(spark)))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, steps: Callable[[], DataFrame]) -> Iterator[Future[DataFrame]]:
+    """Run ``steps`` beside the block, so that two loops of small jobs fill each other's idle cores.
+
+    They keep the caller's job group and scratch scope, and have ended when the block is left.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(steps))

@@ -13,6 +13,7 @@ from kithgraph.operators.mutual import mutual_friends
 from kithgraph.plans.ranking import last_by_key, top_k, top_k_per_group
 from kithgraph.plans.scratch import CHECKPOINT_DIR, Snapshot, scratch_scope
 from kithgraph.plans.skew import SALT, HotKeys, join_both_skewed
+from kithgraph.plans.tasks import meanwhile
 from kithgraph.plans.tiles import TILE, tiled
 from kithgraph.plans.timeline import Timeline
 from kithgraph.settings import SHUFFLE_CLEANUP, freeing_shuffles
@@ -134,3 +135,14 @@ def test_every_probe_meets_every_indexed_row_of_its_group_in_one_bounded_tile(sp
 
     assert meetings(tiles, "group", *TILE) == meetings(members, "group")
     assert tiles.groupBy("group", *TILE).count().agg(F.max("count")).first()[0] < 150
+
+
+def test_steps_beside_a_block_share_its_scratch_scope_and_report_failures(spark):
+    with scratch_scope(spark):
+        with meanwhile(spark, lambda: Snapshot(spark.range(3)).rows) as stored:
+            pass
+        files = [Path(urlparse(file).path) for file in stored.result(timeout=0).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0) as failing:
+        failing.result()
