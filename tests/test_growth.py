@@ -151,8 +151,8 @@ def test_the_steps_of_a_peeling_pass_do_not_scan_all_triangles(spark):
 
 
 def test_a_well_supported_pair_that_loses_its_triangles_takes_others_with_it(spark):
-    # The pair (0, 1) lies in six triangles that break, and in one whose other sides belong to two cliques.
-    pages = [(end, page) for end in (0, 1) for page in range(30, 36)]
+    # The pair (0, 1) lies in twelve triangles that break, and in one whose other sides belong to two cliques.
+    pages = [(end, page) for end in (0, 1) for page in range(30, 42)]
     cliques = [*combinations([0, 2, *range(10, 16)], 2), *combinations([1, 2, *range(20, 26)], 2)]
     network, graph = both_forms(spark, [(0, 1), *pages, *cliques])
     found = {(a, b): support for a, b, support in strong_tie_backbone(network).collect()}
