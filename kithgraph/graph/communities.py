@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import offsets_of, run_offsets
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.functions.rows import fan_out
-from kithgraph.graph.messages import Courier
-from kithgraph.graph.spreading import commonest
+from kithgraph.graph.blocks import Block, BlockGraph, StoredParcels
 from kithgraph.operators.adjacency import PAIR
 from kithgraph.operators.network import Network, both_directions, describe_ends
 from kithgraph.plans.ranking import last_by_key
@@ -29,12 +31,39 @@ def _own_tags(network: Network) -> Snapshot:
     return Snapshot(network.degrees.selectExpr("user_id", "user_id AS tag"))
 
 
+def _commonest_tags(block: Block) -> np.ndarray:
+    """For each user, the commonest of its own tag and those that it has received, ties to the smallest."""
+    tiles = block.received("tag")
+    heard = [block["tag"], *(tile["tag"] for tile in tiles)]
+    tags, codes = np.unique(np.concatenate(heard), return_inverse=True)
+    votes = [np.arange(block.size) * len(tags) + codes[: block.size]]
+    for tile, start in zip(tiles, offsets_of([len(part) for part in heard])[1:]):
+        votes.append(tile["receivers"].astype(np.int64) * len(tags) + codes[start:][tile["senders"]])
+    votes, counts = np.unique(np.concatenate(votes), return_counts=True)
+    standing = votes % len(tags) - counts * len(tags)
+    return tags[np.minimum.reduceat(standing, run_offsets(votes // len(tags))[:-1]) % len(tags)]
+
+
+def _show_tags(block: Block, tags: np.ndarray) -> None:
+    block.keep(tag=tags)
+    block.send(tag=tags)
+
+
 def _vote(network: Network, steps: int) -> Snapshot:
-    tags = _own_tags(network)
-    with Courier(network, network.closed_neighbours) as courier:
-        for _ in range(steps):
-            tags = tags.replace(commonest(courier.send(tags.rows), "tag"))
-    return tags
+    if steps < 1:
+        return _own_tags(network)
+
+    def read(block: Block) -> pa.Table:
+        return pa.table({"user_id": block["user_id"], "tag": _commonest_tags(block)})
+
+    with BlockGraph(network) as graph:
+        shown, stored = graph.visit(None, lambda block: _show_tags(block, block["user_id"])), None
+        for step in range(1, steps):
+            shown = graph.visit(shown, lambda block: _show_tags(block, _commonest_tags(block)))
+            if step % VOTING_STEPS == 0:
+                stored = stored.replace(shown) if stored else StoredParcels(shown)
+                shown = stored.rows
+        return Snapshot(graph.rows(shown, read, f"{graph.id_field}, {graph.id_field.replace('user_id', 'tag')}"))
 
 
 def label_communities(network: Network, steps: int = VOTING_STEPS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import columns, offsets_of, owners, ranges, run_offsets
+from kithgraph.functions.rows import union_all
 from kithgraph.graph.messages import Courier
 from kithgraph.operators.network import Network
 from kithgraph.settings import TASK_EDGES
@@ -44,13 +45,17 @@ def _settle_block(block: pa.Table) -> pa.Table:
     return pa.table({"user_id": users, "degree": degrees, "estimate": estimates, "fell": estimates < former[0]})
 
 
-def settle_levels(network: Network, courier: Courier, estimates: DataFrame) -> DataFrame:
-    """Lower upper bounds ``(user_id, degree, estimate)`` as far as each block can alone, and note who ``fell``."""
+def settle_levels(network: Network, courier: Courier, estimates: DataFrame, *settled: DataFrame) -> DataFrame:
+    """Lower upper bounds ``(user_id, degree, estimate)`` as far as each block can alone, and note who ``fell``.
+
+    The ``settled`` users, whose estimates are exact, support their neighbours but belong to no block.
+    """
     parts = F.ceil(F.sum("degree") / TASK_EDGES.get(network.spark)).alias("parts")
     # There are at most 2 * sqrt(pairs) levels.
     sized = estimates.join(F.broadcast(estimates.groupBy("estimate").agg(parts)), "estimate")
     placed = sized.select("user_id", "estimate", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
-    heard = network.hubs.join(courier.send(placed.toDF("user_id", "theirs", "their_part")), placed, "user_id")
+    everyone = union_all([placed, *(rows.selectExpr("user_id", "estimate", "-1L AS part") for rows in settled)])
+    heard = network.hubs.join(courier.send(everyone.toDF("user_id", "theirs", "their_part")), placed, "user_id")
     mate = F.expr("IF(theirs = estimate AND their_part = part, sender_id, NULL) AS mate")
     tallies = heard.groupBy(*_BLOCK, "user_id", mate, F.least("estimate", "theirs").alias("level")).count()
     schema = "user_id bigint, degree bigint, estimate bigint, fell boolean"

@@ -3,50 +3,67 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.graph.messages import Courier
+from kithgraph.graph.blocks import Block, BlockGraph, StoredParcels, figure
 from kithgraph.operators.network import Network, both_directions
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import materialize
 
 # Steps that are chained in one plan before the scores are written and their lineage is cut.
 _STEPS_PER_SNAPSHOT = 4
+_TRUST_STEPS_PER_SNAPSHOT = 8
+# A step does one addition per edge, so a block takes the edges of several tasks.
+_SHARES = 3
 
 
-def _rank_step(courier: Courier, scores: DataFrame, base: float, damping: float, momentum: float) -> DataFrame:
+def _hand_on(block: Block, amount: np.ndarray) -> None:
+    block.send(share=amount / np.maximum(block["partners"], 1))
+
+
+def _handed(block: Block) -> np.ndarray:
+    return block.combine("share", np.add, np.zeros(block.size))
+
+
+def _even_ranks(block: Block) -> None:
+    block.keep(amount=np.ones(block.size), previous=np.ones(block.size))
+    block.report(friendless=np.count_nonzero(block["partners"] == 0))
+
+
+def _resume_ranks(block: Block) -> None:
+    block.keep(amount=block["amount"], previous=block["previous"])
+    _hand_on(block, block["amount"])
+
+
+def _rank_step(base: float, damping: float, momentum: float, user_count: int, block: Block, last: bool = False) -> None:
     """One step. ``score`` is what the links give; ``amount``, which is handed on next, overshoots it by ``momentum``.
 
-    Every user is also its own neighbour here, which brings its earlier values along without a join.
+    The ``last`` step of a plan reports the progress instead of handing on.
     """
-    carried = ("partners", "amount", "previous")
-    return (
-        courier.send(scores.select("user_id", *carried))
-        .groupBy("user_id")
-        .agg(
-            *(F.expr(f"max(IF(sender_id = user_id, {name}, NULL)) AS own_{name}") for name in carried),
-            F.expr(f"{base!r}D + {damping!r}D * sum(IF(sender_id = user_id, 0D, amount / partners)) AS score"),
-        )
-        .selectExpr(
-            "user_id",
-            "score",
-            "own_partners AS partners",
-            f"score + {momentum!r}D * (score - own_previous) AS amount",
-            "own_amount AS previous",
-        )
-    )
-
-
-def _error_bound(base: float, damping: float, user_count: int) -> Column:
-    """Aggregate: how far, relatively, any score can still be from the solution, judging by its last move.
+    score = base + damping * _handed(block)
+    amount, moves = score + momentum * (score - block["previous"]), np.abs(score - block["amount"])
+    block.keep(amount=amount, previous=block["amount"])
+    if last:
+        worst = _error_bound(base, damping, user_count, score, moves)
+        block.keep(score=score)
+        block.report(total=score.sum(), size=np.abs(score).sum(), moved=moves.sum(), worst=worst)
+    else:
+        _hand_on(block, amount)
+
+
+def _error_bound(base: float, damping: float, user_count: int, scores: np.ndarray, moves: np.ndarray) -> float:
+    """How far, relatively, any score can still be from the solution, judging by its last move.
 
     If no score moved by more than x times the base, all are within x. A move of x times the score itself leaves at
     most x times the mean length of the walks behind it. The first bound suits ordinary users and the second hubs,
     so the allowance is split between them.
     """
     longest_walks = math.log(max(user_count, 1) / (1 - damping)) / -math.log(damping) + 1 / (1 - damping)
-    return F.max(F.abs(F.col("score") - F.col("previous")) / (0.8 * base + 0.2 * F.abs("score") / longest_walks))
+    return np.max(moves / (0.8 * base + 0.2 * np.abs(scores) / longest_walks))
 
 
 def influence_rank(network: Network, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -58,34 +75,45 @@ def influence_rank(network: Network, damping: float = 0.85, tolerance: float = 0
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    edges = network.links.union(network.degrees.select("user_id", "user_id"))
-    users = edges.groupBy("user_id").agg((F.count("*") - 1).alias("partners"))
-    state = Snapshot(
-        users.withColumns(dict.fromkeys(("score", "amount", "previous"), F.lit(1.0))),
-        friendless=F.avg((F.col("partners") == 0).cast("int")),
-    )
-    if not state.count:
-        return state.rows.select("user_id", "score")
-    base = 1 - damping + damping * state.metrics["friendless"]
+    users = network.user_count
+    if not users:
+        return network.degrees.select("user_id", F.lit(1.0).alias("score"))
     progress = {
-        "mean": F.avg("score"),
-        "moved": F.expr("sum(abs(score - previous)) / sum(abs(score))"),
-        "worst": _error_bound(base, damping, state.count),
+        "mean": F.sum(figure("total")) / users,
+        "moved": F.sum(figure("moved")) / F.sum(figure("size")),
+        "worst": F.max(figure("worst")),
     }
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
     error = moved = math.inf
-    with Courier(network, edges, value_bytes=24) as courier:
+    with BlockGraph(network, network.links, shares=_SHARES) as graph:
+        state = StoredParcels(graph.visit(None, _even_ranks), friendless=F.sum(figure("friendless")) / users)
+        base = 1 - damping + damping * state.metrics["friendless"]
         while error > tolerance / (1 + 2 * tolerance):
-            scores = state.rows
-            for _ in range(_STEPS_PER_SNAPSHOT):
-                scores = _rank_step(courier, scores, base, damping, momentum)
-            state = state.replace(scores, **progress)
+            step = partial(_rank_step, base, damping, momentum, users)
+            steps = [_resume_ranks, *[step] * (_STEPS_PER_SNAPSHOT - 1), partial(step, last=True)]
+            state = state.replace(graph.visit(state.rows.where("name != 'score'"), *steps), **progress)
             if state.metrics["moved"] > moved * damping**_STEPS_PER_SNAPSHOT:
                 momentum = 0.0
             moved = state.metrics["moved"]
             error_of_scale = moved * damping / (1 - damping)
             error = state.metrics["worst"] + error_of_scale
-    return state.rows.select("user_id", (F.col("score") / state.metrics["mean"]).alias("score"))
+        mean = state.metrics["mean"]
+
+        def read(block: Block) -> pa.Table:
+            return pa.table({"user_id": block["user_id"], "score": block["score"] / mean})
+
+        return materialize(graph.rows(state.rows.where("name = 'score'"), read, f"{graph.id_field}, score double"))
+
+
+def _seed_trust(block: Block) -> None:
+    block.keep(amount=block["seed"].astype(float))
+    block.report(holders=np.count_nonzero(block["partners"]))
+
+
+def _read_trust(block: Block) -> pa.Table:
+    trust, partners = block["amount"], block["partners"]
+    scores = {"user_id": block["user_id"], "trust": trust, "score": trust / np.maximum(partners, 1)}
+    return pa.table(scores).filter(partners > 0)
 
 
 def trust_scores(network: Network, labels: DataFrame) -> DataFrame:
@@ -95,17 +123,14 @@ def trust_scores(network: Network, labels: DataFrame) -> DataFrame:
     enough to mix among honest users and too short to seep far into a cluster of fakes (Cao and others, "Aiding
     the Detection of Fake Accounts in Large Scale Social Online Services").
     """
-    edges = both_directions(network.two_way_pairs)
-    genuine = labels.where("NOT is_fake").select("user_id", F.lit(1.0).alias("amount"))
-    seeded = edges.groupBy("user_id").agg(F.count("*").alias("partners")).join(genuine, "user_id", "left")
-    state = Snapshot(seeded.fillna({"amount": 0.0}))
-    steps = max(state.count - 1, 0).bit_length()
-    with Courier(network, edges) as courier:
-        for done in range(0, steps, _STEPS_PER_SNAPSHOT):
-            holders = state.rows
-            for _ in range(min(_STEPS_PER_SNAPSHOT, steps - done)):
-                # Partners are mutual, so counting a user's messages gives their number again without a join.
-                shares = courier.send(holders.selectExpr("user_id", "amount / partners AS share"))
-                holders = shares.groupBy("user_id").agg(F.expr("count(1) AS partners"), F.expr("sum(share) AS amount"))
-            state = state.replace(holders)
-    return state.rows.selectExpr("user_id", "amount AS trust", "amount / partners AS score")
+    genuine = labels.where("NOT is_fake").groupBy("user_id").agg(F.count("*").alias("seed"))
+    seeded = network.degrees.select("user_id").join(genuine, "user_id", "left").fillna({"seed": 0})
+    with BlockGraph(network, both_directions(network.two_way_pairs), seeded, shares=_SHARES) as graph:
+        state = StoredParcels(graph.visit(None, _seed_trust), holders=F.sum(figure("holders")))
+        steps = (int(state.metrics["holders"] or 1) - 1).bit_length()
+        for done in range(0, steps, _TRUST_STEPS_PER_SNAPSHOT):
+            shares = graph.visit(state.rows, lambda block: _hand_on(block, block["amount"]))
+            for _ in range(min(_TRUST_STEPS_PER_SNAPSHOT, steps - done) - 1):
+                shares = graph.visit(shares, lambda block: _hand_on(block, _handed(block)))
+            state = state.replace(graph.visit(shares, lambda block: block.keep(amount=_handed(block))))
+        return materialize(graph.rows(state.rows, _read_trust, f"{graph.id_field}, trust double, score double"))

@@ -2,13 +2,42 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.vectors import elementwise, total
-from kithgraph.graph.messages import Courier
+from kithgraph.graph.blocks import Block, BlockGraph, StoredParcels, fold, narrowed
 from kithgraph.operators.network import Network
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.plans.scratch import materialize
+
+_ROWS_PER_BATCH = 2**14
+
+
+def _send_vectors(block: Block) -> None:
+    block.keep(embedding=block["embedding"])
+    block.send(embedding=block["embedding"], degree=narrowed(block["degree"]))
+
+
+def _smooth(block: Block) -> None:
+    """Replace every vector by the weighted sum of itself and those received, at length 1."""
+
+    def weighted(vectors: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        return vectors * (1 / np.sqrt(degrees, dtype=float))[:, None]
+
+    sums = weighted(block["embedding"], block["degree"])
+    for tile in block.received("embedding"):
+        fold(tile, weighted(tile["embedding"], tile["degree"]), np.add, sums)
+    sums[~sums.any(axis=1), 0] = 1
+    block.keep(embedding=(sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
+
+
+def _read_vectors(block: Block) -> pa.Table:
+    vectors = block["embedding"]
+    lists = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float32()))
+    rows = pa.table({"user_id": block["user_id"], "degree": block["degree"], "embedding": lists})
+    return pa.Table.from_batches(rows.to_batches(_ROWS_PER_BATCH))
 
 
 def user_embeddings(network: Network, dimensions: int = 32, steps: int = 4) -> DataFrame:
@@ -20,19 +49,15 @@ def user_embeddings(network: Network, dimensions: int = 32, steps: int = 4) -> D
     two users alike.
     """
     connected = network.degrees.where("degree > 0")
-
-    def of_unit_length(rows: DataFrame) -> DataFrame:
-        # The length is computed in a projection of its own, or it would be worked out again for every element.
-        measured = rows.withColumn("length", F.sqrt(total("vector[{i}] * vector[{i}]", dimensions)))
-        unit = elementwise("float(IF(length > 0, vector[{i}] / length, int({i} = 0)))", dimensions)
-        return measured.select("user_id", "degree", unit.alias("embedding"))
-
-    noise = elementwise("double(xxhash64(user_id, {i}))", dimensions)
-    state = Snapshot(of_unit_length(connected.withColumn("vector", noise)))
-    smoothed = elementwise("sum(embedding[{i}] * say)", dimensions).alias("vector")
-    with Courier(network, network.closed_neighbours, value_bytes=4 * dimensions + 8) as courier:
+    noise = connected.withColumn("vector", elementwise("double(xxhash64(user_id, {i}))", dimensions))
+    # The length is computed in a projection of its own, or it would be worked out again for every element.
+    measured = noise.withColumn("length", F.sqrt(total("vector[{i}] * vector[{i}]", dimensions)))
+    unit = elementwise("float(IF(length > 0, vector[{i}] / length, int({i} = 0)))", dimensions)
+    with BlockGraph(network, users=connected, value_bytes=4 * dimensions + 4, shares=3) as graph:
+        state = StoredParcels(graph.load(measured.select("user_id", unit.alias("embedding"))))
         for _ in range(steps):
-            heard = courier.send(state.rows.selectExpr("user_id", "embedding", "1 / sqrt(degree) AS say"))
-            summed = heard.groupBy("user_id").agg((F.count("*") - 1).alias("degree"), smoothed)
-            state = state.replace(of_unit_length(summed))
-    return state.rows
+            state = state.replace(graph.visit(state.rows, _send_vectors, _smooth))
+        schema = f"{graph.id_field}, degree bigint, embedding array<float>"
+        vectors = materialize(graph.rows(state.rows, _read_vectors, schema))
+    state.discard()
+    return vectors
