@@ -6,6 +6,7 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
+from kithgraph.learning import circles
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.files import exists
 from tests.brute_force import both_forms
@@ -37,3 +38,18 @@ def test_broker_searches_run_in_passes_that_free_their_rings(spark):
         scores = dict(broker_scores(network).select("user_id", "betweenness").collect())
     assert scores == pytest.approx(graph.betweenness(), abs=1e-6)
     assert 0 < 2 * max(kept) <= len(rings)
+
+
+def test_waves_of_circles_cover_every_member_once_and_free_their_tables(spark):
+    network, _ = both_forms(spark, wheel(60))
+    users, interim = network.degrees, []
+
+    def members(wave):
+        interim.append(Snapshot(circles.narrow_circles(network, wave, 3, users)))
+        return interim[-1].rows.select("user_id", "friend_id")
+
+    waves = [Snapshot.distilled(spark, lambda wave=wave: members(wave)).rows.collect() for wave in range(3)]
+    assert all(waves)
+    assert sorted(row for wave in waves for row in wave) == sorted(network.neighbours.collect())
+    assert sum(len({row.friend_id for row in wave}) for wave in waves) == network.user_count
+    assert not any(exists(spark, table.path) for table in interim)
