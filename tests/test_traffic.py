@@ -6,6 +6,8 @@ import pytest
 
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
+from kithgraph.estimates.reach import separation_curve
+from kithgraph.graph.messages import Courier
 from kithgraph.learning import circles
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.files import exists
@@ -53,3 +55,17 @@ def test_waves_of_circles_cover_every_member_once_and_free_their_tables(spark):
     assert sorted(row for wave in waves for row in wave) == sorted(network.neighbours.collect())
     assert sum(len({row.friend_id for row in wave}) for wave in waves) == network.user_count
     assert not any(exists(spark, table.path) for table in interim)
+
+
+def no_message_per_edge():
+    return patch.object(Courier, "send", side_effect=AssertionError("a row was sent along every edge"))
+
+
+def test_the_separation_curve_does_not_depend_on_how_many_registers_travel_together(spark):
+    curves = []
+    for message_bytes in (10_000, 10**6):
+        session = session_with(spark, {settings.BROADCAST_BYTES: 1, settings.MESSAGE_BYTES: message_bytes})
+        with no_message_per_edge():
+            curves.append(sorted(separation_curve(both_forms(session, wheel(40))[0], 2, precision=7).collect()))
+    assert curves[0] == curves[1]
+    assert [row.reachable for row in curves[0]] == [160, pytest.approx(41 * 40, rel=0.15)]
