@@ -1,5 +1,6 @@
 """What the jobs shuffle and store, on made-up networks: the plans that keep large inputs within their disk."""
 
+from itertools import combinations, pairwise
 from unittest.mock import patch
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
+from kithgraph.graph.cores import core_numbers
 from kithgraph.graph.messages import Courier
 from kithgraph.learning import circles
 from kithgraph.plans.scratch import Snapshot
@@ -69,3 +71,10 @@ def test_the_separation_curve_does_not_depend_on_how_many_registers_travel_toget
             curves.append(sorted(separation_curve(both_forms(session, wheel(40))[0], 2, precision=7).collect()))
     assert curves[0] == curves[1]
     assert [row.reachable for row in curves[0]] == [160, pytest.approx(41 * 40, rel=0.15)]
+
+
+def test_levels_too_large_for_a_task_are_swept_to_their_core_numbers(spark):
+    edges = [*combinations(range(8), 2), *pairwise(range(7, 14))]
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 40}), edges)
+    with no_message_per_edge():
+        assert dict(core_numbers(network).drop("degree").collect()) == graph.core_numbers()
