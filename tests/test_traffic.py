@@ -1,6 +1,6 @@
 """What the jobs shuffle and store, on made-up networks: the plans that keep large inputs within their disk."""
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from unittest.mock import patch
 
 import pytest
@@ -10,10 +10,12 @@ from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.cores import core_numbers
 from kithgraph.graph.messages import Courier
+from kithgraph.graph.walks import influence_rank
 from kithgraph.learning import circles
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.files import exists
 from tests.brute_force import both_forms
+from tests.test_growth import stored_row_counts
 
 
 def session_with(spark, limits):
@@ -78,3 +80,12 @@ def test_levels_too_large_for_a_task_are_swept_to_their_core_numbers(spark):
     network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 40}), edges)
     with no_message_per_edge():
         assert dict(core_numbers(network).drop("degree").collect()) == graph.core_numbers()
+
+
+def test_influence_settles_in_few_steps_between_blocks(spark):
+    edges = [*permutations(range(8), 2), *((0, silent) for silent in range(100, 160))]
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 30}), edges)
+    with no_message_per_edge(), stored_row_counts() as counts:
+        assert dict(influence_rank(network).collect()) == pytest.approx(graph.page_rank(), rel=0.01)
+    # Five tables frame the run, and one more follows every four steps.
+    assert 4 * (len(counts) - 5) <= 24
