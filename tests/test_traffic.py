@@ -3,6 +3,7 @@
 from itertools import combinations, pairwise, permutations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from kithgraph import settings
@@ -12,6 +13,7 @@ from kithgraph.graph.cores import core_numbers
 from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank
 from kithgraph.learning import circles
+from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.files import exists
 from tests.brute_force import both_forms
@@ -89,3 +91,12 @@ def test_influence_settles_in_few_steps_between_blocks(spark):
         assert dict(influence_rank(network).collect()) == pytest.approx(graph.page_rank(), rel=0.01)
     # Five tables frame the run, and one more follows every four steps.
     assert 4 * (len(counts) - 5) <= 24
+
+
+def test_a_step_of_embeddings_between_blocks_equals_the_plain_sum(spark):
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 50}), wheel(70))
+    with no_message_per_edge():
+        before, after = (dict(user_embeddings(network, 4, steps).drop("degree").collect()) for steps in (0, 1))
+    for user, around in graph.neighbours.items():
+        total = sum(np.array(before[other]) / len(graph.neighbours[other]) ** 0.5 for other in {user, *around})
+        assert after[user] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
