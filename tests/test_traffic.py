@@ -9,7 +9,7 @@ import pytest
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
-from kithgraph.graph.cores import core_numbers
+from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank
 from kithgraph.learning import circles
@@ -100,3 +100,19 @@ def test_a_step_of_embeddings_between_blocks_equals_the_plain_sum(spark):
     for user, around in graph.neighbours.items():
         total = sum(np.array(before[other]) / len(graph.neighbours[other]) ** 0.5 for other in {user, *around})
         assert after[user] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+
+
+def test_later_peeling_steps_do_not_read_the_exposed_triangles_again(spark):
+    band = [(user, user + step) for user in range(100, 112) for step in (1, 2)]
+    network, graph = both_forms(spark, [*combinations(range(8), 2), *band, *((99, user) for user in range(100, 114))])
+    writes, store = [], Snapshot.__init__
+
+    def recording(snapshot, rows, **metrics):
+        store(snapshot, rows, **metrics)
+        writes.append((snapshot.count, set(snapshot.rows.inputFiles()), set(rows.inputFiles())))
+
+    with patch.object(Snapshot, "__init__", recording):
+        found = strong_tie_backbone(network).collect()
+    assert {(a, b): support for a, b, support in found} == graph.backbone(3)
+    exposed = [files for count, files, _ in writes if count == graph.triangle_count()][-1]
+    assert sum(not read.isdisjoint(exposed) for _, _, read in writes) == 1
