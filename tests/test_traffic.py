@@ -11,12 +11,13 @@ from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.graph.messages import Courier
-from kithgraph.graph.walks import influence_rank
+from kithgraph.graph.walks import influence_rank, trust_scores
 from kithgraph.learning import circles
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.files import exists
 from tests.brute_force import both_forms
+from tests.datasets import frame
 from tests.test_growth import stored_row_counts
 
 
@@ -116,3 +117,15 @@ def test_later_peeling_steps_do_not_read_the_exposed_triangles_again(spark):
     assert {(a, b): support for a, b, support in found} == graph.backbone(3)
     exposed = [files for count, files, _ in writes if count == graph.triangle_count()][-1]
     assert sum(not read.isdisjoint(exposed) for _, _, read in writes) == 1
+
+
+def test_trust_between_blocks_equals_handing_it_on_one_by_one(spark):
+    edges = [link for pair in wheel(20) for link in (pair, pair[::-1])]
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 15}), edges)
+    trust = {user: float(user == 3) for user in graph.neighbours}
+    for _ in range(5):
+        shares = {user: trust[user] / len(around) for user, around in graph.neighbours.items()}
+        trust = {user: sum(map(shares.get, around)) for user, around in graph.neighbours.items()}
+    labels = frame(network.spark, "user_id bigint, is_fake boolean", [(3, False), (4, True)])
+    with no_message_per_edge():
+        assert dict(trust_scores(network, labels).drop("score").collect()) == pytest.approx(trust)
