@@ -26,6 +26,8 @@ SKETCH_SIZE = 256
 _SIGNATURE_IDS = 4
 # Lists under one signature up to which all of them are simply compared.
 _FEW_LISTS = 16
+# Lists with one id in their prefixes up to which comparing them all costs less than signing them.
+_FEW_HOLDERS = 32
 # An id's rank under one hash function, below the number of its row in a batch.
 _RANK_BITS = 40
 # Keeps bounds such as ceil(0.6 * 5) from being pushed up by floating-point error.
@@ -88,7 +90,7 @@ def _signatures(blocks: DataFrame, width: int, count: int) -> DataFrame:
 
 
 def _prefixes(network: Network, sizes: DataFrame, threshold: float) -> DataFrame:
-    """``(user_id, size, friend_id, rest, is_early)``: the ids that can be the rarest one that a match shares.
+    """``(user_id, size, friend_id, rest, is_early, holders)``: the ids that can be the rarest one that a match shares.
 
     A list is ordered rarest id first, and ``rest`` counts its ids from this one on. The rarest shared id leaves enough
     of them in both lists to reach the threshold, and in the shorter list it ``is_early`` (Xiao, Wang, Lin and Yu,
@@ -101,8 +103,8 @@ def _prefixes(network: Network, sizes: DataFrame, threshold: float) -> DataFrame
     is_early = F.col("rest") >= 2 * threshold / (1 + threshold) * F.col("size") - _SLACK
     leading = ordered.where(F.col("rest") >= threshold * F.col("size") - _SLACK)
     prefixes = materialize(leading.select("user_id", "size", "friend_id", "rest", is_early.alias("is_early")))
-    useful = prefixes.groupBy("friend_id").agg(F.expr("count(1) > 1 AND bool_or(is_early) AS is_useful"))
-    return materialize(hubs.join(prefixes, useful.where("is_useful"), "friend_id", "semi"))
+    held = prefixes.groupBy("friend_id").agg(F.expr("count(1) AS holders"), F.expr("bool_or(is_early) AS any_early"))
+    return materialize(hubs.join(prefixes, held.where("holders > 1 AND any_early").drop("any_early"), "friend_id"))
 
 
 def _buckets(signed: DataFrame, prefixes: DataFrame, lengths: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -136,10 +138,13 @@ def _buckets(signed: DataFrame, prefixes: DataFrame, lengths: DataFrame, hubs: H
 def _candidates(network: Network, sizes: DataFrame, threshold: float, shape: tuple[int, int]) -> DataFrame:
     """``(user_a, user_b, sizes)`` for the lists that meet in a bucket with enough ids left; ``user_b``'s is shorter."""
     hubs, prefixes = network.hubs, _prefixes(network, sizes, threshold)
-    lengths = prefixes.groupBy("user_id", "size").agg(F.count("*").alias("length"))
+    is_rare = F.col("holders") <= _FEW_HOLDERS
+    rare, crowded = (prefixes.where(test).drop("holders") for test in (is_rare, ~is_rare))
+    lengths = crowded.groupBy("user_id", "size").agg(F.count("*").alias("length"))
     blocks = hubs.join(network.friend_lists.blocks, lengths.drop("length"), "user_id")
     signed = materialize(_signatures(network.friend_lists.with_block_count(blocks, "user_id", "blocks", hubs), *shape))
-    buckets = materialize(_buckets(signed, prefixes, lengths, hubs))
+    by_signature = materialize(_buckets(signed, crowded, lengths, hubs))
+    buckets = by_signature.unionByName(rare.withColumnRenamed("friend_id", "bucket"))
     sides = {"a": buckets, "b": buckets.where("is_early")}
     longer, shorter = (
         rows.drop("is_early").toDF("bucket", f"user_{end}", f"size_{end}", f"rest_{end}") for end, rows in sides.items()
@@ -155,9 +160,9 @@ def similar_friend_lists(
     """``(user_a, user_b, shared_count, similarity)`` for users whose lists reach the ``threshold``.
 
     Identical lists are merged first, and always match. A list whose rarest ids rule out every match is dropped. The
-    others are compared, whole, if a hash function ranks the same four ids first in both; where popular ids bring a
-    crowd together in that way, two of it must also share one of their rarest ids. Only the hash functions can miss a
-    match, with a chance of at most ``miss_rate``.
+    others are compared, whole, if they share one of their rarest ids with few other lists. Where many hold that id,
+    a hash function must rank the same four ids first in both instead, and a crowd that popular ids bring together in
+    that way is split by id again. Only the hash functions can miss a match, with a chance of at most ``miss_rate``.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and min_friends >= 1):
         raise ValueError("threshold must be above 0 and at most 1, miss_rate between 0 and 1, and min_friends positive")

@@ -9,6 +9,7 @@ import pytest
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
+from kithgraph.estimates.similarity import similar_friend_lists
 from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank, trust_scores
@@ -129,3 +130,11 @@ def test_trust_between_blocks_equals_handing_it_on_one_by_one(spark):
     labels = frame(network.spark, "user_id bigint, is_fake boolean", [(3, False), (4, True)])
     with no_message_per_edge():
         assert dict(trust_scores(network, labels).drop("score").collect()) == pytest.approx(trust)
+
+
+def test_lists_with_rare_ids_are_matched_without_signatures(spark):
+    edges = [(user, 1_000 + user + step) for user in range(200) for step in range(6)]
+    with stored_row_counts() as counts:
+        found = similar_friend_lists(both_forms(spark, edges)[0]).collect()
+    assert sorted(found) == [(user, user + 1, 5, 5 / 7) for user in range(199)]
+    assert max(counts) <= len(edges)
