@@ -10,15 +10,18 @@ from kithgraph.functions.rows import fan_out, union_all
 from kithgraph.graph.triangles import RankedGraph
 from kithgraph.maintenance.links import last_link_changes
 from kithgraph.operators.adjacency import LINK, PAIR
-from kithgraph.operators.lists import count_shared, explode_shared, pair_friend_lists
+from kithgraph.operators.lists import count_shared, explode_shared, overlap, pair_friend_lists
 from kithgraph.operators.mutual import count_mutual_friends, two_way_lists
 from kithgraph.operators.network import Network, both_directions, describe_ends, describe_friends
 from kithgraph.plans.ranking import DEFAULT_K, top_k_per_group
 from kithgraph.plans.scratch import materialize
 from kithgraph.plans.skew import balanced_join
+from kithgraph.plans.tasks import task_count
 
 # 64-bit words in one page of a bit set over a friend list.
 _PAGE_WORDS = 4
+# A row that carries the ids which two users share takes the room of about this many edges.
+_OVERLAP_WEIGHT = 4
 
 
 def closest_friends(network: Network, profiles: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -60,15 +63,36 @@ def tie_strength(network: Network) -> DataFrame:
     )
 
 
-def mutual_friend_cohesion(network: Network) -> DataFrame:
-    """For pairs with two or more mutual friends: how many of those know each other, and how many know none.
+def _cohesion_by_host(network: Network, mutual: DataFrame, known: DataFrame) -> DataFrame:
+    """The counts of the pairs whose host has one block of neighbours, so that all ties among those fit a row."""
+    roles = [mutual.withColumn("is_guest", F.lit(True)), known.withColumn("is_guest", F.lit(False))]
+    homed = union_all(roles).repartition(task_count(network.spark, 3 * network.pair_count * _OVERLAP_WEIGHT), "host")
+    whole = homed.groupBy("host", "other", "is_guest").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+    circles = whole.groupBy("host").agg(
+        F.expr("collect_list(struct(other, ids)) FILTER (WHERE is_guest) AS guests"),
+        F.expr("map_from_entries(collect_list(struct(other, ids)) FILTER (WHERE NOT is_guest)) AS known"),
+    )
+    knows = "transform(guest.ids, id -> size(array_intersect(known[id], guest.ids)))"
+    counted = F.expr(f"transform(guests, guest -> struct(guest.other AS guest, {knows} AS knows))")
+    met = circles.select("host", F.inline(counted))
+    return met.select(
+        *ordered_pair("host", "guest"),
+        F.expr("bigint(size(knows)) AS mutual_count"),
+        F.expr("aggregate(knows, 0L, (total, others) -> total + others) DIV 2 AS inner_pairs"),
+        F.expr("bigint(size(filter(knows, others -> others = 0))) AS lone_count"),
+    )
+
 
-    The less connected user of a pair is its host. The pair's mutual friends, and the neighbours of each of them, become
-    bit sets over the host's list, in pages of fixed width. How many of the others a mutual friend knows is then a
-    count of common bits, so the rows follow the number of triangles and none of them carries a list.
+def _cohesion_in_pages(network: Network, mutual: DataFrame, known: DataFrame) -> DataFrame:
+    """The counts of the pairs whose host has several blocks of neighbours.
+
+    The pair's mutual friends, and the neighbours of each of them, become bit sets over the host's list, in pages of
+    fixed width. How many of the others a mutual friend knows is then a count of common bits, so the rows follow the
+    number of triangles and none of them carries a list.
     """
-    hubs, lists = network.hubs, network.friend_lists
-    entries = lists.blocks.select("user_id", "block", F.posexplode("friends").alias("place", "friend_id"))
+    hubs = network.hubs
+    sized = network.neighbour_lists.with_block_count(network.friend_lists.blocks, "user_id", "blocks", hubs)
+    entries = sized.where("blocks > 1").select("user_id", "block", F.posexplode("friends").alias("place", "friend_id"))
     page = f"shiftleft(bigint(block), 32) + place DIV {64 * _PAGE_WORDS} AS page"
     places = entries.selectExpr("user_id AS host", "friend_id AS member", "place", page)
 
@@ -85,21 +109,42 @@ def mutual_friend_cohesion(network: Network) -> DataFrame:
         placed = join(members.toDF("host", owner, "member"), places, ["host", "member"])
         return materialize(placed.groupBy("host", owner, "page").agg(*words))
 
-    hosted = describe_ends(network.two_way_pairs, network.degrees, hubs, "inner").selectExpr(
-        "IF(degree_a <= degree_b, user_a, user_b) AS user_a", "IF(degree_a <= degree_b, user_b, user_a) AS user_b"
-    )
-    mutual = materialize(explode_shared(pair_friend_lists(materialize(hosted), lists)).toDF("host", "guest", "friend"))
-    common = explode_shared(pair_friend_lists(network.pairs.select(PAIR), network.neighbour_lists))
-    with_known = mutual.join(bit_sets(both_directions(common), "friend", "known"), ["host", "friend"])
+    mutual = mutual.selectExpr("host", "other AS guest", "explode(ids) AS friend")
+    acquainted = known.select("host", "other", F.explode("ids"))
+    with_known = mutual.join(bit_sets(acquainted, "friend", "known"), ["host", "friend"])
     met = join(with_known, bit_sets(mutual, "guest", "mutual"), ["host", "guest", "page"], "left")
     in_both = " + ".join(f"bit_count(known_{word} & mutual_{word})" for word in range(_PAGE_WORDS))
     knows = F.expr(f"sum(coalesce({in_both}, 0)) AS knows")
     per_friend = met.groupBy(*ordered_pair("host", "guest"), "friend").agg(knows)
-    per_pair = per_friend.groupBy(PAIR).agg(
+    return per_friend.groupBy(PAIR).agg(
         F.count("*").alias("mutual_count"),
         F.expr("sum(knows) DIV 2").alias("inner_pairs"),
         F.count_if(F.col("knows") == 0).alias("lone_count"),
     )
+
+
+def mutual_friend_cohesion(network: Network) -> DataFrame:
+    """For pairs with two or more mutual friends: how many of those know each other, and how many know none.
+
+    The less connected user of a pair is its host. All that a pair needs lies among the host's neighbours, so it is
+    counted in one row per host where those are few, and on bit sets where they are many.
+    """
+    hubs, neighbours = network.hubs, network.neighbour_lists
+
+    def shared_ids(pair_lists: DataFrame) -> DataFrame:
+        return materialize(pair_lists.select(*PAIR, overlap().alias("ids"))).where("size(ids) > 0")
+
+    hosted = describe_ends(network.two_way_pairs, network.degrees, hubs, "inner").selectExpr(
+        "IF(degree_a <= degree_b, user_a, user_b) AS user_a", "IF(degree_a <= degree_b, user_b, user_a) AS user_b"
+    )
+    hosted = materialize(hosted)
+    mutual = shared_ids(pair_friend_lists(hosted, network.friend_lists))
+    known = both_directions(shared_ids(pair_friend_lists(hosted.union(network.one_way_pairs), neighbours)))
+    named = [rows.toDF("host", "other", "ids") for rows in (mutual, known)]
+    sized = [neighbours.with_block_count(rows, "host", "blocks", hubs) for rows in named]
+    per_pair = _cohesion_by_host(network, *(rows.where("blocks = 1").drop("blocks") for rows in sized))
+    if not neighbours.all_short:
+        per_pair = per_pair.union(_cohesion_in_pages(network, *(rows.where("blocks > 1") for rows in sized)))
     return per_pair.where("mutual_count >= 2").withColumn(
         "density", F.expr("inner_pairs / (mutual_count * (mutual_count - 1) / 2)")
     )

@@ -1,12 +1,15 @@
 """What the jobs shuffle and store, on made-up networks: the plans that keep large inputs within their disk."""
 
+from collections import Counter
 from itertools import combinations, pairwise, permutations
+from math import comb
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from kithgraph import settings
+from kithgraph.analytics.ties import mutual_friend_cohesion
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.estimates.similarity import similar_friend_lists
@@ -138,3 +141,11 @@ def test_lists_with_rare_ids_are_matched_without_signatures(spark):
         found = similar_friend_lists(both_forms(spark, edges)[0]).collect()
     assert sorted(found) == [(user, user + 1, 5, 5 / 7) for user in range(199)]
     assert max(counts) <= len(edges)
+
+
+def test_cohesion_among_ordinary_users_stores_no_row_per_triangle(spark):
+    network, _ = both_forms(spark, list(permutations(range(20), 2)))
+    with stored_row_counts() as counts:
+        found = Counter(row[2:] for row in mutual_friend_cohesion(network).collect())
+    assert found == {(18, comb(18, 2), 0, 1.0): comb(20, 2)}
+    assert max(counts) <= comb(20, 2)
