@@ -13,6 +13,7 @@ from kithgraph.analytics.ties import mutual_friend_cohesion
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.estimates.similarity import similar_friend_lists
+from kithgraph.graph.communities import label_communities
 from kithgraph.graph.cores import core_numbers, strong_tie_backbone
 from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank, trust_scores
@@ -149,3 +150,14 @@ def test_cohesion_among_ordinary_users_stores_no_row_per_triangle(spark):
         found = Counter(row[2:] for row in mutual_friend_cohesion(network).collect())
     assert found == {(18, comb(18, 2), 0, 1.0): comb(20, 2)}
     assert max(counts) <= comb(20, 2)
+
+
+def test_votes_between_blocks_equal_counting_them_one_by_one(spark):
+    edges = [*combinations(range(5), 2), *pairwise(range(4, 30))]
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 40}), edges)
+    tags = {user: user for user in graph.neighbours}
+    for _ in range(3):
+        votes = {user: Counter(map(tags.get, {user, *around})) for user, around in graph.neighbours.items()}
+        tags = {user: max(sorted(heard), key=heard.get) for user, heard in votes.items()}
+    with no_message_per_edge():
+        assert dict(label_communities(network, 3).drop("community_size").collect()) == tags
