@@ -1,5 +1,6 @@
 """What the jobs shuffle and store, on made-up networks: the plans that keep large inputs within their disk."""
 
+import re
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 from math import comb
@@ -19,7 +20,8 @@ from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank, trust_scores
 from kithgraph.learning import circles
 from kithgraph.learning.embeddings import user_embeddings
-from kithgraph.plans.scratch import Snapshot
+from kithgraph.operators.lists import count_shared, pair_friend_lists
+from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.sources.files import exists
 from tests.brute_force import both_forms
 from tests.datasets import frame
@@ -161,3 +163,15 @@ def test_votes_between_blocks_equal_counting_them_one_by_one(spark):
         tags = {user: max(sorted(heard), key=heard.get) for user, heard in votes.items()}
     with no_message_per_edge():
         assert dict(label_communities(network, 3).drop("community_size").collect()) == tags
+
+
+def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark, capsys):
+    session, users = spark.newSession(), 2_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    network, _ = both_forms(session, [*wheel(users), *((-1, user) for user in range(300))])
+    asked = materialize(frame(session, "user_a bigint, user_b bigint", [(-1, 5), (5, 6)]))
+    shared = count_shared(pair_friend_lists(asked, network.friend_lists))
+    assert sorted(shared.collect()) == [(-1, 5, 1), (5, 6, 1)]
+    shared.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=(.+?)\)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 3.5 * users
