@@ -13,13 +13,14 @@ from kithgraph.analytics.lookups import REQUEST, PairRequests, names_two_users
 from kithgraph.functions.dates import age_on
 from kithgraph.functions.text import address, format_details
 from kithgraph.maintenance.refresh import links_to_reassess, mutual_friends_around
-from kithgraph.operators.adjacency import LINK, PAIR, to_links
+from kithgraph.operators.adjacency import LINK, PAIR, collect_friends, to_links
 from kithgraph.operators.ages import youngest_friends
-from kithgraph.operators.lists import FriendLists, intersect_details, pair_friend_lists
-from kithgraph.operators.network import Network, describe_friends
+from kithgraph.operators.lists import FriendLists, StoredLists, explode_shared, pair_friend_lists
+from kithgraph.operators.network import describe_friends
 from kithgraph.operators.profiles import latest_profiles, parse_birth_dates
 from kithgraph.plans.ranking import DEFAULT_K, placed_top_k, top_k_per_group
-from kithgraph.plans.scratch import materialize, scratch_scope
+from kithgraph.plans.scratch import Snapshot, materialize, scratch_scope
+from kithgraph.plans.skew import HotKeys
 from kithgraph.sources.export import LINE_SCHEMA, parse_friend_lines, parse_profile_lines
 from kithgraph.sources.logs import REQUEST_SCHEMA
 from kithgraph.sources.stored import INITIAL
@@ -124,25 +125,28 @@ class RequestDetailStream(StreamJob):
         super().__init__(spark, store_dir)
         answer = "request_id bigint, viewer_id bigint, target_id bigint, shared_count bigint, details string"
         self.answers = self.table("answers", answer)
-        link = "user_id bigint, friend_id bigint, name string, state string, has_profile boolean"
-        self.links = self.table("links", link)
-        if not self.links.has(INITIAL):
+        self.lists = self.table("lists", StoredLists.SCHEMA)
+        self.profiles = self.table("profiles", "user_id bigint, name string, state string")
+        if not self.lists.has(INITIAL):
             with scratch_scope(spark):
-                network = Network.from_adjacency(adjacency)
-                profiles = latest_profiles(records, "name", "state").withColumn("has_profile", F.lit(True))
-                self.links.commit(INITIAL, describe_friends(network.links, profiles, network.hubs))
+                self.lists.commit(INITIAL, FriendLists(materialize(to_links(adjacency))).counted_blocks)
+        self.profiles.commit(INITIAL, latest_profiles(records, "name", "state"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.where(names_two_users()).select(REQUEST), "request_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         asked = PairRequests(batch)
-        links = materialize(self.links.read(only=asked.pairs.select(F.explode(F.array(*PAIR)).alias("user_id"))))
-        lists = FriendLists(links.select(LINK), links)
-        shared = intersect_details(pair_friend_lists(asked.pairs, lists, asked.hot_users))
+        lists = StoredLists(self.lists.read(only=asked.pairs.select(F.explode(F.array(*PAIR)).alias("user_id"))))
+        met = Snapshot(explode_shared(pair_friend_lists(asked.pairs, lists, asked.hot_users)))
+        # Few of the ids on two lists are on both, so names are looked up for those alone.
+        profiles = self.profiles.read(only=met.rows.selectExpr("friend_id AS user_id"))
+        hot = HotKeys.find(met.rows, "friend_id", at_most=met.count)
+        described = describe_friends(met.rows, profiles.withColumn("has_profile", F.lit(True)), hot)
+        shared = collect_friends(described, PAIR, ["name", "state", "has_profile"], "details")
         shown = format_details(F.filter("details", lambda friend: friend["has_profile"]))
         per_pair = shared.select(*PAIR, F.size("details").alias("shared_count"), shown.alias("details"))
-        self.answers.commit(version, asked.answer(per_pair))
+        self.answers.commit(version, asked.answer(per_pair).fillna({"shared_count": 0, "details": "[]"}))
 
     def result(self) -> DataFrame:
         return self.answers.read()

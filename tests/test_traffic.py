@@ -23,6 +23,7 @@ from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators.lists import count_shared, pair_friend_lists
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.sources.files import exists
+from kithgraph.streaming.reports import RequestDetailStream
 from tests.brute_force import both_forms
 from tests.datasets import frame
 from tests.test_growth import stored_row_counts
@@ -165,6 +166,19 @@ def test_votes_between_blocks_equal_counting_them_one_by_one(spark):
         assert dict(label_communities(network, 3).drop("community_size").collect()) == tags
 
 
+def test_a_batch_of_look_ups_stores_no_row_per_link(spark, tmp_path):
+    lists = [(1, list(range(10, 110))), (2, [10, 11, *range(200, 300)]), (3, [400])]
+    adjacency = spark.createDataFrame(lists, "user_id bigint, friends array<bigint>")
+    # A made-up profile.
+    records = frame(spark, "line_id bigint, user_id bigint, name string, state string", [(1, 11, "Ann", None)])
+    asked = [(1, 2, 1), (2, 1, 3), (3, 1, 9)]
+    job = RequestDetailStream(spark, str(tmp_path), adjacency, records)
+    with stored_row_counts() as counts:
+        job.apply(frame(spark, "request_id bigint, viewer_id bigint, target_id bigint", asked), 1)
+    assert sorted(job.result().collect()) == [(1, 2, 1, 2, "[Ann:null]"), (2, 1, 3, 0, "[]"), (3, 1, 9, 0, "[]")]
+    assert max(counts) <= len(asked)
+
+
 def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark, capsys):
     session, users = spark.newSession(), 2_000
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
