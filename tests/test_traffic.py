@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from kithgraph import settings
+from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.analytics.ties import mutual_friend_cohesion
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
@@ -179,6 +180,15 @@ def test_a_batch_of_look_ups_stores_no_row_per_link(spark, tmp_path):
     assert max(counts) <= len(asked)
 
 
+def test_fans_of_different_hubs_who_meet_once_are_not_stored_as_candidates(spark):
+    edges = [(user, host) for user in range(800) for host in (1_000 + user // 20, -1 - user % 20)]
+    network, _ = both_forms(session_with(spark, {settings.POPULAR_DEGREE: 30}), [*edges, (0, -2)])
+    with stored_row_counts() as counts:
+        found = friend_suggestions(network).where("user_id BETWEEN 0 AND 799").collect()
+    assert sorted(found) == [(0, 1, 2, 1), (1, 0, 2, 1)]
+    assert max(counts) <= 2 * len(edges)
+
+
 def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark, capsys):
     session, users = spark.newSession(), 2_000
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
