@@ -13,7 +13,7 @@ from kithgraph import settings
 from kithgraph.analytics.suggestions import friend_suggestions
 from kithgraph.analytics.ties import mutual_friend_cohesion
 from kithgraph.estimates.brokers import broker_scores
-from kithgraph.estimates.reach import separation_curve
+from kithgraph.estimates.reach import separation_curve, two_hop_reach
 from kithgraph.estimates.similarity import similar_friend_lists
 from kithgraph.graph.communities import label_communities
 from kithgraph.graph.cores import core_numbers, strong_tie_backbone
@@ -189,6 +189,14 @@ def test_fans_of_different_hubs_who_meet_once_are_not_stored_as_candidates(spark
     assert max(counts) <= 2 * len(edges)
 
 
+def test_small_circles_travel_as_lists_and_are_counted_exactly(spark):
+    network, graph = both_forms(session_with(spark, {settings.BROADCAST_BYTES: 1}), [*wheel(150), (0, 500), (500, 501)])
+    within = {user: around.union(*map(graph.neighbours.get, around)) for user, around in graph.neighbours.items()}
+    with no_message_per_edge():
+        found = dict(two_hop_reach(network).drop("degree").collect())
+    assert found == {user: len(users) - 1 for user, users in within.items()}
+
+
 def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark, capsys):
     session, users = spark.newSession(), 2_000
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
