@@ -59,7 +59,7 @@ class FriendCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str, adjacency: DataFrame):
         super().__init__(spark, store_dir)
-        self.lists = FriendListStore(spark, f"{store_dir}/lists")
+        self.lists = FriendListStore(spark, f"{store_dir}/lists", found_by=["user_id"])
         counters = "user_id bigint, friend_count bigint, listed_by bigint, two_way_count bigint"
         self.counters = self.table("counters", counters, ["user_id"])
         self.lists.load(adjacency)

@@ -24,6 +24,7 @@ from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.operators.lists import count_shared, pair_friend_lists
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.sources.files import exists
+from kithgraph.streaming.counters import FriendCountStream
 from kithgraph.streaming.reports import RequestDetailStream
 from tests.brute_force import both_forms
 from tests.datasets import frame
@@ -197,6 +198,12 @@ def test_small_circles_travel_as_lists_and_are_counted_exactly(spark):
     assert found == {user: len(users) - 1 for user, users in within.items()}
 
 
+def test_friend_counters_store_each_link_once(spark, tmp_path):
+    session = session_with(spark, {settings.BUCKET_ROWS: 20})
+    FriendCountStream(session, str(tmp_path), session.range(40).selectExpr("id AS user_id", "array(id + 1) AS friends"))
+    assert session.read.parquet(f"{tmp_path}/lists/links", recursiveFileLookup=True).count() == 40
+
+
 def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark, capsys):
     session, users = spark.newSession(), 2_000
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
