@@ -29,6 +29,24 @@ from kithgraph.plans.skew import HotKeys, balanced_join
 UNKNOWN_AGE = 2147483647
 
 
+def _distinct_lists(adjacency: DataFrame) -> DataFrame:
+    """Each different list of an owner, with its ``line_count`` and its ``runs`` of ``(friend_id, times)``.
+
+    The leading bits of a ``list_id`` grow with the list's length, so a much longer list has the greater id.
+    """
+    lists = users_with_friends(adjacency).groupBy("user_id", F.sort_array("friends").alias("friends"))
+    ends = F.expr("filter(sequence(1, size(friends)), at -> NOT friends[at - 1] <=> get(friends, at))")
+    run = "struct(friends[stop - 1] AS friend_id, stop - coalesce(get(ends, at - 1), 0) AS times)"
+    measured = lists.agg(F.count("*").alias("line_count")).withColumn("ends", ends)
+    return measured.selectExpr(
+        "shiftleft(ceil(4 * log2(size(ends))), 56) + monotonically_increasing_id() AS list_id",
+        "user_id",
+        "line_count",
+        "size(ends) < size(friends) AS has_repeats",
+        f"transform(ends, (stop, at) -> {run}) AS runs",
+    )
+
+
 def _repeated(value: str, times: Column) -> Column:
     return F.array_repeat(value, times.cast("int"))
 
@@ -40,47 +58,45 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
     times in all of a pair's copies is reported ``c - 1`` times. The copies are never made. Instead each source
     of a surplus is found separately, at a cost that follows the result rather than the longest list.
     """
-    variants = materialize(
-        adjacency.groupBy("user_id", F.sort_array("friends").alias("friends"))
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("list_id", F.monotonically_increasing_id())
-    )
-    entries = materialize(to_edges(variants).groupBy("list_id", "line_count", *LINK).agg(F.count("*").alias("times")))
+    entries = materialize(_distinct_lists(adjacency)).select("*", F.inline("runs")).dropna(subset="friend_id")
     lists = FriendLists(entries.select(F.col("list_id").alias("user_id"), "friend_id"))
-    given = entries.select(*ordered_pair(*LINK), "list_id", (F.col("line_count") * F.col("times")).alias("copies"))
+    copies = (F.col("line_count") * F.col("times")).alias("copies")
+    given = entries.select(*ordered_pair(*LINK), "list_id", "has_repeats", copies)
 
-    repeats = entries.where("times > 1").select("list_id", "friend_id", "times")
-    within_a_list = lists.hubs.join(given, repeats, "list_id").select(
+    repeats = entries.where("has_repeats AND times > 1").select("list_id", "friend_id", "times")
+    within_a_list = lists.hubs.join(given.where("has_repeats"), repeats, "list_id").select(
         *PAIR, _repeated("friend_id", F.col("copies") * (F.col("times") - 1)).alias("surplus")
     )
     copied = lists.attach(given.where("copies > 1"), "list_id", "friends", lists.hubs)
     further_copies = copied.select(*PAIR, F.flatten(_repeated("friends", F.col("copies") - 1)).alias("surplus"))
-    parts = union_all([within_a_list, further_copies, *_overlaps_between_lists(given, lists)])
+    shared, among_others = _overlaps_between_lists(given, lists)
+    parts = union_all([within_a_list, further_copies, shared.where("NOT is_all"), among_others])
     gathered = F.concat(F.flatten(F.collect_list("surplus")), F.array_distinct(F.flatten(F.collect_list("shared"))))
-    return parts.groupBy(PAIR).agg(F.sort_array(gathered).alias("mutual_friends"))
+    in_one_part = shared.where("is_all").select(*PAIR, F.sort_array("shared"))
+    return parts.groupBy(PAIR).agg(F.sort_array(gathered).alias("mutual_friends")).union(in_one_part)
 
 
-def _overlaps_between_lists(given: DataFrame, lists: FriendLists) -> list[DataFrame]:
+def _overlaps_between_lists(given: DataFrame, lists: FriendLists) -> tuple[DataFrame, DataFrame]:
     """The ids on more than one of a pair's different lists, with at least one row for every pair.
 
     The pair's longest list is only probed: ``shared`` holds the ids it has in common with any other, which count
-    once. ``surplus`` holds the further occurrences among the other lists, of which there are rarely several.
+    once. For most pairs that one row ``is_all`` there is to report. ``surplus`` holds the further occurrences among
+    the other lists, of which there are rarely several.
     """
-    sized = lists.with_block_count(given.drop("copies"), "list_id", "block_count", lists.hubs)
-    by_length = F.struct("block_count", "list_id")
     pairs = materialize(
-        sized.groupBy(PAIR).agg(
+        given.groupBy(PAIR).agg(
             F.count("*").alias("list_count"),
-            F.max(by_length)["list_id"].alias("longest"),
-            F.min(by_length)["list_id"].alias("shortest"),
+            F.max("list_id").alias("longest"),
+            F.min("list_id").alias("shortest"),
+            F.expr("count(1) <= 2 AND NOT bool_or(has_repeats OR copies > 1) AS is_clean"),
         )
     )
-    crowded = pairs.where("list_count > 2").select(*PAIR, "longest")
-    several = materialize(balanced_join(given.drop("copies"), crowded, PAIR).where("list_id != longest"))
+    crowded = pairs.where("list_count > 2").select(*PAIR, "longest", "is_clean")
+    several = materialize(balanced_join(given.select(*PAIR, "list_id"), crowded, PAIR).where("list_id != longest"))
 
-    probes = pairs.where("list_count = 2").select(*PAIR, "shortest", "longest").union(several)
-    probed = pair_friend_lists(probes.toDF("pair_a", "pair_b", *PAIR), lists)
-    shared = probed.select("pair_a", "pair_b", overlap()).toDF(*PAIR, "shared")
+    probes = pairs.where("list_count = 2").select(*PAIR, "shortest", "longest", "is_clean").union(several)
+    probed = pair_friend_lists(probes.toDF("pair_a", "pair_b", *PAIR, "is_clean"), lists)
+    shared = probed.select("pair_a", "pair_b", overlap(), F.expr("whole AND is_clean")).toDF(*PAIR, "shared", "is_all")
 
     among_others = (
         to_edges(lists.attach(several, "list_id", "friends", lists.hubs))
@@ -89,7 +105,7 @@ def _overlaps_between_lists(given: DataFrame, lists: FriendLists) -> list[DataFr
         .where("count > 1")
         .select(*PAIR, _repeated("friend_id", F.col("count") - 1).alias("surplus"))
     )
-    return [shared, among_others, pairs.where("list_count = 1").select(*PAIR, no_ids().alias("shared"))]
+    return shared.union(pairs.where("list_count = 1").select(*PAIR, no_ids(), "is_clean")), among_others
 
 
 def legacy_mutual_counts(mutual: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from kithgraph.graph.messages import Courier
 from kithgraph.graph.walks import influence_rank, trust_scores
 from kithgraph.learning import circles
 from kithgraph.learning.embeddings import user_embeddings
+from kithgraph.operators.legacy import repeated_friends
 from kithgraph.operators.lists import count_shared, pair_friend_lists
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.sources.files import exists
@@ -214,3 +215,13 @@ def test_short_lists_are_not_shuffled_as_hosts_of_pairs_with_a_long_list(spark,
     shared.explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=(.+?)\)", capsys.readouterr().out)
     assert 0 < sum(map(float, shuffled)) < 3.5 * users
+
+
+def test_legacy_lists_are_stored_whole_and_not_entry_by_entry(spark):
+    lists = [(user, [friend for friend in range(12) if friend != user]) for user in range(12)]
+    lists += [(21, [22, 22, 23]), (22, [21]), (23, [21]), (24, []), (25, [25, 21])]
+    with stored_row_counts() as counts:
+        found = repeated_friends(spark.createDataFrame(lists, "user_id bigint, friends array<bigint>")).collect()
+    clean = [(*pair, sorted(set(range(12)) - set(pair))) for pair in combinations(range(12), 2)]
+    assert sorted(found) == [*clean, (21, 22, [22, 22, 22, 23]), (21, 23, [22]), (21, 25, []), (25, 25, [])]
+    assert max(counts) <= len(found)
