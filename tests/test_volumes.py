@@ -8,9 +8,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.graph.blocks import BlockGraph
+from kithgraph.learning.models import LinearModel
+from kithgraph.learning.recommender import best_candidates
+from kithgraph.plans.scratch import Snapshot
 from tests.brute_force import both_forms
+from tests.test_traffic import session_with
 
 
 @contextmanager
@@ -28,6 +33,19 @@ def parcel_bytes():
         yield sizes
 
 
+@contextmanager
+def stored_tables():
+    """Every scratch table, with its own files and those that it was computed from."""
+    tables, store = [], Snapshot.__init__
+
+    def recording(snapshot, rows, **metrics):
+        store(snapshot, rows, **metrics)
+        tables.append((snapshot, set(snapshot.rows.inputFiles()), set(rows.inputFiles())))
+
+    with patch.object(Snapshot, "__init__", recording):
+        yield tables
+
+
 def test_a_debt_travels_once_to_a_block_however_many_creditors_it_has_there(spark):
     network, graph = both_forms(spark, list(product(range(30), range(30, 60))))
     with parcel_bytes() as sizes:
@@ -35,3 +53,16 @@ def test_a_debt_travels_once_to_a_block_however_many_creditors_it_has_there(spar
     assert scores == pytest.approx(graph.betweenness())
     # Each search has 29 users in its second ring, and each of those owes all 30 in the first.
     assert sum(sizes.values()) < 60 * 29 * 30
+
+
+def test_close_candidates_are_scored_in_waves(spark):
+    edges = [(user, (user + step) % 40) for user in range(40) for step in (1, 2)]
+    network, _ = both_forms(session_with(spark, {settings.TASK_EDGES: 150}), edges)
+    places = "user_id + 1 AS state", "-user_id - 1 AS city"
+    traits = network.degrees.selectExpr("*", *places, "0D AS age", "0D AS has_age", "0D AS unreturned")
+    with stored_tables() as tables:
+        best = best_candidates(network, traits, network.neighbours, LinearModel({"many_common": 1.0}, 0.0), 2)
+    expected = [(user, (user + step) % 40, 2) for user in range(40) for step in (-3, 3)]
+    assert sorted(best.drop("score", "place").collect()) == sorted(expected)
+    first, second, *_ = (table.count for table, _, _ in tables if "log_odds" in table.rows.columns)
+    assert min(first, second) > 0 and first + second == len(expected)
