@@ -2,7 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from itertools import product
+from itertools import combinations, product
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
+from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.blocks import BlockGraph
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
@@ -66,3 +67,13 @@ def test_close_candidates_are_scored_in_waves(spark):
     assert sorted(best.drop("score", "place").collect()) == sorted(expected)
     first, second, *_ = (table.count for table, _, _ in tables if "log_odds" in table.rows.columns)
     assert min(first, second) > 0 and first + second == len(expected)
+
+
+def test_registers_that_have_stopped_rising_cost_next_to_nothing(spark):
+    cliques = [pair for first in range(0, 600, 12) for pair in combinations(range(first, first + 12), 2)]
+    network, _ = both_forms(session_with(spark, {settings.BROADCAST_BYTES: 1}), cliques)
+    with parcel_bytes() as sizes:
+        curve = separation_curve(network, 3, precision=6).collect()
+    assert [row.reachable for row in curve] == pytest.approx([600 * 11] * 3, rel=0.15)
+    # Three steps each keep and send 64 registers per user.
+    assert sizes["registers"] < 3 * 2 * 64 * 600 / 10
