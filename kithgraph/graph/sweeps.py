@@ -2,37 +2,49 @@
 
 In a sweep every user takes the largest k for which k of its neighbours have an estimate of at least k. Only the
 estimates travel, mostly a byte each, so a sweep costs a small part of a pass that regroups the edges by level.
+
+Most levels settle within a few dozen sweeps, while one can crumble for hundreds. So whenever those who can still fall
+have at most half of the edges, the sweeps go on among them alone.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import run_offsets
+from kithgraph.functions.rows import union_all
 from kithgraph.graph.blocks import Block, BlockGraph, StoredParcels, figure, narrowed
-from kithgraph.operators.network import Network
+from kithgraph.operators.adjacency import LINK, PAIR
+from kithgraph.operators.network import Network, describe_ends
 from kithgraph.plans.scratch import Snapshot
 
 _SWEEPS_PER_SNAPSHOT = 8
 
 
-def _supported(block: Block) -> np.ndarray:
-    """The estimates after one sweep. Only the edges of users who lack support are sorted."""
-    estimates, tiles, doubters = block["estimate"].copy(), block.received("estimate"), np.zeros(block.size, np.int64)
+def _supported(block: Block, floor: int) -> np.ndarray:
+    """The estimates after one sweep. Only the edges of users who lack support are sorted.
+
+    ``above`` counts the neighbours who settled higher up and so support any estimate. Nobody falls below ``floor``.
+    """
+    estimates, tiles, support = block["estimate"].copy(), block.received("estimate"), block["above"].copy()
     for tile in tiles:
-        is_lower = tile["estimate"].take(tile["senders"]) < estimates.take(tile["receivers"])
-        np.add.at(doubters, tile["receivers"], is_lower.astype(np.int64))
-    falls, heard = block["degree"] - doubters < estimates, []
+        supports = tile["estimate"].take(tile["senders"]) >= estimates.take(tile["receivers"])
+        np.add.at(support, tile["receivers"], supports.astype(np.int64))
+    falls, heard = (support < estimates) & (estimates > floor), [np.empty(0, np.int64)]
     for tile in tiles:
         edges = np.flatnonzero(falls.take(tile["receivers"]))
         levels = tile["estimate"][tile["senders"][edges]].astype(np.uint32)
         heard.append(tile["receivers"][edges].astype(np.int64) << 32 | ~levels)
     highest_first = np.sort(np.concatenate(heard))
-    offsets = run_offsets(highest_first >> 32)
-    place = np.arange(len(highest_first)) - np.repeat(offsets[:-1], np.diff(offsets))
-    estimates[falls] = np.add.reduceat(~highest_first.astype(np.uint32) > place, offsets[:-1])
+    offsets = run_offsets(users := highest_first >> 32)
+    place = block["above"][users] + np.arange(len(users)) - np.repeat(offsets[:-1], np.diff(offsets))
+    supported = block["above"] + np.bincount(users[~highest_first.astype(np.uint32) > place], minlength=block.size)
+    estimates[falls] = np.maximum(supported[falls], floor)
     return narrowed(estimates)
 
 
@@ -41,39 +53,62 @@ def _announce(block: Block, estimates: np.ndarray) -> None:
     block.send(estimate=estimates)
 
 
-def _last_sweep(block: Block) -> None:
+def _last_sweep(floor: int, block: Block) -> None:
     """Also report the range of the falls. It never widens, so an estimate outside it is final."""
-    former, estimates = block["estimate"], _supported(block)
+    former, estimates = block["estimate"], _supported(block, floor)
     block.keep(estimate=estimates)
     if (fell := estimates < former).any():
         block.report(highest=former[fell].max(), lowest=estimates[fell].min())
 
 
-def sweep_large_levels(network: Network, edge_limit: int) -> Snapshot:
-    """Upper bounds ``(user_id, degree, estimate, can_fall)`` for the users with a neighbour.
+def _read_bounds(highest: int, block: Block) -> pa.Table:
+    above = block["above"].copy()
+    for tile in block.received("estimate"):
+        np.add.at(above, tile["receivers"][(tile["estimate"] > highest).take(tile["senders"])], 1)
+    own = {name: block[name] for name in ("user_id", "degree", "partners")}
+    return pa.table({**own, "estimate": block["estimate"].astype(np.int64), "above": above})
 
-    Those who can fall have at most ``edge_limit`` edges in all, and are counted as ``falls``. The others are exact.
-    """
+
+def _sweep_away_half(network: Network, users: DataFrame, floor: int, edge_limit: int) -> tuple[Snapshot, int]:
+    """Sweep until those who can fall have half of the edges or ``edge_limit``. Also returns their new floor."""
     falls = {"highest": F.max(figure("highest")), "lowest": F.min(figure("lowest"))}
-    sweeps = [lambda block: _announce(block, _supported(block))] * (_SWEEPS_PER_SNAPSHOT - 1)
+    sweeps = [lambda block: _announce(block, _supported(block, floor))] * (_SWEEPS_PER_SNAPSHOT - 1)
 
-    def read(block: Block) -> pa.Table:
-        estimates = block["estimate"].astype(np.int64)
-        return pa.table({"user_id": block["user_id"], "degree": block["degree"], "estimate": estimates})
+    with BlockGraph(network, users=users) as graph:
 
-    with BlockGraph(network, users=network.degrees.where("degree > 0")) as graph:
-        state = StoredParcels(graph.visit(None, lambda block: block.keep(estimate=narrowed(block["degree"]))))
-        measured = None
+        def announced(state: Snapshot) -> DataFrame:
+            return graph.visit(state.rows, lambda block: _announce(block, block["estimate"]))
+
+        state = StoredParcels(graph.visit(None, lambda block: block.keep(estimate=narrowed(block["start"]))))
+        measured, schema = None, f"{graph.id_field}, degree bigint, partners bigint, estimate bigint, above bigint"
         while True:
-            swept = graph.visit(state.rows, lambda block: _announce(block, block["estimate"]), *sweeps, _last_sweep)
-            state = state.replace(swept, **falls)
+            state = state.replace(graph.visit(announced(state), *sweeps, partial(_last_sweep, floor)), **falls)
             if state.metrics == measured:
                 continue
             measured = state.metrics
-            can_fall = F.col("estimate").between((measured["lowest"] or 0) + 1, measured["highest"] or 0)
-            bounds = graph.rows(state.rows, read, f"{graph.id_field}, degree bigint, estimate bigint")
-            moving = {"falls": F.count_if("can_fall"), "edges": F.sum(F.when(can_fall, F.col("degree")))}
-            result = Snapshot(bounds.withColumn("can_fall", can_fall), **moving)
-            if (result.metrics["edges"] or 0) <= edge_limit:
-                return result
+            lowest, highest = (int(measured[name] or 0) for name in ("lowest", "highest"))
+            can_fall = F.col("estimate").between(lowest + 1, highest)
+            bounds = graph.rows(announced(state), partial(_read_bounds, highest), schema)
+            ends = {name: F.sum(F.when(can_fall, F.col(name)).otherwise(0)) for name in ("degree", "partners")}
+            result = Snapshot(bounds.withColumn("can_fall", can_fall), **ends)
+            if (result.metrics["degree"] or 0) <= edge_limit or result.metrics["partners"] <= network.pair_count:
+                state.discard()
+                return result, lowest
             result.discard()
+
+
+def sweep_large_levels(network: Network, edge_limit: int) -> Snapshot:
+    """Upper bounds ``(user_id, degree, estimate, can_fall)`` for the users with a neighbour.
+
+    Those who can fall have at most ``edge_limit`` edges in all, and are counted as ``falls``. The others are exact.
+    """
+    users = network.degrees.where("degree > 0").selectExpr("*", "degree AS start", "0L AS above")
+    (bounds, floor), settled = _sweep_away_half(network, users, 0, edge_limit), []
+    while (bounds.metrics["degree"] or 0) > edge_limit:
+        settled.append(bounds)
+        users = bounds.rows.where("can_fall").selectExpr("user_id", "degree", "estimate AS start", "above")
+        among_them = describe_ends(network.pairs.select(PAIR), users.select("user_id"), network.hubs, "semi")
+        network = Network(among_them.toDF(*LINK), users)
+        bounds, floor = _sweep_away_half(network, users, floor, edge_limit)
+    everyone = union_all([bounds.rows, *(earlier.rows.where("NOT can_fall") for earlier in settled)])
+    return Snapshot(everyone.drop("partners", "above"), falls=F.count_if("can_fall"))

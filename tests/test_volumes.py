@@ -2,7 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 from unittest.mock import patch
 
 import pytest
@@ -12,6 +12,7 @@ from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.blocks import BlockGraph
+from kithgraph.graph.cores import core_numbers
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
 from kithgraph.plans.scratch import Snapshot
@@ -77,3 +78,13 @@ def test_registers_that_have_stopped_rising_cost_next_to_nothing(spark):
     assert [row.reachable for row in curve] == pytest.approx([600 * 11] * 3, rel=0.15)
     # Three steps each keep and send 64 registers per user.
     assert sizes["registers"] < 3 * 2 * 64 * 600 / 10
+
+
+@pytest.mark.parametrize("held_from_above", [False, True])
+def test_a_crumbling_level_is_swept_without_the_edges_of_the_settled_ones(spark, held_from_above):
+    edges = [*combinations(range(16), 2), *pairwise(range(15, 45)), (20, 50), (50, 51), (51, 20)]
+    edges += [(0, user) for user in range(16, 45) if held_from_above]
+    network, graph = both_forms(session_with(spark, {settings.TASK_EDGES: 70}), edges)
+    with patch.object(BlockGraph, "__init__", autospec=True, side_effect=BlockGraph.__init__) as built:
+        assert dict(core_numbers(network).drop("degree").collect()) == graph.core_numbers()
+    assert 2 * built.call_args.args[1].pair_count < network.pair_count
