@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.vectors import elementwise, total
 from kithgraph.graph.blocks import Block, BlockGraph, StoredParcels, fold, narrowed
 from kithgraph.operators.network import Network
 from kithgraph.plans.scratch import materialize
 
 _ROWS_PER_BATCH = 2**14
+_SEEDS_AT_ONCE = 2**10
+_XXH64_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
+
+def _noise(dimensions: int, seeds: np.ndarray) -> np.ndarray:
+    """A random vector of length 1 for each seed: the XXH64 hashes, under that seed, of its dimensions' numbers."""
+    first, second, third, fifth = _XXH64_PRIMES
+    vectors, salts = np.empty((len(seeds), dimensions), np.float32), np.arange(dimensions, dtype=np.uint64) * first
+    for start in range(0, len(seeds), _SEEDS_AT_ONCE):
+        rows = slice(start, start + _SEEDS_AT_ONCE)
+        hashes = (seeds[rows, None].view(np.uint64) + (fifth + 4)) ^ salts
+        hashes = (hashes << 23 | hashes >> 41) * second + third
+        hashes = (hashes ^ hashes >> 33) * second
+        hashes = (hashes ^ hashes >> 29) * third
+        noise = (hashes ^ hashes >> 32).view(np.int64).astype(float)
+        vectors[rows] = _at_unit_length(noise)
+    return vectors
+
+
+def _at_unit_length(vectors: np.ndarray) -> np.ndarray:
+    vectors[~vectors.any(axis=1), 0] = 1
+    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+
+
+def _send_seeds(block: Block) -> None:
+    block.send(seed=block["seed"], degree=narrowed(block["degree"]))
 
 
 def _send_vectors(block: Block) -> None:
@@ -20,17 +48,16 @@ def _send_vectors(block: Block) -> None:
     block.send(embedding=block["embedding"], degree=narrowed(block["degree"]))
 
 
-def _smooth(block: Block) -> None:
-    """Replace every vector by the weighted sum of itself and those received, at length 1."""
+def _smooth(block: Block, name: str = "embedding", as_vectors: Callable[[np.ndarray], np.ndarray] = np.asarray) -> None:
+    """Replace every vector by the weighted sum of itself and those received as ``name``, at length 1."""
 
-    def weighted(vectors: np.ndarray, degrees: np.ndarray) -> np.ndarray:
-        return vectors * (1 / np.sqrt(degrees, dtype=float))[:, None]
+    def weighted(values: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        return as_vectors(values) * (1 / np.sqrt(degrees, dtype=float))[:, None]
 
-    sums = weighted(block["embedding"], block["degree"])
-    for tile in block.received("embedding"):
-        fold(tile, weighted(tile["embedding"], tile["degree"]), np.add, sums)
-    sums[~sums.any(axis=1), 0] = 1
-    block.keep(embedding=(sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32))
+    sums = weighted(block[name], block["degree"])
+    for tile in block.received(name):
+        fold(tile, weighted(tile[name], tile["degree"]), np.add, sums)
+    block.keep(embedding=_at_unit_length(sums))
 
 
 def _read_vectors(block: Block) -> pa.Table:
@@ -46,16 +73,16 @@ def user_embeddings(network: Network, dimensions: int = 32, steps: int = 4) -> D
     Vectors start as noise. Each step replaces a user's vector by the normalised sum over the user and their
     neighbours, a power iteration that leaves the directions in which tightly knit groups differ (Rychalska and
     others, "Cleora"). A neighbour's say falls with their degree, so that knowing the same celebrity does not make
-    two users alike.
+    two users alike. The noise itself never travels: the first step sends the seeds that it is made from.
     """
-    connected = network.degrees.where("degree > 0")
-    noise = connected.withColumn("vector", elementwise("double(xxhash64(user_id, {i}))", dimensions))
-    # The length is computed in a projection of its own, or it would be worked out again for every element.
-    measured = noise.withColumn("length", F.sqrt(total("vector[{i}] * vector[{i}]", dimensions)))
-    unit = elementwise("float(IF(length > 0, vector[{i}] / length, int({i} = 0)))", dimensions)
+    connected = network.degrees.where("degree > 0").withColumn("seed", F.xxhash64("user_id"))
+    noise = partial(_noise, dimensions)
     with BlockGraph(network, users=connected, value_bytes=4 * dimensions + 4, shares=3) as graph:
-        state = StoredParcels(graph.load(measured.select("user_id", unit.alias("embedding"))))
-        for _ in range(steps):
+        if steps > 0:
+            state = StoredParcels(graph.visit(None, _send_seeds, partial(_smooth, name="seed", as_vectors=noise)))
+        else:
+            state = StoredParcels(graph.visit(None, lambda block: block.keep(embedding=noise(block["seed"]))))
+        for _ in range(steps - 1):
             state = state.replace(graph.visit(state.rows, _send_vectors, _smooth))
         schema = f"{graph.id_field}, degree bigint, embedding array<float>"
         vectors = materialize(graph.rows(state.rows, _read_vectors, schema))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import combinations, pairwise, product
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.blocks import BlockGraph
 from kithgraph.graph.cores import core_numbers
+from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
 from kithgraph.plans.scratch import Snapshot
@@ -88,3 +90,14 @@ def test_a_crumbling_level_is_swept_without_the_edges_of_the_settled_ones(spark,
     with patch.object(BlockGraph, "__init__", autospec=True, side_effect=BlockGraph.__init__) as built:
         assert dict(core_numbers(network).drop("degree").collect()) == graph.core_numbers()
     assert 2 * built.call_args.args[1].pair_count < network.pair_count
+
+
+def test_the_noise_that_embeddings_start_from_is_not_sent(spark):
+    network, _ = both_forms(spark, list(pairwise(range(-100, 100))))
+    with parcel_bytes() as sizes:
+        user_embeddings(network, steps=1)
+    # Only the result reaches a block.
+    assert sizes["embedding"] <= 200 * 32 * 4
+    hashes = F.array(*(F.xxhash64("user_id", F.lit(place)).cast("double") for place in range(32)))
+    for vector, noise in user_embeddings(network, steps=0).select("embedding", hashes).collect():
+        assert vector == pytest.approx(noise / np.linalg.norm(noise), abs=1e-7)
