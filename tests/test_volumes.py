@@ -18,6 +18,7 @@ from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
 from kithgraph.plans.scratch import Snapshot
+from kithgraph.sources.stored import StoredTable
 from tests.brute_force import both_forms
 from tests.test_traffic import session_with
 
@@ -101,3 +102,11 @@ def test_the_noise_that_embeddings_start_from_is_not_sent(spark):
     hashes = F.array(*(F.xxhash64("user_id", F.lit(place)).cast("double") for place in range(32)))
     for vector, noise in user_embeddings(network, steps=0).select("embedding", hashes).collect():
         assert vector == pytest.approx(noise / np.linalg.norm(noise), abs=1e-7)
+
+
+def test_stored_ids_take_little_more_room_than_their_digits(spark, tmp_path):
+    ids = spark.range(200_000, numPartitions=1).select(F.pmod(F.xxhash64("id"), 2**24).alias("user_id"))
+    table = StoredTable(spark, str(tmp_path), "user_id bigint")
+    table.commit(0, ids)
+    assert table.read().exceptAll(ids).isEmpty() and table.read().count() == 200_000
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 4.5 * 200_000
