@@ -6,7 +6,7 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import offsets_of, run_offsets
@@ -78,29 +78,50 @@ def label_communities(network: Network, steps: int = VOTING_STEPS) -> DataFrame:
 
 
 class _CommunityGraph:
-    """Communities as nodes, with the number of pairs between any two, or inside one, as ``weight``."""
+    """Communities as nodes, with the number of pairs between any two as the ``weight`` of their tie.
 
-    def __init__(self, pairs: DataFrame, tags: DataFrame, hot: HotKeys, pair_count: int):
+    ``members`` gives the ``tag`` and ``degree`` of every end of the weighted ``pairs``. A community's degree is the sum
+    of theirs, so it is known before the ties are, and is stored with them. Weighing the ties then takes no join.
+    """
+
+    def __init__(self, pairs: DataFrame, members: DataFrame, hot: HotKeys, pair_count: int):
         self._pair_count = pair_count
-        tagged = describe_ends(pairs, tags, hot).selectExpr(
-            "coalesce(tag_a, user_a) AS one", "coalesce(tag_b, user_b) AS other", "weight"
-        )
-        self.ties = Snapshot(
-            tagged.groupBy(ordered_pair("one", "other")).agg(F.sum("weight").alias("weight")),
-            inside=F.expr("coalesce(sum(IF(user_a = user_b, weight, 0)), 0)"),
-        )
-        share = (F.sum("weight") / (2 * pair_count)).alias("share")
         self.nodes = Snapshot(
-            both_directions(self.ties.rows).groupBy("user_id").agg(share, F.count("*").alias("ties")),
-            chance=F.expr("sum(share * share)"),
-            busiest=F.max("ties"),
+            members.groupBy(F.col("tag").alias("user_id")).agg(
+                F.sum("degree").alias("degree"), F.count("*").alias("size")
+            ),
+            chance=F.sum(self._share("degree") * self._share("degree")),
+            largest=F.max("size"),
+        )
+        large = HotKeys.from_counts(self.nodes.rows, "user_id", F.col("size"), self.nodes.metrics["largest"])
+        degrees = self.nodes.rows.selectExpr("user_id AS tag", "degree")
+        placed = Snapshot(large.join(members.drop("degree"), degrees, "tag"))
+        between = describe_ends(pairs.select(*PAIR, "weight"), placed.rows, hot).where("tag_a != tag_b")
+        ordered = between.groupBy(
+            *ordered_pair("tag_a", "tag_b"),
+            F.expr("IF(tag_a < tag_b, degree_a, degree_b) AS degree_a"),
+            F.expr("IF(tag_a < tag_b, degree_b, degree_a) AS degree_b"),
         )
-        self.modularity = self.ties.metrics["inside"] / pair_count - self.nodes.metrics["chance"]
-        self.hot = HotKeys.from_counts(self.nodes.rows, "user_id", F.col("ties"), self.nodes.metrics["busiest"])
+        self.ties = Snapshot(ordered.agg(F.sum("weight").alias("weight")), between=F.sum("weight"))
+        placed.discard()
+        inside = pair_count - (self.ties.metrics["between"] or 0)
+        self.modularity = inside / pair_count - self.nodes.metrics["chance"]
+        self.hot = HotKeys.find_among(self.ties.rows, *PAIR, at_most=self.nodes.count)
+
+    def _share(self, degree: str) -> Column:
+        return F.col(degree) / (2 * self._pair_count)
+
+    def merged(self, moves: DataFrame) -> _CommunityGraph:
+        """The graph after the ``moves``, which are rows ``(user_id, tag)``. The ties of this one are freed."""
+        moved = self.nodes.rows.join(moves, "user_id", "left")
+        members = moved.selectExpr("user_id", "coalesce(tag, user_id) AS tag", "degree")
+        graph = _CommunityGraph(self.ties.rows, members, self.hot, self._pair_count)
+        self.ties.discard()
+        return graph
 
     def best_offers(self) -> Snapshot:
         """For each community, the larger neighbour whose merger with it would raise modularity most."""
-        sized = describe_ends(self.ties.rows.where("user_a != user_b"), self.nodes.rows.drop("ties"), self.hot, "inner")
+        sized = self.ties.rows.withColumns({f"share_{side}": self._share(f"degree_{side}") for side in "ab"})
         offers = sized.selectExpr(
             "IF(share_a <= share_b, user_a, user_b) AS user_id",
             "IF(share_a <= share_b, user_b, user_a) AS tag",
@@ -129,11 +150,12 @@ class _CommunityGraph:
 def _merge_communities(network: Network, tags: Snapshot) -> tuple[DataFrame, float]:
     """Merge the communities in ``tags`` while that pays. Returns them and their modularity."""
     weighted = network.pairs.select(*PAIR, F.lit(1).alias("weight"))
-    graph = _CommunityGraph(weighted, tags.rows, network.hubs, network.pair_count)
+    members = tags.rows.join(network.degrees.where("degree > 0"), "user_id")
+    graph = _CommunityGraph(weighted, members, network.hubs, network.pair_count)
     names = graph.nodes.rows.selectExpr("user_id AS start", "user_id AS tag")
     while (offers := graph.best_offers()).metrics["gain"] > MIN_GAIN:
         moves = graph.accept(offers.rows).rows
-        graph = _CommunityGraph(graph.ties.rows, moves, graph.hot, network.pair_count)
+        graph = graph.merged(moves)
         moved = balanced_join(names, moves.toDF("tag", "merged"), "tag", "left")
         names = materialize(moved.selectExpr("start", "coalesce(merged, tag) AS tag"))
         log.info("%d communities, modularity %.4f", graph.nodes.count, graph.modularity)

@@ -13,6 +13,7 @@ from kithgraph import settings
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.blocks import BlockGraph
+from kithgraph.graph.communities import modularity_communities
 from kithgraph.graph.cores import core_numbers
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.learning.models import LinearModel
@@ -110,3 +111,13 @@ def test_stored_ids_take_little_more_room_than_their_digits(spark, tmp_path):
     table.commit(0, ids)
     assert table.read().exceptAll(ids).isEmpty() and table.read().count() == 200_000
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 4.5 * 200_000
+
+
+def test_mergers_are_weighed_from_the_stored_ties_alone(spark):
+    cliques = [*combinations(range(4), 2), *combinations(range(4, 8), 2)]
+    with stored_tables() as tables:
+        found = dict(modularity_communities(both_forms(spark, [*cliques, (3, 4)])[0]).collect())
+    assert found == {user: user // 4 * 4 for user in range(8)}
+    ties = [files for table, files, _ in tables if "weight" in table.rows.columns]
+    read_for_offers = [read for table, _, read in tables if "gain" in table.metrics]
+    assert read_for_offers and all(read in ties for read in read_for_offers)
