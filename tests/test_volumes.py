@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from itertools import combinations, pairwise, product
+from random import Random
 from unittest.mock import patch
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph import settings
+from kithgraph.analytics.suggestions import friend_suggestions, second_degree_contacts
 from kithgraph.estimates.brokers import broker_scores
 from kithgraph.estimates.reach import separation_curve
 from kithgraph.graph.blocks import BlockGraph
@@ -121,3 +123,22 @@ def test_mergers_are_weighed_from_the_stored_ties_alone(spark):
     ties = [files for table, files, _ in tables if "weight" in table.rows.columns]
     read_for_offers = [read for table, _, read in tables if "gain" in table.metrics]
     assert read_for_offers and all(read in ties for read in read_for_offers)
+
+
+@pytest.mark.parametrize("popular_degree", [20, 1_000])
+def test_two_step_walks_are_counted_without_a_list_per_step(spark, popular_degree):
+    random, users = Random(0), [*range(-30, 30), 2**40, -(2**63), 2**63 - 1]
+    edges = [tuple(random.sample(users, 2)) for _ in range(200)]
+    edges += [(hub, user) for hub in (0, 1, 2**40) for user in random.sample(users, 30) if user != hub]
+    limits = {settings.POPULAR_DEGREE: popular_degree, settings.TASK_EDGES: 1_500}
+    network, graph = both_forms(session_with(spark, limits), edges)
+    best, walked = [], []
+    for user, around in graph.neighbours.items():
+        shared = {other: around & graph.neighbours[other] for other in graph.neighbours.keys() - around - {user}}
+        ranked = sorted((-len(hosts), other) for other, hosts in shared.items() if len(hosts) >= 2)
+        best += [(user, other, -count, place) for place, (count, other) in enumerate(ranked[:3], 1)]
+        ordinary = {host for host in around if len(graph.neighbours[host]) <= popular_degree}
+        walked += [(user, other, -count) for count, other in ranked if shared[other] & ordinary]
+    assert sorted(friend_suggestions(network, 3).collect()) == sorted(best)
+    assert sorted(second_degree_contacts(network).collect()) == sorted(walked)
+    assert "neighbour_lists" not in vars(network)
