@@ -16,18 +16,22 @@ from kithgraph.functions.dates import legacy_age_on
 from kithgraph.functions.ids import no_ids, ordered_pair
 from kithgraph.functions.rows import union_all
 from kithgraph.functions.text import address, known_state
-from kithgraph.operators.adjacency import LINK, PAIR, to_edges, users_with_friends
+from kithgraph.operators.adjacency import LINK, PAIR, sorted_ids, to_edges, users_with_friends
 from kithgraph.operators.ages import youngest_friends
 from kithgraph.operators.lists import FriendLists, overlap, pair_friend_lists
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import gather_details, latest_profiles
 from kithgraph.plans.ranking import last_by_key
-from kithgraph.plans.scratch import materialize
-from kithgraph.plans.skew import HotKeys, balanced_join
+from kithgraph.plans.scratch import Snapshot, materialize
+from kithgraph.plans.skew import HotKeys
+from kithgraph.plans.tasks import task_count
 
 # What legacy reports print for the youngest friend's age when no friend has one: the largest 32-bit integer.
 UNKNOWN_AGE = 2147483647
 
+# A row that Spark sorts takes the room of about this many edges.
+_SORTED_ROW_WEIGHT = 3
+
 
 def _distinct_lists(adjacency: DataFrame) -> DataFrame:
     """Each different list of an owner, with its ``line_count`` and its ``runs`` of ``(friend_id, times)``.
@@ -58,7 +62,8 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
     times in all of a pair's copies is reported ``c - 1`` times. The copies are never made. Instead each source
     of a surplus is found separately, at a cost that follows the result rather than the longest list.
     """
-    entries = materialize(_distinct_lists(adjacency)).select("*", F.inline("runs")).dropna(subset="friend_id")
+    distinct = Snapshot(_distinct_lists(adjacency), entries=F.sum(F.size("runs")))
+    entries = distinct.rows.select("*", F.inline("runs")).dropna(subset="friend_id")
     lists = FriendLists(entries.select(F.col("list_id").alias("user_id"), "friend_id"))
     copies = (F.col("line_count") * F.col("times")).alias("copies")
     given = entries.select(*ordered_pair(*LINK), "list_id", "has_repeats", copies)
@@ -69,32 +74,35 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
     )
     copied = lists.attach(given.where("copies > 1"), "list_id", "friends", lists.hubs)
     further_copies = copied.select(*PAIR, F.flatten(_repeated("friends", F.col("copies") - 1)).alias("surplus"))
-    shared, among_others = _overlaps_between_lists(given, lists)
+    shared, among_others = _overlaps_between_lists(given, distinct.metrics["entries"] or 0, lists)
     parts = union_all([within_a_list, further_copies, shared.where("NOT is_all"), among_others])
     gathered = F.concat(F.flatten(F.collect_list("surplus")), F.array_distinct(F.flatten(F.collect_list("shared"))))
     in_one_part = shared.where("is_all").select(*PAIR, F.sort_array("shared"))
     return parts.groupBy(PAIR).agg(F.sort_array(gathered).alias("mutual_friends")).union(in_one_part)
 
 
-def _overlaps_between_lists(given: DataFrame, lists: FriendLists) -> tuple[DataFrame, DataFrame]:
+def _overlaps_between_lists(given: DataFrame, row_count: int, lists: FriendLists) -> tuple[DataFrame, DataFrame]:
     """The ids on more than one of a pair's different lists, with at least one row for every pair.
 
     The pair's longest list is only probed: ``shared`` holds the ids it has in common with any other, which count
     once. For most pairs that one row ``is_all`` there is to report. ``surplus`` holds the further occurrences among
     the other lists, of which there are rarely several.
     """
+    # A pair's lists come from different tasks, so they are gathered only after the shuffle. All but two of them add an
+    # id to the pair's row of the result, which therefore bounds their number.
+    slim = given.selectExpr(*PAIR, "list_id", "has_repeats OR copies > 1 AS has_surplus")
+    by_pair = slim.repartition(task_count(given.sparkSession, _SORTED_ROW_WEIGHT * row_count), *PAIR).groupBy(PAIR)
     pairs = materialize(
-        given.groupBy(PAIR).agg(
-            F.count("*").alias("list_count"),
-            F.max("list_id").alias("longest"),
-            F.min("list_id").alias("shortest"),
-            F.expr("count(1) <= 2 AND NOT bool_or(has_repeats OR copies > 1) AS is_clean"),
+        by_pair.agg(sorted_ids("list_id").alias("ids"), F.bool_or("has_surplus").alias("has_surplus")).selectExpr(
+            *PAIR,
+            "size(ids) AS list_count",
+            "slice(ids, 1, size(ids) - 1) AS shorter",
+            "element_at(ids, -1) AS longest",
+            "size(ids) <= 2 AND NOT has_surplus AS is_clean",
         )
     )
-    crowded = pairs.where("list_count > 2").select(*PAIR, "longest", "is_clean")
-    several = materialize(balanced_join(given.select(*PAIR, "list_id"), crowded, PAIR).where("list_id != longest"))
-
-    probes = pairs.where("list_count = 2").select(*PAIR, "shortest", "longest", "is_clean").union(several)
+    probe = *PAIR, F.explode("shorter").alias("list_id"), "longest", "is_clean"
+    probes, several = pairs.select(*probe), pairs.where("list_count > 2").select(*probe)
     probed = pair_friend_lists(probes.toDF("pair_a", "pair_b", *PAIR, "is_clean"), lists)
     shared = probed.select("pair_a", "pair_b", overlap(), F.expr("whole AND is_clean")).toDF(*PAIR, "shared", "is_all")
 

@@ -20,6 +20,7 @@ from kithgraph.graph.cores import core_numbers
 from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
+from kithgraph.operators.legacy import repeated_friends
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.stored import StoredTable
 from tests.brute_force import both_forms
@@ -142,3 +143,11 @@ def test_two_step_walks_are_counted_without_a_list_per_step(spark, popular_degre
     assert sorted(friend_suggestions(network, 3).collect()) == sorted(best)
     assert sorted(second_degree_contacts(network).collect()) == sorted(walked)
     assert "neighbour_lists" not in vars(network)
+
+
+def test_the_lists_of_a_legacy_pair_are_gathered_in_one_pass(spark):
+    lists = [(1, [2, 7]), (1, [2, 7, 8]), (1, [2, 8, 9]), (2, [1, 6, 7, 9])]
+    with stored_tables() as tables:
+        found = repeated_friends(spark.createDataFrame(lists, "user_id bigint, friends array<bigint>"))
+    assert found.where("user_a = 1 AND user_b = 2").collect() == [(1, 2, [2, 2, 7, 7, 8, 9])]
+    assert sum("user_a" in table.rows.columns for table, _, _ in tables) == 1
