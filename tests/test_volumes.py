@@ -21,9 +21,11 @@ from kithgraph.learning.embeddings import user_embeddings
 from kithgraph.learning.models import LinearModel
 from kithgraph.learning.recommender import best_candidates
 from kithgraph.operators.legacy import repeated_friends
+from kithgraph.operators.lists import intersect_friend_lists, pair_friend_lists
 from kithgraph.plans.scratch import Snapshot
 from kithgraph.sources.stored import StoredTable
 from tests.brute_force import both_forms
+from tests.datasets import frame
 from tests.test_traffic import session_with
 
 
@@ -151,3 +153,14 @@ def test_the_lists_of_a_legacy_pair_are_gathered_in_one_pass(spark):
         found = repeated_friends(spark.createDataFrame(lists, "user_id bigint, friends array<bigint>"))
     assert found.where("user_a = 1 AND user_b = 2").collect() == [(1, 2, [2, 2, 7, 7, 8, 9])]
     assert sum("user_a" in table.rows.columns for table, _, _ in tables) == 1
+
+
+def test_travelling_lists_are_narrowed_only_if_all_their_ids_fit(spark, capsys):
+    shared = {1: [-(2**31), 2**31 - 1], 3: [9, 2**31], 5: [-(2**31) - 1, 9], 7: []}
+    edges = [(user + side, friend) for user, ids in shared.items() for side in (0, 1) for friend in ids]
+    asked = frame(spark, "user_a bigint, user_b bigint", [(user, user + 1) for user in shared])
+    found = intersect_friend_lists(pair_friend_lists(asked, both_forms(spark, edges)[0].friend_lists))
+    assert dict(found.drop("user_b").collect()) == shared
+    assert dict(found.dtypes)["mutual_friends"] == "array<bigint>"
+    found.explain("formatted")
+    assert "array<int>" in capsys.readouterr().out
