@@ -125,7 +125,7 @@ def trust_scores(network: Network, labels: DataFrame) -> DataFrame:
     """
     genuine = labels.where("NOT is_fake").groupBy("user_id").agg(F.count("*").alias("seed"))
     seeded = network.degrees.select("user_id").join(genuine, "user_id", "left").fillna({"seed": 0})
-    with BlockGraph(network, both_directions(network.two_way_pairs), seeded, shares=_SHARES) as graph:
+    with BlockGraph(network, both_directions(network.two_way_pairs), seeded, shares=_SHARES, streamed=True) as graph:
         state = StoredParcels(graph.visit(None, _seed_trust), holders=F.sum(figure("holders")))
         steps = (int(state.metrics["holders"] or 1) - 1).bit_length()
         for done in range(0, steps, _TRUST_STEPS_PER_SNAPSHOT):
