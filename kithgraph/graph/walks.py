@@ -19,6 +19,8 @@ _STEPS_PER_SNAPSHOT = 4
 _TRUST_STEPS_PER_SNAPSHOT = 8
 # A step does one addition per edge, so a block takes the edges of several tasks.
 _SHARES = 3
+# Influence travels with this many bits more than its tolerance needs, which is about eight decimal digits.
+_GUARD_BITS = 26
 
 
 def _hand_on(block: Block, amount: np.ndarray) -> None:
@@ -34,25 +36,36 @@ def _even_ranks(block: Block) -> None:
     block.report(friendless=np.count_nonzero(block["partners"] == 0))
 
 
-def _resume_ranks(block: Block) -> None:
+def _rounded(values: np.ndarray, grain: float) -> np.ndarray:
+    """The nearest multiples of ``grain``, a power of two. The bits below it are zero, and cost nothing to send."""
+    return np.rint(values / grain) * grain
+
+
+def _hand_on_rank(block: Block, amount: np.ndarray, grain: float) -> None:
+    block.send(share=_rounded(amount / np.maximum(block["partners"], 1), grain))
+
+
+def _resume_ranks(grain: float, block: Block) -> None:
     block.keep(amount=block["amount"], previous=block["previous"])
-    _hand_on(block, block["amount"])
+    _hand_on_rank(block, block["amount"], grain)
 
 
-def _rank_step(base: float, damping: float, momentum: float, user_count: int, block: Block, last: bool = False) -> None:
+def _rank_step(
+    base: float, damping: float, momentum: float, grain: float, user_count: int, block: Block, last: bool = False
+) -> None:
     """One step. ``score`` is what the links give; ``amount``, which is handed on next, overshoots it by ``momentum``.
 
     The ``last`` step of a plan reports the progress instead of handing on.
     """
     score = base + damping * _handed(block)
-    amount, moves = score + momentum * (score - block["previous"]), np.abs(score - block["amount"])
+    amount, moves = _rounded(score + momentum * (score - block["previous"]), grain), np.abs(score - block["amount"])
     block.keep(amount=amount, previous=block["amount"])
     if last:
         worst = _error_bound(base, damping, user_count, score, moves)
         block.keep(score=score)
         block.report(total=score.sum(), size=np.abs(score).sum(), moved=moves.sum(), worst=worst)
     else:
-        _hand_on(block, amount)
+        _hand_on_rank(block, amount, grain)
 
 
 def _error_bound(base: float, damping: float, user_count: int, scores: np.ndarray, moves: np.ndarray) -> float:
@@ -84,13 +97,14 @@ def influence_rank(network: Network, damping: float = 0.85, tolerance: float = 0
         "worst": F.max(figure("worst")),
     }
     momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
+    grain = 2.0 ** (math.floor(math.log2(max(tolerance, math.ulp(1)) * (1 - damping))) - _GUARD_BITS)
     error = moved = math.inf
-    with BlockGraph(network, network.links, shares=_SHARES) as graph:
+    with BlockGraph(network, network.links, shares=_SHARES, streamed=True) as graph:
         state = StoredParcels(graph.visit(None, _even_ranks), friendless=F.sum(figure("friendless")) / users)
         base = 1 - damping + damping * state.metrics["friendless"]
         while error > tolerance / (1 + 2 * tolerance):
-            step = partial(_rank_step, base, damping, momentum, users)
-            steps = [_resume_ranks, *[step] * (_STEPS_PER_SNAPSHOT - 1), partial(step, last=True)]
+            step = partial(_rank_step, base, damping, momentum, grain, users)
+            steps = [partial(_resume_ranks, grain), *[step] * (_STEPS_PER_SNAPSHOT - 1), partial(step, last=True)]
             state = state.replace(graph.visit(state.rows.where("name != 'score'"), *steps), **progress)
             if state.metrics["moved"] > moved * damping**_STEPS_PER_SNAPSHOT:
                 momentum = 0.0
