@@ -12,12 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import columns
 from kithgraph.functions.dates import legacy_age_on
 from kithgraph.functions.ids import no_ids, ordered_pair
 from kithgraph.functions.rows import union_all
 from kithgraph.functions.text import address, known_state
 from kithgraph.operators.adjacency import LINK, PAIR, sorted_ids, to_edges, users_with_friends
 from kithgraph.operators.ages import youngest_friends
+from kithgraph.operators.list_copies import UncleanedLists
 from kithgraph.operators.lists import FriendLists, overlap, pair_friend_lists
 from kithgraph.operators.mutual import mutual_counts
 from kithgraph.operators.profiles import gather_details, latest_profiles
@@ -25,12 +27,15 @@ from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.scratch import Snapshot, materialize
 from kithgraph.plans.skew import HotKeys
 from kithgraph.plans.tasks import task_count
+from kithgraph.settings import BROADCAST_BYTES
 
 # What legacy reports print for the youngest friend's age when no friend has one: the largest 32-bit integer.
 UNKNOWN_AGE = 2147483647
 
 # A row that Spark sorts takes the room of about this many edges.
 _SORTED_ROW_WEIGHT = 3
+# What the id of one popular user takes when it is broadcast.
+_BROADCAST_ID_BYTES = 64
 
 
 def _distinct_lists(adjacency: DataFrame) -> DataFrame:
@@ -59,14 +64,34 @@ def repeated_friends(adjacency: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_friends)`` on uncleaned lists, with ``user_a <= user_b``.
 
     Every entry of a list gives one copy of that list to the pair of owner and entry. An id that occurs ``c``
-    times in all of a pair's copies is reported ``c - 1`` times. The copies are never made. Instead each source
-    of a surplus is found separately, at a cost that follows the result rather than the longest list.
+    times in all of a pair's copies is reported ``c - 1`` times. The copies are never shuffled: those of ordinary
+    users are made inside tasks, and those for the pairs of popular users are not made at all.
+    """
+    lists = UncleanedLists(adjacency)
+    if lists.popular.count * _BROADCAST_ID_BYTES > BROADCAST_BYTES.get(adjacency.sparkSession):
+        return _surplus_by_source(lists.rows)
+    (popular,) = columns(lists.popular.rows.toArrow(), "user_id")
+    return lists.repeats_without(popular).union(_surplus_by_source(lists.touching(popular), lists.popular.rows))
+
+
+def _with_an_end_among(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    for end in PAIR:
+        pairs = pairs.join(F.broadcast(users.selectExpr(f"user_id AS {end}", f"true AS has_{end}")), end, "left")
+    return pairs.where("has_user_a OR has_user_b").drop("has_user_a", "has_user_b")
+
+
+def _surplus_by_source(adjacency: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """:func:`repeated_friends` for lists of any length: of all pairs, or of those with one of a few ``users``.
+
+    Each source of a surplus is found separately, at a cost that follows the result rather than the longest list.
     """
     distinct = Snapshot(_distinct_lists(adjacency), entries=F.sum(F.size("runs")))
     entries = distinct.rows.select("*", F.inline("runs")).dropna(subset="friend_id")
     lists = FriendLists(entries.select(F.col("list_id").alias("user_id"), "friend_id"))
     copies = (F.col("line_count") * F.col("times")).alias("copies")
     given = entries.select(*ordered_pair(*LINK), "list_id", "has_repeats", copies)
+    if users is not None:
+        given = _with_an_end_among(given, users)
 
     repeats = entries.where("has_repeats AND times > 1").select("list_id", "friend_id", "times")
     within_a_list = lists.hubs.join(given.where("has_repeats"), repeats, "list_id").select(
