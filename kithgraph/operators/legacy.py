@@ -20,12 +20,12 @@ from kithgraph.functions.text import address, known_state
 from kithgraph.operators.adjacency import LINK, PAIR, sorted_ids, to_edges, users_with_friends
 from kithgraph.operators.ages import youngest_friends
 from kithgraph.operators.list_copies import UncleanedLists
+from kithgraph.operators.list_details import describe_lists
 from kithgraph.operators.lists import FriendLists, overlap, pair_friend_lists
 from kithgraph.operators.mutual import mutual_counts
-from kithgraph.operators.profiles import gather_details, latest_profiles
+from kithgraph.operators.profiles import latest_profiles
 from kithgraph.plans.ranking import last_by_key
 from kithgraph.plans.scratch import Snapshot, materialize
-from kithgraph.plans.skew import HotKeys
 from kithgraph.plans.tasks import task_count
 from kithgraph.settings import BROADCAST_BYTES
 
@@ -148,10 +148,7 @@ def legacy_mutual_counts(mutual: DataFrame) -> DataFrame:
 
 def legacy_friend_details(adjacency: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(user_a, user_b, details)`` for the ids of :func:`repeated_friends` whose profile names a state."""
-    mutual = materialize(repeated_friends(adjacency))
-    friends = mutual.select(*PAIR, F.explode_outer("mutual_friends").alias("friend_id"))
-    hot = HotKeys.find(friends.dropna(), "friend_id")
-    return gather_details(friends, PAIR, profiles.where(known_state().isNotNull()), hot)
+    return describe_lists(repeated_friends(adjacency), "mutual_friends", profiles.where(known_state().isNotNull()))
 
 
 def legacy_user_ages(records: DataFrame, as_of: date) -> DataFrame:
